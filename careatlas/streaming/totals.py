@@ -1,0 +1,15 @@
+"""Small stored tables of running totals."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from careatlas.sources.stored import StoredTable
+
+
+def add_to_totals(totals: StoredTable, changes: DataFrame, keys: Sequence[str], tag: str) -> None:
+    """Add a batch's ``changes``, any number of rows per key, to the table's other columns, once per ``tag``."""
+    before = totals.read()
+    sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in before.columns if name not in keys)
+    totals.replace(before.unionByName(changes).groupBy(*keys).agg(*sums), tag)

@@ -53,7 +53,7 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     legal = F.regexp_replace("file_name", r"[/\\:\p{Cntrl}]", "-")
     shortened = F.concat(F.left(legal, F.lit(_KEPT_NAME_ENDS)), F.lit("~"), F.right(legal, F.lit(_KEPT_NAME_ENDS)))
     name = F.when(F.octet_length(legal) > _LONGEST_NAME_BYTES, shortened).otherwise(legal)
-    copy_no = F.row_number().over(Window.partitionBy(F.lower(name)).orderBy(*documents.columns))
+    copy_no = F.row_number().over(Window.partitionBy(name).orderBy(*documents.columns))
     named = materialize(documents.withColumn("stored_as", F.concat_ws("~", F.nullif(copy_no, F.lit(1)), name)))
 
     spark, run, slot = named.sparkSession, uuid4().hex, F.md5("stored_as").alias("slot")

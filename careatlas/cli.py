@@ -70,7 +70,7 @@ def _pair(text: str) -> tuple[str, str]:
 def build_parser() -> argparse.ArgumentParser:
     common = argparse.ArgumentParser(add_help=False)
     common.add_argument("data", help="the folder of input tables")
-    common.add_argument("--table", type=_pair, action="append", default=[], metavar="NAME=PATH", help="a table elsewhere")
+    common.add_argument("--table", type=_pair, action="append", default=[], help="NAME=PATH of a table elsewhere")
     common.add_argument("--output", help="the folder to write under")
     common.add_argument("--save", choices=_WRITERS, help="also write the returned rows, as OUTPUT/JOB.FORMAT")
     common.add_argument("--master", help="the Spark master, unless spark-submit gives one")

@@ -9,6 +9,7 @@ from careatlas.functions.text import (
     WORD_END,
     WORD_START,
     Text,
+    any_literal,
     first_group,
     or_default,
     or_empty,
@@ -35,7 +36,7 @@ PREFIXED_DISTRICT = (
 # A run of words from a stem on. One that stops short of the end is captured, to be put back: consuming it
 # keeps the search linear however many stems it holds.
 _WORDS = rf"[{WORD_CHARACTERS}\s,/-]*+"
-_SPECIALTY_TAIL = rf"(?iU)(?={'|'.join(SPECIALTY_STEMS)})(?:{_WORDS}\z|({_WORDS}))"
+_SPECIALTY_TAIL = rf"(?iU)(?={any_literal(SPECIALTY_STEMS)})(?:{_WORDS}\z|({_WORDS}))"
 
 
 def strip_separators(text: Text) -> Column:

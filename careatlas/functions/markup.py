@@ -9,8 +9,11 @@ an element left open ends with its parent or where its kind can't go on.
 
 import re
 import sys
-from collections.abc import Callable, Iterator, Sequence
+from bisect import bisect_left, bisect_right
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from html import unescape
+from itertools import islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -35,193 +38,174 @@ _VOID_TAGS = frozenset("area base br col embed hr img input link meta source tra
 _BLOCK_TAGS = "article aside div dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split()
 # For a start tag, the elements that it ends if they are still open right above it.
 _ENDS = {
-    **{tag: ("p",) for tag in _BLOCK_TAGS},
+    **{name: ("p",) for name in _BLOCK_TAGS},
     "a": ("a",),
     "li": ("p", "li"),
     "dd": ("p", "dd", "dt"),
     "dt": ("p", "dd", "dt"),
 }
-
-
-class Element:
-    """An element, as ranges of its page's lists of elements and of texts, which are both in page order."""
-
-    __slots__ = ("tag", "source", "parent", "elements", "texts", "start", "end", "text_start", "text_end")
-
-    def __init__(self, tag: str, source: str, parent: "Element | None", elements: list, texts: list[str]):
-        elements.append(self)
-        self.tag, self.source, self.parent, self.elements, self.texts = tag, source, parent, elements, texts
-        self.start = self.end = len(elements)
-        self.text_start = self.text_end = len(texts)
-
-    def close(self) -> "Element | None":
-        self.end, self.text_end = len(self.elements), len(self.texts)
-        return self.parent
-
-    def attribute(self, name: str) -> str | None:
-        for key, *values in _ATTRIBUTE.findall(self.source):
+ROOT = 0
+
+
+class Page:
+    """A page cut at its tags. An element is the number of its start tag and spans the tags up to its end."""
+
+    def __init__(self, html: str):
+        parts = _MARKUP.split(html)
+        self.texts, self.sources = parts[::4], ["", *parts[3::4]]
+        self.parents, self.ends, self.deleted = {}, {}, set()
+        # The elements in page order, under "tag", "tag.class" and ".class".
+        self.by_kind = defaultdict(list)
+
+        names, current, open_count = ["", *(name and name.lower() for name in parts[2::4])], ROOT, defaultdict(int)
+        for at, name in enumerate(names):
+            if not name:
+                continue
+            if name[0] == "/":
+                name, closed = name[1:], None
+                while open_count[name] and closed != name:
+                    closed = names[current]
+                    open_count[closed] -= 1
+                    self.ends[current], current = at, self.parents[current]
+                continue
+            while names[current] in _ENDS.get(name, ()):
+                open_count[names[current]] -= 1
+                self.ends[current], current = at, self.parents[current]
+            self.parents[at] = current
+            self.by_kind[name].append(at)
+            if "class" in self.sources[at].lower():
+                for css_class in set((self.attribute(at, "class") or "").split()):
+                    self.by_kind[f".{css_class}"].append(at)
+                    self.by_kind[f"{name}.{css_class}"].append(at)
+            if name in _VOID_TAGS:
+                self.ends[at] = at
+            else:
+                open_count[name] += 1
+                current = at
+
+    def end(self, element: int) -> int:
+        return self.ends.get(element, len(self.texts))
+
+    def attribute(self, element: int, name: str) -> str | None:
+        for key, *values in _ATTRIBUTE.findall(self.sources[element]):
             if key.lower() == name:
                 return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
         return None
 
-    def ancestors(self) -> Iterator["Element"]:
-        element = self
-        while element := element.parent:
-            yield element
+    def pieces(self, element: int) -> Iterator[str]:
+        """The decoded texts between the tags inside."""
+        return map(unescape, filter(None, map(self.texts.__getitem__, range(element, self.end(element)))))
 
-    def descendants(self) -> Iterator["Element"]:
-        return map(self.elements.__getitem__, range(self.start, self.end))
+    def delete(self, element: int) -> None:
+        self.deleted.update([element], range(element, self.end(element)))
+        self.texts[element : self.end(element)] = [""] * (self.end(element) - element)
 
-    def pieces(self) -> Iterator[str]:
-        """The texts between the tags inside."""
-        return map(self.texts.__getitem__, range(self.text_start, self.text_end))
 
-    def delete(self) -> None:
-        for element in (self, *self.descendants()):
-            element.tag = element.source = ""
-        self.texts[self.text_start : self.text_end] = [""] * (self.text_end - self.text_start)
+# Gives the selected elements inside an element, in page order.
+Selector = Callable[[Page, int], Iterable[int]]
 
 
-def parse(html: str) -> Element:
-    """The root of a page."""
-    elements, texts = [], []
-    root = current = Element("", "", None, elements, texts)
-    parts = _MARKUP.split(html)
-    for piece, tag, source in zip(parts[::4], [*parts[2::4], None], [*parts[3::4], None]):
-        if piece:
-            texts.append(unescape(piece))
-        if not tag:
-            continue
-        tag = tag.lower()
-        if tag[0] == "/":
-            ended = current
-            while ended and ended.tag != tag[1:]:
-                ended = ended.parent
-            while ended and current is not ended.parent:
-                current = current.close()
-        else:
-            while current.tag in _ENDS.get(tag, ()):
-                current = current.close()
-            opened = Element(tag, source, current, elements, texts)
-            if tag not in _VOID_TAGS:
-                current = opened
-    while current:
-        current = current.close()
-    return root
+def kind(*kinds: str) -> Selector:
+    """Select the elements of any of the kinds, each written ``tag``, ``tag.class`` or ``.class``."""
 
+    def select(page: Page, scope: int) -> list[int]:
+        found = set()
+        for elements in filter(None, map(page.by_kind.get, kinds)):
+            found.update(elements[bisect_right(elements, scope) : bisect_left(elements, page.end(scope))])
+        return sorted(found - page.deleted)
 
-Selector = Callable[[Element], Any]
+    return select
 
 
-def tag(name: str | None = None, css_class: str | None = None, *, inside: Selector | None = None) -> Selector:
-    """Select elements by tag name, by one of their classes and by an ancestor."""
+def inside(outer: Selector, inner: Selector) -> Selector:
+    """Select what ``inner`` finds in each element that ``outer`` selects."""
+    return lambda page, scope: (element for container in outer(page, scope) for element in inner(page, container))
 
-    def matches(element: Element) -> bool:
-        if name and element.tag != name:
-            return False
-        if css_class and not (css_class in element.source and css_class in (element.attribute("class") or "").split()):
-            return False
-        return not inside or any(map(inside, element.ancestors()))
 
-    return matches
+def only_first(selector: Selector) -> Selector:
+    return lambda page, scope: islice(selector(page, scope), 1)
 
 
-def any_of(*selectors: Selector) -> Selector:
-    return lambda element: any(selector(element) for selector in selectors)
+def _where(selector: Selector, test: Callable[[Page, int], Any]) -> Selector:
+    return lambda page, scope: (element for element in selector(page, scope) if test(page, element))
 
 
 def with_attribute(selector: Selector, name: str, value: str) -> Selector:
-    return lambda element: selector(element) and element.attribute(name) == value
+    return _where(selector, lambda page, element: page.attribute(element, name) == value)
 
 
 def with_text(selector: Selector, pattern: str) -> Selector:
     """Narrow a selection to elements whose text, with white space collapsed, has a match of ``pattern``."""
     search = re.compile(pattern).search
-    return lambda element: selector(element) and search(" ".join("".join(element.pieces()).split()))
+    return _where(selector, lambda page, element: search(" ".join("".join(page.pieces(element)).split())))
 
 
 def opening_with(selector: Selector, phrase: str, within: int) -> Selector:
     """Narrow a selection to elements with ``phrase``, in any case, ``within`` the first characters of their text."""
 
-    def opening(element: Element) -> str:
-        seen = ""
-        for line in (line.strip() for piece in element.pieces() for line in piece.split("\n")):
-            seen = f"{seen} {line}".strip()
-            if len(seen) >= within:
-                break
-        return seen[:within].lower()
-
-    return lambda element: selector(element) and phrase in opening(element)
-
-
-def delete_all(selector: Selector) -> Callable[[Element], None]:
-    """An edit of a page that deletes every selected element."""
+    def opens_so(page: Page, element: int) -> bool:
+        lines = filter(None, (line.strip() for piece in page.pieces(element) for line in piece.split("\n")))
+        return phrase in " ".join(islice(lines, within))[:within].lower()
 
-    def edit(root: Element) -> None:
-        for element in filter(selector, root.descendants()):
-            element.delete()
-
-    return edit
-
-
-def delete_first(selector: Selector) -> Callable[[Element], None]:
-    """An edit of a page that deletes the first selected element."""
-
-    def edit(root: Element) -> None:
-        if element := next(filter(selector, root.descendants()), None):
-            element.delete()
-
-    return edit
+    return _where(selector, opens_so)
 
 
 class Pick(NamedTuple):
     """A value to take from an element, with its Spark type."""
 
     data_type: DataType
-    take: Callable[[Element], Any]
+    take: Callable[[Page, int], Any]
 
 
 def text(tags_as: str = "") -> Pick:
     """The text inside, entities decoded, with ``tags_as`` where tags stood."""
-    return Pick(StringType(), lambda element: tags_as.join(element.pieces()))
+    return Pick(StringType(), lambda page, element: tags_as.join(page.pieces(element)))
 
 
 def href() -> Pick:
-    return Pick(StringType(), lambda element: element.attribute("href"))
+    return Pick(StringType(), lambda page, element: page.attribute(element, "href"))
 
 
 def record(**picks: Pick) -> Pick:
     """A struct of several picks."""
     data_type = StructType([StructField(name, pick.data_type) for name, pick in picks.items()])
-    return Pick(data_type, lambda element: {name: pick.take(element) for name, pick in picks.items()})
+    return Pick(data_type, lambda page, element: {name: pick.take(page, element) for name, pick in picks.items()})
 
 
 def first(selector: Selector, pick: Pick) -> Pick:
     """``pick`` of the first selected element inside; null without one."""
-    return Pick(pick.data_type, lambda element: next(map(pick.take, filter(selector, element.descendants())), None))
+
+    def take(page: Page, scope: int) -> Any:
+        for element in selector(page, scope):
+            return pick.take(page, element)
+        return None
+
+    return Pick(pick.data_type, take)
 
 
 def every(selector: Selector, pick: Pick) -> Pick:
     """An array of ``pick`` of all selected elements inside."""
-    return Pick(ArrayType(pick.data_type), lambda element: [*map(pick.take, filter(selector, element.descendants()))])
+    data_type = ArrayType(pick.data_type)
+    return Pick(data_type, lambda page, scope: [pick.take(page, element) for element in selector(page, scope)])
 
 
 def of_parent(pick: Pick) -> Pick:
-    return Pick(pick.data_type, lambda element: pick.take(element.parent))
+    return Pick(pick.data_type, lambda page, element: pick.take(page, page.parents[element]))
 
 
-def extract(html: Column | str, pick: Pick, edits: Sequence[Callable[[Element], None]] = ()) -> Column:
-    """``pick`` of each page, after ``edits``. A null page counts as an empty one."""
+def extract(html: Column | str, pick: Pick, ignoring: Sequence[Selector] = ()) -> Column:
+    """``pick`` of each page, once what ``ignoring`` selects, in turn, is deleted. A null page counts as empty."""
     arrow_type = to_arrow_type(pick.data_type)
 
-    def take(page: str | None) -> Any:
-        root = parse(page or "")
-        for edit in edits:
-            edit(root)
-        return pick.take(root)
+    def take(source: str | None) -> Any:
+        page = Page(source or "")
+        for selector in ignoring:
+            for element in selector(page, ROOT):
+                page.delete(element)
+        return pick.take(page, ROOT)
 
     def pick_from_pages(pages: pa.Array) -> pa.Array:
-        return pa.array([take(page) for page in pages.to_pylist()], arrow_type)
+        return pa.array([take(source) for source in pages.to_pylist()], arrow_type)
 
     # The flag keeps the optimizer from copying the call into filters, which would parse every page twice.
     return F.arrow_udf(pick_from_pages, pick.data_type).asNondeterministic()(html)

@@ -1,5 +1,9 @@
 """Unicode-aware text expressions. All of them run in the JVM."""
 
+import re
+from collections.abc import Iterable
+from itertools import groupby
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -72,6 +76,15 @@ def capitalize(text: Text) -> Column:
     return F.concat(F.upper(F.substring(text, 1, 1)), F.lower(F.substr(text, F.lit(2))))
 
 
+def any_literal(words: Iterable[str]) -> str:
+    """A pattern for the longest of the words. They are grouped by initial, so most places are ruled out at once."""
+    branches = []
+    for initial, group in groupby(sorted(set(words), reverse=True), key=lambda word: word[:1]):
+        endings = "|".join(re.escape(word[1:]) for word in group)
+        branches.append(f"{re.escape(initial)}(?:{endings})")
+    return "|".join(branches) or "(?!)"
+
+
 def first_group(text: Text, pattern: str) -> Column:
     """Group 1 of the leftmost match of ``pattern``; null without a match."""
     return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)

@@ -1,11 +1,13 @@
 """How complete a crawl is: what was planned, announced or needed, against what was captured."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions import urls
 from careatlas.functions.address import lacks_address
-from careatlas.functions.text import trim
+from careatlas.functions.text import non_empty, trim
 from careatlas.operators import extraction
 from careatlas.operators.extraction import of_kind, succeeded
 from careatlas.operators.ingestion import RECENCY, listing_page_no, planned, stored_profile_ids
@@ -22,7 +24,7 @@ FINAL_STATUSES = (403, 404)
 
 def harvested_links(captures: DataFrame, stored: DataFrame) -> DataFrame:
     """Site b's distinct profile links, with the number of captures holding each and whether its id is stored."""
-    links = (
+    links = materialize(
         extraction.profile_links(captures)
         .groupBy("profile_url")
         .agg(F.count_distinct("capture_id").alias("n_captures"))
@@ -76,7 +78,8 @@ def plan_coverage(crawl_terms: DataFrame, captures: DataFrame) -> DataFrame:
             for site, path in LISTING_PATHS.items()
         )
     )
-    plan = with_each(planned(crawl_terms, "town"), planned(crawl_terms, "specialty")).select(*slugs, F.inline(addresses))
+    pairs = with_each(planned(crawl_terms, "town"), planned(crawl_terms, "specialty"))
+    plan = pairs.select(*slugs, F.inline(addresses))
     fetches = (
         captures.where(F.col("site").isin(*LISTING_PATHS) & (F.col("kind") == "listing"))
         .select("capture_id", "site", urls.without_query("url").alias("url"), succeeded().alias("succeeded"))
@@ -89,6 +92,34 @@ def plan_coverage(crawl_terms: DataFrame, captures: DataFrame) -> DataFrame:
     return joined.select("site", *slugs, "attempts", "successes", state.alias("state"))
 
 
+def extraction_yield(captures: DataFrame) -> DataFrame:
+    """Per site, page kind and day: the successful captures, the records read off them, and those that gave none."""
+    extracted = (
+        extraction.search_cards(captures).select("capture_id", F.col("card_no").cast("string")),
+        extraction.profile_details(captures).select("capture_id", "adresse_complete"),
+        extraction.profile_links(captures),
+        extraction.profile_records(captures).select("capture_id", non_empty("nom_professionnel")),
+        extraction.listing_cards(captures).select("capture_id", F.col("card_no").cast("string")),
+    )
+    records = reduce(DataFrame.union, extracted).toDF("capture_id", "record")
+    per_capture = records.groupBy("capture_id").agg(F.count_distinct("record").alias("records"))
+    day = F.to_date("fetched_at").alias("fetched_on")
+    return (
+        captures.where(succeeded())
+        .select("capture_id", "site", "kind", day)
+        .distinct()
+        .join(per_capture, "capture_id", "left")
+        .fillna({"records": 0})
+        .groupBy("site", "kind", "fetched_on")
+        .agg(
+            F.count("*").alias("pages"),
+            F.sum("records").alias("records"),
+            F.count_if(F.col("records") == 0).alias("barren_pages"),
+        )
+        .withColumn("barren_rate", F.col("barren_pages") / F.col("pages"))
+    )
+
+
 def enrichment_backlog(listing: DataFrame, captures: DataFrame) -> DataFrame:
     """The profiles never fetched successfully that site a's rows without an address wait for."""
     waiting = (

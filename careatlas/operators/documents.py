@@ -3,8 +3,6 @@
 Each document is one row, assembled by an aggregate over at most the towns or the specialties.
 """
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +13,13 @@ from careatlas.operators import indices, towns
 
 # The exported columns of each kind of spreadsheet, with their headings.
 SPREADSHEETS = {
-    "ISM": {"ville": "Ville", "nb_medecins": "Nb médecins", "population": "Population", "ism": "ISM", "statut": "Statut"},
+    "ISM": {
+        "ville": "Ville",
+        "nb_medecins": "Nb médecins",
+        "population": "Population",
+        "ism": "ISM",
+        "statut": "Statut",
+    },
     "IOE": {
         "ville": "Ville",
         "ioe": "IOE",
@@ -91,7 +95,7 @@ def _in_rank_order(line: Column, keep: Column | None = None) -> Column:
 
 
 def _spreadsheets(ranked: DataFrame, kind: str, subject: str) -> DataFrame:
-    columns: Mapping[str, str] = SPREADSHEETS[kind]
+    columns = SPREADSHEETS[kind]
     record = to_record(*(decimals(name, 3) if name in INDEX_COLUMNS else F.col(name) for name in columns))
     header = F.lit(f"{BYTE_ORDER_MARK}{','.join(columns.values())}\n")
     sheets = (

@@ -10,17 +10,16 @@ from pyspark.sql import functions as F
 from careatlas.functions import urls
 from careatlas.functions.address import drop_country, strip_separators
 from careatlas.functions.markup import (
-    any_of,
-    delete_all,
-    delete_first,
     every,
     extract,
     first,
     href,
+    inside,
+    kind,
     of_parent,
+    only_first,
     opening_with,
     record,
-    tag,
     text,
     with_attribute,
     with_text,
@@ -40,37 +39,35 @@ from careatlas.vocabulary import UNSPECIFIED
 CAPTURE = ("capture_id", "url", "fetched_at")
 HTTP_OK = 200
 
-_HEADING_LINK = tag("a", inside=tag("h2"))
+_HEADING_LINK = inside(kind("h2"), kind("a"))
 _LINK = record(text=text(), href=href())
-_ALL_HREFS = every(tag("a"), href())
+_ALL_HREFS = every(kind("a"), href())
 
 # Site a, search page: the parts of a result card.
+_CARD_LINK = record(text=text(" "), href=href())
 _SEARCH_CARDS = every(
-    tag("div", "result-box"),
+    kind("div.result-box"),
     record(
-        heading=first(_HEADING_LINK, record(text=text(" "), href=href())),
-        subheading=first(tag("a", inside=tag("h3")), text(" ")),
-        photo_href=first(tag("a", "profile_url"), href()),
-        button_href=first(tag("a", "btn-profile"), href()),
-        paragraphs=every(tag("p"), text(" ")),
+        heading=first(_HEADING_LINK, _CARD_LINK),
+        subheading=first(inside(kind("h3"), kind("a")), _CARD_LINK),
+        photo=first(kind("a.profile_url"), _CARD_LINK),
+        button=first(kind("a.btn-profile"), _CARD_LINK),
+        paragraphs=every(kind("p"), text(" ")),
     ),
 )
 
 # Site a, profile: the blocks about other practitioners, and the places where its layouts put the address.
-_OTHERS_BLOCKS = ("availabilities-block", "rdv-block", "booking-block", "card-similar-doctor")
-_WITHOUT_OTHERS = (
-    delete_all(any_of(*(tag(css_class=name) for name in _OTHERS_BLOCKS))),
-    delete_first(opening_with(any_of(tag("div"), tag("section")), "rendez-vous disponibles", within=50)),
-)
-_PIN = any_of(
-    tag("i", "fa-map-marker"), tag("i", "fa-location-dot"), tag("span", "address"), tag(css_class="doctor-address")
+_ABOUT_OTHERS = (
+    kind(".availabilities-block", ".rdv-block", ".booking-block", ".card-similar-doctor"),
+    only_first(opening_with(kind("div", "section"), "rendez-vous disponibles", within=50)),
 )
+_PIN = kind("i.fa-map-marker", "i.fa-location-dot", "span.address", ".doctor-address")
 _SECTIONS = ("indications", "access", "cabinet")
 _LINES = text("\n")
 _PROFILE = record(
-    info=first(tag(css_class="info-section"), _LINES),
+    info=first(kind(".info-section"), _LINES),
     pin=first(_PIN, of_parent(_LINES)),
-    **{name: first(tag("p", inside=tag(css_class=f"{name}-section")), _LINES) for name in _SECTIONS},
+    **{name: first(inside(kind(f".{name}-section"), kind("p")), _LINES) for name in _SECTIONS},
     page=_LINES,
     hrefs=_ALL_HREFS,
 )
@@ -84,24 +81,24 @@ _MAP_POSITION = r"q=([-\d.]+,[-\d.]+)"
 
 # Site b, profile.
 _RECORD = record(
-    name=first(tag("h1"), text()),
-    links=every(tag("a"), _LINK),
-    address_parts=every(tag("span", "profile__adr"), text()),
+    name=first(kind("h1"), text()),
+    links=every(kind("a"), _LINK),
+    address_parts=every(kind("span.profile__adr"), text()),
 )
 
 # Site c, listing: featured cards mark their address; in basic ones it is a long paragraph with a street word.
 _STREET_PARAGRAPH = r"(?i)^(?=.{11}).*?(?:\d|rue|bd|av|lot|hay|quartier|imm)"
 _LISTING_CARDS = record(
     featured=every(
-        tag("div", "result-search-item-profession"),
+        kind("div.result-search-item-profession"),
         record(
             link=first(_HEADING_LINK, _LINK),
-            address=first(with_attribute(tag("p"), "itemprop", "streetAddress"), text()),
+            address=first(with_attribute(kind("p"), "itemprop", "streetAddress"), text()),
         ),
     ),
     basic=every(
-        tag("h2"),
-        record(link=first(tag("a"), _LINK), address=of_parent(first(with_text(tag("p"), _STREET_PARAGRAPH), text()))),
+        kind("h2"),
+        record(link=first(kind("a"), _LINK), address=of_parent(first(with_text(kind("p"), _STREET_PARAGRAPH), text()))),
     ),
 )
 
@@ -130,12 +127,12 @@ def search_cards(captures: DataFrame) -> DataFrame:
     cards = fetched(captures, "a", "listing").select(
         *CAPTURE, F.posexplode(extract("html", _SEARCH_CARDS)).alias("position", "card")
     )
-    link = non_empty(F.coalesce("card.photo_href", "card.heading.href", "card.button_href"))
+    link = non_empty(F.coalesce("card.photo", "card.heading", "card.button")["href"])
     halves = F.transform("card.paragraphs", lambda paragraph: F.split(squeeze(paragraph), " à (?=..)", 2))
     return (
         cards.withColumns(
             {
-                "nom_professionnel": squeeze(F.coalesce("card.heading.text", "card.subheading")),
+                "nom_professionnel": squeeze(F.coalesce("card.heading", "card.subheading")["text"]),
                 "practice": F.get(F.filter(halves, lambda sides: F.size(sides) == 2), 0),
             }
         )
@@ -158,7 +155,7 @@ def _lines(raw: str, joined_by: str) -> Column:
 
 def profile_details(captures: DataFrame) -> DataFrame:
     """The address, with the number of the layout that gave it, and the map position on site a's profiles."""
-    pages = fetched(captures, "a", "profile").select(*CAPTURE, extract("html", _PROFILE, _WITHOUT_OTHERS).alias("found"))
+    pages = fetched(captures, "a", "profile").select(*CAPTURE, extract("html", _PROFILE, _ABOUT_OTHERS).alias("found"))
     page_lines = _lines("found.page", "\n")
     paragraphs = F.array(*(_lines(f"found.{name}", " ") for name in _SECTIONS))
     address = first_rule(
@@ -169,7 +166,8 @@ def profile_details(captures: DataFrame) -> DataFrame:
         first_group(page_lines, _STREET_LINE),
     )
     map_link = F.get(F.filter("found.hrefs", lambda link: link.contains("/maps?q=")), 0)
-    return pages.withColumns({"address": address, "position": F.split(first_group(map_link, _MAP_POSITION), ",")}).select(
+    position = F.split(first_group(map_link, _MAP_POSITION), ",")
+    return pages.withColumns({"address": address, "position": position}).select(
         *CAPTURE,
         F.col("address.value").alias("adresse_complete"),
         "address.rule_no",

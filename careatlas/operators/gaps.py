@@ -52,7 +52,8 @@ def _districts(offers: DataFrame) -> DataFrame:
 def all_gaps(offers: DataFrame) -> DataFrame:
     """Every known district with every specialty of the directory that nobody offers there."""
     grid = with_each(_districts(offers), offers.select("specialty_key").distinct())
-    return grid.where(~F.array_contains("offered", F.col("specialty_key"))).select(*DISTRICT, "specialty_key", "nb_medecins")
+    unoffered = grid.where(~F.array_contains("offered", F.col("specialty_key")))
+    return unoffered.select(*DISTRICT, "specialty_key", "nb_medecins")
 
 
 def requested_gaps(requests: DataFrame, offers: DataFrame) -> DataFrame:

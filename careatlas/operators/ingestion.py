@@ -11,6 +11,7 @@ from careatlas.functions.text import first_group
 from careatlas.operators import extraction
 from careatlas.operators.joins import lookup, not_in
 from careatlas.operators.ordering import first_per_key, last_per_key
+from careatlas.sources.workspace import materialize
 from careatlas.vocabulary import GENERALIST, UNSPECIFIED
 
 # The order in which each site's crawl meets its practitioners; it tells all rows of a listing apart.
@@ -35,8 +36,8 @@ def listing_page_no() -> Column:
 
 def site_a_rows(captures: DataFrame) -> DataFrame:
     """One row per name on site a's search pages: its first card, with placeholders for what that lacks."""
-    cards = extraction.search_cards(captures).withColumn("page_no", search_page_no())
-    firsts = first_per_key(cards.withColumn("unnumbered", F.isnull("page_no")).drop("url"), ["nom_professionnel"], CRAWL_ORDER["a"])
+    cards = extraction.search_cards(captures).withColumn("page_no", search_page_no()).drop("url")
+    firsts = first_per_key(cards.withColumn("unnumbered", F.isnull("page_no")), ["nom_professionnel"], CRAWL_ORDER["a"])
     return firsts.fillna({"profile_url": "", "specialite": GENERALIST, "ville": UNSPECIFIED})
 
 
@@ -49,27 +50,29 @@ def latest_profiles(captures: DataFrame) -> DataFrame:
 def site_a_deep_rows(captures: DataFrame) -> DataFrame:
     """Site a's rows completed from their profiles; ``''`` for what stays unknown."""
     profiles = latest_profiles(captures).drop("capture_id")
-    rows = lookup(site_a_rows(captures), profiles, ["profile_url"], spread_by="nom_professionnel")
+    rows = lookup(materialize(site_a_rows(captures)), profiles, ["profile_url"], spread_by="nom_professionnel")
     return rows.fillna("", list(PROFILE_FIELDS))
 
 
 def enriched_listing(listing: DataFrame, captures: DataFrame) -> DataFrame:
-    """Site a's listing with addresses and positions from the profiles where it lacks an address, and the ``outcome``."""
+    """Site a's listing, completed from the profiles where it lacks an address, with each row's ``outcome``.
+
+    Rows that have an address pass by the join.
+    """
+    lacking = lacks_address("adresse_complete", "ville")
     profiles = latest_profiles(captures).select("profile_url", F.struct(*PROFILE_FIELDS).alias("_profile"))
-    rows = lookup(listing, profiles, ["profile_url"], spread_by="row_id")
-    lacking = F.col("_lacking")
     outcome = (
-        F.when(~lacking, "complete")
-        .when(F.isnull("_profile"), "no_page")
-        .when(F.isnotnull("_profile.adresse_complete"), "filled")
-        .otherwise("not_found")
+        F.when(F.isnull("_profile"), "no_page")
+        .when(F.isnull("_profile.adresse_complete"), "not_found")
+        .otherwise("filled")
     )
-    updates = {name: F.coalesce(F.when(lacking, F.col(f"_profile.{name}")), name) for name in PROFILE_FIELDS}
-    return (
-        rows.withColumn("_lacking", lacks_address("adresse_complete", "ville"))
+    updates = {name: F.coalesce(f"_profile.{name}", name) for name in PROFILE_FIELDS}
+    updated = (
+        lookup(listing.where(lacking), profiles, ["profile_url"], spread_by="row_id")
         .withColumns({**updates, "outcome": outcome})
-        .select(*listing.columns, "outcome")
+        .drop("_profile")
     )
+    return listing.where(~lacking).withColumn("outcome", F.lit("complete")).unionByName(updated)
 
 
 def stored_profile_ids(listing: DataFrame) -> DataFrame:
@@ -108,7 +111,8 @@ def site_c_rows(captures: DataFrame, crawl_terms: DataFrame) -> DataFrame:
     path = r"\A[^/?#]*//[^/?#]*/liens/([^/?#]+)/([^/?#]+)\.php(?:[?#]|\z)"
     cards = (
         extraction.listing_cards(captures.where(F.col("url").rlike(path)))
-        .withColumns({"specialty_slug": F.regexp_extract("url", path, 1), "town_slug": F.regexp_extract("url", path, 2)})
+        .withColumn("specialty_slug", F.regexp_extract("url", path, 1))
+        .withColumn("town_slug", F.regexp_extract("url", path, 2))
         .join(planned(crawl_terms, "specialty").withColumnRenamed("specialty_label", "specialite"), "specialty_slug")
         .join(planned(crawl_terms, "town").withColumn("ville", urls.slug_label("town_slug")), "town_slug")
         .withColumns({"page_no": listing_page_no(), "_name": F.lower("nom_professionnel"), "_town": F.lower("ville")})

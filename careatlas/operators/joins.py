@@ -46,9 +46,10 @@ def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")
 
 
-def among(stored: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows that a batch touches. While the batch is small, the stored table isn't shuffled."""
-    return stored.join(batch.select(*keys), list(keys), "left_semi")
+def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Like ``not_in``, for a materialised batch: while that is small, ``stored`` is scanned but not shuffled."""
+    known = stored.select(*keys).distinct().join(batch.select(*keys), list(keys), "left_semi")
+    return batch.join(known, list(keys), "left_anti")
 
 
 def with_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:

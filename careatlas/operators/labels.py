@@ -1,5 +1,9 @@
 """What the saturation model learns to predict, and which rows it may learn from."""
 
+from dataclasses import dataclass
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -41,26 +45,44 @@ def _split(is_test: Column) -> Column:
     return F.when(is_test, "test").otherwise("train")
 
 
-def with_stratified_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:
-    """Add ``split``: ``test`` for ``test_share`` of each label's rows, whatever their physical order.
+@dataclass(frozen=True)
+class RowSplit:
+    """A drawn split: the ``column`` that says 'train' or 'test' for a labelled row, and what it divides."""
+
+    column: Column
+    n_rows: int
+    n_test: int
+    n_saturated: int
+
+
+def draw_stratified_split(labelled: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> RowSplit:
+    """Hold out ``test_share`` of each label's rows, whatever their physical order.
 
     A hash of ``row_id`` deals the rows into lots, and each label holds out its first lots, as many as come
     nearest to the share. That takes a bounded histogram instead of a sort.
     """
-    lot = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(_LOTS))
+    lot, size = F.pmod(F.xxhash64(F.lit(seed), "row_id"), F.lit(_LOTS)), F.col("count")
     of_label = Window.partitionBy("saturated")
-    midpoint = F.sum("count").over(of_label.orderBy("lot")) - F.col("count") / 2
-    last_test_lots = (
+    held_out = F.sum(size).over(of_label.orderBy("lot")) - size / 2 <= test_share * F.sum(size).over(of_label)
+    per_label = (
         labelled.groupBy("saturated", lot.alias("lot"))
         .count()
-        .withColumn("held_out", midpoint <= test_share * F.sum("count").over(of_label))
+        .withColumn("test_rows", F.when(held_out, size).otherwise(0))
         .groupBy("saturated")
-        .agg(F.max(F.when(F.col("held_out"), F.col("lot"))).alias("lot"))
+        .agg(
+            F.sum(size).alias("rows"),
+            F.sum("test_rows").alias("test_rows"),
+            F.max(F.when(F.col("test_rows") > 0, F.col("lot")).otherwise(-1)).alias("last_test_lot"),
+        )
+        .collect()
+    )
+    in_test_lot = ((F.col("saturated") == label.saturated) & (lot <= label.last_test_lot) for label in per_label)
+    return RowSplit(
+        column=_split(reduce(or_, in_test_lot, F.lit(False))),
+        n_rows=sum(label.rows for label in per_label),
+        n_test=sum(label.test_rows for label in per_label),
+        n_saturated=sum(label.rows for label in per_label if label.saturated),
     )
-    is_test = F.lit(False)
-    for label, last_lot in last_test_lots.dropna().collect():
-        is_test |= (F.col("saturated") == label) & (lot <= last_lot)
-    return labelled.withColumn("split", _split(is_test))
 
 
 def with_town_split(labels: DataFrame, test_share: float = TEST_SHARE, seed: int = SEED) -> DataFrame:

@@ -113,4 +113,6 @@ def site_overlap(stacked: DataFrame) -> DataFrame:
     folded = stacked.select("site", fold("nom_professionnel").alias("name_key"), fold("ville").alias("town_key"))
     sites = F.concat_ws("", *(F.when(F.bool_or(_is_from(site)), site) for site in SITES))
     people = folded.groupBy("name_key", "town_key").agg(sites.alias("sites"), F.count("*").alias("n_rows"))
-    return people.groupBy("town_key", "sites").agg(F.count("*").alias("n_practitioners"), F.sum("n_rows").alias("n_rows"))
+    return people.groupBy("town_key", "sites").agg(
+        F.count("*").alias("n_practitioners"), F.sum("n_rows").alias("n_rows")
+    )

@@ -20,6 +20,10 @@ LABELS = (0, 1)
 THRESHOLD = 0.5
 
 
+def _with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
+    return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
+
+
 @dataclass(frozen=True)
 class ForestSettings:
     """``decimals`` and ``shards`` say how alike examples are pooled; see ``pooled_examples``."""
@@ -39,7 +43,7 @@ class SaturationModel:
 
     def score(self, rows: DataFrame) -> DataFrame:
         """Add ``score``, the probability of saturation, and the ``predicted`` label."""
-        vectors = VectorAssembler(inputCols=self.features, outputCol="features").transform(rows.fillna(0, self.features))
+        vectors = _with_vectors(rows.fillna(0, self.features), self.features)
         # Without the other two output columns, the trees are walked once per row.
         only_probability = {self.forest.predictionCol: "", self.forest.rawPredictionCol: ""}
         score = F.coalesce(F.get(vector_to_array("probability"), 1), F.lit(0.0))
@@ -53,8 +57,8 @@ class SaturationModel:
 def pooled_examples(training: DataFrame, features: list[str], settings: ForestSettings) -> DataFrame:
     """Pool the rows that have the same label and, to a few decimals, the same features, with their ``count``.
 
-    The forest bins its features more coarsely than that, so it loses nothing, while its input stops growing
-    with the directory. Each pool is kept in several shards, so that bagging thins it out rather than drops it.
+    The forest bins its features anyway, and this way its input stops growing with the directory while every row
+    still weighs in. Each pool is kept in several shards, so that bagging thins it out rather than drops it.
     """
     shard = F.pmod(F.xxhash64("row_id"), F.lit(settings.shards)).alias("shard")
     rounded = (F.round(name, settings.decimals).alias(name) for name in features)
@@ -83,8 +87,7 @@ def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Sat
         maxBins=settings.max_bins,
         seed=settings.seed,
     )
-    forest = classifier.fit(VectorAssembler(inputCols=features, outputCol="features").transform(examples))
-    return SaturationModel(forest, features)
+    return SaturationModel(classifier.fit(_with_vectors(examples, features)), features)
 
 
 def evaluate(scored: DataFrame) -> dict[str, Any]:

@@ -22,7 +22,8 @@ LARGEST_PAGE_SIZE = 50_000
 FILTER = ["town_filter", "specialty_filter"]
 PAGE = [*FILTER, "page", "limit"]
 
-_RANGES_PER_CORE = 4
+_TASKS_PER_CORE = 2
+_RESPONSE_OPENING = '{"request_id":%s,"total":%s,"page":%s,"limit":%s,"data":['
 
 
 def requested_pages(requests: DataFrame) -> DataFrame:
@@ -38,7 +39,7 @@ def requested_pages(requests: DataFrame) -> DataFrame:
 
 
 def _with_id_range(directory: DataFrame) -> DataFrame:
-    ranges = _RANGES_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
+    ranges = _TASKS_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
     cuts = directory.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol="row_id", outputCol="id_range").transform(directory)
@@ -90,33 +91,44 @@ def page_contents(directory: DataFrame, pages: DataFrame) -> tuple[DataFrame, Da
     return totals, wanted.hint("merge").join(numbered, [*FILTER, "position"]).select(*PAGE, "row_id")
 
 
-def _shown(row: Column, directory: DataFrame) -> Column:
-    """A directory row for JSON, with ``''`` for missing values; as variants, numbers stay numbers."""
+def _as_json(directory: DataFrame) -> Column:
+    """A directory row as JSON, with ``''`` for missing values; as variants, the numbers stay numbers."""
 
     def value(name: str, data_type: str) -> Column:
         if data_type == "double":
-            return F.coalesce(geo.known(row[name]).cast("variant"), F.lit("").cast("variant"))
-        return or_empty(row[name]) if data_type == "string" else row[name]
+            return F.coalesce(geo.known(name).cast("variant"), F.lit("").cast("variant"))
+        return or_empty(name) if data_type == "string" else F.col(name)
 
-    return F.struct(*(value(name, data_type).alias(name) for name, data_type in directory.dtypes))
+    return F.to_json(F.struct(*(value(name, data_type).alias(name) for name, data_type in directory.dtypes)))
 
 
 def answer_pages(requests: DataFrame, directory: DataFrame) -> DataFrame:
-    """Each request's page: ``total`` matches, ``row_ids`` and full rows as ``data``, all null unless ``valid``."""
+    """Each request's ``total`` matches, ``row_ids`` and JSON ``response`` with the full rows; null unless ``valid``.
+
+    A page is put together once, however many requests ask for it.
+    """
     asked = requested_pages(requests)
     totals, members = page_contents(directory, asked.where("valid"))
-    rows = F.sort_array(F.collect_list(F.struct("row_id", *(name for name in directory.columns if name != "row_id"))))
     pages = (
-        lookup(directory, materialize(members), ["row_id"], spread_by="row_id", how="inner")
+        lookup(directory, members, ["row_id"], spread_by="row_id", how="inner")
+        .select(*PAGE, F.struct("row_id", _as_json(directory).alias("json")).alias("row"))
         .groupBy(*PAGE)
-        .agg(rows.alias("rows"))
-        .select(*PAGE, F.col("rows.row_id").alias("row_ids"), F.transform("rows", lambda row: _shown(row, directory)).alias("data"))
+        .agg(F.sort_array(F.collect_list("row")).alias("rows"))
+        .select(*PAGE, F.col("rows.row_id").alias("row_ids"), F.array_join("rows.json", ",").alias("data"))
+    )
+    # Answers are far larger than requests, so even a small table of requests is dealt out to all cores.
+    tasks = _TASKS_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
+    counted = lookup(asked.repartition(tasks, "request_id"), totals, FILTER, spread_by="request_id")
+    answered = lookup(counted.fillna({"total": 0}), materialize(pages), PAGE, spread_by="request_id")
+    opening = F.format_string(_RESPONSE_OPENING, "request_id", "total", "page", "limit")
+    valid = F.col("valid")
+    return answered.select(
+        "request_id",
+        valid,
+        F.when(valid, F.col("total")).alias("total"),
+        F.when(valid, F.coalesce("row_ids", F.array())).alias("row_ids"),
+        F.when(valid, F.concat(opening, or_empty("data"), F.lit("]}"))).alias("response"),
     )
-    counted = lookup(asked, totals, FILTER, spread_by="request_id")
-    answered = lookup(counted, materialize(pages), PAGE, spread_by="request_id")
-    if_empty = {"total": F.lit(0), "row_ids": F.array(), "data": F.array()}
-    filled = (F.when(F.col("valid"), F.coalesce(name, default)).alias(name) for name, default in if_empty.items())
-    return answered.select("request_id", "valid", "page", "limit", *filled)
 
 
 def page_after(directory: DataFrame, last_row_id: int | None, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:

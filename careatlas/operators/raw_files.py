@@ -55,7 +55,8 @@ def good_records(parsed: DataFrame) -> DataFrame:
         return F.coalesce(*(F.get("values", F.array_position("header", each) - 1) for each in names), F.lit(""))
 
     fields = (field(name).alias(name) for name in LISTING_FIELDS)
-    return _records(parsed).where(F.isnull("reason")).select("file_id", "record_no", *fields, F.col("site").alias("source"))
+    good = _records(parsed).where(F.isnull("reason"))
+    return good.select("file_id", "record_no", *fields, F.col("site").alias("source"))
 
 
 def bad_records(parsed: DataFrame) -> DataFrame:

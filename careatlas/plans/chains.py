@@ -54,6 +54,11 @@ def _zone_summary(cleaned: DataFrame, population: DataFrame) -> DataFrame:
     return indices.with_supply(zones, population).select(*zones.columns, "ism", "desert")
 
 
+def _retrain(directory: DataFrame, modeling: DataFrame, model_folder: str) -> None:
+    if not directory.isEmpty():
+        saturation.train(modeling, materialize(labels.zone_labels(directory)), model_folder)
+
+
 def refresh_end_to_end(spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "") -> DataFrame:
     """Merge the listings, clean and check them, compute the zones and retrain the model; return the zones.
 
@@ -74,6 +79,6 @@ def refresh_end_to_end(spark: SparkSession, data: Data, output: str | None = Non
 
     directory, modeling = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("clean", "modeling"))
     stages.run("zones", lambda: write_table(_zone_summary(directory, population), f"{folder}/zones.parquet"))
-    stages.run("model", lambda: saturation.train(modeling, materialize(labels.zone_labels(directory)), f"{folder}/model"))
+    stages.run("model", lambda: _retrain(directory, modeling, f"{folder}/model"))
     stages.finish()
     return spark.read.parquet(f"{folder}/zones.parquet")

@@ -41,8 +41,9 @@ def standardize_names(spark: SparkSession, data: Data) -> DataFrame:
 
 def standardize_towns(spark: SparkSession, data: Data) -> DataFrame:
     """Every spelling of a town in the three listings, with its standard name and its number of rows."""
-    spellings = read_stacked(spark, data).groupBy("ville").agg(F.col("ville").alias("raw_ville"), F.count("*").alias("n_rows"))
-    standard = cleaning.with_standard_towns(spellings, read_table(spark, data, "town_aliases"))
+    spellings = read_stacked(spark, data).groupBy("ville").agg(F.count("*").alias("n_rows"))
+    aliases = read_table(spark, data, "town_aliases")
+    standard = cleaning.with_standard_towns(spellings.withColumn("raw_ville", F.col("ville")), aliases)
     return standard.select("raw_ville", "ville", "corrected", "n_rows")
 
 
@@ -101,7 +102,10 @@ def encode(directory: DataFrame, folder: str | None = None) -> DataFrame:
 
 
 def modeling_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """Category codes and standardised coordinates, without names. Replaces ``modeling.parquet`` and ``scaling.json``."""
+    """Category codes and standardised coordinates, without names.
+
+    Replaces ``modeling.parquet``, which also has the coded texts, and ``scaling.json``.
+    """
     folder = output_folder(spark, output)
     modeling = encode(read_table(spark, data, "practitioners"), folder)
     return write_table(modeling, f"{folder}/modeling.parquet").drop(*DISTRICT_ZONE)
@@ -110,7 +114,8 @@ def modeling_features(spark: SparkSession, data: Data, output: str | None = None
 def clean(listing: DataFrame, data: Data, salt: str = "") -> DataFrame:
     """Clean a raw or merged listing by the rule tables of ``data``."""
     names = ("town_aliases", "district_rules", "specialty_families")
-    return cleaning.clean_listing(spread(listing), *(read_table(listing.sparkSession, data, name) for name in names), salt)
+    rule_tables = (read_table(listing.sparkSession, data, name) for name in names)
+    return cleaning.clean_listing(spread(listing), *rule_tables, salt)
 
 
 def gate(cleaned: DataFrame, folder: str) -> bool:

@@ -7,7 +7,7 @@ from careatlas.functions.indicators import decimals
 from careatlas.operators import directory, gaps, paging
 from careatlas.plans.territory import read_offers, read_zones
 from careatlas.session import run_together
-from careatlas.sources.sinks import write_csv, write_json
+from careatlas.sources.sinks import write_csv, write_json, write_lines
 from careatlas.sources.sizing import spread
 from careatlas.sources.tables import Data, read_requests, read_table
 from careatlas.sources.workspace import materialize, output_folder
@@ -32,15 +32,24 @@ def directory_stats(spark: SparkSession, data: Data, output: str | None = None)
     return write_json(figures, f"{output_folder(spark, output)}/stats.json")
 
 
-def directory_pages(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """For each request for a page of the directory, the total number of matches and the ids on the page.
+def directory_pages(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    town: str | None = None,
+    specialty: str | None = None,
+    page: int | None = None,
+    limit: int | None = None,
+) -> DataFrame:
+    """For each requested page of the directory, or the given one, the total number of matches and the ids on it.
 
     Replaces ``pages.json``, which has the full rows of every valid request.
     """
-    answers = paging.answer_pages(read_requests(spark, data, "list"), read_table(spark, data, "practitioners"))
-    responses = answers.where("valid").select("request_id", "total", "page", "limit", "data")
-    write_json(responses, f"{output_folder(spark, output)}/pages.json")
-    return answers.select("request_id", "valid", "total", "row_ids")
+    requests = read_requests(spark, data, "list", ville=town, specialite=specialty, page_no=page, page_size=limit)
+    answers = paging.answer_pages(requests, read_table(spark, data, "practitioners"))
+    write_lines(answers.where("valid").select("response"), f"{output_folder(spark, output)}/pages.json")
+    return answers.drop("response")
 
 
 def town_counts(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -90,11 +99,7 @@ def search_directory(
     Replaces ``matches.csv`` and ``matches_per_term.json``.
     """
     folder = output_folder(spark, output)
-    if text is None:
-        requests = read_requests(spark, data, "search")
-    else:
-        requests = spark.range(1).select(F.lit(text).alias("search_text"))
-    terms = directory.search_terms(requests)
+    terms = directory.search_terms(read_requests(spark, data, "search", search_text=text))
     matches = materialize(directory.search(spread(read_table(spark, data, "practitioners")), terms))
     per_term = terms.join(matches.groupBy("term").agg(F.count("*").alias("matches")), "term", "left").fillna(0)
     run_together(
@@ -117,10 +122,7 @@ def requested_district_gaps(
 
     Replaces ``gap_charts.json``: per town and specialty, the districts by rising number of practitioners.
     """
-    if town is None and specialty is None:
-        requests = read_requests(spark, data, "gaps")
-    else:
-        requests = spark.createDataFrame([(0, town, specialty)], "request_id bigint, ville string, specialite string")
+    requests = read_requests(spark, data, "gaps", ville=town, specialite=specialty)
     answers = materialize(gaps.requested_gaps(requests, read_offers(spark, data)))
     write_json(gaps.gap_charts(answers), f"{output_folder(spark, output)}/gap_charts.json")
     return answers.select(

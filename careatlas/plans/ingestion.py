@@ -4,13 +4,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from careatlas.functions.address import lacks_address
 from careatlas.operators import extraction, ingestion, raw_files
 from careatlas.operators.ingestion import CRAWL_ORDER, PROFILE_FIELDS
-from careatlas.operators.joins import not_in
+from careatlas.operators.joins import not_in, unseen
 from careatlas.operators.ordering import with_row_ids
 from careatlas.plans.pages import read_captures
+from careatlas.session import run_together
 from careatlas.sources.progress import write_progress
 from careatlas.sources.schemas import SCHEMAS
 from careatlas.sources.sinks import write_csv
@@ -52,7 +54,7 @@ def as_listing(rows: DataFrame, site: str, first_row_id: int = 1) -> DataFrame:
         with_row_ids(rows, CRAWL_ORDER[site], first_row_id)
         .withColumns({**absent, "source": F.lit(site), "scraped_at": F.col("fetched_at")})
         .withColumn("adresse_brute", F.col("adresse_complete"))
-        .select(*empty_table(rows.sparkSession, f"listings_{site}").columns, "capture_id")
+        .select(*StructType.fromDDL(SCHEMAS[f"listings_{site}"]).names, "capture_id")
     )
 
 
@@ -166,14 +168,28 @@ def ingest_site_c(spark: SparkSession, data: Data, output: str | None = None, *,
     """Load site c from its planned listings, one row per name and town. Replaces ``listings_c.csv``."""
     rows = ingestion.site_c_rows(read_captures(spark, data), read_table(spark, data, "crawl_terms"))
     loaded = materialize(rows if limit is None else rows.orderBy(*CRAWL_ORDER["c"]).limit(limit))
-    columns = ("nom_professionnel", "profile_url", "specialite", "ville", "adresse_complete", F.lit("c").alias("source"))
-    write_csv(loaded.orderBy(*CRAWL_ORDER["c"]).select(*columns), f"{output_folder(spark, output)}/listings_c.csv")
+    fields = (name for name in LISTING_FIELDS if name in loaded.columns)
+    lines = loaded.orderBy(*CRAWL_ORDER["c"]).select(*fields, F.lit("c").alias("source"))
+    write_csv(lines, f"{output_folder(spark, output)}/listings_c.csv")
     return loaded.select("nom_professionnel", "ville", "profile_url", "specialite", "adresse_complete")
 
 
 def open_raw_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
     """The tables of good and of bad records."""
-    return StoredTable(spark, f"{folder}/raw", RAW_SCHEMA), StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+    raw = StoredTable(spark, f"{folder}/raw", RAW_SCHEMA)
+    return raw, StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+
+
+def store_files(files: DataFrame, folder: str) -> DataFrame:
+    """Add each file's records to the raw table and the quarantine unless they hold it; return the parsed files."""
+    raw, quarantine = open_raw_tables(files.sparkSession, folder)
+    parsed = materialize(raw_files.parse_files(files.dropDuplicates(["file_id"])))
+    run_together(
+        files.sparkSession,
+        lambda: raw.append(raw_files.good_records(unseen(parsed, raw.read(), ["file_id"]))),
+        lambda: quarantine.append(raw_files.bad_records(unseen(parsed, quarantine.read(), ["file_id"]))),
+    )
+    return parsed
 
 
 def load_raw_files(
@@ -185,10 +201,7 @@ def load_raw_files(
     ones to ``quarantine``; a file that a table already holds adds nothing to it.
     """
     files = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, data, "csv_files")
-    raw, quarantine = open_raw_tables(spark, output_folder(spark, output))
-    unloaded = not_in(files.select("file_id", "site", "content").dropDuplicates(["file_id"]), raw.read(), ["file_id"])
-    parsed = materialize(raw_files.parse_files(unloaded))
-    # The raw table decides what counts as loaded, so it is written last.
-    quarantine.append(raw_files.bad_records(not_in(parsed, quarantine.read(), ["file_id"])))
-    raw.append(raw_files.good_records(parsed))
+    folder = output_folder(spark, output)
+    raw, _ = open_raw_tables(spark, folder)
+    store_files(files, folder)
     return raw.read()

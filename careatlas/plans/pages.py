@@ -15,6 +15,7 @@ __all__ = [
     "listing_page_cards",
     "pagination_gaps",
     "crawl_coverage",
+    "extraction_yield",
     "enrichment_backlog",
 ]
 
@@ -70,6 +71,11 @@ def crawl_coverage(spark: SparkSession, data: Data) -> DataFrame:
     return crawl.plan_coverage(read_table(spark, data, "crawl_terms"), read_table(spark, data, "page_captures"))
 
 
+def extraction_yield(spark: SparkSession, data: Data) -> DataFrame:
+    """The share of fetched pages that gave no record, per site, kind and day; a jump means a layout has changed."""
+    return crawl.extraction_yield(read_captures(spark, data))
+
+
 def enrichment_backlog(spark: SparkSession, data: Data) -> DataFrame:
     """The profiles still to fetch for site a's rows without an address, and whether to try them again."""
     return crawl.enrichment_backlog(read_table(spark, data, "listings_a"), read_table(spark, data, "page_captures"))

@@ -34,8 +34,9 @@ def publish_release(
     publications = _publications(spark, output_folder(spark, output), version)
     tables = release.release_tables(read_table(spark, data, "practitioners"))
     with publications.new() as folder:
-        written = run_together(spark, *(partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items()))
-        return write_table(release.manifest(dict(zip(tables, written)), version), f"{folder}/manifest")
+        writes = (partial(write_table, rows, f"{folder}/{name}") for name, rows in tables.items())
+        written = dict(zip(tables, run_together(spark, *writes)))
+        return write_table(release.manifest(written, version), f"{folder}/manifest")
 
 
 def read_release(spark: SparkSession, folder: str, table: str, version: str = DEFAULT_VERSION) -> DataFrame:

@@ -70,7 +70,7 @@ def top_districts_by_town(spark: SparkSession, data: Data) -> DataFrame:
 def export_dashboard_tables(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Export every specialty's and every town's tables as CSV files for spreadsheets, and list the files.
 
-    Replaces the folder ``spreadsheets``.
+    Replaces the folder ``spreadsheets``, which lists them and holds them under ``files``.
     """
     population, families = read_table(spark, data, "town_population"), read_table(spark, data, "specialty_families")
     sheets = documents.dashboard_spreadsheets(materialize(read_supply(spark, data)), population, families)
@@ -81,7 +81,7 @@ def export_dashboard_tables(spark: SparkSession, data: Data, output: str | None
 def town_reports(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """One printable HTML page per town, with its key figures and ten largest opportunities.
 
-    Replaces the folder ``town_reports``.
+    Replaces the folder ``town_reports``, which lists them and holds them under ``files``.
     """
     reports = documents.town_reports(materialize(read_supply(spark, data)), read_table(spark, data, "town_population"))
     return write_documents(reports, f"{output_folder(spark, output)}/town_reports")

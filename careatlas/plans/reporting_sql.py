@@ -27,7 +27,8 @@ LEFT JOIN zones USING (ville, specialite_clean)
 """
 
 SPECIALTY_SHARE = f"""
-SELECT slice AS rank_no, specialite, sum(n)::BIGINT AS nb_medecins, sum(n) / (SELECT count(*) FROM practitioners) AS share
+SELECT slice AS rank_no, specialite, sum(n)::BIGINT AS nb_medecins,
+       sum(n) / (SELECT count(*) FROM practitioners) AS share
 FROM (SELECT least(rank_no, 11) AS slice, if(rank_no > 10, 'Autres', entry) AS specialite, n
       FROM {_ranked('specialite_clean')})
 GROUP BY slice, specialite

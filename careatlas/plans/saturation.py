@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 
 from careatlas.operators import features, labels, model
 from careatlas.operators.joins import lookup
-from careatlas.operators.model import FEATURES, SaturationModel
+from careatlas.operators.model import FEATURES, ForestSettings, SaturationModel
 from careatlas.plans.cleaning import encode
 from careatlas.session import run_together
 from careatlas.sources.files import Files
 from careatlas.sources.sinks import write_report, write_table
-from careatlas.sources.tables import Data, MissingInputError, read_requests, read_table
+from careatlas.sources.tables import Data, MissingInputError, literal_row, read_requests, read_table
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.vocabulary import DISTRICT_ZONE, ZONE
 
@@ -42,23 +42,27 @@ def _modeling_and_labels(directory: DataFrame) -> list[DataFrame]:
     )
 
 
-def train(modeling: DataFrame, zone_labels: DataFrame, model_folder: str) -> dict[str, Any]:
+def train(
+    modeling: DataFrame, zone_labels: DataFrame, model_folder: str, forest: ForestSettings = ForestSettings()
+) -> dict[str, Any]:
     """Fit on the training rows, evaluate on the others, save ``forest`` and ``report.json``; return the figures."""
     spark = modeling.sparkSession
-    examples = labels.with_stratified_split(labels.with_labels(modeling, zone_labels))
-    fitted = model.fit(_part(examples, "train"))
-    sizes = examples.agg(
-        F.count("*").alias("n_rows"),
-        *(F.count_if(F.col("split") == split).alias(f"n_{split}") for split in ("train", "test")),
-        F.avg("saturated").alias("saturated_rate"),
-    )
-    counts, quality, _ = run_together(
+    labelled = labels.with_labels(modeling, zone_labels)
+    split = labels.draw_stratified_split(labelled)
+    examples = labelled.withColumn("split", split.column)
+    fitted = model.fit(_part(examples, "train"), forest)
+    quality, _ = run_together(
         spark,
-        sizes.first,
         lambda: model.evaluate(fitted.score(_part(examples, "test"))),
         lambda: fitted.forest.write().overwrite().save(f"{model_folder}/forest"),
     )
-    figures = {**counts.asDict(), **{name: quality[name] for name in ("accuracy", "auc_roc", "f1_macro")}}
+    figures = {
+        "n_rows": split.n_rows,
+        "n_train": split.n_rows - split.n_test,
+        "n_test": split.n_test,
+        "saturated_rate": split.n_saturated / split.n_rows,
+        **{name: quality[name] for name in ("accuracy", "auc_roc", "f1_macro")},
+    }
     importances = fitted.importances()
     report = {
         **{name: value and round(value, 4) for name, value in figures.items()},
@@ -89,7 +93,7 @@ def stratified_split(spark: SparkSession, data: Data) -> DataFrame:
     """A repeatable split of the labelled practitioners into training and test rows, 80 to 20 within each label."""
     directory = read_table(spark, data, "practitioners")
     labelled = labels.with_labels(directory, materialize(labels.zone_labels(directory)))
-    return labels.with_stratified_split(labelled).select("row_id", "saturated", "split")
+    return labelled.select("row_id", "saturated", labels.draw_stratified_split(labelled).column.alias("split"))
 
 
 def zone_mean_features(spark: SparkSession, data: Data) -> DataFrame:
@@ -98,14 +102,16 @@ def zone_mean_features(spark: SparkSession, data: Data) -> DataFrame:
     return means.withColumnsRenamed({name: f"mean_{name}" for name in FEATURES})
 
 
-def train_saturation_model(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def train_saturation_model(
+    spark: SparkSession, data: Data, output: str | None = None, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Train the saturation model on the features that the directory has, and return its held-out quality.
 
     Replaces ``model/forest`` and ``model/report.json``.
     """
     directory = read_table(spark, data, "practitioners", as_stored=True)
-    figures = train(*_modeling_and_labels(directory), f"{output_folder(spark, output)}/model")
-    return spark.createDataFrame([figures], _SUMMARY)
+    figures = train(*_modeling_and_labels(directory), f"{output_folder(spark, output)}/model", forest)
+    return literal_row(spark, _SUMMARY, figures)
 
 
 def _scored_examples(examples: DataFrame, folder: str) -> DataFrame:
@@ -124,7 +130,8 @@ def saturation_row_scores(spark: SparkSession, data: Data, output: str | None =
     precision, recall and F1 of each label.
     """
     labelled = labels.with_labels(*_modeling_and_labels(read_table(spark, data, "practitioners")))
-    return _scored_examples(labels.with_stratified_split(labelled), output_folder(spark, output)).drop("ville")
+    examples = labelled.withColumn("split", labels.draw_stratified_split(labelled).column)
+    return _scored_examples(examples, output_folder(spark, output)).drop("ville")
 
 
 def saturation_unseen_towns(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -157,15 +164,23 @@ def zone_saturation_map(
 
 
 def score_zone_requests(
-    spark: SparkSession, data: Data, output: str | None = None, *, model_folder: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    model_folder: str | None = None,
+    town: str | None = None,
+    specialty: str | None = None,
+    district: str | None = None,
 ) -> DataFrame:
-    """Answer each request for a zone's saturation with the model saved in ``model_folder``.
+    """Answer each request for a zone's saturation, or the given one, with the model saved in ``model_folder``.
 
     A district without practitioners of the specialty is answered from its zone, else from its town. Without a
     ``model_folder``, a model is trained and saved in ``model`` first. Replaces ``zone_answers.parquet``.
     """
     folder = output_folder(spark, output)
     directory = read_table(spark, data, "practitioners")
+    requests = read_requests(spark, data, "zone", ville=town, specialite=specialty, quartier=district)
     if model_folder is None:
         model_folder = f"{folder}/model"
         modeling, zone_labels = _modeling_and_labels(directory)
@@ -173,5 +188,4 @@ def score_zone_requests(
     else:
         modeling = encode(directory)
     scored = materialize(model.score_zones(load_model(spark, model_folder), modeling))
-    answers = model.answer_zone_requests(read_requests(spark, data, "zone"), scored)
-    return write_table(answers, f"{folder}/zone_answers.parquet")
+    return write_table(model.answer_zone_requests(requests, scored), f"{folder}/zone_answers.parquet")

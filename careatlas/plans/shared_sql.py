@@ -21,7 +21,8 @@ def capitalized(text: str) -> str:
 
 def display_name(text: str) -> str:
     runs = rf"regexp_extract_all({trimmed(text)}, '[\p{{Lu}}\p{{Ll}}\p{{Lt}}]+|[^\p{{Lu}}\p{{Ll}}\p{{Lt}}]+')"
-    return f"CASE WHEN {text} <> '' THEN coalesce(array_to_string([{capitalized('run')} FOR run IN {runs}], ''), '') END"
+    titled = f"array_to_string([{capitalized('run')} FOR run IN {runs}], '')"
+    return f"CASE WHEN {text} <> '' THEN coalesce({titled}, '') END"
 
 
 def usable(address: str) -> str:

@@ -1,10 +1,12 @@
 """How well each town is supplied in each specialty, and where a new practice is most promising."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.indicators import decimals
-from careatlas.operators import gaps, indices, towns
+from careatlas.operators import gaps, indices, quality, towns
 from careatlas.session import run_together
 from careatlas.sources.sinks import write_csv, write_table
 from careatlas.sources.tables import Data, read_requests, read_table
@@ -13,6 +15,7 @@ from careatlas.vocabulary import ZONE
 
 __all__ = [
     "build_territory_indices",
+    "reconciled_territory_indices",
     "national_kpis",
     "national_specialty_density",
     "sufficiency_table",
@@ -54,6 +57,12 @@ def _coverage(spark: SparkSession, data: Data, zones: DataFrame) -> DataFrame:
     return indices.coverage(zones, population, families)
 
 
+def _index_table(spark: SparkSession, data: Data, zones: DataFrame) -> DataFrame:
+    supply = indices.with_supply(zones, read_table(spark, data, "town_population"))
+    rated = indices.with_recommended_density(supply, read_table(spark, data, "specialty_families"))
+    return indices.with_opportunity_index(rated).select(*ZONE, *INDEX_COLUMNS, "seuil", "desert")
+
+
 def build_territory_indices(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Each zone's supply index, opportunity index, recommended density and desert flag.
 
@@ -63,12 +72,9 @@ def build_territory_indices(spark: SparkSession, data: Data, output: str | None
     directory = read_table(spark, data, "practitioners")
     folder = output_folder(spark, output)
     zones = materialize(indices.zone_counts(directory))
-    supply = indices.with_supply(zones, read_table(spark, data, "town_population"))
-    rated = indices.with_recommended_density(supply, read_table(spark, data, "specialty_families"))
-    table = indices.with_opportunity_index(rated).select(*ZONE, *INDEX_COLUMNS, "seuil", "desert")
     written, *_ = run_together(
         spark,
-        lambda: write_table(table, f"{folder}/indices.parquet"),
+        lambda: write_table(_index_table(spark, data, zones), f"{folder}/indices.parquet"),
         lambda: write_table(towns.diversity(zones), f"{folder}/diversity.parquet"),
         lambda: write_table(towns.generalist_ratio(zones), f"{folder}/generalist_ratio.parquet"),
         lambda: write_table(towns.centroids(directory), f"{folder}/centroids.parquet"),
@@ -76,6 +82,16 @@ def build_territory_indices(spark: SparkSession, data: Data, output: str | None
     return written
 
 
+def reconciled_territory_indices(spark: SparkSession, data: Data) -> DataFrame:
+    """The zones' indices once towns that miss the population table only by accents, case or spaces are respelt.
+
+    Matched exactly, such a town has a supply of 0, which makes it look like an opening, and its practitioners
+    are missing from the town they are really in.
+    """
+    zones = quality.respelt_zones(materialize(read_zones(spark, data)), read_table(spark, data, "town_population"))
+    return _index_table(spark, data, zones)
+
+
 def national_kpis(spark: SparkSession, data: Data) -> DataFrame:
     """The national overview in one row: practitioners, towns, mean supply index and towns with a desert."""
     return indices.national_overview(read_supply(spark, data))
@@ -91,10 +107,12 @@ def sufficiency_table(spark: SparkSession, data: Data) -> DataFrame:
     return indices.sufficiency_ranking(read_supply(spark, data), read_table(spark, data, "specialty_families"))
 
 
-def staffing_projections(spark: SparkSession, data: Data) -> DataFrame:
-    """For each staffing plan, its zone's supply before and after, and how many practitioners would still lack."""
-    plans, families = read_requests(spark, data, "staffing"), read_table(spark, data, "specialty_families")
-    return indices.project_staffing(plans, read_supply(spark, data), families)
+def staffing_projections(
+    spark: SparkSession, data: Data, *, town: str | None = None, specialty: str | None = None, added: int | None = None
+) -> DataFrame:
+    """For each staffing plan, or the given one, its zone's supply before and after, and who would still be missing."""
+    plans = read_requests(spark, data, "staffing", ville=town, specialite=specialty, added_doctors=added)
+    return indices.project_staffing(plans, read_supply(spark, data), read_table(spark, data, "specialty_families"))
 
 
 def economic_opportunity_ranking(spark: SparkSession, data: Data) -> DataFrame:
@@ -162,9 +180,15 @@ def town_vs_national(spark: SparkSession, data: Data) -> DataFrame:
     return towns.against_national(read_supply(spark, data))
 
 
-def compare_towns(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """For each request to compare two to five towns, their indicators and radar values. Replaces ``comparisons.csv``."""
-    compared = materialize(towns.comparisons(read_requests(spark, data, "compare"), read_supply(spark, data)))
+def compare_towns(
+    spark: SparkSession, data: Data, output: str | None = None, *, names: Sequence[str] = ()
+) -> DataFrame:
+    """For each request to compare two to five towns, or for the given ``names``, their indicators and radar values.
+
+    Replaces ``comparisons.csv``.
+    """
+    requests = read_requests(spark, data, "compare", villes=list(names) or None)
+    compared = materialize(towns.comparisons(requests, read_supply(spark, data)))
     rounded = {name: decimals(name, 3) for name, data_type in compared.dtypes if data_type == "double"}
     write_csv(compared.withColumns(rounded), f"{output_folder(spark, output)}/comparisons.csv")
     return compared

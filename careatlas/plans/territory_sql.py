@@ -1,5 +1,6 @@
 """The territorial indicators in DuckDB SQL."""
 
+from careatlas.plans.quality_sql import UNMATCHED_TOWNS
 from careatlas.plans.shared_sql import IS_LOCATED, KNOWN_DISTRICTS, RATED, SUPPLY, ZONES, supply_index
 
 
@@ -40,6 +41,14 @@ SELECT ville, specialite_clean, nb_medecins, population, ism, pib_norm, croissan
 FROM indexed
 """
 
+RECONCILED_TERRITORY_INDICES = f"""
+WITH respelt AS (
+    SELECT coalesce(suggested_ville, ville) AS ville, specialite_clean
+    FROM practitioners LEFT JOIN ({UNMATCHED_TOWNS}) USING (ville)
+)
+FROM (WITH practitioners AS (FROM respelt) FROM ({BUILD_TERRITORY_INDICES}))
+"""
+
 NATIONAL_KPIS = f"""
 WITH {SUPPLY}
 SELECT (SELECT count(*) FROM practitioners) AS total_medecins, count(DISTINCT ville) AS total_villes,
@@ -90,7 +99,8 @@ FROM indexed
 PRACTICE_SITE_RANKING = f"""
 WITH {SUPPLY}, {_indexed('supply')}, {KNOWN_DISTRICTS}
 SELECT *, {_rank('specialite_clean', 'ioe DESC, nb_medecins DESC, ville, quartier_clean')}
-FROM (SELECT specialite_clean, ville, quartier_clean, ioe, d.nb_medecins FROM known_districts d JOIN indexed USING (ville))
+FROM (SELECT specialite_clean, ville, quartier_clean, ioe, d.nb_medecins
+      FROM known_districts d JOIN indexed USING (ville))
 ANTI JOIN practitioners USING (specialite_clean, ville, quartier_clean)
 """
 

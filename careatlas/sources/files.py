@@ -2,6 +2,7 @@
 
 import json
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -11,7 +12,9 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(location).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -25,9 +28,14 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(folder)))
 
-    def rename(self, source: str, target: str) -> None:
-        if not self._fs.rename(self._path(source), self._path(target)):
-            raise OSError(f"Could not rename {source} to {target}")
+    def uri(self, path: str) -> str:
+        """``path`` in full, with its scheme, as any process can resolve it."""
+        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+
+    def row_groups(self, parquet_uri: str) -> int:
+        """The number of pieces in which a Parquet file can be read."""
+        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        return len(reader.readFooter(self._settings, self._path(unquote(parquet_uri))).getBlocks())
 
     def remove(self, folder: str) -> None:
         """Remove a working folder that this run created."""

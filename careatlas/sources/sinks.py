@@ -2,10 +2,13 @@
 
 import json
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
 from typing import Any
 from uuid import uuid4
 
+from pyarrow import RecordBatch
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,9 +36,15 @@ def write_json(rows: DataFrame, path: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write a single column of finished lines."""
+    lines.write.mode("overwrite").text(path)
+
+
 def write_csv(rows: DataFrame, path: str) -> None:
-    """Write CSV part files, each with a header."""
-    rows.write.options(**CSV_OPTIONS).csv(path, mode="overwrite", header=True)
+    """Write CSV part files, each with a header; lists are written as JSON."""
+    lists = {name: F.to_json(name) for name, data_type in rows.dtypes if data_type.startswith("array")}
+    rows.withColumns(lists).write.options(**CSV_OPTIONS).csv(path, mode="overwrite", header=True)
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:
@@ -47,7 +56,7 @@ def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) ->
 def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     """Write each row's ``content`` as a UTF-8 file called ``file_name``; return the rows with ``stored_as``.
 
-    Executors write the files through Spark's commit protocol; naming them afterwards moves no data.
+    ``folder`` becomes a JSON table that lists the documents, and executors write them into its sub-folder ``files``.
     ``stored_as`` differs from ``file_name`` only where that is taken or not a legal name.
     """
     legal = F.regexp_replace("file_name", r"[/\\:\p{Cntrl}]", "-")
@@ -55,16 +64,22 @@ def write_documents(documents: DataFrame, folder: str) -> DataFrame:
     name = F.when(F.octet_length(legal) > _LONGEST_NAME_BYTES, shortened).otherwise(legal)
     copy_no = F.row_number().over(Window.partitionBy(name).orderBy(*documents.columns))
     named = materialize(documents.withColumn("stored_as", F.concat_ws("~", F.nullif(copy_no, F.lit(1)), name)))
-
-    spark, run, slot = named.sparkSession, uuid4().hex, F.md5("stored_as").alias("slot")
-    staged = named.select(F.lit(run).alias("run"), slot, "content")
-    staged = staged.repartition(spark.sparkContext.defaultParallelism, "slot")
-    staged.write.mode("overwrite").partitionBy("run", "slot").text(folder, compression="none")
-
-    files, staging = Files(spark, folder), f"{folder}/run={run}"
-    for row in named.select(slot, "stored_as").toLocalIterator():
-        slot_folder = f"{staging}/slot={row.slot}"
-        (part,) = files.names(slot_folder)
-        files.rename(f"{slot_folder}/{part}", f"{folder}/{row.stored_as}")
-    files.remove(staging)
+    write_json(named.drop("content"), folder)
+
+    spark = named.sparkSession
+    target = re.sub(r"\As3[an]:", "s3:", Files(spark, folder).uri(f"{folder}/files"))
+
+    def write_files(batches: Iterator[RecordBatch]) -> Iterator[RecordBatch]:
+        store, root = FileSystem.from_uri(target)
+        store.create_dir(root)
+        for batch in batches:
+            for document in batch.to_pylist():
+                # A task may run twice at once, so a file takes its name only when it is complete.
+                draft = f"{root}/.{uuid4().hex}"
+                with store.open_output_stream(draft) as stream:
+                    stream.write(f"{document['content']}\n".encode())
+                store.move(draft, f"{root}/{document['stored_as']}")
+            yield batch.select(["stored_as"])
+
+    named.select("stored_as", "content").mapInArrow(write_files, "stored_as string").count()
     return named

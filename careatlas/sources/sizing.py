@@ -2,8 +2,13 @@
 
 from pyspark.sql import DataFrame
 
-# Input bytes per core between which spreading a scan pays for its shuffle.
-_SPREAD_BYTES_PER_CORE = range(32 << 10, 16 << 20)
+from careatlas.sources.files import Files
+
+# Input bytes per core between which spreading a scan can pay for its shuffle.
+_SPREAD_BYTES_PER_CORE = range(32 << 10, 64 << 20)
+
+# By default, Spark cuts no file into smaller pieces than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -12,8 +17,9 @@ def size_in_bytes(rows: DataFrame) -> int:
 
 
 def is_stored(rows: DataFrame) -> bool:
-    """Whether ``rows`` is a table as it lies in storage, so that its size is measured and not estimated."""
-    return rows._jdf.queryExecution().optimizedPlan().children().isEmpty()
+    """Whether ``rows`` are just those of a table in storage, so that their size is measured and not estimated."""
+    plan = rows._jdf.queryExecution().optimizedPlan()
+    return (plan.child() if plan.nodeName() == "Project" else plan).children().isEmpty()
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -23,11 +29,14 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a table of a few smallish files out to all cores before costly per-row work.
+    """Deal a smallish table out to all cores before costly per-row work, if most of them would get none of it.
 
     A large table already scans in parallel and is returned as it is.
     """
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    if size_in_bytes(table) // cores in _SPREAD_BYTES_PER_CORE and len(table.inputFiles()) < cores:
-        return table.repartition(cores)
-    return table
+    spark = table.sparkSession
+    cores, size = spark.sparkContext.defaultParallelism, size_in_bytes(table)
+    if size // cores not in _SPREAD_BYTES_PER_CORE or len(paths := table.inputFiles()) > cores // 2:
+        return table
+    pieces = sum(Files(spark, path).row_groups(path) if path.endswith(".parquet") else 1 for path in paths)
+    busy_cores = min(pieces, len(paths) + size // _SMALLEST_SPLIT_BYTES)
+    return table if busy_cores > cores // 2 else table.repartition(cores)

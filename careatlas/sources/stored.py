@@ -18,7 +18,7 @@ from careatlas.sources.files import Files
 
 MARKERS = "_commits"
 
-# How many upserts may pile up before they are folded into a full copy.
+# How many changes may pile up before they are folded into a full copy.
 COMPACT_AFTER = 20
 
 
@@ -66,9 +66,24 @@ class StoredTable:
     def exists(self) -> bool:
         return bool(self._log.commits())
 
+    def has_applied(self, tag: str) -> bool:
+        return any(commit.tag == tag for commit in self._log.commits())
+
     def read(self) -> DataFrame:
         """The table as of now; later changes don't affect the result."""
-        return self._read(self._live())
+        commits = self._live()
+        base = self._scan([commit.folder for commit in commits if commit.kind != "upsert"])
+        changes = [
+            self._scan([commit.folder]).withColumn("_commit", F.lit(commit.number))
+            for commit in commits
+            if commit.kind == "upsert"
+        ]
+        if not changes:
+            return base
+        newest = F.max_by(F.struct(*base.columns), "_commit").alias("newest")
+        changed = reduce(DataFrame.unionByName, changes)
+        latest = changed.groupBy(*self._keys).agg(newest).select("newest.*")
+        return latest.unionByName(base.join(changed.select(*self._keys), self._keys, "left_anti"))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -80,13 +95,13 @@ class StoredTable:
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert ``rows``, unique by key, in place of stored rows with their keys. Only they are written."""
-        live = self._live()
-        if not live:
-            self.replace(rows, tag)
-        elif len(live) > COMPACT_AFTER:
-            self.replace(self._overlay(self._read(live), rows), tag)
-        else:
-            self._commit(rows, "upsert", tag)
+        self._commit(rows, "upsert" if self.exists() else "full", tag)
+        self.compact_if_due()
+
+    def compact_if_due(self) -> None:
+        """Fold the changes into one full copy once many have piled up."""
+        if len(self._live()) > COMPACT_AFTER:
+            self.replace(self.read())
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         applied = [commit.folder for commit in self._log.commits() if tag and commit.tag == tag]
@@ -106,19 +121,3 @@ class StoredTable:
             return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
         return reader.parquet(*folders)
-
-    def _read(self, commits: Sequence[Commit]) -> DataFrame:
-        base = self._scan([commit.folder for commit in commits if commit.kind != "upsert"])
-        changes = [
-            self._scan([commit.folder]).withColumn("_commit", F.lit(commit.number))
-            for commit in commits
-            if commit.kind == "upsert"
-        ]
-        if not changes:
-            return base
-        newest = F.max_by(F.struct(*base.columns), "_commit").alias("newest")
-        latest = reduce(DataFrame.unionByName, changes).groupBy(*self._keys).agg(newest).select("newest.*")
-        return self._overlay(base, latest)
-
-    def _overlay(self, base: DataFrame, changes: DataFrame) -> DataFrame:
-        return changes.unionByName(base.join(changes.select(*self._keys), self._keys, "left_anti"))

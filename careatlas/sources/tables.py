@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import ArrayType, StructField, StructType
 
 from careatlas.sources.files import Files
 from careatlas.sources.schemas import SCHEMAS, SYNONYMS
@@ -59,6 +60,13 @@ def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
 
+def literal_row(spark: SparkSession, schema: str, values: Mapping[str, Any]) -> DataFrame:
+    """A table of one row, null where ``values`` has none."""
+    columns = StructType.fromDDL(schema)
+    literals = (F.lit(values.get(column.name)).cast(column.dataType).alias(column.name) for column in columns)
+    return spark.range(1, numPartitions=1).select(*literals)
+
+
 def read_table(spark: SparkSession, data: Data, name: str, *, as_stored: bool = False) -> DataFrame:
     """Read a table with its declared schema, absent columns as null, or with the columns its Parquet files have."""
     path = _locate(spark, data, name)
@@ -78,8 +86,10 @@ def read_listings(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
     return {**listings, "c": empty_table(spark, "listings_c")}
 
 
-def read_requests(spark: SparkSession, data: Data, endpoint: str) -> DataFrame:
-    """The user requests of one kind."""
+def read_requests(spark: SparkSession, data: Data, endpoint: str, **single: Any) -> DataFrame:
+    """The stored user requests of one kind or, if any of its fields is given, a ``single`` request instead."""
+    if any(value is not None for value in single.values()):
+        return literal_row(spark, SCHEMAS["user_requests"], {"request_id": 0, "endpoint": endpoint, **single})
     return read_table(spark, data, "user_requests").where(F.col("endpoint") == endpoint)
 
 
@@ -115,7 +125,10 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read CSV as text and fit it to ``schema`` by header name. Without a ``row_id``, line order gives one."""
+    """Read CSV as text and fit it to ``schema`` by header name; lists are written as JSON.
+
+    Where a ``row_id`` is declared but absent, the order of the lines gives one.
+    """
     text = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False, enforceSchema=False)
     if "row_id" in schema.names and "row_id" not in text.columns:
         lines = text.withColumns({"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()})
@@ -123,6 +136,8 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
     def declared(column: StructField) -> Column:
         present = [name for name in (column.name, SYNONYMS.get(column.name)) if name in text.columns]
-        return (F.col(present[0]) if present else F.lit(None)).try_cast(column.dataType).alias(column.name)
+        value = F.col(present[0]) if present else F.lit(None).cast("string")
+        is_list = isinstance(column.dataType, ArrayType)
+        return (F.from_json(value, column.dataType) if is_list else value.try_cast(column.dataType)).alias(column.name)
 
     return text.select(*map(declared, schema))

@@ -1,13 +1,21 @@
-"""Small stored tables of running totals."""
+"""Counting each delivery once, with stored tables in place of stream state that would grow for ever."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from careatlas.operators.joins import unseen
 from careatlas.sources.stored import StoredTable
 
 
+def record_first_deliveries(known: StoredTable, batch: DataFrame, key: str, tag: str) -> DataFrame:
+    """Add the batch's rows, unique by ``key``, that aren't ``known`` yet, and return them, also on a replay."""
+    known.compact_if_due()
+    before = known.read()
+    return known.append(unseen(batch, before, [key]).select(*before.columns), tag)
+
+
 def add_to_totals(totals: StoredTable, changes: DataFrame, keys: Sequence[str], tag: str) -> None:
     """Add a batch's ``changes``, any number of rows per key, to the table's other columns, once per ``tag``."""
     before = totals.read()

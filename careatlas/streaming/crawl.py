@@ -5,14 +5,14 @@ from pyspark.sql import functions as F
 
 from careatlas.operators import extraction, ingestion
 from careatlas.operators.extraction import HTTP_OK, succeeded
-from careatlas.operators.joins import among, not_in
+from careatlas.operators.joins import unseen
 from careatlas.plans.ingestion import as_listing, extent, open_listing
 from careatlas.sources.progress import write_progress
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, stream_table
 from careatlas.sources.workspace import materialize, output_folder
-from careatlas.streaming.runner import Trigger, run_stream
-from careatlas.streaming.totals import add_to_totals
+from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
+from careatlas.streaming.runner import CHECKPOINT, Trigger, keep_table, run_stream
 
 __all__ = ["stream_new_listings", "stream_profile_details", "stream_crawl_progress"]
 
@@ -20,6 +20,7 @@ HTTP_TOO_MANY_REQUESTS = 429
 
 _PAGE = ["site", "kind", "url"]
 _DAY = ["site", "kind", "fetched_on"]
+_FETCH_SCHEMA = "site string, kind string, url string, fetched_on date"
 _PROGRESS_SCHEMA = """site string, kind string, fetched_on date, fetches bigint, succeeded bigint, rate_limited bigint,
     no_answer bigint, failed bigint, new_pages bigint"""
 
@@ -41,15 +42,14 @@ def stream_new_listings(
         write_progress(spark, folder, current=pages, total=pages, doctors=listing.read().count(), done=done)
 
     def store(pages: DataFrame, tag: str) -> None:
-        seen = materialize(ingestion.site_a_rows(pages))
-        name = ["nom_professionnel"]
+        new_rows = unseen(materialize(ingestion.site_a_rows(pages)), listing.read(), ["nom_professionnel"])
         _, next_row_id = extent(listing)
-        listing.append(as_listing(not_in(seen, among(listing.read(), seen, name), name), "a", next_row_id), tag)
+        listing.append(as_listing(new_rows, "a", next_row_id), tag)
         add_to_totals(pages_read, pages.select(F.lit(1).alias("pages")), [], tag)
         report(done=False)
 
     captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
-    run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/_checkpoints/new_listings", trigger)
+    run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/listings_a/{CHECKPOINT}", trigger)
     report(done=True)
     appended = listing.read().where(F.isnotnull("capture_id"))
     return appended.select("nom_professionnel", "capture_id", "profile_url", "specialite", "ville")
@@ -61,9 +61,7 @@ def stream_profile_details(
     """Keep the newest address and position of each of site a's profiles in ``profiles``, however late pages come."""
     folder = output_folder(spark, output)
     latest = ingestion.latest_profiles(stream_table(spark, data, "page_captures", trigger.files_per_batch))
-    profiles = StoredTable(spark, f"{folder}/profiles", latest.schema, keys=["profile_url"])
-    run_stream(latest, profiles.upsert, f"{folder}/_checkpoints/profiles", trigger, mode="update", large_state=True)
-    return profiles.read()
+    return keep_table(latest, f"{folder}/profiles", trigger, key="profile_url")
 
 
 def _fetch_counts(captures: DataFrame) -> DataFrame:
@@ -81,10 +79,10 @@ def _fetch_counts(captures: DataFrame) -> DataFrame:
 
 def _earlier_first_days(captures: DataFrame, known: DataFrame) -> DataFrame:
     """The pages whose first success is on an earlier day than ``known``, with the ``former_day`` if they had one."""
-    successes = captures.where(succeeded())
-    former = among(known, successes, _PAGE).groupBy(*_PAGE).agg(F.min("fetched_on").alias("former_day"))
-    firsts = successes.groupBy(*_PAGE).agg(F.min("fetched_on").alias("fetched_on")).join(former, _PAGE, "left")
-    return firsts.where(F.isnull("former_day") | (F.col("fetched_on") < F.col("former_day")))
+    firsts = captures.where(succeeded()).groupBy(*_PAGE).agg(F.min("fetched_on").alias("fetched_on"))
+    former = known.groupBy(*_PAGE).agg(F.min("fetched_on").alias("former_day")).join(firsts, _PAGE, "left_semi")
+    earlier = F.isnull("former_day") | (F.col("fetched_on") < F.col("former_day"))
+    return firsts.join(former, _PAGE, "left").where(earlier)
 
 
 def _new_page_counts(moved: DataFrame) -> DataFrame:
@@ -98,23 +96,22 @@ def stream_crawl_progress(
 ) -> DataFrame:
     """Keep the fetches, failures and new pages per site, page kind and day in ``crawl_progress``.
 
-    A capture counts once and for its own day, however late or often it comes, so there is no watermark.
+    A capture counts once and for its own day, however late or often it comes, which no watermark allows. The
+    tables ``captures`` and ``first_fetched`` remember what was counted, so the stream holds no state.
     """
     folder = output_folder(spark, output)
     progress = StoredTable(spark, f"{folder}/crawl_progress", _PROGRESS_SCHEMA)
-    first_days = StoredTable(
-        spark, f"{folder}/first_fetched", "site string, kind string, url string, fetched_on date, former_day date"
-    )
+    known_captures = StoredTable(spark, f"{folder}/captures", f"capture_id bigint, status int, {_FETCH_SCHEMA}")
+    first_days = StoredTable(spark, f"{folder}/first_fetched", f"{_FETCH_SCHEMA}, former_day date")
 
-    def store(captures: DataFrame, tag: str) -> None:
+    def store(deliveries: DataFrame, tag: str) -> None:
+        captures = record_first_deliveries(known_captures, materialize(deliveries.distinct()), "capture_id", tag)
+        first_days.compact_if_due()
         moved = first_days.append(_earlier_first_days(captures, first_days.read()), tag)
         changes = _fetch_counts(captures).unionByName(_new_page_counts(moved), allowMissingColumns=True)
         add_to_totals(progress, changes, _DAY, tag)
 
-    captures = (
-        stream_table(spark, data, "page_captures", trigger.files_per_batch)
-        .select("capture_id", *_PAGE, "status", F.to_date("fetched_at").alias("fetched_on"))
-        .dropDuplicates(["capture_id"])
-    )
-    run_stream(captures, store, f"{folder}/_checkpoints/crawl_progress", trigger, large_state=True)
+    landed = stream_table(spark, data, "page_captures", trigger.files_per_batch)
+    fetches = landed.select("capture_id", "status", *_PAGE, F.to_date("fetched_at").alias("fetched_on"))
+    run_stream(fetches, store, f"{folder}/crawl_progress/{CHECKPOINT}", trigger)
     return progress.read()

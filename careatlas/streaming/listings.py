@@ -6,13 +6,12 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import or_empty
 from careatlas.operators import merging, raw_files
 from careatlas.operators.quality import MISSING_LIMIT
-from careatlas.plans.ingestion import open_raw_tables
-from careatlas.session import run_together
+from careatlas.plans.ingestion import store_files
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, has_table, stream_table
 from careatlas.sources.workspace import output_folder
-from careatlas.streaming.runner import Trigger, run_stream
-from careatlas.streaming.totals import add_to_totals
+from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
+from careatlas.streaming.runner import CHECKPOINT, Trigger, keep_table, run_stream
 from careatlas.vocabulary import SITES
 
 __all__ = ["stream_raw_files", "stream_merge_upsert", "stream_daily_quality"]
@@ -33,25 +32,21 @@ def stream_raw_files(
 ) -> DataFrame:
     """Load each CSV file once as it lands, and return the files and records per site and day.
 
-    Keeps ``raw``, ``quarantine`` and ``daily_loads``.
+    Keeps ``raw``, ``quarantine`` and ``daily_loads``. The table ``files`` remembers every file, so that one
+    delivered again is recognised however late it comes.
     """
     folder = output_folder(spark, output)
-    raw, quarantine = open_raw_tables(spark, folder)
+    known_files = StoredTable(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}")
     loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA)
 
-    def store(parsed: DataFrame, tag: str) -> None:
-        figures = raw_files.with_record_counts(parsed).select(
-            "site", F.to_date("landed_at").alias("landed_on"), F.lit(1).alias("n_files"), "good_records", "bad_records"
-        )
-        run_together(
-            spark,
-            lambda: raw.append(raw_files.good_records(parsed), tag),
-            lambda: quarantine.append(raw_files.bad_records(parsed), tag),
-            lambda: add_to_totals(loads, figures, ["site", "landed_on"], tag),
-        )
+    def store(files: DataFrame, tag: str) -> None:
+        counted = raw_files.with_record_counts(store_files(files, folder))
+        dated = counted.withColumns({"landed_on": F.to_date("landed_at"), "n_files": F.lit(1).cast("bigint")})
+        new_files = record_first_deliveries(known_files, dated, "file_id", tag)
+        add_to_totals(loads, new_files.drop("file_id"), ["site", "landed_on"], tag)
 
-    files = stream_table(spark, data, "csv_files", trigger.files_per_batch).dropDuplicates(["file_id"])
-    run_stream(raw_files.parse_files(files), store, f"{folder}/_checkpoints/raw_files", trigger, large_state=True)
+    landed = stream_table(spark, data, "csv_files", trigger.files_per_batch)
+    run_stream(landed, store, f"{folder}/daily_loads/{CHECKPOINT}", trigger)
     return loads.read()
 
 
@@ -66,15 +61,14 @@ def stream_merge_upsert(
     sites = SITES if has_table(spark, data, "listings_c") else ("a", "b")
     listings = {site: stream_table(spark, data, f"listings_{site}", trigger.files_per_batch) for site in sites}
     updates = merging.merge_listings(merging.stack_listings(listings))
-    merged = StoredTable(spark, f"{folder}/merged", updates.schema, keys=["merge_key"])
-    run_stream(updates, merged.upsert, f"{folder}/_checkpoints/merged", trigger, mode="update", large_state=True)
-    return merged.read().select("merge_key", "origin", "origin_row_id", "adresse_complete", "source")
+    merged = keep_table(updates, f"{folder}/merged", trigger, key="merge_key")
+    return merged.select("merge_key", "origin", "origin_row_id", "adresse_complete", "source")
 
 
 def stream_daily_quality(
     spark: SparkSession, data: Data, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
-    """Keep the missing values among site a's rows per day in ``daily_quality``, with an alert above the gate's limit."""
+    """Keep site a's missing values per day in ``daily_quality``, with an alert above the quality gate's limit."""
     folder = output_folder(spark, output)
     day = F.coalesce(F.to_date("scraped_at").cast("string"), F.lit("unknown"))
     missing = (F.count_if(or_empty(field) == "").alias(name) for name, field in _WATCHED_FIELDS.items())
@@ -84,6 +78,4 @@ def stream_daily_quality(
         .agg(F.count("*").alias("n_rows"), *missing)
         .withColumn("alert", F.greatest(*_WATCHED_FIELDS) / F.col("n_rows") > MISSING_LIMIT)
     )
-    report = StoredTable(spark, f"{folder}/daily_quality", days.schema)
-    run_stream(days, report.replace, f"{folder}/_checkpoints/daily_quality", trigger, mode="complete")
-    return report.read()
+    return keep_table(days, f"{folder}/daily_quality", trigger)

@@ -6,9 +6,13 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.sources.workspace import materialize, scratch_scope
+from careatlas.sources.stored import StoredTable
+from careatlas.sources.workspace import scratch_scope
 
-# State that grows with the data is kept on disk, and only its changes are checkpointed.
+# A stream's checkpoint lies in this sub-folder of its main table, so that the two are moved or dropped together.
+CHECKPOINT = "_checkpoint"
+
+# The state behind an upserted table grows with the data, so it is kept on disk and only its changes are checkpointed.
 LARGE_STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -43,30 +47,41 @@ def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None
 
 
 def run_stream(
-    stream: DataFrame,
-    store: Callable[[DataFrame, str], object],
-    checkpoint: str,
-    trigger: Trigger,
-    *,
-    mode: str = "append",
-    large_state: bool = False,
+    stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, trigger: Trigger, mode: str = "append"
 ) -> None:
     """Hand each micro-batch to ``store``, with a tag by which stored tables recognise it if it is replayed.
 
-    The batch is materialised first. Its state thus advances exactly once, however often ``store`` reads it,
-    even if that is never.
+    A stream's state advances as its batch is read, so ``store`` must read the batch of a stateful stream just once.
     """
     spark = stream.sparkSession
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
-            store(materialize(batch), f"batch{batch_id}")
+            store(batch, f"batch{batch_id}")
 
     pace = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**pace)
-    with _defaults(spark, LARGE_STATE_SETTINGS if large_state else {}):
+    with _defaults(spark, LARGE_STATE_SETTINGS if mode == "update" else {}):
         query = writer.start(checkpointLocation=checkpoint)
     try:
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def keep_table(aggregate: DataFrame, path: str, trigger: Trigger, key: str | None = None) -> DataFrame:
+    """Keep a streaming aggregate in the stored table at ``path``, and return that table.
+
+    With a ``key``, each batch upserts the rows it changed. Without, the aggregate is small and replaced whole.
+    """
+    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, keys=[key] if key else [])
+    change, mode = (table.upsert, "update") if key else (table.replace, "complete")
+
+    def store(batch: DataFrame, tag: str) -> None:
+        if table.has_applied(tag):
+            batch.write.format("noop").mode("append").save()
+        else:
+            change(batch, tag)
+
+    run_stream(aggregate, store, f"{path}/{CHECKPOINT}", trigger, mode)
+    return table.read()

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.operators import indices
-from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, read_table, stream_table
 from careatlas.sources.workspace import output_folder
-from careatlas.streaming.runner import Trigger, run_stream
+from careatlas.streaming.runner import Trigger, keep_table
 from careatlas.vocabulary import ZONE
 
 __all__ = ["stream_zone_density"]
@@ -16,11 +15,8 @@ def stream_zone_density(
     spark: SparkSession, data: Data, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
     """Keep every zone's supply index, sufficiency and desert flag current in ``zone_density``."""
-    folder = output_folder(spark, output)
     counts = indices.zone_counts(stream_table(spark, data, "practitioners", trigger.files_per_batch))
     supply = indices.with_supply(counts, read_table(spark, data, "town_population"))
     rated = indices.with_sufficiency(supply, read_table(spark, data, "specialty_families"))
     density = rated.select(*ZONE, "nb_medecins", "ism", "statut", "desert")
-    zones = StoredTable(spark, f"{folder}/zone_density", density.schema)
-    run_stream(density, zones.replace, f"{folder}/_checkpoints/zone_density", trigger, mode="complete")
-    return zones.read()
+    return keep_table(density, f"{output_folder(spark, output)}/zone_density", trigger)

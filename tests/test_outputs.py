@@ -111,7 +111,7 @@ def test_the_heatmap_matrix_has_a_column_for_every_town(spark, awkward, output):
 
 
 def test_spreadsheets_replace_those_of_an_earlier_run(spark, awkward, output):
-    folder = Path(output, "spreadsheets")
+    folder = Path(output, "spreadsheets", "files")
     folder.mkdir(parents=True)
     (folder / "deserts_Stale.csv").write_text("from an earlier run")
     listed = {row.file_name: row.row_count for row in reporting.export_dashboard_tables(spark, awkward, output).collect()}
@@ -132,7 +132,7 @@ def test_each_town_report_shows_its_figures_and_largest_opportunities(spark, dat
     gaps = run_sql(data, f"FROM ({territory_sql.TOWN_OPPORTUNITIES}) WHERE opportunite AND rank_no <= 10 ORDER BY rank_no")
     assert len(reports) == len(profiles)
     for town in profiles:
-        page = Path(output, "town_reports", reports[town["ville"]].stored_as).read_text()
+        page = Path(output, "town_reports", "files", reports[town["ville"]].stored_as).read_text()
         assert f"<h1>Profil médical — {html.escape(town['ville'], quote=False)}</h1>" in page
         figures = [cell.replace(" ", "") for cell in re.findall("</th><td>(.*)</td>", page)]
         assert figures[:3] == [str(town["population"] or "N/D"), str(town["nb_medecins"]), str(town["nb_gen"])]

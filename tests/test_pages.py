@@ -1,7 +1,7 @@
 """Extraction from captured pages, against a page-by-page reading and against hand-checked results."""
 
 from collections import Counter
-from itertools import count
+from itertools import count, groupby
 
 import pytest
 
@@ -70,6 +70,24 @@ def test_pagination_gaps(spark, data):
     assert_same_rows(pages.pagination_gaps(spark, data), expected)
 
 
+def test_extraction_yield(spark, data):
+    records_on = {
+        ("a", "listing"): lambda page: len(naive.search_cards(page["html"])),
+        ("a", "profile"): lambda page: int(naive.profile(page["html"])["rule_no"] is not None),
+        ("b", "listing"): lambda page: len(naive.profile_links(page["html"])),
+        ("b", "profile"): lambda page: int(naive.profile_record(page["url"], page["html"])["nom_professionnel"] != ""),
+        ("c", "listing"): lambda page: len(naive.listing_cards(page["html"])),
+    }
+    expected = []
+    for (site, kind), count_records in records_on.items():
+        for date, captures in groupby(naive.fetched(data, site, kind), key=lambda page: page["fetched_at"].date()):
+            found = list(map(count_records, captures))
+            figures = dict(pages=len(found), records=sum(found), barren_pages=found.count(0))
+            rate = figures["barren_pages"] / len(found)
+            expected.append(dict(site=site, kind=kind, fetched_on=date, **figures, barren_rate=rate))
+    assert_same_rows(pages.extraction_yield(spark, data), expected)
+
+
 def test_cards_on_a_page_with_broken_markup(spark, awkward):
     cards = pages.search_page_cards(spark, awkward).where("capture_id = 1").drop("capture_id")
     assert sorted(map(tuple, cards.collect())) == [
@@ -116,4 +134,4 @@ def test_very_long_and_deeply_nested_pages_are_read_to_their_end(spark, tmp_path
     ],
 )
 def test_markup_is_read_as_a_browser_would(html, paragraphs):
-    assert markup.every(markup.tag("p"), markup.text()).take(markup.parse(html)) == paragraphs
+    assert markup.every(markup.kind("p"), markup.text()).take(markup.Page(html), markup.ROOT) == paragraphs

@@ -1,15 +1,17 @@
 """Joins that stay balanced when one key holds much of a table."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.sources.sizing import fits_broadcast, is_stored
 from careatlas.sources.workspace import materialize
 
-# A key is hot from this many rows. Salting the heaviest 1,000 leaves no key with over 0.1% of the rows.
-HOT_KEY_ROWS = 20_000
+# A key is hot if it has more than one slice of the rows, of which there are this many per core. At most the
+# heaviest 1,000 keys are salted, which leaves none with over 0.1% of the rows.
+SLICES_PER_CORE = 8
 MOST_HOT_KEYS = 1_000
 
 # The most values that a dimension such as the specialties may have.
@@ -29,18 +31,26 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by:
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
-    weights = rows.groupBy(key_hash.alias("key_hash")).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot_keys = [row.key_hash for row in weights.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]
-    if not hot_keys:
+    hot = _slices_of_hot_keys(rows, key_hash)
+    if not hot:
         return rows.join(table, list(keys), how)
 
-    salts = 4 * rows.sparkSession.sparkContext.defaultParallelism
-    shares = F.when(key_hash.isin(hot_keys), salts).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), shares))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), shares - 1)))
+    slices_of = F.map_from_arrays(F.lit(list(hot)).cast("array<bigint>"), F.lit(list(hot.values())))
+    slices = F.when(key_hash.isin(list(hot)), slices_of[key_hash]).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(spread_by), slices))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), slices - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
+    """How many slices each hot key fills. Only key hashes and their partial counts are shuffled to find out."""
+    all_slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
+    counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
+    heaviest = dict(counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
+    total = heaviest.pop(None, 0)
+    return {key: math.ceil(count * all_slices / total) for key, count in heaviest.items() if count * all_slices > total}
+
+
 def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose keys aren't in ``stored``, of which only the distinct keys are shuffled."""
     return rows.join(stored.select(*keys).distinct(), list(keys), "left_anti")

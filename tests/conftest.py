@@ -45,8 +45,7 @@ def output(tmp_path) -> str:
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
-    """Make small tables take the paths of large ones: nothing is broadcast, and three rows make a key hot."""
-    monkeypatch.setattr("careatlas.operators.joins.HOT_KEY_ROWS", 3)
+    """Make small tables take the paths of large ones: nothing is broadcast or inlined."""
     monkeypatch.setattr("careatlas.operators.matching.INLINE_PATTERNS", 1)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield

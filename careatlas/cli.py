@@ -94,7 +94,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, catalog = JOBS[arguments.job], Catalog(arguments.data, dict(arguments.table))
     try:
         result = job(build_session(arguments.master), catalog, **_options(arguments, job))
-    except MissingInputError as error:
+    except (MissingInputError, FileExistsError, quality.GateClosedError) as error:
         print(f"careatlas: {error}", file=sys.stderr)
         return 1
     if arguments.save:

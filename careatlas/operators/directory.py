@@ -111,3 +111,8 @@ def search(directory: DataFrame, terms: DataFrame) -> DataFrame:
     in_one_column = reduce(or_, (F.lower(column).contains(term) for column in SEARCHED_COLUMNS), ~term.contains("\n"))
     shown = ("row_id", *SEARCHED_COLUMNS, "adresse_complete", "profile_url", "source")
     return matched.select(F.explode("_matches.pattern").alias("term"), *shown).where(in_one_column)
+
+
+def search_by_pattern(directory: DataFrame, pattern: str) -> DataFrame:
+    """The rows whose name, specialty or town has a match of the regular expression, in any case."""
+    return directory.where(reduce(or_, (F.col(column).rlike(f"(?iU){pattern}") for column in SEARCHED_COLUMNS)))

@@ -23,6 +23,7 @@ FILTER = ["town_filter", "specialty_filter"]
 PAGE = [*FILTER, "page", "limit"]
 
 _TASKS_PER_CORE = 2
+_SAMPLED_IDS_PER_RANGE = 100
 _RESPONSE_OPENING = '{"request_id":%s,"total":%s,"page":%s,"limit":%s,"data":['
 
 
@@ -39,8 +40,10 @@ def requested_pages(requests: DataFrame) -> DataFrame:
 
 
 def _with_id_range(directory: DataFrame) -> DataFrame:
+    """Add ``id_range``. The cuts come from a sample of the ids; they affect only how evenly the work is shared."""
     ranges = _TASKS_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
-    cuts = directory.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
+    sampled = directory.sample(min(1.0, _SAMPLED_IDS_PER_RANGE * ranges / max(directory.count(), 1)))
+    cuts = sampled.approxQuantile("row_id", [step / ranges for step in range(1, ranges)], 0.25 / ranges)
     splits = [float("-inf"), *sorted(set(cuts) or {0.0}), float("inf")]
     return Bucketizer(splits=splits, inputCol="row_id", outputCol="id_range").transform(directory)
 

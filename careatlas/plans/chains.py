@@ -11,6 +11,7 @@ from careatlas.plans import cleaning, saturation
 from careatlas.plans.ingestion import as_listing
 from careatlas.plans.merging import write_merged
 from careatlas.plans.pages import read_captures
+from careatlas.plans.quality import close_gate
 from careatlas.session import run_together
 from careatlas.sources.progress import Stages
 from careatlas.sources.sinks import write_table
@@ -59,11 +60,14 @@ def _retrain(directory: DataFrame, modeling: DataFrame, model_folder: str) -> No
         saturation.train(modeling, materialize(labels.zone_labels(directory)), model_folder)
 
 
-def refresh_end_to_end(spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "") -> DataFrame:
+def refresh_end_to_end(
+    spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "", strict: bool = False
+) -> DataFrame:
     """Merge the listings, clean and check them, compute the zones and retrain the model; return the zones.
 
     Replaces ``merged.parquet`` and the reports. Only if the quality gate opens does it go on to replace the
-    clean, analytics and modeling tables, ``zones.parquet`` and ``model``.
+    clean, analytics and modeling tables, ``zones.parquet`` and ``model``. ``salt`` and ``strict`` are as in
+    ``clean_directory``.
     """
     folder = output_folder(spark, output)
     population = read_table(spark, data, "town_population")
@@ -72,8 +76,10 @@ def refresh_end_to_end(spark: SparkSession, data: Data, output: str | None = Non
 
     if not stages.has_finished("clean"):
         cleaned = materialize(cleaning.clean(read_table(spark, folder, "merged"), data, salt))
-        if not cleaning.gate(cleaned, folder):
+        if failed := cleaning.failed_checks(cleaned, folder):
+            # The run ends here, so that the next one merges the corrected listings anew.
             stages.finish()
+            close_gate(failed, strict)
             return _zone_summary(cleaned, population)
         stages.run("clean", lambda: cleaning.write_directory_tables(cleaned, folder))
 

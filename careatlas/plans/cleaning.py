@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import fold
 from careatlas.operators import cleaning, features
 from careatlas.plans.merging import read_stacked
-from careatlas.plans.quality import check_and_report, is_open
+from careatlas.plans.quality import check_and_report, close_gate, failures
 from careatlas.session import run_together
 from careatlas.sources.sinks import write_report, write_table
 from careatlas.sources.sizing import spread
@@ -90,7 +90,7 @@ def split_specialties(spark: SparkSession, data: Data, output: str | None = None
     return analytics.select("row_id", "piece_no", "specialite", "doctor_id", "ville", "specialite_clean")
 
 
-def encode(directory: DataFrame, folder: str | None = None) -> DataFrame:
+def encode(directory: DataFrame, folder: str | None = None, gps_flag: bool = False) -> DataFrame:
     """The directory's modeling table; with a ``folder``, the means and deviations are kept in ``scaling.json``."""
     spark = directory.sparkSession
     codes, scales = run_together(
@@ -98,16 +98,19 @@ def encode(directory: DataFrame, folder: str | None = None) -> DataFrame:
     )
     if folder:
         write_report(spark, f"{folder}/scaling.json", scales)
-    return features.modeling_table(directory, codes, scales)
+    return features.modeling_table(directory, codes, scales, gps_flag)
 
 
-def modeling_features(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def modeling_features(
+    spark: SparkSession, data: Data, output: str | None = None, *, gps_flag: bool = False
+) -> DataFrame:
     """Category codes and standardised coordinates, without names.
 
-    Replaces ``modeling.parquet``, which also has the coded texts, and ``scaling.json``.
+    Replaces ``modeling.parquet``, which also has the coded texts, and ``scaling.json``. ``gps_flag`` adds
+    ``has_gps``, which is false where a coordinate was unknown and counted as 0.
     """
     folder = output_folder(spark, output)
-    modeling = encode(read_table(spark, data, "practitioners"), folder)
+    modeling = encode(read_table(spark, data, "practitioners"), folder, gps_flag)
     return write_table(modeling, f"{folder}/modeling.parquet").drop(*DISTRICT_ZONE)
 
 
@@ -118,14 +121,14 @@ def clean(listing: DataFrame, data: Data, salt: str = "") -> DataFrame:
     return cleaning.clean_listing(spread(listing), *rule_tables, salt)
 
 
-def gate(cleaned: DataFrame, folder: str) -> bool:
-    """Report on cleaned rows and tell whether they pass the quality checks."""
+def failed_checks(cleaned: DataFrame, folder: str) -> list[str]:
+    """Report on cleaned rows and name the quality checks that they fail."""
     checks, _ = run_together(
         cleaned.sparkSession,
         lambda: check_and_report(cleaned.drop("verdict"), folder),
         lambda: _report_positions(cleaned, f"{folder}/cleaning_report.json"),
     )
-    return is_open(checks)
+    return failures(checks)
 
 
 def write_directory_tables(cleaned: DataFrame, folder: str) -> None:
@@ -139,18 +142,22 @@ def write_directory_tables(cleaned: DataFrame, folder: str) -> None:
     )
 
 
-def clean_directory(spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "") -> DataFrame:
+def clean_directory(
+    spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "", strict: bool = False
+) -> DataFrame:
     """Clean and de-duplicate the ``merged`` table, or else site a's listing, and return the cleaned rows.
 
     The quality checks go to ``quality_report.json``. Only if none fails are ``clean.parquet``,
     ``analytics.parquet``, ``modeling.parquet`` and ``scaling.json`` replaced. A secret ``salt`` keeps the
-    pseudonyms from being recomputed from names.
+    pseudonyms from being recomputed from names. If ``strict``, a failed check fails the job.
     """
     name = next((name for name in ("merged", "listings_a") if has_table(spark, data, name)), None)
     if name is None:
         raise MissingInputError("Nothing to clean: both the table 'merged' and the table 'listings_a' are absent")
     folder = output_folder(spark, output)
     cleaned = materialize(clean(read_table(spark, data, name), data, salt))
-    if gate(cleaned, folder):
+    if failed := failed_checks(cleaned, folder):
+        close_gate(failed, strict)
+    else:
         write_directory_tables(cleaned, folder)
     return cleaned.drop("verdict")

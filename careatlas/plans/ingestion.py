@@ -180,9 +180,8 @@ def open_raw_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, Stor
     return raw, StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
 
-def store_files(files: DataFrame, folder: str) -> DataFrame:
+def store_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
     """Add each file's records to the raw table and the quarantine unless they hold it; return the parsed files."""
-    raw, quarantine = open_raw_tables(files.sparkSession, folder)
     parsed = materialize(raw_files.parse_files(files.dropDuplicates(["file_id"])))
     run_together(
         files.sparkSession,
@@ -201,7 +200,6 @@ def load_raw_files(
     ones to ``quarantine``; a file that a table already holds adds nothing to it.
     """
     files = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, data, "csv_files")
-    folder = output_folder(spark, output)
-    raw, _ = open_raw_tables(spark, folder)
-    store_files(files, folder)
+    raw, quarantine = open_raw_tables(spark, output_folder(spark, output))
+    store_files(files, raw, quarantine)
     return raw.read()

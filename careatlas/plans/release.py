@@ -41,7 +41,7 @@ def publish_release(
 
 def read_release(spark: SparkSession, folder: str, table: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """A published version's ``clean``, ``analytics``, ``modeling`` or ``manifest`` table."""
-    published = _publications(spark, folder, version).commits()
+    published = _publications(spark, folder, version).commits
     if not published:
         raise MissingInputError(f"Version {version} has not been published in {folder}")
     return spark.read.parquet(f"{published[-1].folder}/{table}")

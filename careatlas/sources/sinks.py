@@ -1,4 +1,4 @@
-"""Writing results. Each sink replaces what an earlier run wrote at the same place."""
+"""Writing results. Each sink replaces the result of an earlier run at the same place, and nothing else."""
 
 import json
 import logging
@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyarrow import RecordBatch
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions.csv_text import CSV_OPTIONS
@@ -23,28 +23,36 @@ _LONGEST_NAME_BYTES = 230
 _KEPT_NAME_ENDS = 25
 
 
+def _writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces ``path``, unless something other than the output of a Spark job lies there."""
+    names = Files(rows.sparkSession, path).names(path)
+    if names and not any(name.startswith(("_SUCCESS", "_temporary", "part-")) for name in names):
+        raise FileExistsError(f"{path} is not the result of an earlier run and won't be replaced")
+    return rows.write.mode("overwrite")
+
+
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write Parquet and return the written table, so that later steps don't compute it again."""
-    rows.write.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
+    _writer(rows, path).parquet(path, partitionBy=list(partition_by) or None)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition_by else written
 
 
 def write_json(rows: DataFrame, path: str) -> DataFrame:
     """Write JSON lines in the order of ``rows`` and return them as written."""
-    rows.write.json(path, mode="overwrite", ignoreNullFields=False)
+    _writer(rows, path).json(path, ignoreNullFields=False)
     return rows.sparkSession.read.schema(rows.schema).json(path)
 
 
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write a single column of finished lines."""
-    lines.write.mode("overwrite").text(path)
+    _writer(lines, path).text(path)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write CSV part files, each with a header; lists are written as JSON."""
     lists = {name: F.to_json(name) for name, data_type in rows.dtypes if data_type.startswith("array")}
-    rows.withColumns(lists).write.options(**CSV_OPTIONS).csv(path, mode="overwrite", header=True)
+    _writer(rows.withColumns(lists), path).options(**CSV_OPTIONS).csv(path, header=True)
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:

@@ -30,25 +30,24 @@ class Commit(NamedTuple):
 
 
 class CommitLog:
-    """The finished writes under ``path``, oldest first."""
+    """The ``commits`` under ``path``, oldest first: those finished when it was opened, and those made through it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
         self._files = Files(spark, path)
-
-    def commits(self) -> list[Commit]:
-        found = []
-        for name in self._files.names(f"{self._path}/{MARKERS}"):
-            number, kind, tag, _ = name.split("-")
-            found.append(Commit(int(number), kind, tag, f"{self._path}/{name}"))
-        return found
+        self.commits = [self._parse(name) for name in self._files.names(f"{path}/{MARKERS}")]
 
     @contextmanager
     def new(self, kind: str = "full", tag: str = "") -> Iterator[str]:
         """Give a new folder to write to, and commit it if the block ends without an error."""
-        name = f"{len(self.commits()):010d}-{kind}-{tag}-{uuid4().hex[:8]}"
+        name = f"{len(self.commits):010d}-{kind}-{uuid4().hex[:8]}-{tag}".rstrip("-")
         yield f"{self._path}/{name}"
         self._files.write_json(f"{self._path}/{MARKERS}/{name}", {"folder": name})
+        self.commits.append(self._parse(name))
+
+    def _parse(self, name: str) -> Commit:
+        number, kind, _, *tag = name.split("-", 3)
+        return Commit(int(number), kind, "".join(tag), f"{self._path}/{name}")
 
 
 class StoredTable:
@@ -64,13 +63,13 @@ class StoredTable:
         self._keys = list(keys)
 
     def exists(self) -> bool:
-        return bool(self._log.commits())
+        return bool(self._log.commits)
 
     def has_applied(self, tag: str) -> bool:
-        return any(commit.tag == tag for commit in self._log.commits())
+        return any(commit.tag == tag for commit in self._log.commits)
 
     def read(self) -> DataFrame:
-        """The table as of now; later changes don't affect the result."""
+        """The table as it was opened, with the changes made through this object so far."""
         commits = self._live()
         base = self._scan([commit.folder for commit in commits if commit.kind != "upsert"])
         changes = [
@@ -104,7 +103,7 @@ class StoredTable:
             self.replace(self.read())
 
     def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        applied = [commit.folder for commit in self._log.commits() if tag and commit.tag == tag]
+        applied = [commit.folder for commit in self._log.commits if tag and commit.tag == tag]
         if applied:
             return self._scan(applied)
         with self._log.new(kind, tag) as folder:
@@ -112,7 +111,7 @@ class StoredTable:
         return self._scan([folder])
 
     def _live(self) -> list[Commit]:
-        commits = self._log.commits()
+        commits = self._log.commits
         start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
         return [commit for commit in commits if commit.number >= start]
 

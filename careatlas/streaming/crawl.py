@@ -12,7 +12,7 @@ from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, stream_table
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
-from careatlas.streaming.runner import CHECKPOINT, Trigger, keep_table, run_stream
+from careatlas.streaming.runner import Trigger, keep_table, run_stream
 
 __all__ = ["stream_new_listings", "stream_profile_details", "stream_crawl_progress"]
 
@@ -49,7 +49,7 @@ def stream_new_listings(
         report(done=False)
 
     captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
-    run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/listings_a/{CHECKPOINT}", trigger)
+    run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/listings_a", trigger)
     report(done=True)
     appended = listing.read().where(F.isnotnull("capture_id"))
     return appended.select("nom_professionnel", "capture_id", "profile_url", "specialite", "ville")
@@ -113,5 +113,5 @@ def stream_crawl_progress(
 
     landed = stream_table(spark, data, "page_captures", trigger.files_per_batch)
     fetches = landed.select("capture_id", "status", *_PAGE, F.to_date("fetched_at").alias("fetched_on"))
-    run_stream(fetches, store, f"{folder}/crawl_progress/{CHECKPOINT}", trigger)
+    run_stream(fetches, store, f"{folder}/crawl_progress", trigger)
     return progress.read()

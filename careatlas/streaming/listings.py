@@ -6,12 +6,12 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import or_empty
 from careatlas.operators import merging, raw_files
 from careatlas.operators.quality import MISSING_LIMIT
-from careatlas.plans.ingestion import store_files
+from careatlas.plans.ingestion import open_raw_tables, store_files
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, has_table, stream_table
 from careatlas.sources.workspace import output_folder
 from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
-from careatlas.streaming.runner import CHECKPOINT, Trigger, keep_table, run_stream
+from careatlas.streaming.runner import Trigger, keep_table, run_stream
 from careatlas.vocabulary import SITES
 
 __all__ = ["stream_raw_files", "stream_merge_upsert", "stream_daily_quality"]
@@ -36,17 +36,18 @@ def stream_raw_files(
     delivered again is recognised however late it comes.
     """
     folder = output_folder(spark, output)
+    raw, quarantine = open_raw_tables(spark, folder)
     known_files = StoredTable(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}")
     loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA)
 
     def store(files: DataFrame, tag: str) -> None:
-        counted = raw_files.with_record_counts(store_files(files, folder))
+        counted = raw_files.with_record_counts(store_files(files, raw, quarantine))
         dated = counted.withColumns({"landed_on": F.to_date("landed_at"), "n_files": F.lit(1).cast("bigint")})
         new_files = record_first_deliveries(known_files, dated, "file_id", tag)
         add_to_totals(loads, new_files.drop("file_id"), ["site", "landed_on"], tag)
 
     landed = stream_table(spark, data, "csv_files", trigger.files_per_batch)
-    run_stream(landed, store, f"{folder}/daily_loads/{CHECKPOINT}", trigger)
+    run_stream(landed, store, f"{folder}/daily_loads", trigger)
     return loads.read()
 
 

@@ -3,23 +3,28 @@
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
 from careatlas.sources.stored import StoredTable
-from careatlas.sources.workspace import scratch_scope
+from careatlas.sources.workspace import is_local, scratch_scope
 
-# A stream's checkpoint lies in this sub-folder of its main table, so that the two are moved or dropped together.
-CHECKPOINT = "_checkpoint"
+_STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
-# The state behind an upserted table grows with the data, so it is kept on disk and only its changes are checkpointed.
-LARGE_STATE_SETTINGS = {
+# A stream keeps the number of state partitions that it starts with, and commits each one in every batch.
+SMALL_STATE = {_STATE_PARTITIONS: "4"}
+
+# State that grows with the data is kept on disk, and only its changes are checkpointed.
+LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_starting = Lock()
+
 
 @dataclass(frozen=True)
 class Trigger:
@@ -34,24 +39,34 @@ class Trigger:
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply for a while those settings that the session doesn't have."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _state_settings(spark: SparkSession, mode: str) -> Iterator[None]:
+    """Adjust the session while a stream starts and copies it. For large state, the session's own choices stand."""
+    with _starting:
+        settings: Mapping[str, str] = SMALL_STATE if mode == "complete" else {}
+        if mode == "update":
+            one_per_core = {_STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+            defaults = {**LARGE_STATE, **one_per_core}
+            settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+        former = {key: spark.conf.get(key, None) for key in settings}
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        try:
+            yield
+        finally:
+            for key, value in former.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
 
 
 def run_stream(
-    stream: DataFrame, store: Callable[[DataFrame, str], None], checkpoint: str, trigger: Trigger, mode: str = "append"
+    stream: DataFrame, store: Callable[[DataFrame, str], None], path: str, trigger: Trigger, mode: str = "append"
 ) -> None:
     """Hand each micro-batch to ``store``, with a tag by which stored tables recognise it if it is replayed.
 
-    A stream's state advances as its batch is read, so ``store`` must read the batch of a stateful stream just once.
+    The checkpoint lies under ``path``, the stream's main table, so that the two are moved or dropped together.
+    State advances as a batch is read, so ``store`` must read the batch of a stateful stream just once.
     """
     spark = stream.sparkSession
 
@@ -61,8 +76,8 @@ def run_stream(
 
     pace = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**pace)
-    with _defaults(spark, LARGE_STATE_SETTINGS if mode == "update" else {}):
-        query = writer.start(checkpointLocation=checkpoint)
+    with _state_settings(spark, mode):
+        query = writer.start(checkpointLocation=f"{path}/_checkpoint")
     try:
         query.awaitTermination()
     finally:
@@ -83,5 +98,5 @@ def keep_table(aggregate: DataFrame, path: str, trigger: Trigger, key: str | Non
         else:
             change(batch, tag)
 
-    run_stream(aggregate, store, f"{path}/{CHECKPOINT}", trigger, mode)
+    run_stream(aggregate, store, path, trigger, mode)
     return table.read()

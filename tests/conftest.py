@@ -10,7 +10,12 @@ from tests.support.tables import write_tables
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+    settings = {
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.codegen.cache.maxEntries": "3000",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

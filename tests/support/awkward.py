@@ -15,15 +15,19 @@ def day(number: float) -> datetime:
 
 
 LISTINGS_A = [
-    (-5, " dr o'neil EL-AMRÉ ", f"{A}/praticien/oneil", "Chirurgien dentiste", " belport ", None, "33.5", "-7.5", day(0)),
+    (-5, " dr o'neil EL-AMRÉ ", f"{A}/praticien/oneil", "Chirurgien dentiste", " belport ", None,
+     "33.5", "-7.5", day(0)),
     (2, f"Dr O'Neil  El-Amre{ACUTE}", f"{A}/praticien/oneil", "ORL", "BELPORT", "1 Rue Haute", "40", "-7", day(0.99)),
     (3, "DrO'NeilEl-Amre", " ", None, "Bel-Port", "Non spécifiée", "33", None, None),
     (4, None, None, "", None, "", None, "5", day(1)),
     (5, "", "", "  ", "", f" {NBSP}", "NaN", "-7", day(1)),
     (6, "  ", f"{A}/praticien/shared", ",x", "  ", "Hay Amal, 10000, Maroc", "3.1e1", "-.7e1", day(1)),
-    (7, "Dr Lina Sol", f"{A}/praticien/sol", "PÉDOPSYCHIATRE", "St. Mar (Nord)", " St. Mar (Nord) ", "+27", "-14.", day(2)),
-    (8, "Dr Omar Vik", f"{A}/praticien/vik", "orl, radio", "st. mar (nord)", "2 Bd StX Mar, ST. MAR (NORD).", "33,5", "3d"),
-    (9, "Dr Ada Nur", f"{A}/praticien/nur", f"Pe{ACUTE}diatre", "Val\\E", "3 Av. Marocaine, , Val\\e - MAROC", "1e999", "-7"),
+    (7, "Dr Lina Sol", f"{A}/praticien/sol", "PÉDOPSYCHIATRE", "St. Mar (Nord)",
+     " St. Mar (Nord) ", "+27", "-14.", day(2)),
+    (8, "Dr Omar Vik", f"{A}/praticien/vik", "orl, radio", "st. mar (nord)",
+     "2 Bd StX Mar, ST. MAR (NORD).", "33,5", "3d"),
+    (9, "Dr Ada Nur", f"{A}/praticien/nur", f"Pe{ACUTE}diatre", "Val\\E",
+     "3 Av. Marocaine, , Val\\e - MAROC", "1e999", "-7"),
     (10, "سلمى نور", f"{A}/praticien/shared", "Généraliste", "Rivé", "Clinique de radiologie. Rue 4, Médecin du sport"),
     (11, "Dr Tom\tBel", f"{A}/praticien/gone", "Cardio", "rive", f"Non spécifiée{NBSP}", f"{NBSP}36\n", "-1", day(2)),
     (12, "Dr Eva Dor", f"{A}/praticien/gone", "Cardio", "Rivé", "Rivé", "-7", "33", day(2)),
@@ -62,40 +66,52 @@ _SEARCH_PAGE = """<html><script>var card = '<div class="result-box"><h2><a>Dr Sc
 <DIV data-note="a > b" CLASS='carte result-box'><h2><a href=/praticien/sol?de=1&amp;x=2>Dr<b>Lina</b>Sol</a></h2>
   <p>Ouvert à 9</p><p><b>P&eacute;diatre</b>&nbsp;&agrave; Belport et à distance</p></DIV>
 <div class="result-box-pub"><h2><a href="/pub">Dr Advert</a></h2></div>
-<div class="result-box"><h3><a href="#">Dr "New", One</a></h3><a class="btn btn-profile" href="http://a.example/n">Voir</a></div>
-<div class="result-box"><h2><a href="/rdv/1">dr lina sol</a></h2><a class="profile_url" href="/praticien/oneil"><img></a></div>
+<div class="result-box"><h3><a href="#">Dr "New", One</a></h3>
+  <a class="btn btn-profile" href="http://a.example/n">Voir</a></div>
+<div class="result-box"><h2><a href="/rdv/1">dr lina sol</a></h2>
+  <a class="profile_url" href="/praticien/oneil"><img></a></div>
 <div class="result-box"><h2><a>Dr No Link</a></h2></span><p>ORL à Rivé</div>
 <div class="result-box"><h2><a href="/praticien/bare">Dr Cut Off"""
 
 _PROFILES_A = {
     "oneil": """<div class="rdv-block x"><div><p><i class="fa-map-marker"></i> 1 Rue Autre</p></div>
-        <a href="/maps?q=1,2">Plan</a></div><div class="info-section"><h4>ACC&Egrave;S</h4><p> 4  Rue Neuve<br>Étage</p></div>
+        <a href="/maps?q=1,2">Plan</a></div>
+        <div class="info-section"><h4>ACC&Egrave;S</h4><p> 4  Rue Neuve<br>Étage</p></div>
         <a href="https://geo.example/maps?q=cabinet&amp;q=33.1.2,-7-&amp;z=3">Plan</a>""",
     "sol": """<section><h3>Les\n  Rendez-vous</h3> disponibles <span class="address">2 Rue Autre</span></section>
-        <div>Cabinet :\r\n <span class="address">5 Bd Sud</span></div><a href="/maps?q=ici">Plan</a><a href="/maps?q=1,2"></a>""",
-    "bare": """<div class="info-section">Accès</div><p><i class="fa-location-dot"></i></p><a href="/maps?q=31.5,-8.25">Plan</a>""",
+        <div>Cabinet :\r\n <span class="address">5 Bd Sud</span></div>
+        <a href="/maps?q=ici">Plan</a><a href="/maps?q=1,2"></a>""",
+    "bare": """<div class="info-section">Accès</div><p><i class="fa-location-dot"></i></p>
+        <a href="/maps?q=31.5,-8.25">Plan</a>""",
     "vik": """<div class="indications-section"><p>RDC</p><p>Sonner deux fois</p></div>
-        <div class="cabinet-section"><p>8 Rue du Cabinet</p></div><div class="access-section"><p>7 Rue <b>Est</b></p></div>""",
-    "nur": """<h4>Autres lieux</h4><p>a<p>b<p>c<p>Trop loin</p><h4>Lieu de consultation</h4><a>Prendre RDV</a><li>Clinique""",
+        <div class="cabinet-section"><p>8 Rue du Cabinet</p></div><div class="access-section"><p>7 Rue <b>Est</b></p>
+        </div>""",
+    "nur": """<h4>Autres lieux</h4><p>a<p>b<p>c<p>Trop loin</p>
+        <h4>Lieu de consultation</h4><a>Prendre RDV</a><li>Clinique""",
     "shared": """<div>Une longue introduction qui précède les rendez-vous disponibles
         <dl><dt>Adresse<dd>Voir ci-dessous<dd>Rue 1<dd>Grande Avenue</dl></div>""",
 }
 
-_LISTING_B = f"""<a href="/medecin/x/y/dr-oneil-8">1</a><a href='{B}/medecin/x/y/dr-oneil-7'>2</a><a href="/conseils/dr-z-3">3</a>
+_LISTING_B = f"""<a href="/medecin/x/y/dr-oneil-8">1</a><a href='{B}/medecin/x/y/dr-oneil-7'>2</a>
+  <a href="/conseils/dr-z-3">3</a>
 <a href="/medecin/orl/st-mar/dr-new-08/">4</a><a href="/medecin/orl/st-mar/dr-new-08/">4</a><a name="no-href"></a>
 <a href="/medecin/orl/dr-wu?a=1&amp;b=2">5</a><a href="/medecin/x/y/dr-lost-9#avis">6</a>
 <!-- <a href="/medecin/x/y/dr-hidden-1"> -->"""
 
-_PROFILE_B = """<a href="/medecin/">Annuaire</a><a href="/medecin/orl"><i></i></a><a href="/medecin/orl/?tri=a/b"> O<b>RL</b> </a>
+_PROFILE_B = """<a href="/medecin/">Annuaire</a><a href="/medecin/orl"><i></i></a>
+  <a href="/medecin/orl/?tri=a/b"> O<b>RL</b> </a>
 <h1> dr  ANA d&#39;or </h1><h1>Second</h1><span class="profile__adr">1234567 Rue Marocaine,</span>
 <span class="x profile__adr"><b>Belport</b> 20000 MAROC</span><span class="profile__adr">Maroc</span>"""
 
-_LISTING_C = """<h2>Résultats</h2><article><h2><a href="/fiche/1.php">Dr Twice</a></h2><p>1 Rue Perdue du Nord</p></article>
+_LISTING_C = """<h2>Résultats</h2><article><h2><a href="/fiche/1.php">Dr Twice</a></h2><p>1 Rue Perdue du Nord</p>
+  </article>
 <article><h2><a href="https://c.example/fiche/2.php">Dr <b>É</b>lan</a></h2><p>Bureau 2</p><p>Cabinet de groupe</p>
   <div><p> 30 Place   Ronde, MAROC </p></div></article><article><h2><a href="/fiche/9.php">Dr Élan </a></h2></article>
-<div class="result-search-item-profession"><h2><a href="/fiche/3.php">Dr Twice</a></h2><p itemprop="streetAddress">Maroc</p></div>
+<div class="result-search-item-profession"><h2><a href="/fiche/3.php">Dr Twice</a></h2>
+  <p itemprop="streetAddress">Maroc</p></div>
 <div class="result-search-item-profession"><h2><a></a></h2><p>2 Rue Sans Marque</p></div>
-<div class="result-search-item-profession"><h2>Annonce</h2></div><article><h2><a href="/fiche/4.php">DR ÉLAN</a></h2></article>
+<div class="result-search-item-profession"><h2>Annonce</h2></div><article><h2><a href="/fiche/4.php">DR ÉLAN</a></h2>
+  </article>
 <a href="?page=2">2</a><a href="?tri=1&amp;page=9000000000">Fin</a>"""
 
 PAGE_CAPTURES = [
@@ -127,7 +143,8 @@ PAGE_CAPTURES = [
     (40, "c", "listing", f"{C}/liens/orl/st-mar.php", 200, day(0), _LISTING_C),
     (41, "c", "listing", f"{C}/liens/orl/st-mar.php?page=3", 200, day(0), "<p>Rien</p>"),
     (42, "c", "listing", f"{C}/liens/orl/st-mar.php?page=2", 503, day(0), _LISTING_C),
-    (43, "c", "listing", f"{C}/liens/dentiste/st-mar.php?page=02", 200, day(0), _LISTING_C[:300] + '<a href="?page=2">'),
+    (43, "c", "listing", f"{C}/liens/dentiste/st-mar.php?page=02", 200, day(0),
+     _LISTING_C[:300] + '<a href="?page=2">'),
     (44, "c", "listing", f"{C}/liens/dentiste/belport.php", 404, day(0), '<a href="?page=7">'),
     (45, "c", "listing", f"{C}/liens/orl/ailleurs.php", 200, day(0), _LISTING_C.replace("9000000000", "1")),
     (46, "c", "listing", f"{C}/liens/orl/ailleurs.php?page=2", 200, day(0), None),
@@ -135,7 +152,8 @@ PAGE_CAPTURES = [
 ]
 
 _HEADER = "nom_professionnel,profile_url,specialite,ville,adresse_complete,source"
-_MESSY_FILE = f'''{BOM}\r\n{_HEADER}\r\n Dr A ,,"x, ""y""\r\n\r\nz",5" V,"1 Rue",c\r\n\r\n"{_HEADER.replace(",", '","')}"
+_QUOTED_HEADER = ",".join(f'"{name}"' for name in _HEADER.split(","))
+_MESSY_FILE = f'''{BOM}\r\n{_HEADER}\r\n Dr A ,,"x, ""y""\r\n\r\nz",5" V,"1 Rue",c\r\n\r\n{_QUOTED_HEADER}
 too,few\na,b,c,d,e,f,too many\n,,,,,\n \nDr Z,u,s,v,a,"cut\noff'''
 
 CSV_FILES = [
@@ -164,8 +182,8 @@ def _practitioners() -> list[tuple]:
         person = pick(range(120))
         name = pick([f"Dr N{person}"] * 12 + [f"Dr M{person}", None])
         place = pick(_SPECIALTIES), pick(_TOWNS), pick(_DISTRICTS), pick(["1 Rue", "Non spécifiée"])
-        row_id = (number - 20) ** 7
-        rows.append((row_id, f"{person:016x}", name, f"{A}/{person}", pick(_ACTIVITIES), *place, *pick(_POSITIONS), "a"))
+        identity = (number - 20) ** 7, f"{person:016x}", name, f"{A}/{person}"
+        rows.append((*identity, pick(_ACTIVITIES), *place, *pick(_POSITIONS), "a"))
     loner = (5, "f" * 16, "Dr 100% Seul_", None, "x", "Généraliste", "Îlot", "Mélo", "1 Rue", None, None, "c")
     return [loner, *reversed(rows)]
 

@@ -31,9 +31,11 @@ def parsed_files(data: str) -> list[dict]:
             if values is None:
                 file["bad"].append({**key, "reason": "unclosed_quote"})
             elif len(values) != len(header):
-                file["bad"].append({**key, "reason": "too_few_fields" if len(values) < len(header) else "too_many_fields"})
+                reason = "too_few_fields" if len(values) < len(header) else "too_many_fields"
+                file["bad"].append({**key, "reason": reason})
             else:
                 named = dict(zip(header, values))
                 named.setdefault("adresse_complete", named.get("adresse_brute", ""))
-                file["good"].append({**key, **{name: named.get(name, "") for name in LISTING_FIELDS}, "source": file["site"]})
+                fields = {name: named.get(name, "") for name in LISTING_FIELDS}
+                file["good"].append({**key, **fields, "source": file["site"]})
     return files

@@ -42,7 +42,8 @@ def find(scope: Element, *kinds: str) -> list[Element]:
     """The descendants that are of one of the kinds, each written ``tag``, ``tag.class`` or ``.class``."""
 
     def spellings(element: Element) -> set[str]:
-        return {element.tag} | {f"{tag}.{name}" for name in element.get("class", "").split() for tag in (element.tag, "")}
+        classes = element.get("class", "").split()
+        return {element.tag} | {f"{tag}.{name}" for name in classes for tag in (element.tag, "")}
 
     return [element for element in scope.iterfind(".//*") if spellings(element) & set(kinds)]
 
@@ -84,7 +85,8 @@ def search_cards(html: str | None) -> list[dict]:
         specialty, town = next((pair for pair in halves if len(pair[1]) > 1), (None, None))
         if names and names[0]:
             url = _absolute(target.partition("?")[0], "a") if target else None
-            cards.append(dict(card_no=card_no, nom_professionnel=names[0], profile_url=url, specialite=specialty, ville=town))
+            fields = dict(nom_professionnel=names[0], profile_url=url, specialite=specialty, ville=town)
+            cards.append({"card_no": card_no, **fields})
     return cards
 
 
@@ -109,7 +111,8 @@ def profile(html: str | None) -> dict:
     pins = find(root, "i.fa-map-marker", "i.fa-location-dot", "span.address", ".doctor-address")
     sections = [find(root, f".{name}-section") for name in ("indications", "access", "cabinet")]
     paragraphs = [[" ".join(lines(p)) for section in kind for p in find(section, "p")] for kind in sections]
-    places, streets = _following(text, ("autres lieux", "lieu de consultation"), 3), _following(text, ("accès", "adresse"), 3)
+    places = _following(text, ("autres lieux", "lieu de consultation"), 3)
+    streets = _following(text, ("accès", "adresse"), 3)
     candidates = [
         [line for info in find(root, ".info-section")[:1] for line in _following(lines(info), ("accès",), 1)],
         [" ".join(lines(page.parent[pin])) for pin in pins[:1]],
@@ -187,7 +190,8 @@ def site_a(data: str) -> list[dict]:
 
 
 def latest_profiles(data: str) -> dict[str, dict]:
-    return {row["url"]: {"capture_id": row["capture_id"], **profile(row["html"])} for row in fetched(data, "a", "profile")}
+    captures = fetched(data, "a", "profile")
+    return {row["url"]: {"capture_id": row["capture_id"], **profile(row["html"])} for row in captures}
 
 
 def site_a_deep(data: str) -> list[dict]:

@@ -48,8 +48,8 @@ def street(address: str | None, town: str) -> str:
     if town.lower() not in ("", UNSPECIFIED.lower()):
         text = without(text, town)
     tail = len(text) - len(list(takewhile(lambda c: _in_word(c) or c.isspace() or c in ",/-", reversed(text))))
-    cut = next((at for at in range(tail, len(text)) if text[at : at + 20].lower().startswith(tuple(SPECIALTY_STEMS))), None)
-    text = text[:cut]
+    stems = (at for at in range(tail, len(text)) if text[at : at + 20].lower().startswith(tuple(SPECIALTY_STEMS)))
+    text = text[: next(stems, None)]
     while text and (text[-1].isspace() or text[-1] in ",.-"):
         text = text[:-1]
     parts = text.strip().split(",")
@@ -114,7 +114,8 @@ def cleaned(rows: list[dict], data: str) -> list[dict]:
     for row in rows:
         name = row["nom_professionnel"].strip().title() if row["nom_professionnel"] else None
         town, declared = standard_town(row["ville"], aliases), (row["specialite"] or "Généraliste").strip()
-        address, north, east = street(row["adresse_complete"], town), _degrees(row["latitude"]), _degrees(row["longitude"])
+        address = street(row["adresse_complete"], town)
+        north, east = _degrees(row["latitude"]), _degrees(row["longitude"])
         inside = (north is None or 27 <= north <= 36) and (east is None or -14 <= east <= -1)
         clean_row = {
             "row_id": row["row_id"],
@@ -140,7 +141,8 @@ def raw_rows(data: str) -> list[dict]:
     for site in "abc":
         for row in sorted(load(data, f"listings_{site}"), key=lambda row: row["row_id"]):
             row.setdefault("adresse_complete", row.get("adresse_brute"))
-            rows.append({"site": site, "row_id": row["row_id"], **{name: row.get(name) or "" for name in LISTING_FIELDS}})
+            fields = {name: row.get(name) or "" for name in LISTING_FIELDS}
+            rows.append({"site": site, "row_id": row["row_id"], **fields})
     return rows
 
 

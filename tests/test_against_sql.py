@@ -2,6 +2,7 @@
 
 import importlib
 import importlib.util
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -34,14 +35,22 @@ def _check(spark, folder: str, name: str) -> None:
     assert_same_rows(JOBS[name](spark, folder), run_sql(folder, SQL[name]))
 
 
-@pytest.mark.parametrize("name", SQL)
-def test_job_equals_its_sql(spark, data, name):
-    _check(spark, data, name)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, awkward, empty) -> dict[tuple[str, str], Future]:
+    """The selected comparisons, done several at a time, since each job is too small to keep Spark busy."""
+    folders = {"sample": sample, "awkward": awkward, "empty": empty}
+    cases = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        return {
+            (case["name"], case["tables"]): pool.submit(_check, spark, folders[case["tables"]], case["name"])
+            for case in cases
+        }
 
 
+@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
 @pytest.mark.parametrize("name", SQL)
-def test_job_equals_its_sql_on_empty_tables(spark, empty, name):
-    _check(spark, empty, name)
+def test_job_equals_its_sql(comparisons, name, tables):
+    comparisons[name, tables].result()
 
 
 @pytest.mark.parametrize("name", WITH_LARGE_LOOKUPS)

@@ -3,6 +3,7 @@
 import random
 from pathlib import Path
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -15,7 +16,7 @@ from careatlas.plans import cleaning, cleaning_sql, quality
 from careatlas.sources.tables import read_table
 from tests.support import naive_text as naive
 from tests.support.awkward import ACUTE, NBSP
-from tests.support.tables import assert_same_rows, load, read_json_lines, read_report, run_sql, write_tables
+from tests.support.tables import assert_same_rows, load, read_json_lines, read_report, run_sql, write_file, write_tables
 
 
 def random_texts(pieces: list[str], how_many: int, longest: int) -> list[str]:
@@ -104,7 +105,8 @@ def test_an_open_gate_lets_the_three_tables_be_written(spark, sample, output, tm
     mean = sum(row["latitude"] or 0 for row in expected) / len(expected)
     assert read_report(output, "scaling.json")["latitude"]["mean"] == pytest.approx(mean)
 
-    checks = quality.quality_gate(spark, Catalog(sample, {"practitioners": f"{output}/clean.parquet"}), f"{output}/gate")
+    written = Catalog(sample, {"practitioners": f"{output}/clean.parquet"})
+    checks = quality.quality_gate(spark, written, f"{output}/gate")
     assert_same_rows(checks, read_json_lines(output, "quality_report.json"))
     assert_same_rows(load(f"{output}/gate", "published"), expected)
 
@@ -128,6 +130,17 @@ def test_a_listing_without_coordinates_is_cleaned_with_salted_pseudonyms(spark,
     assert {name for name in unsalted if salted[name] != unsalted[name]} == {"doctor_id"}
 
 
+def test_a_constant_coordinate_scales_to_zero_and_unknown_ones_can_be_flagged(spark, awkward, tmp_path):
+    rows = [{**row, "latitude": 33.1} for row in load(awkward, "practitioners")]
+    for part in range(7):
+        write_file(tmp_path / "practitioners" / f"{part}.parquet", "practitioners", rows[part**2 : (part + 1) ** 2])
+    modeling = cleaning.modeling_features(spark, str(tmp_path), gps_flag=True)
+    expected = [
+        {"row_id": row["row_id"], "latitude_scaled": 0.0, "has_gps": not pd.isna(row["longitude"])} for row in rows[:49]
+    ]
+    assert_same_rows(modeling.select(*expected[0]), expected)
+
+
 def test_cleaning_needs_an_input(spark, tmp_path):
     with pytest.raises(MissingInputError, match="Nothing to clean"):
         cleaning.clean_directory(spark, str(tmp_path))

@@ -29,6 +29,12 @@ def test_lists_can_be_given_and_saved(spark, awkward, output):
     assert all(row["names"].startswith('["Dr M') for row in read_csv_parts(output, "id_collisions.csv"))
 
 
+def test_a_closed_gate_fails_a_strict_job_after_its_report(spark, awkward, output, capsys):
+    assert main(["quality_gate", awkward, "--output", output, "--strict"]) == 1
+    assert "closed: collisions of doctor_id is 5" in capsys.readouterr().err
+    assert read_json_lines(output, "quality_report.json")
+
+
 def test_an_absent_table_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["stream_zone_density", str(tmp_path), "--files-per-batch", "2"]) == 1
     assert "Table 'practitioners' is absent" in capsys.readouterr().err

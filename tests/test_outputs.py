@@ -8,6 +8,7 @@ from pathlib import Path
 import pytest
 
 from careatlas import Catalog, MissingInputError
+from careatlas.operators.directory import search_by_pattern
 from careatlas.operators.paging import page_after
 from careatlas.plans import directory, directory_sql, reporting, reporting_sql, territory, territory_sql
 from careatlas.sources.tables import read_table
@@ -21,6 +22,15 @@ def test_an_absent_directory_is_a_clear_error(spark, tmp_path):
             job(spark, str(tmp_path))
 
 
+def test_a_folder_that_no_job_wrote_is_never_replaced(spark, awkward, output):
+    own_file = Path(output, "spreadsheets", "budget.csv")
+    own_file.parent.mkdir(parents=True)
+    own_file.write_text("kept")
+    with pytest.raises(FileExistsError, match="spreadsheets"):
+        reporting.export_dashboard_tables(spark, awkward, output)
+    assert own_file.read_text() == "kept"
+
+
 def test_rankings_are_written_in_rank_order(spark, awkward, output):
     directory.town_counts(spark, awkward, output)
     assert read_json_lines(output, "towns.json") == run_sql(awkward, f"{directory_sql.TOWN_COUNTS} ORDER BY rank_no")
@@ -65,6 +75,11 @@ def test_a_search_exports_its_matches_and_counts_them_per_term(spark, awkward, o
     assert [row.row_id for row in directory.search_directory(spark, awkward, text=" ÎLOT").collect()] == [5]
 
 
+def test_a_search_by_pattern_ignores_case(spark, awkward):
+    found = search_by_pattern(read_table(spark, awkward, "practitioners"), r"^î\w+T$")
+    assert [row.row_id for row in found.collect()] == [5]
+
+
 def test_gaps_for_a_single_town_come_with_their_chart(spark, awkward, output):
     answer = directory.requested_district_gaps(spark, awkward, output, town="Belport", specialty="Inconnue").first()
     assert answer.gaps == ["Les Oliviers", "Mélo", "Sidi Mélo"]
@@ -78,7 +93,8 @@ def test_indices_are_stored_and_accept_a_population_csv(spark, awkward, output,
         writer = csv.DictWriter(file, sorted(population[0]))
         writer.writeheader()
         writer.writerows(population)
-    territory.build_territory_indices(spark, Catalog(awkward, {"town_population": f"{tmp_path}/population.csv"}), output)
+    data = Catalog(awkward, {"town_population": f"{tmp_path}/population.csv"})
+    territory.build_territory_indices(spark, data, output)
     for table, sql in {
         "indices": territory_sql.BUILD_TERRITORY_INDICES,
         "diversity": territory_sql.TOWN_DIVERSITY,
@@ -110,11 +126,10 @@ def test_the_heatmap_matrix_has_a_column_for_every_town(spark, awkward, output):
     assert [int(count) for row in matrix for count in list(row.values())[1:]] == [cell.nb_medecins for cell in cells]
 
 
-def test_spreadsheets_replace_those_of_an_earlier_run(spark, awkward, output):
+def test_spreadsheets_replace_those_of_an_earlier_run(spark, sample, awkward, output):
     folder = Path(output, "spreadsheets", "files")
-    folder.mkdir(parents=True)
-    (folder / "deserts_Stale.csv").write_text("from an earlier run")
-    listed = {row.file_name: row.row_count for row in reporting.export_dashboard_tables(spark, awkward, output).collect()}
+    reporting.export_dashboard_tables(spark, sample, output)
+    listed = dict(reporting.export_dashboard_tables(spark, awkward, output).select("file_name", "row_count").collect())
     texts = {path.name: path.read_text() for path in folder.iterdir() if path.name[0] not in "._"}
     assert {name: len(text.splitlines()) - 1 for name, text in texts.items()} == listed
     assert all(text.startswith(BOM) for text in texts.values())
@@ -129,7 +144,7 @@ def test_spreadsheets_replace_those_of_an_earlier_run(spark, awkward, output):
 def test_each_town_report_shows_its_figures_and_largest_opportunities(spark, data, output):
     reports = {row.ville: row for row in reporting.town_reports(spark, data, output).collect()}
     profiles = run_sql(data, territory_sql.TOWN_PROFILES)
-    gaps = run_sql(data, f"FROM ({territory_sql.TOWN_OPPORTUNITIES}) WHERE opportunite AND rank_no <= 10 ORDER BY rank_no")
+    gaps = run_sql(data, f"{territory_sql.TOWN_OPPORTUNITIES} QUALIFY opportunite AND rank_no <= 10 ORDER BY rank_no")
     assert len(reports) == len(profiles)
     for town in profiles:
         page = Path(output, "town_reports", "files", reports[town["ville"]].stored_as).read_text()

@@ -38,7 +38,7 @@ def test_profile_coordinates(spark, data):
 
 
 def test_profile_records(spark, data):
-    expected = per_capture(data, "b", "profile", lambda capture: [naive.profile_record(capture["url"], capture["html"])])
+    expected = per_capture(data, "b", "profile", lambda page: [naive.profile_record(page["url"], page["html"])])
     assert_same_rows(pages.profile_records(spark, data), expected)
 
 
@@ -49,7 +49,7 @@ def test_listing_page_cards(spark, data):
 
 def test_profile_links(spark, data):
     stored = {naive.profile_id(row["profile_url"]) for row in load(data, "listings_b")} - {None}
-    links = Counter(link for capture in naive.fetched(data, "b", "listing") for link in naive.profile_links(capture["html"]))
+    links = Counter(link for page in naive.fetched(data, "b", "listing") for link in naive.profile_links(page["html"]))
     expected = [
         dict(profile_url=url, profile_id=naive.profile_id(url), n_captures=n, stored=naive.profile_id(url) in stored)
         for url, n in links.items()
@@ -114,7 +114,7 @@ def test_each_profile_layout_gives_the_practitioners_own_address(spark, awkward)
 def test_very_long_and_deeply_nested_pages_are_read_to_their_end(spark, tmp_path):
     cards = "".join(f'<h2><a href="/{number}">Dr {number}</a></h2><p>1 Rue des Lilas</p>' for number in range(3000))
     buried = "<div></b>" * 5000 + "ligne\n" * 20_000 + "Adresse<br>12 Rue du Fond"
-    captures = [(1, "c", "listing", f"{C}/liens/x/y.php", 200, day(0), cards), (2, "a", "profile", A, 200, day(0), buried)]
+    captures = [(1, "c", "listing", C, 200, day(0), cards), (2, "a", "profile", A, 200, day(0), buried)]
     data = write_tables(tmp_path, page_captures=captures)
     assert pages.listing_page_cards(spark, data).where("nom_professionnel = 'Dr 2999'").first().card_no == 3000
     assert pages.profile_addresses(spark, data).first().adresse_complete == "12 Rue du Fond"

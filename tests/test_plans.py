@@ -46,7 +46,8 @@ def test_pages_are_filtered_in_the_scan_parsed_once_and_never_shuffled(spark, aw
 
 @pytest.mark.parametrize("job", ["sufficiency_table", "economic_opportunity_ranking", "town_supply", "national_kpis"])
 def test_indicators_read_two_columns_of_the_directory_once(spark, awkward, plan_of, job):
-    scans = re.findall(r"practitioners.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: (.*)", plan_of(JOBS[job](spark, awkward)))
+    plan = plan_of(JOBS[job](spark, awkward))
+    scans = re.findall(r"practitioners.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: (.*)", plan)
     assert scans == ["struct<specialite_clean:string,ville:string>"]
 
 

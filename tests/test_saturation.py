@@ -74,8 +74,8 @@ def test_row_scores_and_their_report(spark, sample, trained, output):
 
 def test_whole_towns_are_held_out(spark, sample, output):
     rows = labelled(sample).merge(saturation.saturation_unseen_towns(spark, sample, output).toPandas())
-    towns = rows.groupby("ville").agg(stratum=("saturated", "max"), split=("split", "first"), splits=("split", "nunique"))
-    assert set(towns.splits) == {1}
+    towns = rows.groupby("ville").agg(stratum=("saturated", "max"), split=("split", "first"))
+    assert set(rows.groupby("ville").split.nunique()) == {1}
     for _, stratum in towns.groupby("stratum"):
         assert (stratum.split == "test").sum() == round(len(stratum) / 5)
     train, test = rows[rows.split == "train"], rows[rows.split == "test"]
@@ -91,7 +91,8 @@ def test_zones_and_requests_are_scored_alike_by_the_saved_model(spark, data, tra
     scores = {tuple(row[:3]): row.saturation_score for row in scored.collect()}
 
     sizes = Counter(zone[:width] for zone in rows[list(DISTRICT_ZONE)].itertuples(False, None) for width in (1, 2, 3))
-    answers = {row.request_id: row for row in saturation.score_zone_requests(spark, data, model_folder=trained[1]).collect()}
+    answered = saturation.score_zone_requests(spark, data, model_folder=trained[1])
+    answers = {row.request_id: row for row in answered.collect()}
     requests = [request for request in load(data, "user_requests") if request["endpoint"] == "zone"]
     assert len(answers) == len(requests)
     for request in requests:

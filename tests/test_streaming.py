@@ -51,7 +51,8 @@ def check_new_listings(appended, data, output):
     new_names = {card["nom_professionnel"] for card in cards} - {row["nom_professionnel"] for row in stored}
     assert sorted(row["nom_professionnel"] for row in appended) == sorted(new_names)
     assert all(row in cards for row in appended)
-    pages = sum((row["site"], row["kind"], row["status"]) == ("a", "listing", 200) for row in load(data, "page_captures"))
+    deliveries = Counter((row["site"], row["kind"], row["status"]) for row in load(data, "page_captures"))
+    pages = deliveries["a", "listing", 200]
     progress = read_report(output, "progress.json")
     assert (progress["current"], progress["doctors"], progress["done"]) == (pages, len(stored) + len(new_names), True)
 
@@ -88,7 +89,8 @@ def test_a_late_success_moves_its_page_to_the_earlier_day(spark, output, tmp_pat
         captures = [(capture_id, "a", "profile", A, 200, fetched_at), repeated]
         write_file(tmp_path / "page_captures" / f"{capture_id}.parquet", "page_captures", captures)
         progress = crawl.stream_crawl_progress(spark, str(tmp_path), output)
-    assert [(row.fetches, row.new_pages) for row in progress.orderBy("fetched_on").collect()] == [(1, 1), (1, 0), (1, 0)]
+    days = progress.orderBy("fetched_on").collect()
+    assert [(row.fetches, row.new_pages) for row in days] == [(1, 1), (1, 0), (1, 0)]
 
 
 def check_raw_files(spark, loads, data, output):

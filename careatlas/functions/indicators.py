@@ -36,11 +36,17 @@ def share(part: Column, whole: Column) -> Column:
     return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
 
 
-def min_max(value: Column, among: WindowSpec, tolerance: float = 0.0) -> Column:
-    """``value`` scaled to 0..1 within its window; 0.5 where the values are equal or closer than ``tolerance``."""
-    low = F.min(value).over(among)
-    span = F.max(value).over(among) - low
-    return F.when((span == 0) | (span < tolerance), 0.5).otherwise((value - low) / span)
+def extremes(value: Column | str, among: WindowSpec | None = None) -> Column:
+    """The ``low`` and ``high`` of ``value``, as an aggregate or within a window."""
+    bounds = {"low": F.min(value), "high": F.max(value)}
+    return F.struct(*((bound.over(among) if among else bound).alias(name) for name, bound in bounds.items()))
+
+
+def min_max(value: str, bounds: str, tolerance: float = 0.0) -> Column:
+    """``value`` scaled to 0..1 between its ``extremes``; 0.5 where those are equal or closer than ``tolerance``."""
+    low = F.col(f"{bounds}.low")
+    span = F.col(f"{bounds}.high") - low
+    return F.when((span == 0) | (span < tolerance), 0.5).otherwise((F.col(value) - low) / span)
 
 
 def decimals(value: Column | str, places: int) -> Column:

@@ -58,11 +58,12 @@ def merged_sizes(stacked: DataFrame) -> DataFrame:
 def zone_size_percentiles(directory: DataFrame, percents: Sequence[int] = (50, 75)) -> DataFrame:
     """The zone count at each percentile of the rows, and the rows at or above it.
 
-    The rows are summarised by zone before anything is ordered, so the figures are in fact exact.
+    Only a histogram of the zone counts is ordered. That is as cheap as a sketch, and exact.
     """
     up_to = F.sum("n_rows").over(Window.orderBy("zone_count"))
     from_on = F.sum("n_rows").over(Window.orderBy(F.desc("zone_count")))
-    zones = zone_sizes(directory).withColumns(
+    histogram = zone_sizes(directory).groupBy("zone_count").agg(F.sum("n_rows").alias("n_rows"))
+    cumulative = histogram.withColumns(
         {"up_to": up_to, "from_on": from_on, "total": F.sum("n_rows").over(Window.partitionBy())}
     )
 
@@ -75,5 +76,5 @@ def zone_size_percentiles(directory: DataFrame, percents: Sequence[int] = (50, 7
             F.max(F.when(reached, F.col("from_on"))).alias("saturated_rows"),
         )
 
-    cutoffs = zones.agg(F.array(*map(at, percents)).alias("cutoffs"))
+    cutoffs = cumulative.agg(F.array(*map(at, percents)).alias("cutoffs"))
     return cutoffs.select(F.inline("cutoffs")).fillna(0, ["n_rows", "saturated_rows"])

@@ -63,26 +63,26 @@ def with_sufficiency(supply: DataFrame, families: DataFrame) -> DataFrame:
 def with_opportunity_index(supply: DataFrame, weights: OpportunityWeights = OpportunityWeights()) -> DataFrame:
     """Add ``ioe``, its badge and its parts: wealth and growth scaled over all zones, supply within the specialty.
 
-    Unknown figures count 0, so a single town without them stretches the scale for all.
+    Unknown figures count 0, so a single town without them stretches the scale for all. ``supply`` is read twice.
     """
-    all_zones = Window.partitionBy()
-    growth = F.coalesce(F.nanvl("croissance_demo", F.lit(0.0)), F.lit(0.0))
+    figures = {"wealth": F.col("pib_par_hab_index").cast("double"), "growth": F.col("croissance_demo")}
+    zones = supply.withColumns(figures).fillna(0, list(figures))
+    bounds = {
+        "overall": zones.agg(F.struct(*(indicators.extremes(name).alias(name) for name in figures))).scalar(),
+        "in_specialty": indicators.extremes("ism", Window.partitionBy(*SPECIALTY)),
+    }
+    parts = {
+        "pib_norm": indicators.min_max("wealth", "overall.wealth"),
+        "croissance_norm": indicators.min_max("growth", "overall.growth"),
+        "ism_norm": indicators.min_max("ism", "in_specialty"),
+    }
     ioe = (
         weights.wealth * F.col("pib_norm")
         + weights.low_supply * (1 - F.col("ism_norm"))
         + weights.growth * F.col("croissance_norm")
     )
-    return (
-        supply.withColumns(
-            {
-                "pib_norm": indicators.min_max(F.coalesce("pib_par_hab_index", F.lit(0.0)), all_zones),
-                "croissance_norm": indicators.min_max(growth, all_zones),
-                "ism_norm": indicators.min_max(F.col("ism"), Window.partitionBy(*SPECIALTY)),
-            }
-        )
-        .withColumn("ioe", ioe)
-        .withColumn("ioe_badge", indicators.opportunity_badge(F.col("ioe")))
-    )
+    scaled = zones.withColumns(bounds).withColumns(parts).select(*supply.columns, *parts, ioe.alias("ioe"))
+    return scaled.withColumn("ioe_badge", indicators.opportunity_badge(F.col("ioe")))
 
 
 def national_overview(supply: DataFrame) -> DataFrame:

@@ -18,12 +18,21 @@ MOST_HOT_KEYS = 1_000
 LARGEST_DIMENSION = 100_000
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by: str, how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    *,
+    spread_by: str,
+    how: str = "left",
+    weight: Column | int = 1,
+) -> DataFrame:
     """Join ``rows``, whose keys may be hot, to a ``table`` that has few rows per key.
 
     A table within the broadcast limit is sent to the rows, which aren't shuffled. One that seems larger
     is written out first, since a summary of a huge input is often small. If it really is large, the rows
-    of hot keys are dealt out by their ``spread_by`` column and meet copies of the table's rows.
+    of hot keys are dealt out by their ``spread_by`` column and meet copies of the table's rows. Where
+    some rows bring far more work than others, ``weight`` says for how many rows each counts.
     """
     if not fits_broadcast(table) and not is_stored(table):
         table = materialize(table)
@@ -31,7 +40,7 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by:
         return rows.join(F.broadcast(table), list(keys), how)
 
     key_hash = F.xxhash64(*keys)
-    hot = _slices_of_hot_keys(rows, key_hash)
+    hot = _slices_of_hot_keys(rows.select(key_hash.alias("key_hash"), F.lit(weight).alias("weight")))
     if not hot:
         return rows.join(table, list(keys), how)
 
@@ -42,13 +51,13 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], *, spread_by:
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def _slices_of_hot_keys(rows: DataFrame, key_hash: Column) -> dict[int, int]:
-    """How many slices each hot key fills. Only key hashes and their partial counts are shuffled to find out."""
+def _slices_of_hot_keys(rows: DataFrame) -> dict[int, int]:
+    """How many slices each hot key fills. Only key hashes and their partial weights are shuffled to find out."""
     all_slices = SLICES_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism
-    counts = rows.select(key_hash.alias("key_hash")).rollup("key_hash").count()
-    heaviest = dict(counts.orderBy(F.desc("count")).take(MOST_HOT_KEYS + 1))
-    total = heaviest.pop(None, 0)
-    return {key: math.ceil(count * all_slices / total) for key, count in heaviest.items() if count * all_slices > total}
+    weights = rows.rollup("key_hash").agg(F.sum("weight").alias("weight"))
+    heaviest = dict(weights.orderBy(F.desc("weight")).take(MOST_HOT_KEYS + 1))
+    one_slice = heaviest.pop(None, 0) / all_slices
+    return {key: math.ceil(weight / one_slice) for key, weight in heaviest.items() if weight > one_slice}
 
 
 def not_in(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:

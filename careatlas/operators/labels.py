@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.activities import has_activity
 from careatlas.operators.joins import lookup
 from careatlas.operators.ordering import rank
+from careatlas.sources.workspace import materialize
 from careatlas.vocabulary import ZONE
 
 SATURATION_PERCENTILE = 0.75
@@ -31,9 +32,10 @@ def zone_labels(directory: DataFrame) -> DataFrame:
 
     Weighting each zone by its rows gives the exact percentile from the bounded zone table.
     """
-    cutoff = F.percentile("zone_count", SATURATION_PERCENTILE, F.col("n_rows")).over(Window.partitionBy())
-    zones = zone_sizes(directory).withColumn("cutoff", cutoff)
-    return zones.withColumn("saturated", (F.col("zone_count") >= F.col("cutoff")).cast("int")).drop("n_rows")
+    sizes = materialize(zone_sizes(directory))
+    cutoff = sizes.agg(F.percentile("zone_count", SATURATION_PERCENTILE, F.col("n_rows"))).scalar()
+    zones = sizes.withColumn("cutoff", cutoff).drop("n_rows")
+    return zones.withColumn("saturated", (F.col("zone_count") >= F.col("cutoff")).cast("int"))
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

@@ -39,6 +39,14 @@ def requested_pages(requests: DataFrame) -> DataFrame:
     return asked.withColumn("valid", (F.col("page") >= 1) & F.col("limit").between(1, LARGEST_PAGE_SIZE))
 
 
+def _first_position() -> Column:
+    return (F.col("page").cast("bigint") - 1) * F.col("limit") + 1
+
+
+def _last_position() -> Column:
+    return F.least(F.col("page").cast("bigint") * F.col("limit"), "total")
+
+
 def _with_id_range(directory: DataFrame) -> DataFrame:
     """Add ``id_range``. The cuts come from a sample of the ids; they affect only how evenly the work is shared."""
     ranges = _TASKS_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
@@ -74,10 +82,9 @@ def page_contents(directory: DataFrame, pages: DataFrame) -> tuple[DataFrame, Da
     offsets = materialize(_range_offsets(ranged, pages))
     totals = offsets.where(F.col("offset") == 0).select(*FILTER, "total")
 
-    start = (F.col("page").cast("bigint") - 1) * F.col("limit")
     spans = materialize(
         lookup(pages.select(*PAGE).distinct(), totals, FILTER, spread_by="page", how="inner")
-        .withColumns({"first": start + 1, "last": F.least(start + F.col("limit"), "total")})
+        .withColumns({"first": _first_position(), "last": _last_position()})
         .where(F.col("first") <= F.col("last"))
     )
     reach = spans.groupBy(*FILTER).agg(F.min("first").alias("first"), F.max("last").alias("last"))
@@ -122,7 +129,8 @@ def answer_pages(requests: DataFrame, directory: DataFrame) -> DataFrame:
     # Answers are far larger than requests, so even a small table of requests is dealt out to all cores.
     tasks = _TASKS_PER_CORE * directory.sparkSession.sparkContext.defaultParallelism
     counted = lookup(asked.repartition(tasks, "request_id"), totals, FILTER, spread_by="request_id")
-    answered = lookup(counted.fillna({"total": 0}), materialize(pages), PAGE, spread_by="request_id")
+    page_rows = F.greatest(_last_position() - _first_position() + 1, F.lit(1))
+    answered = lookup(counted.fillna({"total": 0}), materialize(pages), PAGE, spread_by="request_id", weight=page_rows)
     opening = F.format_string(_RESPONSE_OPENING, "request_id", "total", "page", "limit")
     valid = F.col("valid")
     return answered.select(

@@ -128,10 +128,12 @@ def comparisons(requests: DataFrame, supply: DataFrame) -> DataFrame:
     )
     asked = requests.select("request_id", F.explode(F.array_distinct("villes")).alias("ville"))
     request = Window.partitionBy("request_id")
-    scaled = {radar: indicators.min_max(F.col(raw), request, RADAR_TOLERANCE) for raw, radar in RADAR_AXES.items()}
+    bounds = {f"{raw}_bounds": indicators.extremes(raw, request) for raw in RADAR_AXES}
+    scaled = {radar: indicators.min_max(raw, f"{raw}_bounds", RADAR_TOLERANCE) for raw, radar in RADAR_AXES.items()}
     return (
         lookup(asked, towns, ["ville"], spread_by="request_id", how="inner")
-        .withColumns({**scaled, "_towns": F.count("*").over(request)})
+        .withColumns({**bounds, "_towns": F.count("*").over(request)})
+        .withColumns(scaled)
         .where(F.col("_towns").between(*COMPARED_TOWNS))
         .select("request_id", *towns.columns, *scaled)
     )

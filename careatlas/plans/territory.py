@@ -89,7 +89,7 @@ def reconciled_territory_indices(spark: SparkSession, data: Data) -> DataFrame:
     are missing from the town they are really in.
     """
     zones = quality.respelt_zones(materialize(read_zones(spark, data)), read_table(spark, data, "town_population"))
-    return _index_table(spark, data, zones)
+    return _index_table(spark, data, materialize(zones))
 
 
 def national_kpis(spark: SparkSession, data: Data) -> DataFrame:
@@ -117,7 +117,7 @@ def staffing_projections(
 
 def economic_opportunity_ranking(spark: SparkSession, data: Data) -> DataFrame:
     """Per specialty, the towns ranked by wealth, growth and lack of competition."""
-    return indices.opportunity_ranking(read_supply(spark, data))
+    return indices.opportunity_ranking(materialize(read_supply(spark, data)))
 
 
 def practice_site_ranking(spark: SparkSession, data: Data) -> DataFrame:
@@ -188,7 +188,7 @@ def compare_towns(
     Replaces ``comparisons.csv``.
     """
     requests = read_requests(spark, data, "compare", villes=list(names) or None)
-    compared = materialize(towns.comparisons(requests, read_supply(spark, data)))
+    compared = materialize(towns.comparisons(requests, materialize(read_supply(spark, data))))
     rounded = {name: decimals(name, 3) for name, data_type in compared.dtypes if data_type == "double"}
     write_csv(compared.withColumns(rounded), f"{output_folder(spark, output)}/comparisons.csv")
     return compared

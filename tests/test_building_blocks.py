@@ -37,6 +37,14 @@ def test_a_key_with_a_third_of_the_rows_is_joined_by_many_tasks(spark, without_b
     assert max(row["count"] for row in hot_rows) < 3000 / 2
 
 
+def test_a_few_heavy_rows_of_one_key_are_joined_by_many_tasks(spark, without_broadcasts, uncoalesced):
+    heavy = F.col("id") < 40
+    rows = spark.range(90_000).withColumn("key", F.when(heavy, 0).otherwise(F.col("id")))
+    weight = F.when(heavy, 50_000).otherwise(1)
+    joined = joins.lookup(rows, spark.range(9).toDF("key"), ["key"], spread_by="id", weight=weight)
+    assert joined.withColumn("task", F.spark_partition_id()).where(heavy).select("task").distinct().count() > 2
+
+
 def test_positions_run_through_all_partitions_of_a_group(spark, uncoalesced):
     rows = spark.range(5000).select((F.col("id") % 10 == 0).alias("group"), F.xxhash64("id").alias("value"))
     numbered = with_positions(rows, ["value"], ["group"], "position").orderBy("group", "value").collect()

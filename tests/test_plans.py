@@ -44,7 +44,7 @@ def test_pages_are_filtered_in_the_scan_parsed_once_and_never_shuffled(spark, aw
     assert not re.search(r"\) Exchange\nInput .*html", plan)
 
 
-@pytest.mark.parametrize("job", ["sufficiency_table", "economic_opportunity_ranking", "town_supply", "national_kpis"])
+@pytest.mark.parametrize("job", ["sufficiency_table", "town_vs_national", "town_supply", "national_kpis"])
 def test_indicators_read_two_columns_of_the_directory_once(spark, awkward, plan_of, job):
     plan = plan_of(JOBS[job](spark, awkward))
     scans = re.findall(r"practitioners.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: (.*)", plan)
@@ -54,3 +54,10 @@ def test_indicators_read_two_columns_of_the_directory_once(spark, awkward, plan_
 @pytest.mark.parametrize("job", ["coverage_status", "town_opportunities", "district_gaps", "crawl_coverage"])
 def test_grids_need_no_cross_join(spark, awkward, plan_of, job):
     assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[job](spark, awkward)))
+
+
+@pytest.mark.parametrize(("job", "scans"), [("economic_opportunity_ranking", 0), ("saturation_labels", 1)])
+def test_overall_figures_come_from_the_stored_zones_without_a_global_window(spark, awkward, plan_of, job, scans):
+    main_plan, subqueries = plan_of(JOBS[job](spark, awkward)).split("===== Subqueries =====")
+    assert "SinglePartition" not in main_plan
+    assert (main_plan + subqueries).count("practitioners.parquet") == scans

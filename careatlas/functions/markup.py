@@ -35,6 +35,7 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*
 _ENTITY = re.compile(r"&#?\w+;")
 
 _VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_SELF_CLOSING = ("/", " /", '"/', "'/")
 _BLOCK_TAGS = "article aside div dl footer form h1 h2 h3 h4 h5 h6 header main nav ol p section table ul".split()
 # For a start tag, the elements that it ends if they are still open right above it.
 _ENDS = {
@@ -47,6 +48,13 @@ _ENDS = {
 ROOT = 0
 
 
+def _decoded(text: str) -> str:
+    try:
+        return unescape(text)
+    except ValueError:  # a character number too long for Python to convert
+        return text
+
+
 class Page:
     """A page cut at its tags. An element is the number of its start tag and spans the tags up to its end."""
 
@@ -77,7 +85,7 @@ class Page:
                 for css_class in set((self.attribute(at, "class") or "").split()):
                     self.by_kind[f".{css_class}"].append(at)
                     self.by_kind[f"{name}.{css_class}"].append(at)
-            if name in _VOID_TAGS:
+            if name in _VOID_TAGS or self.sources[at][-2:] in _SELF_CLOSING:
                 self.ends[at] = at
             else:
                 open_count[name] += 1
@@ -89,12 +97,12 @@ class Page:
     def attribute(self, element: int, name: str) -> str | None:
         for key, *values in _ATTRIBUTE.findall(self.sources[element]):
             if key.lower() == name:
-                return _ENTITY.sub(lambda entity: unescape(entity[0]), "".join(values))
+                return _ENTITY.sub(lambda entity: _decoded(entity[0]), "".join(values))
         return None
 
     def pieces(self, element: int) -> Iterator[str]:
         """The decoded texts between the tags inside."""
-        return map(unescape, filter(None, map(self.texts.__getitem__, range(element, self.end(element)))))
+        return map(_decoded, filter(None, map(self.texts.__getitem__, range(element, self.end(element)))))
 
     def delete(self, element: int) -> None:
         self.deleted.update([element], range(element, self.end(element)))
@@ -208,4 +216,4 @@ def extract(html: Column | str, pick: Pick, ignoring: Sequence[Selector] = ()) -
         return pa.array([take(source) for source in pages.to_pylist()], arrow_type)
 
     # The flag keeps the optimizer from copying the call into filters, which would parse every page twice.
-    return F.arrow_udf(pick_from_pages, pick.data_type).asNondeterministic()(html)
+    return F.arrow_udf(pick_from_pages, pick.data_type).asNondeterministic()(F.make_valid_utf8(html))

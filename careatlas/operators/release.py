@@ -20,11 +20,12 @@ _SCALE_DECIMALS = 6
 def release_tables(directory: DataFrame) -> dict[str, DataFrame]:
     """The clean, analytics and modeling tables, without names and profile links."""
     clean = directory.drop(*IDENTIFYING_COLUMNS)
+    fitted = features.fit_encoding(clean)
     scales = {
         axis: {name: round(value, _SCALE_DECIMALS) for name, value in scale.items()}
-        for axis, scale in features.coordinate_scales(clean).items()
+        for axis, scale in fitted.scales.items()
     }
-    modeling = features.modeling_table(clean, features.category_codes(clean), scales)
+    modeling = features.modeling_table(clean, features.Encoding(fitted.codes, scales))
     return dict(zip(RELEASE_TABLES, (clean, split_activities(clean), modeling)))
 
 

@@ -55,9 +55,10 @@ def _zone_summary(cleaned: DataFrame, population: DataFrame) -> DataFrame:
     return indices.with_supply(zones, population).select(*zones.columns, "ism", "desert")
 
 
-def _retrain(directory: DataFrame, modeling: DataFrame, model_folder: str) -> None:
+def _retrain(directory: DataFrame, folder: str) -> None:
     if not directory.isEmpty():
-        saturation.train(modeling, materialize(labels.zone_labels(directory)), model_folder)
+        encoding = cleaning.load_encoding(directory.sparkSession, folder)
+        saturation.train(directory, encoding, materialize(labels.zone_labels(directory)), f"{folder}/model")
 
 
 def refresh_end_to_end(
@@ -83,8 +84,8 @@ def refresh_end_to_end(
             return _zone_summary(cleaned, population)
         stages.run("clean", lambda: cleaning.write_directory_tables(cleaned, folder))
 
-    directory, modeling = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("clean", "modeling"))
+    directory = spark.read.parquet(f"{folder}/clean.parquet")
     stages.run("zones", lambda: write_table(_zone_summary(directory, population), f"{folder}/zones.parquet"))
-    stages.run("model", lambda: _retrain(directory, modeling, f"{folder}/model"))
+    stages.run("model", lambda: _retrain(directory, folder))
     stages.finish()
     return spark.read.parquet(f"{folder}/zones.parquet")

@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from careatlas.functions.text import fold
 from careatlas.operators import cleaning, features
+from careatlas.operators.features import Encoding
 from careatlas.plans.merging import read_stacked
 from careatlas.plans.quality import check_and_report, close_gate, failures
 from careatlas.session import run_together
+from careatlas.sources.files import Files
 from careatlas.sources.sinks import write_report, write_table
 from careatlas.sources.sizing import spread
 from careatlas.sources.tables import Data, MissingInputError, has_table, read_table
@@ -90,15 +92,24 @@ def split_specialties(spark: SparkSession, data: Data, output: str | None = None
     return analytics.select("row_id", "piece_no", "specialite", "doctor_id", "ville", "specialite_clean")
 
 
-def encode(directory: DataFrame, folder: str | None = None, gps_flag: bool = False) -> DataFrame:
-    """The directory's modeling table; with a ``folder``, the means and deviations are kept in ``scaling.json``."""
-    spark = directory.sparkSession
-    codes, scales = run_together(
-        spark, lambda: features.category_codes(directory), lambda: features.coordinate_scales(directory)
+def save_encoding(encoding: Encoding, folder: str) -> None:
+    write_table(encoding.codes, f"{folder}/codes.parquet")
+    write_report(encoding.codes.sparkSession, f"{folder}/scaling.json", encoding.scales)
+
+
+def load_encoding(spark: SparkSession, folder: str) -> Encoding:
+    scales = Files(spark, folder).read_json(f"{folder}/scaling.json")
+    return Encoding(spark.read.parquet(f"{folder}/codes.parquet"), scales)
+
+
+def _write_modeling_table(directory: DataFrame, folder: str, gps_flag: bool = False) -> DataFrame:
+    encoding = features.fit_encoding(directory)
+    written, _ = run_together(
+        directory.sparkSession,
+        lambda: write_table(features.modeling_table(directory, encoding, gps_flag), f"{folder}/modeling.parquet"),
+        lambda: save_encoding(encoding, folder),
     )
-    if folder:
-        write_report(spark, f"{folder}/scaling.json", scales)
-    return features.modeling_table(directory, codes, scales, gps_flag)
+    return written
 
 
 def modeling_features(
@@ -106,12 +117,11 @@ def modeling_features(
 ) -> DataFrame:
     """Category codes and standardised coordinates, without names.
 
-    Replaces ``modeling.parquet``, which also has the coded texts, and ``scaling.json``. ``gps_flag`` adds
-    ``has_gps``, which is false where a coordinate was unknown and counted as 0.
+    Replaces ``modeling.parquet``, which also has the coded texts, and keeps the encoding in ``codes.parquet`` and
+    ``scaling.json``. ``gps_flag`` adds ``has_gps``, which is false where a coordinate was unknown and counted as 0.
     """
-    folder = output_folder(spark, output)
-    modeling = encode(read_table(spark, data, "practitioners"), folder, gps_flag)
-    return write_table(modeling, f"{folder}/modeling.parquet").drop(*DISTRICT_ZONE)
+    directory = read_table(spark, data, "practitioners")
+    return _write_modeling_table(directory, output_folder(spark, output), gps_flag).drop(*DISTRICT_ZONE)
 
 
 def clean(listing: DataFrame, data: Data, salt: str = "") -> DataFrame:
@@ -138,7 +148,7 @@ def write_directory_tables(cleaned: DataFrame, folder: str) -> None:
         directory.sparkSession,
         lambda: write_table(directory, f"{folder}/clean.parquet"),
         lambda: write_table(cleaning.split_activities(directory), f"{folder}/analytics.parquet"),
-        lambda: write_table(encode(directory, folder), f"{folder}/modeling.parquet"),
+        lambda: _write_modeling_table(directory, folder),
     )
 
 
@@ -148,7 +158,7 @@ def clean_directory(
     """Clean and de-duplicate the ``merged`` table, or else site a's listing, and return the cleaned rows.
 
     The quality checks go to ``quality_report.json``. Only if none fails are ``clean.parquet``,
-    ``analytics.parquet``, ``modeling.parquet`` and ``scaling.json`` replaced. A secret ``salt`` keeps the
+    ``analytics.parquet``, ``modeling.parquet`` and its encoding replaced. A secret ``salt`` keeps the
     pseudonyms from being recomputed from names. If ``strict``, a failed check fails the job.
     """
     name = next((name for name in ("merged", "listings_a") if has_table(spark, data, name)), None)

@@ -1,18 +1,23 @@
 """Labelling zones as saturated, training the model that predicts it, and scoring with that model."""
 
+from collections import Counter
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.operators import features, labels, model
+from careatlas.operators import labels, model
+from careatlas.operators.features import Encoding, fit_encoding, modeling_table, zone_means
 from careatlas.operators.joins import lookup
+from careatlas.operators.labels import RowSplit
 from careatlas.operators.model import FEATURES, ForestSettings, SaturationModel
-from careatlas.plans.cleaning import encode
+from careatlas.plans.cleaning import load_encoding, save_encoding
 from careatlas.session import run_together
 from careatlas.sources.files import Files
 from careatlas.sources.sinks import write_report, write_table
+from careatlas.sources.sizing import spread
+from careatlas.sources.stored import CommitLog
 from careatlas.sources.tables import Data, MissingInputError, literal_row, read_requests, read_table
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.vocabulary import DISTRICT_ZONE, ZONE
@@ -36,50 +41,74 @@ def _part(examples: DataFrame, split: str) -> DataFrame:
     return examples.where(F.col("split") == split)
 
 
-def _modeling_and_labels(directory: DataFrame) -> list[DataFrame]:
-    return run_together(
-        directory.sparkSession, lambda: encode(directory), lambda: materialize(labels.zone_labels(directory))
+def _encoding_and_labels(directory: DataFrame) -> tuple[Encoding, DataFrame]:
+    encoding, zone_labels = run_together(
+        directory.sparkSession, lambda: fit_encoding(directory), lambda: materialize(labels.zone_labels(directory))
     )
+    return encoding, zone_labels
+
+
+def _split_by_rows(directory: DataFrame, encoding: Encoding, zone_labels: DataFrame) -> tuple[DataFrame, RowSplit]:
+    """Every row with its features, its label and its side of the stratified split."""
+    split = labels.draw_stratified_split(labels.with_labels(directory, zone_labels))
+    labelled = labels.with_labels(modeling_table(spread(directory), encoding), zone_labels)
+    return labelled.withColumn("split", split.column), split
 
 
 def train(
-    modeling: DataFrame, zone_labels: DataFrame, model_folder: str, forest: ForestSettings = ForestSettings()
+    directory: DataFrame,
+    encoding: Encoding,
+    zone_labels: DataFrame,
+    model_folder: str,
+    forest: ForestSettings = ForestSettings(),
 ) -> dict[str, Any]:
-    """Fit on the training rows, evaluate on the others, save ``forest`` and ``report.json``; return the figures."""
-    spark = modeling.sparkSession
-    labelled = labels.with_labels(modeling, zone_labels)
-    split = labels.draw_stratified_split(labelled)
-    examples = labelled.withColumn("split", split.column)
+    """Fit on the training rows, evaluate on the others and return the figures.
+
+    The forest, its encoding and its report take the place of the model in ``model_folder`` all at once.
+    """
+    spark = directory.sparkSession
+    examples, split = _split_by_rows(directory, encoding, zone_labels)
     fitted = model.fit(_part(examples, "train"), forest)
-    quality, _ = run_together(
-        spark,
-        lambda: model.evaluate(fitted.score(_part(examples, "test"))),
-        lambda: fitted.forest.write().overwrite().save(f"{model_folder}/forest"),
-    )
-    figures = {
-        "n_rows": split.n_rows,
-        "n_train": split.n_rows - split.n_test,
-        "n_test": split.n_test,
-        "saturated_rate": split.n_saturated / split.n_rows,
-        **{name: quality[name] for name in ("accuracy", "auc_roc", "f1_macro")},
-    }
     importances = fitted.importances()
-    report = {
-        **{name: value and round(value, 4) for name, value in figures.items()},
-        "features_used": fitted.features,
-        "feature_importance": {name: importances[name] for name in sorted(importances, key=importances.get)[::-1]},
-    }
+
+    with CommitLog(spark, model_folder).new() as saved:
+        quality, *_ = run_together(
+            spark,
+            lambda: model.evaluate(fitted.score(_part(examples, "test"))),
+            lambda: fitted.forest.save(f"{saved}/forest"),
+            lambda: save_encoding(encoding, saved),
+        )
+        figures = {
+            "n_rows": split.n_rows,
+            "n_train": split.n_rows - split.n_test,
+            "n_test": split.n_test,
+            "saturated_rate": split.n_saturated / split.n_rows,
+            **{name: quality[name] for name in ("accuracy", "auc_roc", "f1_macro")},
+        }
+        report = {
+            **{name: None if value is None else round(value, 4) for name, value in figures.items()},
+            "features_used": fitted.features,
+            "feature_importance": dict(Counter(importances).most_common()),
+        }
+        Files(spark, saved).write_json(f"{saved}/report.json", report)
     write_report(spark, f"{model_folder}/report.json", report)
     return {**figures, "features_used": fitted.features, "feature_importance": list(importances.values())}
 
 
-def load_model(spark: SparkSession, model_folder: str) -> SaturationModel:
-    """The model that ``train`` saved, with the features its report names."""
-    files = Files(spark, model_folder)
-    if not (files.exists(f"{model_folder}/report.json") and files.exists(f"{model_folder}/forest")):
+def load_model(spark: SparkSession, model_folder: str) -> tuple[SaturationModel, Encoding]:
+    """The model that ``train`` saved last, with the features its report names, and its encoding."""
+    commits = CommitLog(spark, model_folder).commits
+    if not commits:
         raise MissingInputError(f"There is no saved model in {model_folder}: run train_saturation_model first")
-    forest = RandomForestClassificationModel.read().session(spark).load(f"{model_folder}/forest")
-    return SaturationModel(forest, files.read_json(f"{model_folder}/report.json")["features_used"])
+    saved = commits[-1].folder
+    forest = RandomForestClassificationModel.read().session(spark).load(f"{saved}/forest")
+    report = Files(spark, saved).read_json(f"{saved}/report.json")
+    return SaturationModel(forest, report["features_used"]), load_encoding(spark, saved)
+
+
+def _scored_zones(directory: DataFrame, model_folder: str) -> DataFrame:
+    saved, encoding = load_model(directory.sparkSession, model_folder)
+    return model.score_zones(saved, modeling_table(directory, encoding))
 
 
 def saturation_labels(spark: SparkSession, data: Data) -> DataFrame:
@@ -98,7 +127,8 @@ def stratified_split(spark: SparkSession, data: Data) -> DataFrame:
 
 def zone_mean_features(spark: SparkSession, data: Data) -> DataFrame:
     """The mean model features of every district zone, zone and town: what is scored when a zone is asked for."""
-    means = features.zone_means(encode(read_table(spark, data, "practitioners")), FEATURES)
+    directory = read_table(spark, data, "practitioners")
+    means = zone_means(modeling_table(directory, fit_encoding(directory)), FEATURES)
     return means.withColumnsRenamed({name: f"mean_{name}" for name in FEATURES})
 
 
@@ -107,10 +137,10 @@ def train_saturation_model(
 ) -> DataFrame:
     """Train the saturation model on the features that the directory has, and return its held-out quality.
 
-    Replaces ``model/forest`` and ``model/report.json``.
+    Replaces the model in ``model`` and its report, ``model/report.json``.
     """
     directory = read_table(spark, data, "practitioners", as_stored=True)
-    figures = train(*_modeling_and_labels(directory), f"{output_folder(spark, output)}/model", forest)
+    figures = train(directory, *_encoding_and_labels(directory), f"{output_folder(spark, output)}/model", forest)
     return literal_row(spark, _SUMMARY, figures)
 
 
@@ -129,8 +159,8 @@ def saturation_row_scores(spark: SparkSession, data: Data, output: str | None =
     Replaces ``row_scores.parquet`` and ``evaluation.json``, which has the test rows' confusion counts and the
     precision, recall and F1 of each label.
     """
-    labelled = labels.with_labels(*_modeling_and_labels(read_table(spark, data, "practitioners")))
-    examples = labelled.withColumn("split", labels.draw_stratified_split(labelled).column)
+    directory = read_table(spark, data, "practitioners")
+    examples, _ = _split_by_rows(directory, *_encoding_and_labels(directory))
     return _scored_examples(examples, output_folder(spark, output)).drop("ville")
 
 
@@ -140,8 +170,10 @@ def saturation_unseen_towns(spark: SparkSession, data: Data, output: str | None
     A split by rows puts each zone on both sides and so flatters the model; this one doesn't. Replaces
     ``row_scores.parquet`` and ``evaluation.json``, which is measured on the unseen towns.
     """
-    modeling, zone_labels = _modeling_and_labels(read_table(spark, data, "practitioners"))
-    examples = labels.with_labels(modeling, materialize(labels.with_town_split(zone_labels)))
+    directory = read_table(spark, data, "practitioners")
+    encoding, zone_labels = _encoding_and_labels(directory)
+    split_zones = materialize(labels.with_town_split(zone_labels))
+    examples = labels.with_labels(modeling_table(spread(directory), encoding), split_zones)
     return _scored_examples(examples, output_folder(spark, output)).drop("predicted")
 
 
@@ -153,11 +185,12 @@ def zone_saturation_map(
     Without a ``model_folder``, a model is trained and saved in ``model`` first. Replaces ``zone_scores.parquet``.
     """
     folder = output_folder(spark, output)
-    modeling, zone_labels = _modeling_and_labels(read_table(spark, data, "practitioners"))
+    directory = read_table(spark, data, "practitioners")
+    zone_labels = materialize(labels.zone_labels(directory))
     if model_folder is None:
         model_folder = f"{folder}/model"
-        train(modeling, zone_labels, model_folder)
-    districts = model.score_zones(load_model(spark, model_folder), modeling).where(F.col("grain") == "district")
+        train(directory, fit_encoding(directory), zone_labels, model_folder)
+    districts = _scored_zones(directory, model_folder).where(F.col("grain") == "district")
     zones = lookup(districts, zone_labels, ZONE, spread_by="quartier_clean")
     columns = (*DISTRICT_ZONE, "n_rows", "saturated", "saturation_score", "verdict")
     return write_table(zones.select(*columns), f"{folder}/zone_scores.parquet")
@@ -183,9 +216,6 @@ def score_zone_requests(
     requests = read_requests(spark, data, "zone", ville=town, specialite=specialty, quartier=district)
     if model_folder is None:
         model_folder = f"{folder}/model"
-        modeling, zone_labels = _modeling_and_labels(directory)
-        train(modeling, zone_labels, model_folder)
-    else:
-        modeling = encode(directory)
-    scored = materialize(model.score_zones(load_model(spark, model_folder), modeling))
+        train(directory, *_encoding_and_labels(directory), model_folder)
+    scored = materialize(_scored_zones(directory, model_folder))
     return write_table(model.answer_zone_requests(requests, scored), f"{folder}/zone_answers.parquet")

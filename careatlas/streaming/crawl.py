@@ -49,6 +49,7 @@ def stream_new_listings(
         report(done=False)
 
     captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
+    report(done=False)
     run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/listings_a", trigger)
     report(done=True)
     appended = listing.read().where(F.isnotnull("capture_id"))

@@ -4,9 +4,12 @@ from collections import Counter
 from itertools import count, groupby
 
 import pytest
+from pyspark.sql import functions as F
 
 from careatlas.functions import markup
+from careatlas.operators import crawl
 from careatlas.plans import pages
+from careatlas.sources.tables import read_table
 from tests.support import naive_pages as naive
 from tests.support.awkward import A, C, day
 from tests.support.tables import assert_same_rows, load, write_tables
@@ -120,6 +123,17 @@ def test_very_long_and_deeply_nested_pages_are_read_to_their_end(spark, tmp_path
     assert pages.profile_addresses(spark, data).first().adresse_complete == "12 Rue du Fond"
 
 
+def test_no_damage_to_a_page_stops_a_job(spark, sample):
+    # The pages are corrupted on purpose: cut, spliced, and given bytes and character numbers that mean nothing.
+    at = F.pmod(F.xxhash64("capture_id"), F.octet_length("html") + 1).cast("int")
+    page, junk = F.col("html").cast("binary"), F.lit(b"\xff<a href='&#" + b"9" * 5000 + b";'></p></div><!")
+    damaged = F.concat(F.substr(page, at), junk, F.substr(page, F.lit(1), at)).cast("string")
+    captures = read_table(spark, sample, "page_captures")
+    yields = map(crawl.extraction_yield, (captures.withColumn("html", damaged), captures))
+    recovered, intact = (days.agg(F.sum("records")).first()[0] for days in yields)
+    assert recovered > 0.7 * intact
+
+
 @pytest.mark.parametrize(
     ("html", "paragraphs"),
     [
@@ -131,7 +145,8 @@ def test_very_long_and_deeply_nested_pages_are_read_to_their_end(spark, tmp_path
         ("<p>one<!-- <p>never closed", ["one"]),
         ("<style>p { content: '<p>' }</style><p>one<a href='cut", ["one"]),
         ("<<>></></p><?php ?>", []),
+        ("<p class='x'/>outside<p id=a/>inside", ["", "inside"]),
     ],
 )
-def test_markup_is_read_as_a_browser_would(html, paragraphs):
+def test_loose_markup_is_read_leniently(html, paragraphs):
     assert markup.every(markup.kind("p"), markup.text()).take(markup.Page(html), markup.ROOT) == paragraphs

@@ -108,7 +108,15 @@ def test_saturated_zones_score_higher_with_a_model_trained_on_the_way(spark, awk
     zones = saturation.zone_saturation_map(spark, awkward, output).toPandas()
     means = zones.groupby("saturated").saturation_score.mean()
     assert means[1] > means[0]
-    assert saturation.load_model(spark, f"{output}/model").forest.getNumTrees == 100
+    assert saturation.load_model(spark, f"{output}/model")[0].forest.getNumTrees == 100
+
+
+def test_new_categories_and_positions_leave_the_scores_of_other_zones_alone(spark, sample, trained, tmp_path):
+    rows = load(sample, "practitioners")
+    newcomer = {**rows[0], "row_id": -1, "specialite_clean": "Aa", "quartier_clean": "0", "latitude": 5000.0}
+    grown = write_tables(tmp_path, practitioners=[newcomer, *rows])
+    before, after = (saturation.zone_saturation_map(spark, data, model_folder=trained[1]) for data in (sample, grown))
+    assert [row.specialite_clean for row in after.exceptAll(before).collect()] == ["Aa"]
 
 
 def test_scoring_needs_a_saved_model(spark, awkward, tmp_path):
@@ -119,5 +127,5 @@ def test_scoring_needs_a_saved_model(spark, awkward, tmp_path):
 def test_a_directory_with_one_label_and_no_coordinates_still_trains(spark, awkward, tmp_path):
     rows = pd.DataFrame(load(awkward, "practitioners")).assign(ville="Belport", specialite_clean="Orl")
     rows.drop(columns=["latitude", "longitude"]).to_parquet(tmp_path / "practitioners.parquet")
-    figures = saturation.train_saturation_model(spark, write_tables(tmp_path)).first()
+    figures = saturation.train_saturation_model(spark, str(tmp_path)).first()
     assert (figures.features_used, figures.auc_roc, figures.accuracy) == (["spec_code", "district_code"], None, 1.0)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.address import is_usable
 from careatlas.functions.identity import merge_key
 from careatlas.functions.text import fold, non_empty, trim
-from careatlas.sources.schemas import SYNONYMS
+from careatlas.sources.schemas import spellings
 from careatlas.vocabulary import LISTING_FIELDS, SITES
 
 PRIMARY, *DONORS = SITES
@@ -22,7 +22,7 @@ def stack_listings(listings: Mapping[str, DataFrame]) -> DataFrame:
 
     def conformed(site: str, listing: DataFrame) -> DataFrame:
         def field(name: str) -> Column | str:
-            present = [each for each in (name, SYNONYMS.get(name)) if each in listing.columns]
+            present = [each for each in spellings(name) if each in listing.columns]
             return present[0] if present else F.lit("")
 
         return listing.select(F.lit(site), "row_id", *map(field, LISTING_FIELDS))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from careatlas.functions import csv_text
 from careatlas.functions.text import or_empty
-from careatlas.sources.schemas import SYNONYMS
+from careatlas.sources.schemas import spellings
 from careatlas.vocabulary import COORDINATES, LISTING_FIELDS
 
 
@@ -51,8 +51,8 @@ def good_records(parsed: DataFrame) -> DataFrame:
     """The good records under the listing's column names, ``''`` for absent columns, with their site as ``source``."""
 
     def field(name: str) -> Column:
-        names = [name, SYNONYMS[name]] if name in SYNONYMS else [name]
-        return F.coalesce(*(F.get("values", F.array_position("header", each) - 1) for each in names), F.lit(""))
+        values = (F.get("values", F.array_position("header", each) - 1) for each in spellings(name))
+        return F.coalesce(*values, F.lit(""))
 
     fields = (field(name).alias(name) for name in LISTING_FIELDS)
     good = _records(parsed).where(F.isnull("reason"))

@@ -12,7 +12,6 @@ from careatlas.operators.ingestion import CRAWL_ORDER, PROFILE_FIELDS
 from careatlas.operators.joins import not_in, unseen
 from careatlas.operators.ordering import with_row_ids
 from careatlas.plans.pages import read_captures
-from careatlas.session import run_together
 from careatlas.sources.progress import write_progress
 from careatlas.sources.schemas import SCHEMAS
 from careatlas.sources.sinks import write_csv
@@ -181,13 +180,11 @@ def open_raw_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, Stor
 
 
 def store_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
-    """Add each file's records to the raw table and the quarantine unless they hold it; return the parsed files."""
-    parsed = materialize(raw_files.parse_files(files.dropDuplicates(["file_id"])))
-    run_together(
-        files.sparkSession,
-        lambda: raw.append(raw_files.good_records(unseen(parsed, raw.read(), ["file_id"]))),
-        lambda: quarantine.append(raw_files.bad_records(unseen(parsed, quarantine.read(), ["file_id"]))),
-    )
+    """Add the records of distinct files to each table that doesn't hold the file yet; return the parsed files."""
+    parsed = materialize(raw_files.parse_files(files))
+    # The raw table is written last, so a file that it holds is wholly loaded.
+    quarantine.append(raw_files.bad_records(unseen(parsed, quarantine.read(), ["file_id"])))
+    raw.append(raw_files.good_records(unseen(parsed, raw.read(), ["file_id"])))
     return parsed
 
 
@@ -201,5 +198,5 @@ def load_raw_files(
     """
     files = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, data, "csv_files")
     raw, quarantine = open_raw_tables(spark, output_folder(spark, output))
-    store_files(files, raw, quarantine)
+    store_files(not_in(files.dropDuplicates(["file_id"]), raw.read(), ["file_id"]), raw, quarantine)
     return raw.read()

@@ -36,7 +36,7 @@ def merge_report(spark: SparkSession, data: Data) -> DataFrame:
 
 
 def source_overlap(spark: SparkSession, data: Data) -> DataFrame:
-    """Per town, how many practitioners each combination of sites knows, to judge which sites are worth crawling."""
+    """Per town, how many practitioners each combination of sites knows, to show which sites are worth crawling."""
     return merging.site_overlap(read_stacked(spark, data))
 
 

@@ -25,5 +25,9 @@ SCHEMAS = {
     "crawl_terms": "slug string, axis string, seq_no int, label string",
 }
 
-# A listing's address goes by either name; each stands in where the other is absent.
-SYNONYMS = {"adresse_complete": "adresse_brute", "adresse_brute": "adresse_complete"}
+_ADDRESS_NAMES = ("adresse_complete", "adresse_brute")
+
+
+def spellings(column: str) -> tuple[str, ...]:
+    """The names under which a raw listing may have a column, the preferred one first."""
+    return _ADDRESS_NAMES if column in _ADDRESS_NAMES else (column,)

@@ -4,12 +4,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
 from careatlas.sources.files import Files
-from careatlas.sources.schemas import SCHEMAS, SYNONYMS
+from careatlas.sources.schemas import SCHEMAS, spellings
 from careatlas.sources.sizing import spread
 from careatlas.sources.stored import MARKERS, StoredTable
 from careatlas.vocabulary import SITES
@@ -73,9 +74,9 @@ def read_table(spark: SparkSession, data: Data, name: str, *, as_stored: bool =
     if path.endswith(".csv"):
         return _read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
     schema = None if as_stored else SCHEMAS[name]
-    if not path.endswith(".parquet") and Files(spark, path).exists(f"{path}/{MARKERS}"):
+    if _is_stored_table(spark, path):
         return StoredTable(spark, path, schema, keys=StructType.fromDDL(SCHEMAS[name]).names[:1]).read()
-    return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    return spark.read.parquet(path) if as_stored else _read_parquet(spark.read, path, name)
 
 
 def read_listings(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
@@ -96,14 +97,14 @@ def read_requests(spark: SparkSession, data: Data, endpoint: str, **single: Any)
 def stream_table(spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table as a stream: every file that lands in it is read once."""
     path = _locate(spark, data, name)
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if Files(spark, path).is_folder(path):
-        return reader.parquet(path)
-    # The file source takes folders and patterns only, so a lone file is named by a pattern.
-    folder, slash, file_name = path.rpartition("/")
-    return reader.parquet(f"{folder}{slash}{{{file_name}}}")
+    if path.endswith(".csv") or _is_stored_table(spark, path):
+        raise ValueError(f"Table '{name}' can't be followed as a stream: {path} is not plain Parquet")
+    if not Files(spark, path).is_folder(path):
+        # The file source takes folders and patterns only, so a lone file is named by a pattern.
+        folder, slash, file_name = path.rpartition("/")
+        path = f"{folder}{slash}{{{file_name}}}"
+    options = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return _read_parquet(spark.readStream.options(**options), path, name)
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,6 +125,18 @@ def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _is_stored_table(spark: SparkSession, path: str) -> bool:
+    return not path.endswith(".parquet") and Files(spark, path).exists(f"{path}/{MARKERS}")
+
+
+def _read_parquet(reader: DataFrameReader | DataStreamReader, path: str, name: str) -> DataFrame:
+    if name != "listings_b":
+        return reader.schema(SCHEMAS[name]).parquet(path)
+    # Site b's files have their address under either name.
+    rows = reader.schema(f"{SCHEMAS[name]}, adresse_complete string").parquet(path)
+    return rows.withColumn("adresse_brute", F.coalesce("adresse_complete", "adresse_brute")).drop("adresse_complete")
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV as text and fit it to ``schema`` by header name; lists are written as JSON.
 
@@ -135,7 +148,7 @@ def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
         text = lines.orderBy("_file", "_line").withColumn("row_id", F.monotonically_increasing_id())
 
     def declared(column: StructField) -> Column:
-        present = [name for name in (column.name, SYNONYMS.get(column.name)) if name in text.columns]
+        present = [name for name in spellings(column.name) if name in text.columns]
         value = F.col(present[0]) if present else F.lit(None).cast("string")
         is_list = isinstance(column.dataType, ArrayType)
         return (F.from_json(value, column.dataType) if is_list else value.try_cast(column.dataType)).alias(column.name)

@@ -41,7 +41,7 @@ def stream_raw_files(
     loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA)
 
     def store(files: DataFrame, tag: str) -> None:
-        counted = raw_files.with_record_counts(store_files(files, raw, quarantine))
+        counted = raw_files.with_record_counts(store_files(files.dropDuplicates(["file_id"]), raw, quarantine))
         dated = counted.withColumns({"landed_on": F.to_date("landed_at"), "n_files": F.lit(1).cast("bigint")})
         new_files = record_first_deliveries(known_files, dated, "file_id", tag)
         add_to_totals(loads, new_files.drop("file_id"), ["site", "landed_on"], tag)

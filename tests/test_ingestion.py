@@ -129,6 +129,8 @@ def test_site_c_keeps_the_first_card_per_name_and_town(spark, data, output):
 
 def test_raw_files_are_loaded_once_and_bad_records_quarantined(spark, data, output):
     files = parsed_files(data)
+    with pytest.raises(Stop), stopped_at(f"raw/{MARKERS}"):
+        ingestion.load_raw_files(spark, data, output)
     ingestion.load_raw_files(spark, data, output)
     assert_same_rows(ingestion.load_raw_files(spark, data, output), [row for file in files for row in file["good"]])
     _, quarantine = ingestion.open_raw_tables(spark, output)

@@ -1,7 +1,9 @@
 """Streams end with the batch result, whatever the order and batching of their input and wherever they are stopped."""
 
 import random
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -125,3 +127,28 @@ def test_daily_quality_in_pieces(in_pieces, awkward):
 def test_zone_density_in_pieces(in_pieces, awkward):
     density = in_pieces(zones.stream_zone_density, ["practitioners"], "zone_density")
     assert_same_rows(density, run_sql(awkward, zones_sql.STREAM_ZONE_DENSITY))
+
+
+def test_a_running_stream_picks_up_files_that_land_later(spark, output, tmp_path):
+    def land_and_wait(number: int) -> None:
+        write_file(tmp_path / "draft.parquet", "listings_a", [(number,)])
+        (tmp_path / "draft.parquet").rename(tmp_path / "listings_a" / f"{number}.parquet")
+        while not (running.done() or any(Path(output).glob(f"*/{MARKERS}/*batch{number}"))):
+            time.sleep(0.1)
+
+    (tmp_path / "listings_a").mkdir()
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(listings.stream_daily_quality, spark, tmp_path, output, trigger=Trigger(every="1 second"))
+        land_and_wait(0)
+        land_and_wait(1)
+        for query in spark.streams.active:
+            query.processAllAvailable()
+            query.stop()
+    assert running.result().first().n_rows == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_only_plain_parquet_can_be_followed(spark, tmp_path):
+    (tmp_path / "listings_a.csv").write_text("ville\n")
+    with pytest.raises(ValueError, match="not plain Parquet"):
+        listings.stream_daily_quality(spark, str(tmp_path))

@@ -1,30 +1,27 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import lookup
 from careatlas.sources.workspace import materialize
 
-# Contraction stops once this few edges are left: one task finishes them sooner than another shuffle would.
-FINAL_EDGES = 100_000
 
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every ``vertex`` that an edge (``left``, ``right``) joins to another with one vertex of its ``component``.
 
-def connected_components(edges: DataFrame, final_edges: int = FINAL_EDGES) -> DataFrame:
-    """Label every ``vertex`` of the edges (``left``, ``right``) with one vertex of its ``component``.
-
-    In each step every vertex takes the name of the neighbour, or itself, with the lowest hash. That shrinks
-    the graph by a constant factor whatever its shape, so a chain of n vertices needs about log n steps.
+    In each step every vertex takes the name of the neighbour, or itself, with the lowest hash, until no edge is
+    left. That shrinks the graph by a constant factor whatever its shape, so a chain of n vertices needs about
+    log n steps. Each hash serves two steps in a row, which finishes a star of any size.
     """
     renamings = []
     edges = _proper(edges)
-    while edges.count() > final_edges:
-        renaming = _lowest_neighbour(edges, seed=len(renamings))
+    while not edges.isEmpty():
+        renaming = _lowest_neighbour(edges, seed=len(renamings) // 2)
         renamings.append(renaming)
         edges = _proper(_renamed(_renamed(edges, "left", renaming, "right"), "right", renaming, "left"))
 
-    labels = _finish(edges)
+    labels = renamings.pop() if renamings else edges.toDF("vertex", "component")
     for renaming in reversed(renamings):
         labels = materialize(_renamed(renaming, "component", labels, "vertex"))
     return labels
@@ -51,25 +48,3 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame, spread_by: str)
     names = renaming.select(F.col("vertex").alias(column), F.col("component").alias("_new_name"))
     joined = lookup(rows, names, [column], spread_by=spread_by)
     return joined.withColumn(column, F.coalesce("_new_name", column)).select(*rows.columns)
-
-
-def _finish(edges: DataFrame) -> DataFrame:
-    """Union-find over the few remaining edges."""
-
-    def label(batches):
-        parent = {}
-
-        def root(vertex):
-            while (above := parent.setdefault(vertex, vertex)) != vertex:
-                parent[vertex] = parent[above]
-                vertex = above
-            return vertex
-
-        for batch in batches:
-            for left, right in zip(batch["left"], batch["right"]):
-                low, high = sorted((root(left), root(right)))
-                parent[high] = low
-        if vertices := list(parent):
-            yield pd.DataFrame({"vertex": vertices, "component": [root(vertex) for vertex in vertices]})
-
-    return materialize(edges.coalesce(1).mapInPandas(label, edges.toDF("vertex", "component").schema))

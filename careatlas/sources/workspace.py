@@ -54,12 +54,36 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = _new_folder(spark, "scratch")
     rows.write.parquet(folder)
+    _remove_later(spark, folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Like ``materialize``, but bucketed by ``key``, so that a join on it doesn't shuffle the table.
+
+    Each task writes a file per bucket that it has rows for, so this suits tasks that hold few keys.
+    """
+    spark = rows.sparkSession
+    folder, name = _new_folder(spark, "scratch"), f"careatlas_scratch_{uuid4().hex}"
+    buckets = min(shuffle_partitions(spark), int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets")))
+    rows.write.bucketBy(buckets, key).saveAsTable(name, format="parquet", path=folder)
+    _remove_later(spark, folder)
+    table = spark.table(name)
+    # The table is external: dropping its name leaves the files, and the plan above already knows their buckets.
+    spark.sql(f"DROP TABLE {name}")
+    return table
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _remove_later(spark: SparkSession, folder: str) -> None:
     scope = _scoped_folders.get()
     if scope is None:
         Files(spark, folder).remove_at_exit(folder)
     else:
         scope.append(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

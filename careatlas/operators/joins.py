@@ -14,8 +14,8 @@ from careatlas.sources.workspace import materialize
 SLICES_PER_CORE = 8
 MOST_HOT_KEYS = 1_000
 
-# The most values that a dimension such as the specialties may have.
-LARGEST_DIMENSION = 100_000
+# Into how many fragments a dimension such as the specialties is cut to meet the rows of a grid.
+DIMENSION_FRAGMENTS = 32
 
 
 def lookup(
@@ -72,9 +72,11 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
 
 
 def with_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
-    """Repeat each row for every value of a bounded dimension, so that absent combinations get a row too."""
-    values = F.collect_list(F.struct(*dimension.columns))
-    too_many = F.raise_error(F.lit(f"{', '.join(dimension.columns)}: more than {LARGEST_DIMENSION} values"))
-    checked = F.when(F.size(values) > LARGEST_DIMENSION, too_many).otherwise(values)
-    packed = dimension.limit(LARGEST_DIMENSION + 1).agg(checked).scalar()
-    return rows.withColumn("_values", packed).select(*rows.columns, F.inline("_values"))
+    """Repeat each row for every row of a dimension, so that absent combinations get a row too.
+
+    This is a product. The dimension is cut into fragments and each row is sent to every one, so a dimension of any
+    size needn't be broadcast or held by one task.
+    """
+    fragments = dimension.withColumn("_fragment", F.pmod(F.hash(*dimension.columns), F.lit(DIMENSION_FRAGMENTS)))
+    copies = rows.withColumn("_fragment", F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_FRAGMENTS - 1))))
+    return copies.join(fragments, "_fragment").drop("_fragment")

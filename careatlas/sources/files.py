@@ -2,7 +2,6 @@
 
 import json
 from typing import Any
-from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,9 +11,7 @@ class Files:
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._jvm = spark._jvm
-        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
-        self._fs = self._path(location).getFileSystem(self._settings)
+        self._fs = self._path(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
     def exists(self, path: str) -> bool:
         return self._fs.exists(self._path(path))
@@ -32,10 +29,9 @@ class Files:
         """``path`` in full, with its scheme, as any process can resolve it."""
         return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
 
-    def row_groups(self, parquet_uri: str) -> int:
-        """The number of pieces in which a Parquet file can be read."""
-        reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-        return len(reader.readFooter(self._settings, self._path(unquote(parquet_uri))).getBlocks())
+    def version(self, path: str) -> str:
+        """What names ``path`` as it is now, and changes when it is written again."""
+        return f"{self.uri(path)}@{self._fs.getFileStatus(self._path(path)).getModificationTime()}"
 
     def remove(self, folder: str) -> None:
         """Remove a working folder that this run created."""

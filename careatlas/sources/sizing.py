@@ -2,13 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from careatlas.sources.files import Files
-
-# Input bytes per core between which spreading a scan can pay for its shuffle.
-_SPREAD_BYTES_PER_CORE = range(32 << 10, 64 << 20)
-
-# By default, Spark cuts no file into smaller pieces than this.
-_SMALLEST_SPLIT_BYTES = 4 << 20
+SPREAD_SETTING = "spark.careatlas.spreadPartitions"
 
 
 def size_in_bytes(rows: DataFrame) -> int:
@@ -29,14 +23,9 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def spread(table: DataFrame) -> DataFrame:
-    """Deal a smallish table out to all cores before costly per-row work, if most of them would get none of it.
+    """Deal a table out before costly per-row work, if ``spark.careatlas.spreadPartitions`` names a number of tasks.
 
-    A large table already scans in parallel and is returned as it is.
+    That pays where tables are single files which one task would read. It shuffles whole rows, so it is off by default.
     """
-    spark = table.sparkSession
-    cores, size = spark.sparkContext.defaultParallelism, size_in_bytes(table)
-    if size // cores not in _SPREAD_BYTES_PER_CORE or len(paths := table.inputFiles()) > cores // 2:
-        return table
-    pieces = sum(Files(spark, path).row_groups(path) if path.endswith(".parquet") else 1 for path in paths)
-    busy_cores = min(pieces, len(paths) + size // _SMALLEST_SPLIT_BYTES)
-    return table if busy_cores > cores // 2 else table.repartition(cores)
+    partitions = table.sparkSession.conf.get(SPREAD_SETTING, None)
+    return table.repartition(int(partitions)) if partitions else table

@@ -3,8 +3,9 @@
 A ``Pick`` says which texts and links to take from a page; ``extract`` applies it to a column, batch by batch,
 and gives a nested column. What the picked values mean is decided afterwards, in Spark expressions.
 
-No markup is an error. As in a browser, comments and scripts hold no elements, a stray end tag is ignored, and
-an element left open ends with its parent or where its kind can't go on.
+No markup is an error. As in a browser, comments, scripts and text areas hold no elements, a stray end tag is
+ignored, and an element left open ends with its parent or where its kind can't go on. Unlike there, a self-closed
+script ends at once instead of swallowing the page.
 """
 
 import re
@@ -12,8 +13,9 @@ import sys
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from heapq import merge
 from html import unescape
-from itertools import islice
+from itertools import groupby, islice
 from typing import Any, NamedTuple
 
 import pyarrow as pa
@@ -27,7 +29,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructField, Stru
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 _MARKUP = re.compile(
-    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(script|style)(?=[\s>]).*?(?:</\1\s*>|\Z)"""
+    r"""<(?:!--.*?(?:-->|\Z)|[!?][^>]*+>?|(script|style|textarea)(?=[\s>])(?![^>]*/>).*?(?:</\1\s*>|\Z)"""
     r"""|(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)>?)""",
     re.DOTALL | re.IGNORECASE,
 )
@@ -64,6 +66,8 @@ class Page:
         self.parents, self.ends, self.deleted = {}, {}, set()
         # The elements in page order, under "tag", "tag.class" and ".class".
         self.by_kind = defaultdict(list)
+        # What costly selectors find in the whole page.
+        self.selected = {}
 
         names, current, open_count = ["", *(name and name.lower() for name in parts[2::4])], ROOT, defaultdict(int)
         for at, name in enumerate(names):
@@ -94,6 +98,11 @@ class Page:
     def end(self, element: int) -> int:
         return self.ends.get(element, len(self.texts))
 
+    def inside(self, scope: int, elements: Sequence[int]) -> Iterator[int]:
+        """Those of the ordered ``elements`` that lie inside ``scope``; taking only the first costs no more than it."""
+        places = range(bisect_right(elements, scope), bisect_left(elements, self.end(scope)))
+        return (elements[place] for place in places if elements[place] not in self.deleted)
+
     def attribute(self, element: int, name: str) -> str | None:
         for key, *values in _ATTRIBUTE.findall(self.sources[element]):
             if key.lower() == name:
@@ -116,11 +125,9 @@ Selector = Callable[[Page, int], Iterable[int]]
 def kind(*kinds: str) -> Selector:
     """Select the elements of any of the kinds, each written ``tag``, ``tag.class`` or ``.class``."""
 
-    def select(page: Page, scope: int) -> list[int]:
-        found = set()
-        for elements in filter(None, map(page.by_kind.get, kinds)):
-            found.update(elements[bisect_right(elements, scope) : bisect_left(elements, page.end(scope))])
-        return sorted(found - page.deleted)
+    def select(page: Page, scope: int) -> Iterable[int]:
+        found = [page.inside(scope, page.by_kind.get(each, ())) for each in kinds]
+        return found[0] if len(found) == 1 else (element for element, _ in groupby(merge(*found)))
 
     return select
 
@@ -143,9 +150,19 @@ def with_attribute(selector: Selector, name: str, value: str) -> Selector:
 
 
 def with_text(selector: Selector, pattern: str) -> Selector:
-    """Narrow a selection to elements whose text, with white space collapsed, has a match of ``pattern``."""
+    """Narrow a selection to elements whose text, with white space collapsed, has a match of ``pattern``.
+
+    Each element is tested once per page, however many scopes it lies in.
+    """
     search = re.compile(pattern).search
-    return _where(selector, lambda page, element: search(" ".join("".join(page.pieces(element)).split())))
+
+    def select(page: Page, scope: int) -> Iterable[int]:
+        if (selector, pattern) not in page.selected:
+            texts = ((element, "".join(page.pieces(element))) for element in selector(page, ROOT))
+            page.selected[selector, pattern] = [element for element, text in texts if search(" ".join(text.split()))]
+        return page.inside(scope, page.selected[selector, pattern])
+
+    return select
 
 
 def opening_with(selector: Selector, phrase: str, within: int) -> Selector:

@@ -1,13 +1,11 @@
 """How complete a crawl is: what was planned, announced or needed, against what was captured."""
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.functions import urls
 from careatlas.functions.address import lacks_address
-from careatlas.functions.text import non_empty, trim
+from careatlas.functions.text import trim
 from careatlas.operators import extraction
 from careatlas.operators.extraction import of_kind, succeeded
 from careatlas.operators.ingestion import RECENCY, listing_page_no, planned, stored_profile_ids
@@ -94,23 +92,10 @@ def plan_coverage(crawl_terms: DataFrame, captures: DataFrame) -> DataFrame:
 
 def extraction_yield(captures: DataFrame) -> DataFrame:
     """Per site, page kind and day: the successful captures, the records read off them, and those that gave none."""
-    extracted = (
-        extraction.search_cards(captures).select("capture_id", F.col("card_no").cast("string")),
-        extraction.profile_details(captures).select("capture_id", "adresse_complete"),
-        extraction.profile_links(captures),
-        extraction.profile_records(captures).select("capture_id", non_empty("nom_professionnel")),
-        extraction.listing_cards(captures).select("capture_id", F.col("card_no").cast("string")),
-    )
-    records = reduce(DataFrame.union, extracted).toDF("capture_id", "record")
-    per_capture = records.groupBy("capture_id").agg(F.count_distinct("record").alias("records"))
-    day = F.to_date("fetched_at").alias("fetched_on")
     return (
-        captures.where(succeeded())
-        .select("capture_id", "site", "kind", day)
+        extraction.record_counts(captures)
         .distinct()
-        .join(per_capture, "capture_id", "left")
-        .fillna({"records": 0})
-        .groupBy("site", "kind", "fetched_on")
+        .groupBy("site", "kind", F.to_date("fetched_at").alias("fetched_on"))
         .agg(
             F.count("*").alias("pages"),
             F.sum("records").alias("records"),

@@ -122,6 +122,10 @@ def all_hrefs(html: Column | str) -> Column:
     return extract(html, _ALL_HREFS)
 
 
+def _card_name(card: Column) -> Column:
+    return squeeze(F.coalesce(card["heading"], card["subheading"])["text"])
+
+
 def search_cards(captures: DataFrame) -> DataFrame:
     """The named result cards on site a's search pages. ``card_no`` counts the nameless ones too."""
     cards = fetched(captures, "a", "listing").select(
@@ -132,7 +136,7 @@ def search_cards(captures: DataFrame) -> DataFrame:
     return (
         cards.withColumns(
             {
-                "nom_professionnel": squeeze(F.coalesce("card.heading", "card.subheading")["text"]),
+                "nom_professionnel": _card_name(F.col("card")),
                 "practice": F.get(F.filter(halves, lambda sides: F.size(sides) == 2), 0),
             }
         )
@@ -153,21 +157,25 @@ def _lines(raw: str, joined_by: str) -> Column:
     return F.regexp_replace(trim(raw), r"(?U)(?<!\s)[\s&&[^\r\n]]*+[\r\n]\s*+", joined_by)
 
 
-def profile_details(captures: DataFrame) -> DataFrame:
-    """The address, with the number of the layout that gave it, and the map position on site a's profiles."""
-    pages = fetched(captures, "a", "profile").select(*CAPTURE, extract("html", _PROFILE, _ABOUT_OTHERS).alias("found"))
-    page_lines = _lines("found.page", "\n")
-    paragraphs = F.array(*(_lines(f"found.{name}", " ") for name in _SECTIONS))
-    address = first_rule(
-        first_group(_lines("found.info", "\n"), _AFTER_ACCESS),
-        non_empty(_lines("found.pin", " ")),
+def _profile_address(found: str) -> Column:
+    """The address in the picks of one of site a's profiles, as ``value``, and the ``rule_no`` of its layout."""
+    page_lines = _lines(f"{found}.page", "\n")
+    paragraphs = F.array(*(_lines(f"{found}.{name}", " ") for name in _SECTIONS))
+    return first_rule(
+        first_group(_lines(f"{found}.info", "\n"), _AFTER_ACCESS),
+        non_empty(_lines(f"{found}.pin", " ")),
         F.get(F.filter(paragraphs, lambda paragraph: F.length(paragraph) > 8), 0),
         first_group(page_lines, _OTHER_PLACE),
         first_group(page_lines, _STREET_LINE),
     )
+
+
+def profile_details(captures: DataFrame) -> DataFrame:
+    """The address, with the number of the layout that gave it, and the map position on site a's profiles."""
+    pages = fetched(captures, "a", "profile").select(*CAPTURE, extract("html", _PROFILE, _ABOUT_OTHERS).alias("found"))
     map_link = F.get(F.filter("found.hrefs", lambda link: link.contains("/maps?q=")), 0)
     position = F.split(first_group(map_link, _MAP_POSITION), ",")
-    return pages.withColumns({"address": address, "position": position}).select(
+    return pages.withColumns({"address": _profile_address("found"), "position": position}).select(
         *CAPTURE,
         F.col("address.value").alias("adresse_complete"),
         "address.rule_no",
@@ -176,13 +184,17 @@ def profile_details(captures: DataFrame) -> DataFrame:
     )
 
 
+def _leads_to_profile(link: Column) -> Column:
+    return link.contains("/dr-") & link.contains("/medecin/")
+
+
 def profile_links(captures: DataFrame) -> DataFrame:
     """The links to profiles on site b's listing pages."""
     link = F.col("link")
     return (
         fetched(captures, "b", "listing")
         .select("capture_id", F.explode(all_hrefs("html")).alias("link"))
-        .where(link.contains("/dr-") & link.contains("/medecin/"))
+        .where(_leads_to_profile(link))
         .select("capture_id", urls.absolute(link, "b").alias("profile_url"))
     )
 
@@ -212,33 +224,70 @@ def profile_records(captures: DataFrame) -> DataFrame:
     )
 
 
-def listing_cards(captures: DataFrame) -> DataFrame:
-    """The cards on site c's listing pages: the featured ones, then the basic ones with names new on the page."""
+def _with_listed_cards(pages: DataFrame, found: str) -> DataFrame:
+    """Add the ``cards`` in the picks of site c's listings. Sorting them by name tells each name's first in one pass."""
 
-    def cards(group: str) -> Column:
+    def group(name: str) -> Column:
         return F.transform(
-            F.filter(f"found.{group}", lambda card: card["link"].isNotNull()),
-            lambda card: F.struct(
-                F.lit(group == "featured").alias("featured"),
+            F.filter(f"{found}.{name}", lambda card: card["link"].isNotNull()),
+            lambda card, place: F.struct(
                 squeeze(card["link"]["text"]).alias("name"),
+                F.struct(F.lit(name == "basic").alias("basic"), place.alias("place")).alias("order"),
                 card["link"]["href"].alias("href"),
                 card["address"].alias("address"),
             ),
         )
 
+    def counts(card: Column, place: Column) -> Column:
+        is_new = (card["name"] != "") & ~card["name"].eqNullSafe(F.get("by_name", place - 1)["name"])
+        return ~card["order"]["basic"] | is_new
+
+    kept = F.transform(F.filter("by_name", counts), lambda card: F.struct(card["order"], card.alias("card")))
+    sorted_pages = pages.withColumn("by_name", F.sort_array(F.concat(group("featured"), group("basic"))))
+    return sorted_pages.withColumn("cards", F.sort_array(kept)["card"])
+
+
+def listing_cards(captures: DataFrame) -> DataFrame:
+    """The cards on site c's listing pages: the featured ones, then the basic ones with names new on the page."""
     pages = fetched(captures, "c", "listing").select(*CAPTURE, extract("html", _LISTING_CARDS).alias("found"))
-    new_names = F.array_except(F.array_remove("basic.name", ""), "featured.name")
-    new_cards = F.transform(new_names, lambda name: F.col("basic")[F.array_position("basic.name", name) - 1])
     address = strip_separators(drop_country(squeeze("card.address")))
     return (
-        pages.withColumns({"featured": cards("featured"), "basic": cards("basic")})
-        .select(*CAPTURE, F.posexplode(F.concat("featured", new_cards)).alias("position", "card"))
+        _with_listed_cards(pages, "found")
+        # The outer form keeps the optimizer from copying the sort into a filter, where it would run once per card.
+        .select(*CAPTURE, F.posexplode_outer("cards").alias("position", "card"))
+        .where(F.isnotnull("position"))
         .select(
             *CAPTURE,
             (F.col("position") + 1).alias("card_no"),
-            "card.featured",
+            (~F.col("card.order.basic")).alias("featured"),
             F.col("card.name").alias("nom_professionnel"),
             urls.absolute(or_empty("card.href"), "c").alias("profile_url"),
             or_default(address, UNSPECIFIED).alias("adresse_complete"),
         )
     )
+
+
+def record_counts(captures: DataFrame) -> DataFrame:
+    """How many ``records`` each successful capture of any site and kind gives, in one pass over the pages."""
+
+    def html_of(site: str, kind: str) -> Column:
+        return F.when((F.col("site") == site) & (F.col("kind") == kind), F.col("html"))
+
+    identity = ("capture_id", "site", "kind", "fetched_at")
+    pages = captures.where(succeeded()).select(
+        *identity,
+        extract(html_of("a", "listing"), _SEARCH_CARDS).alias("search"),
+        extract(html_of("a", "profile"), _PROFILE, _ABOUT_OTHERS).alias("profile"),
+        all_hrefs(html_of("b", "listing")).alias("links"),
+        extract(html_of("b", "profile"), _RECORD).alias("record"),
+        extract(html_of("c", "listing"), _LISTING_CARDS).alias("listing"),
+    )
+    profile_urls = F.transform(F.filter("links", _leads_to_profile), lambda link: urls.absolute(link, "b"))
+    records = (
+        F.size(F.filter("search", lambda card: _card_name(card) != ""))
+        + F.isnotnull(_profile_address("profile")).cast("int")
+        + F.size(F.array_distinct(profile_urls))
+        + (or_empty(squeeze("record.name")) != "").cast("int")
+        + F.size("cards")
+    )
+    return _with_listed_cards(pages, "listing").select(*identity, records.alias("records"))

@@ -1,5 +1,6 @@
 """Extraction from captured pages, against a page-by-page reading and against hand-checked results."""
 
+import time
 from collections import Counter
 from itertools import count, groupby
 
@@ -123,6 +124,16 @@ def test_very_long_and_deeply_nested_pages_are_read_to_their_end(spark, tmp_path
     assert pages.profile_addresses(spark, data).first().adresse_complete == "12 Rue du Fond"
 
 
+@pytest.mark.parametrize("wrapper", ["", "<div>"])
+def test_many_cards_without_a_street_take_linear_time(spark, tmp_path, wrapper):
+    cards = "".join(f'{wrapper}<h2><a href="/{it}">Dr {it}</a></h2><p>Sur rendez-vous</p>' for it in range(20_000))
+    data = write_tables(tmp_path, page_captures=[(1, "c", "listing", C, 200, day(0), cards)])
+    start = time.monotonic()
+    assert len(pages.listing_page_cards(spark, data).collect()) == 20_000
+    assert pages.extraction_yield(spark, data).first().records == 20_000
+    assert time.monotonic() - start < 60, "in quadratic time this takes over ten minutes"
+
+
 def test_no_damage_to_a_page_stops_a_job(spark, sample):
     # The pages are corrupted on purpose: cut, spliced, and given bytes and character numbers that mean nothing.
     at = F.pmod(F.xxhash64("capture_id"), F.octet_length("html") + 1).cast("int")
@@ -144,6 +155,8 @@ def test_no_damage_to_a_page_stops_a_job(spark, sample):
         ("<p title='<p>'>one<br>two</p>", ["onetwo"]),
         ("<p>one<!-- <p>never closed", ["one"]),
         ("<style>p { content: '<p>' }</style><p>one<a href='cut", ["one"]),
+        ('<script src="x.js" /><p>one', ["one"]),
+        ("<textarea><p>typed</p></textarea><p>one", ["one"]),
         ("<<>></></p><?php ?>", []),
         ("<p class='x'/>outside<p id=a/>inside", ["", "inside"]),
     ],

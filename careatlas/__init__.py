@@ -1,5 +1,5 @@
 """Build a directory of medical practitioners from web listings and measure how it covers a territory."""
 
-from careatlas.sources.tables import Catalog, MissingInputError
+from careatlas.sources.tables import AmbiguousTableError, Catalog, MissingInputError
 
-__all__ = ["Catalog", "MissingInputError"]
+__all__ = ["AmbiguousTableError", "Catalog", "MissingInputError"]

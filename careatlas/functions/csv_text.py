@@ -12,8 +12,9 @@ from careatlas.functions.text import Text
 
 BYTE_ORDER_MARK = "\ufeff"
 
-# The same dialect for Spark's CSV writer, which by default trims values and escapes with a backslash.
-CSV_OPTIONS = {"escape": '"', "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# The same dialect for Spark's CSV source, which by default escapes with a backslash or NUL and trims what it writes.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+CSV_OPTIONS = {**QUOTING, "emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _BARE_TEXT = r"(?:[^,\r\n]++|\r(?!\n))*+"

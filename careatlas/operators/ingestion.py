@@ -35,8 +35,13 @@ def listing_page_no() -> Column:
 
 
 def site_a_rows(captures: DataFrame) -> DataFrame:
-    """One row per name on site a's search pages: its first card, with placeholders for what that lacks."""
-    cards = extraction.search_cards(captures).withColumn("page_no", search_page_no()).drop("url")
+    """One row per name on site a's search pages."""
+    return first_cards(extraction.search_cards(captures))
+
+
+def first_cards(search_cards: DataFrame) -> DataFrame:
+    """Each name's first card in crawl order, with placeholders for what that lacks."""
+    cards = search_cards.withColumn("page_no", search_page_no()).drop("url")
     firsts = first_per_key(cards.withColumn("unnumbered", F.isnull("page_no")), ["nom_professionnel"], CRAWL_ORDER["a"])
     return firsts.fillna({"profile_url": "", "specialite": GENERALIST, "ville": UNSPECIFIED})
 
@@ -80,18 +85,19 @@ def stored_profile_ids(listing: DataFrame) -> DataFrame:
     return listing.select(urls.profile_id("profile_url").alias("profile_id")).distinct()
 
 
+def chosen_listings(captures: DataFrame, specialties: Sequence[str], towns: Sequence[str]) -> DataFrame:
+    """The captures under any of these URL slugs of site b; an empty list allows all."""
+    for slugs, segment in ((specialties, "/medecin/([^/?]+)"), (towns, "/medecin/[^/?]+/([^/?]+)")):
+        if slugs:
+            captures = captures.where(first_group("url", segment).isin(list(slugs)))
+    return captures
+
+
 def site_b_rows(
     captures: DataFrame, stored: DataFrame | None = None, specialties: Sequence[str] = (), towns: Sequence[str] = ()
 ) -> DataFrame:
-    """One row per captured profile that site b's listings link to, unless ``stored`` has its id.
-
-    ``specialties`` and ``towns`` are URL slugs that narrow the listings to follow.
-    """
-    listings = captures
-    for slugs, segment in ((specialties, "/medecin/([^/?]+)"), (towns, "/medecin/[^/?]+/([^/?]+)")):
-        if slugs:
-            listings = listings.where(first_group("url", segment).isin(list(slugs)))
-    links = extraction.profile_links(listings).select("profile_url").distinct()
+    """One row per captured profile that site b's ``chosen_listings`` link to, unless ``stored`` has its id."""
+    links = extraction.profile_links(chosen_listings(captures, specialties, towns)).select("profile_url").distinct()
     if stored is not None:
         # A link without an id stands for itself: it equals no id, and such links don't pile up under null.
         identified = links.withColumn("profile_id", F.coalesce(urls.profile_id("profile_url"), "profile_url"))

@@ -9,6 +9,8 @@ from careatlas.sources.workspace import materialize
 
 Order = Sequence[Column | str]
 
+_SPAN_BITS = 14
+
 
 def _one_per_key(rows: DataFrame, keys: Sequence[str], choose, order: Order) -> DataFrame:
     chosen = choose(F.struct(*(name for name in rows.columns if name not in keys)), F.struct(*order))
@@ -54,3 +56,12 @@ def with_positions(rows: DataFrame, order: Order, within: Sequence[str], name: s
     shifts = runs.select(*within, "_run", (rows_before - F.col("_first_slot")).alias("_shift"))
     position = F.col("_slot") + F.col("_shift")
     return slotted.join(shifts, [*within, "_run"]).select(*rows.columns, position.alias(name))
+
+
+def with_running_sum(rows: DataFrame, value: str, order: str, name: str) -> DataFrame:
+    """Add the sum of ``value`` up to each row by the integer ``order``; only totals of its spans meet in one task."""
+    spanned = rows.withColumn("_span", F.shiftright(order, _SPAN_BITS))
+    totals = spanned.groupBy("_span").agg(F.sum(value).alias("_total"))
+    before = totals.select("_span", (F.sum("_total").over(Window.orderBy("_span")) - F.col("_total")).alias("_before"))
+    running = F.col("_before") + F.sum(value).over(Window.partitionBy("_span").orderBy(order))
+    return spanned.join(before, "_span").select(*rows.columns, running.alias(name))

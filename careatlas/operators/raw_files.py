@@ -5,14 +5,33 @@ from pyspark.sql import functions as F
 
 from careatlas.functions import csv_text
 from careatlas.functions.text import or_empty
+from careatlas.operators.joins import lookup
 from careatlas.sources.schemas import spellings
+from careatlas.sources.workspace import materialize
 from careatlas.vocabulary import COORDINATES, LISTING_FIELDS
 
 
+def once_per_file(files: DataFrame, loaded: DataFrame | None = None) -> DataFrame:
+    """One delivery of each file whose ``file_id`` isn't among the ``loaded``.
+
+    Repeated and known files are told from the ids alone. As long as their ids can be broadcast, only the content of
+    the repeated ones is shuffled.
+    """
+    ids = files.select("file_id", F.lit(False).alias("known"))
+    if loaded is not None:
+        ids = ids.union(loaded.select("file_id", F.lit(True)))
+    tally = ids.groupBy("file_id").agg(F.count_if(~F.col("known")).alias("deliveries"), F.max("known").alias("known"))
+    special = materialize(tally.where(F.col("deliveries") + F.col("known").cast("int") > 1))
+    marked = lookup(files, special, ["file_id"], spread_by="landed_at")
+    single, repeated = marked.where(F.isnull("known")), marked.where(~F.col("known"))
+    return single.unionByName(repeated.dropDuplicates(["file_id"])).select(*files.columns)
+
+
 def parse_files(files: DataFrame) -> DataFrame:
     """Replace each file's ``content`` by its ``header`` and its ``records``.
 
-    A record has ``record_no``, ``values`` and, if it is bad, a ``reason``. Repeated headers aren't records.
+    A record has ``record_no``, ``values`` and, if it is bad, a ``reason``. Repeated headers aren't records. A file
+    without a ``site`` isn't parsed: it is one bad record, number 0, whose value is the file's name.
     """
     kept = [name for name in files.columns if name != "content"]
     header = F.col("header")
@@ -35,10 +54,13 @@ def parse_files(files: DataFrame) -> DataFrame:
         return F.struct((index + 1).alias("record_no"), record["values"].alias("values"), reason.alias("reason"))
 
     records = F.transform(F.filter(F.transform("lines", as_record), is_data), checked)
+    has_site = F.isnotnull("site")
+    whole_file = F.lit(0).alias("record_no"), F.array("file_name").alias("values")
+    rejected = F.array(F.struct(*whole_file, F.lit("unknown_site").alias("reason")))
     return (
-        files.select(*kept, csv_text.records(or_empty("content")).alias("lines"))
+        files.select(*kept, csv_text.records(or_empty(F.when(has_site, F.col("content")))).alias("lines"))
         .withColumn("header", F.coalesce(csv_text.fields(F.get("lines", 0)), F.array()))
-        .select(*kept, header, records.alias("records"))
+        .select(*kept, header, F.when(has_site, records).otherwise(rejected).alias("records"))
     )
 
 

@@ -1,27 +1,30 @@
 """Loading the sites' raw listings from captured pages and from landed CSV files."""
 
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from careatlas.functions.address import lacks_address
-from careatlas.operators import extraction, ingestion, raw_files
+from careatlas.functions.text import or_empty
+from careatlas.operators import extraction, ingestion, ledger, raw_files
 from careatlas.operators.ingestion import CRAWL_ORDER, PROFILE_FIELDS
 from careatlas.operators.joins import not_in, unseen
 from careatlas.operators.ordering import with_row_ids
 from careatlas.plans.pages import read_captures
-from careatlas.sources.progress import write_progress
+from careatlas.sources.progress import Stages, write_progress
 from careatlas.sources.schemas import SCHEMAS
 from careatlas.sources.sinks import write_csv
 from careatlas.sources.stored import StoredTable
-from careatlas.sources.tables import Data, empty_table, has_table, read_landing_folder, read_table
+from careatlas.sources.tables import Data, empty_table, has_table, read_landing_folder, read_table, record_origin
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.vocabulary import LISTING_FIELDS
 
 __all__ = [
     "ingest_site_a",
+    "batch_load_ledger",
     "ingest_site_a_deep",
     "enrich_missing_addresses",
     "ingest_site_b",
@@ -33,15 +36,20 @@ RAW_SCHEMA = f"file_id bigint, record_no int, {', '.join(f'{name} string' for na
 QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, values array<string>"
 
 
-def open_listing(spark: SparkSession, data: Data, folder: str, site: str, resume: bool = True) -> StoredTable:
+def open_listing(
+    spark: SparkSession, data: Data, folder: str, site: str, resume: bool = True, expire: bool = False
+) -> StoredTable:
     """The job's own copy of a site's listing, made on first use; emptied unless ``resume``.
 
     Rows added to it remember the ``capture_id`` of the page they came from.
     """
     name = f"listings_{site}"
-    listing = StoredTable(spark, f"{folder}/{name}", f"{SCHEMAS[name]}, capture_id bigint")
+    listing = StoredTable(spark, f"{folder}/{name}", f"{SCHEMAS[name]}, capture_id bigint", expire=expire)
     if not (resume and listing.exists()):
-        rows = read_table(spark, data, name) if resume and has_table(spark, data, name) else empty_table(spark, name)
+        rows = empty_table(spark, name)
+        if resume and has_table(spark, data, name):
+            rows = read_table(spark, data, name)
+            record_origin(spark, data, name, f"{folder}/{name}")
         listing.replace(rows.withColumn("capture_id", F.lit(None).cast("bigint")))
     return listing
 
@@ -57,10 +65,9 @@ def as_listing(rows: DataFrame, site: str, first_row_id: int = 1) -> DataFrame:
     )
 
 
-def extent(listing: StoredTable) -> tuple[int, int]:
-    """How many rows a listing has, and the next free ``row_id``."""
-    rows, last_row_id = listing.read().agg(F.count("*"), F.max("row_id")).first()
-    return rows, (last_row_id or 0) + 1
+def append_crawled(listing: StoredTable, rows: DataFrame, site: str, tag: str = "") -> DataFrame:
+    """Append crawled rows, numbered after the listing's last, and return them as stored."""
+    return listing.append(as_listing(rows, site, (listing.extent().last_row_id or 0) + 1), tag)
 
 
 def _count_pages(captures: DataFrame, site: str) -> int:
@@ -70,10 +77,9 @@ def _count_pages(captures: DataFrame, site: str) -> int:
 def _grow(listing: StoredTable, new_rows: DataFrame, site: str, folder: str, pages: int) -> DataFrame:
     """Append in one step, with a progress record before and after; return the appended rows."""
     spark = new_rows.sparkSession
-    stored, next_row_id = extent(listing)
-    write_progress(spark, folder, current=0, total=pages, doctors=stored, done=False)
-    added = listing.append(as_listing(new_rows, site, next_row_id))
-    write_progress(spark, folder, current=pages, total=pages, doctors=stored + added.count(), done=True)
+    write_progress(spark, folder, current=0, total=pages, doctors=listing.extent().rows, done=False)
+    added = append_crawled(listing, new_rows, site)
+    write_progress(spark, folder, current=pages, total=pages, doctors=listing.extent().rows, done=True)
     return added
 
 
@@ -103,6 +109,50 @@ def ingest_site_a(
     return added.select("nom_professionnel", "profile_url", "specialite", "ville", "capture_id")
 
 
+def batch_load_ledger(
+    spark: SparkSession, data: Data, output: str | None = None, *, batch_pages: int = 50, saves: int = 4
+) -> DataFrame:
+    """Load site a's search pages with saves along the way, and tell each batch's gain and the progress after it.
+
+    A batch is ``batch_pages`` page numbers. Whole batches are parsed and appended to ``listings_a`` in up to ``saves``
+    even steps, each of which updates ``progress.json``. After a stop, only the steps not yet saved are done.
+    """
+    folder = output_folder(spark, output)
+    captures = ledger.with_batches(extraction.of_kind(read_captures(spark, data), "a", "listing"), batch_pages)
+    batches = materialize(ledger.planned_batches(captures))
+    listing = open_listing(spark, data, folder, "a")
+    card_counts = StoredTable(spark, f"{folder}/cards_per_batch", "batch_no bigint, n_cards bigint", keys=["batch_no"])
+    copied = listing.read().where(F.isnull("capture_id"))
+    rows_before, doctors_before = copied.agg(F.count("*"), F.count_distinct(or_empty("nom_professionnel"))).first()
+
+    def report(current: int, total: int) -> None:
+        doctors = doctors_before + listing.extent().rows - rows_before
+        write_progress(spark, folder, current=current, total=total, doctors=doctors, done=current == total)
+
+    def save(step: Row) -> None:
+        cards = materialize(extraction.search_cards(captures.where(F.col("place").between(step.first, step.last))))
+        append_crawled(listing, not_in(ingestion.first_cards(cards), listing.read(), ["nom_professionnel"]), "a")
+        per_batch = ledger.with_batches(cards, batch_pages).groupBy("batch_no")
+        card_counts.upsert(per_batch.agg(F.count_distinct("capture_id", "card_no").alias("n_cards")))
+        report(step.current, step.total)
+
+    steps = (
+        batches.groupBy(F.ceil(F.col("pages_done") * saves / F.col("pages_total")))
+        .agg(F.min("place"), F.max("place"), F.max("pages_done"), F.max("pages_total"))
+        .toDF("save_no", "first", "last", "current", "total")
+        .collect()
+    )
+    stages = Stages(spark, folder, "batch_load_ledger")
+    for step in sorted(steps, key=lambda step: step.first):
+        stages.run(f"batches_{step.first}_to_{step.last}_of_{batch_pages}_pages", partial(save, step))
+    if not steps:
+        report(0, 0)
+    stages.finish()
+    batch_of_capture = captures.select("capture_id", "batch_no").distinct()
+    added = listing.read().join(batch_of_capture, "capture_id")
+    return ledger.load_ledger(batches, card_counts.read(), added, doctors_before)
+
+
 def ingest_site_a_deep(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Load site a from scratch: one row per name, with address and position from its profile.
 
@@ -129,6 +179,8 @@ def enrich_missing_addresses(spark: SparkSession, data: Data, output: str | None
     doctors, lacking = listing.agg(F.count("*"), F.count_if(lacks_address("adresse_complete", "ville"))).first()
     write_progress(spark, folder, current=0, total=lacking, doctors=doctors, done=False, phase="enrich")
     enriched = materialize(ingestion.enriched_listing(listing, read_captures(spark, data)))
+    if not copy.exists():
+        record_origin(spark, data, "listings_a", f"{folder}/listings_a")
     copy.replace(enriched.drop("outcome"))
     write_progress(spark, folder, current=lacking, total=lacking, doctors=doctors, done=True, phase="enrich")
     return enriched.select("row_id", *PROFILE_FIELDS, "outcome")
@@ -158,7 +210,8 @@ def ingest_site_b(
     new_rows = not_in(ingestion.site_b_rows(captures, stored, specialties, towns), appended, ["profile_url"])
     if limit is not None:
         new_rows = new_rows.orderBy(*CRAWL_ORDER["b"]).limit(limit)
-    added = _grow(listing, new_rows, "b", folder, _count_pages(captures, "b"))
+    pages = _count_pages(ingestion.chosen_listings(captures, specialties, towns), "b")
+    added = _grow(listing, new_rows, "b", folder, pages)
     address = F.col("adresse_brute").alias("adresse_complete")
     return added.select("profile_url", "capture_id", "nom_professionnel", "specialite", "ville", address)
 
@@ -173,10 +226,10 @@ def ingest_site_c(spark: SparkSession, data: Data, output: str | None = None, *,
     return loaded.select("nom_professionnel", "ville", "profile_url", "specialite", "adresse_complete")
 
 
-def open_raw_tables(spark: SparkSession, folder: str) -> tuple[StoredTable, StoredTable]:
+def open_raw_tables(spark: SparkSession, folder: str, expire: bool = False) -> tuple[StoredTable, StoredTable]:
     """The tables of good and of bad records."""
-    raw = StoredTable(spark, f"{folder}/raw", RAW_SCHEMA)
-    return raw, StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
+    raw = StoredTable(spark, f"{folder}/raw", RAW_SCHEMA, expire=expire)
+    return raw, StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, expire=expire)
 
 
 def store_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:
@@ -194,9 +247,9 @@ def load_raw_files(
     """Load landed CSV files, whatever their headers, into one all-text table, and return that table.
 
     The files are those of the ``csv_files`` table, or of ``landing_folder``. Good records go to ``raw`` and bad
-    ones to ``quarantine``; a file that a table already holds adds nothing to it.
+    ones to ``quarantine``, as do files whose name tells no site. A file that a table already holds adds nothing to it.
     """
     files = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, data, "csv_files")
     raw, quarantine = open_raw_tables(spark, output_folder(spark, output))
-    store_files(not_in(files.dropDuplicates(["file_id"]), raw.read(), ["file_id"]), raw, quarantine)
+    store_files(raw_files.once_per_file(files, raw.read()), raw, quarantine)
     return raw.read()

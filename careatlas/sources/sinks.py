@@ -49,10 +49,10 @@ def write_lines(lines: DataFrame, path: str) -> None:
     _writer(lines, path).text(path)
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, quote_all: bool = False) -> None:
     """Write CSV part files, each with a header; lists are written as JSON."""
     lists = {name: F.to_json(name) for name, data_type in rows.dtypes if data_type.startswith("array")}
-    _writer(rows.withColumns(lists), path).options(**CSV_OPTIONS).csv(path, header=True)
+    _writer(rows.withColumns(lists), path).options(**CSV_OPTIONS).csv(path, header=True, quoteAll=quote_all)
 
 
 def write_report(spark: SparkSession, path: str, figures: Mapping[str, Any]) -> None:

@@ -1,7 +1,8 @@
 """Parquet tables that change in whole steps, so that a stopped job never leaves one half-written.
 
-Each change goes to a new folder and counts once its marker under ``_commits`` exists. Nothing is edited
-or deleted, so readers are never disturbed. A table has one writer at a time.
+Each change goes to a new folder and counts once its marker under ``_commits`` exists. Nothing is edited, and
+nothing committed is deleted unless the writer asks for it, so readers are never disturbed. A table has one writer
+at a time.
 """
 
 from collections.abc import Iterator, Sequence
@@ -18,49 +19,87 @@ from careatlas.sources.files import Files
 
 MARKERS = "_commits"
 
-# How many changes may pile up before they are folded into a full copy.
+# How many folders a table may consist of before its small ones are merged.
 COMPACT_AFTER = 20
 
 
 class Commit(NamedTuple):
+    """A change, which supersedes the commits from the number ``since`` up to its own."""
+
     number: int
     kind: str
+    since: int
     tag: str
     folder: str
 
 
+class Extent(NamedTuple):
+    rows: int
+    last_row_id: int | None
+
+
 class CommitLog:
     """The ``commits`` under ``path``, oldest first: those finished when it was opened, and those made through it."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._path = path
-        self._files = Files(spark, path)
-        self.commits = [self._parse(name) for name in self._files.names(f"{path}/{MARKERS}")]
+        self.files = Files(spark, path)
+        self.commits = [self._parse(name) for name in self.files.names(f"{path}/{MARKERS}")]
+
+    def draft(self, kind: str = "full", tag: str = "", since: int | None = None) -> Commit:
+        """The next commit, whose folder is yet to be written."""
+        span = "" if since is None else f".{since}"
+        return self._parse(f"{len(self.commits):010d}-{kind}{span}-{uuid4().hex[:8]}-{tag}".rstrip("-"))
+
+    def finish(self, commit: Commit) -> None:
+        name = commit.folder.rpartition("/")[2]
+        self.files.write_json(f"{self._path}/{MARKERS}/{name}", {"folder": name})
+        self.commits.append(commit)
 
     @contextmanager
-    def new(self, kind: str = "full", tag: str = "") -> Iterator[str]:
-        """Give a new folder to write to, and commit it if the block ends without an error."""
-        name = f"{len(self.commits):010d}-{kind}-{uuid4().hex[:8]}-{tag}".rstrip("-")
-        yield f"{self._path}/{name}"
-        self._files.write_json(f"{self._path}/{MARKERS}/{name}", {"folder": name})
-        self.commits.append(self._parse(name))
+    def new(self) -> Iterator[str]:
+        """Give a new folder to write to, and commit it in place of all others if the block ends without an error."""
+        commit = self.draft()
+        yield commit.folder
+        self.finish(commit)
+
+    def live(self) -> list[Commit]:
+        """The commits that no later one supersedes."""
+        live: list[Commit] = []
+        for commit in self.commits:
+            live = [*(earlier for earlier in live if earlier.number < commit.since), commit]
+        return live
 
     def _parse(self, name: str) -> Commit:
-        number, kind, _, *tag = name.split("-", 3)
-        return Commit(int(number), kind, "".join(tag), f"{self._path}/{name}")
+        number, change, _, *tag = name.split("-", 3)
+        kind, _, since = change.partition(".")
+        first = 0 if kind == "full" else int(since or number)
+        return Commit(int(number), kind, first, "".join(tag), f"{self._path}/{name}")
 
 
 class StoredTable:
     """A table that is replaced, and in between either appended to or upserted by ``keys``.
 
-    A change made with a ``tag`` is applied once: repeating it, as a replayed micro-batch does, is a no-op.
+    A change made with a ``tag`` is applied once: repeating it, as a replayed micro-batch does, is a no-op. A change
+    without rows leaves no trace. With ``expire``, folders written through this object are removed once they are
+    superseded; a reader that opened the table before then may fail.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str | None, keys: Sequence[str] = ()):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str | None,
+        keys: Sequence[str] = (),
+        expire: bool = False,
+    ):
         self._spark = spark
         self._log = CommitLog(spark, path)
         self._schema = schema
         self._keys = list(keys)
+        self._expire = expire
+        self._written: set[Commit] = set()
+        self._extents: dict[Commit, Extent] = {}
 
     def exists(self) -> bool:
         return bool(self._log.commits)
@@ -70,53 +109,78 @@ class StoredTable:
 
     def read(self) -> DataFrame:
         """The table as it was opened, with the changes made through this object so far."""
-        commits = self._live()
-        base = self._scan([commit.folder for commit in commits if commit.kind != "upsert"])
-        changes = [
-            self._scan([commit.folder]).withColumn("_commit", F.lit(commit.number))
-            for commit in commits
-            if commit.kind == "upsert"
-        ]
-        if not changes:
-            return base
-        newest = F.max_by(F.struct(*base.columns), "_commit").alias("newest")
-        changed = reduce(DataFrame.unionByName, changes)
-        latest = changed.groupBy(*self._keys).agg(newest).select("newest.*")
-        return latest.unionByName(base.join(changed.select(*self._keys), self._keys, "left_anti"))
+        return self._combined(self._log.live())
+
+    def extent(self) -> Extent:
+        """The size and the highest ``row_id`` of a table that is appended to. Each folder is measured only once."""
+        extents = [self._measured(commit) for commit in self._log.live()]
+        row_ids = (each.last_row_id for each in extents if each.last_row_id is not None)
+        return Extent(sum(each.rows for each in extents), max(row_ids, default=None))
 
     def replace(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        return self._commit(rows, "full", tag)
+        return self._change(rows, "full", tag)
 
     def append(self, rows: DataFrame, tag: str = "") -> DataFrame:
         """Add ``rows`` and return them as stored."""
-        return self._commit(rows, "append", tag)
+        return self._change(rows, "append" if self.exists() else "full", tag)
 
     def upsert(self, rows: DataFrame, tag: str = "") -> None:
         """Insert ``rows``, unique by key, in place of stored rows with their keys. Only they are written."""
-        self._commit(rows, "upsert" if self.exists() else "full", tag)
-        self.compact_if_due()
-
-    def compact_if_due(self) -> None:
-        """Fold the changes into one full copy once many have piled up."""
-        if len(self._live()) > COMPACT_AFTER:
-            self.replace(self.read())
+        self._change(rows, "upsert" if self.exists() else "full", tag)
 
-    def _commit(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
-        applied = [commit.folder for commit in self._log.commits if tag and commit.tag == tag]
-        if applied:
+    def _change(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+        if applied := [commit for commit in self._log.commits if tag and commit.tag == tag]:
             return self._scan(applied)
-        with self._log.new(kind, tag) as folder:
-            rows.write.parquet(folder)
-        return self._scan([folder])
-
-    def _live(self) -> list[Commit]:
-        commits = self._log.commits
-        start = max((commit.number for commit in commits if commit.kind == "full"), default=0)
-        return [commit for commit in commits if commit.number >= start]
+        # Compacting comes first, so that the last change, which may be replayed, always has a folder of its own.
+        if kind != "full" and len(self._log.live()) >= COMPACT_AFTER:
+            self._compact()
+        commit = self._log.draft(kind, tag)
+        rows.write.parquet(commit.folder)
+        if kind != "full" and not self._measured(commit).rows:
+            self._log.files.remove(commit.folder)
+            return self._spark.createDataFrame([], self._schema or rows.schema).limit(0)
+        self._finish(commit)
+        if self._expire:
+            for superseded in self._written - set(self._log.live()):
+                self._log.files.remove(superseded.folder)
+                self._written.remove(superseded)
+        return self._scan([commit])
+
+    def _compact(self) -> None:
+        """Merge the newest folders, back to one that far outweighs them, so a row is rewritten about log n times."""
+        older = self._log.live()
+        merged, older = older[-2:], older[:-2]
+        while older and self._measured(older[-1]).rows <= 2 * sum(self._measured(each).rows for each in merged):
+            merged.insert(0, older.pop())
+        commit = self._log.draft(merged[0].kind, since=merged[0].since)
+        self._combined(merged).write.parquet(commit.folder)
+        self._finish(commit)
+
+    def _finish(self, commit: Commit) -> None:
+        self._log.finish(commit)
+        self._written.add(commit)
+
+    def _measured(self, commit: Commit) -> Extent:
+        if commit not in self._extents:
+            rows = self._scan([commit])
+            last_row_id = F.max("row_id") if "row_id" in rows.columns else F.lit(None)
+            self._extents[commit] = Extent(*rows.agg(F.count("*"), last_row_id).first())
+        return self._extents[commit]
+
+    def _combined(self, commits: Sequence[Commit]) -> DataFrame:
+        base = self._scan([commit for commit in commits if commit.kind != "upsert"])
+        upserts = [commit for commit in commits if commit.kind == "upsert"]
+        if not upserts:
+            return base
+        changes = (self._scan([commit]).withColumn("_commit", F.lit(commit.number)) for commit in upserts)
+        changed = reduce(DataFrame.unionByName, changes)
+        newest = F.max_by(F.struct(*base.columns), "_commit").alias("newest")
+        latest = changed.groupBy(*self._keys).agg(newest).select("newest.*")
+        return latest.unionByName(base.join(changed.select(*self._keys), self._keys, "left_anti"))
 
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
-        if not folders:
+    def _scan(self, commits: Sequence[Commit]) -> DataFrame:
+        if not commits:
             return self._spark.createDataFrame([], self._schema).limit(0)
         reader = self._spark.read.schema(self._schema) if self._schema else self._spark.read
-        return reader.parquet(*folders)
+        return reader.parquet(*(commit.folder for commit in commits))

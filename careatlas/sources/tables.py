@@ -9,11 +9,25 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
+from careatlas.functions.csv_text import QUOTING
+from careatlas.functions.text import first_group
+from careatlas.operators.ordering import with_positions
 from careatlas.sources.files import Files
 from careatlas.sources.schemas import SCHEMAS, spellings
 from careatlas.sources.sizing import spread
 from careatlas.sources.stored import MARKERS, StoredTable
-from careatlas.vocabulary import SITES
+from careatlas.vocabulary import LISTING_FIELDS, SITES
+
+
+# In a stored table, the record of the file that it began as a copy of.
+_ORIGIN = "_origin.json"
+
+# The name of a landed file: its site, alone or before a separator.
+_LANDED_NAME = rf"(?is)\A([{''.join(SITES)}])(?:[^\p{{L}}].*)?\.csv\z"
+
+
+class AmbiguousTableError(FileExistsError):
+    """A table exists in several forms, and reading one might miss rows of another."""
 
 
 class MissingInputError(FileNotFoundError):
@@ -41,9 +55,17 @@ def _catalog(data: Data) -> Catalog:
 
 
 def _find(spark: SparkSession, data: Data, name: str) -> str | None:
+    """Where a table lies. A stored table takes the place of the file it was copied from, while that is unchanged."""
     candidates = _catalog(data).candidates(name)
     files = Files(spark, candidates[0])
-    return next((path for path in candidates if files.exists(path)), None)
+    found = [path for path in candidates if files.exists(path)]
+    if len(found) > 1 and files.exists(origin := f"{found[-1]}/{_ORIGIN}"):
+        *plain, copy = found
+        others = [path for path in plain if files.version(path) != files.read_json(origin)]
+        found = [*others, copy] if _is_stored_table(spark, copy) else plain
+    if len(found) > 1:
+        raise AmbiguousTableError(f"Table '{name}' exists as {' and as '.join(found)}: name the one to read")
+    return found[0] if found else None
 
 
 def _locate(spark: SparkSession, data: Data, name: str) -> str:
@@ -57,6 +79,12 @@ def has_table(spark: SparkSession, data: Data, name: str) -> bool:
     return _find(spark, data, name) is not None
 
 
+def record_origin(spark: SparkSession, data: Data, name: str, copy: str) -> None:
+    """Note that the stored table at ``copy`` begins with all rows of the table ``name``, and so may stand for it."""
+    source = _locate(spark, data, name)
+    Files(spark, copy).write_json(f"{copy}/{_ORIGIN}", Files(spark, source).version(source))
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], SCHEMAS[name]).limit(0)
 
@@ -87,6 +115,20 @@ def read_listings(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
     return {**listings, "c": empty_table(spark, "listings_c")}
 
 
+def read_merged(spark: SparkSession, data: Data) -> DataFrame:
+    """The merged table. One that doesn't tell each row's origin gets a ``row_id`` that counts its records from 1."""
+    path = _locate(spark, data, "merged")
+    if _is_stored_table(spark, path):
+        return read_table(spark, data, "merged")
+    stored = _read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
+    if {"origin", "origin_row_id"} <= set(stored.columns):
+        return read_table(spark, data, "merged")
+    line = F.monotonically_increasing_id() if path.endswith(".csv") else F.col("_metadata.row_index")
+    fields = (F.col(name).cast("string") for name in (*LISTING_FIELDS, "source") if name in stored.columns)
+    numbered = with_positions(stored.select(*fields, _place(line)), ["_place"], [], "row_id")
+    return numbered.withColumn("row_id", F.col("row_id") + 1).drop("_place")
+
+
 def read_requests(spark: SparkSession, data: Data, endpoint: str, **single: Any) -> DataFrame:
     """The stored user requests of one kind or, if any of its fields is given, a ``single`` request instead."""
     if any(value is not None for value in single.values()):
@@ -108,17 +150,17 @@ def stream_table(spark: SparkSession, data: Data, name: str, files_per_batch: in
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files named ``SITE_*.csv`` under ``folder``, laid out like the ``csv_files`` table.
+    """All files under ``folder``, laid out like the ``csv_files`` table; as in Spark, ``.x`` and ``_x`` are hidden.
 
-    A file's id comes from its name and content, so a second delivery of it has the same id.
+    A file's id comes from its name and content, so a second delivery of it has the same id. Its ``site`` is the
+    letter that opens a name such as ``a_1.csv`` or ``B-2.CSV``, and null for any other name.
     """
     if not Files(spark, folder).exists(folder):
         raise MissingInputError(f"The landing folder {folder} is absent")
-    options = {"pathGlobFilter": f"[{''.join(SITES)}]_*.csv", "recursiveFileLookup": "true"}
     file_name = F.substring_index("path", "/", -1)
-    return spark.read.load(folder, format="binaryFile", **options).select(
+    return spark.read.load(folder, format="binaryFile", recursiveFileLookup=True).select(
         F.xxhash64(file_name, "content").alias("file_id"),
-        F.substring_index(file_name, "_", 1).alias("site"),
+        F.lower(first_group(file_name, _LANDED_NAME)).alias("site"),
         file_name.alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.make_valid_utf8(F.col("content").cast("string")).alias("content"),
@@ -137,15 +179,25 @@ def _read_parquet(reader: DataFrameReader | DataStreamReader, path: str, name: s
     return rows.withColumn("adresse_brute", F.coalesce("adresse_complete", "adresse_brute")).drop("adresse_complete")
 
 
+def _place(line: Column) -> Column:
+    """What orders the records of several files: Spark's part files by their number, others by name, then ``line``."""
+    part_no = first_group("_metadata.file_name", r"\Apart-(\d+)").try_cast("bigint")
+    return F.struct(part_no.alias("part_no"), "_metadata.file_path", line.alias("line")).alias("_place")
+
+
+def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.csv(path, header=True, multiLine=True, inferSchema=False, enforceSchema=False, **QUOTING)
+
+
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV as text and fit it to ``schema`` by header name; lists are written as JSON.
 
     Where a ``row_id`` is declared but absent, the order of the lines gives one.
     """
-    text = spark.read.csv(path, header=True, multiLine=True, escape='"', inferSchema=False, enforceSchema=False)
+    text = _read_csv_text(spark, path)
     if "row_id" in schema.names and "row_id" not in text.columns:
-        lines = text.withColumns({"_file": F.col("_metadata.file_path"), "_line": F.monotonically_increasing_id()})
-        text = lines.orderBy("_file", "_line").withColumn("row_id", F.monotonically_increasing_id())
+        lines = text.select("*", _place(F.monotonically_increasing_id()))
+        text = lines.orderBy("_place").withColumn("row_id", F.monotonically_increasing_id())
 
     def declared(column: StructField) -> Column:
         present = [name for name in spellings(column.name) if name in text.columns]

@@ -11,7 +11,6 @@ from careatlas.sources.stored import StoredTable
 
 def record_first_deliveries(known: StoredTable, batch: DataFrame, key: str, tag: str) -> DataFrame:
     """Add the batch's rows, unique by ``key``, that aren't ``known`` yet, and return them, also on a replay."""
-    known.compact_if_due()
     before = known.read()
     return known.append(unseen(batch, before, [key]).select(*before.columns), tag)
 

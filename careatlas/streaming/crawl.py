@@ -1,12 +1,14 @@
 """Following a crawl while its pages land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators import extraction, ingestion
 from careatlas.operators.extraction import HTTP_OK, succeeded
 from careatlas.operators.joins import unseen
-from careatlas.plans.ingestion import as_listing, extent, open_listing
+from careatlas.plans.ingestion import append_crawled, open_listing
 from careatlas.sources.progress import write_progress
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, stream_table
@@ -30,22 +32,21 @@ def stream_new_listings(
 ) -> DataFrame:
     """Append new names to site a's listing as its search pages land, and return all appended rows.
 
-    Keeps ``listings_a`` and ``progress.json``. The listing itself tells which names are known, so the stream
-    holds no state.
+    Keeps ``listings_a`` and ``progress.json``, in which a page counts once however often it comes. The listing's
+    names tell what is known, so the stream holds no state; they are the only column that a micro-batch reads.
     """
     folder = output_folder(spark, output)
-    listing = open_listing(spark, data, folder, "a")
-    pages_read = StoredTable(spark, f"{folder}/pages_read", "pages bigint")
+    listing = open_listing(spark, data, folder, "a", expire=trigger.expire)
+    pages_read = StoredTable(spark, f"{folder}/pages_read", "url string", expire=trigger.expire)
 
     def report(done: bool) -> None:
-        pages = sum(row.pages for row in pages_read.read().collect())
-        write_progress(spark, folder, current=pages, total=pages, doctors=listing.read().count(), done=done)
+        pages = pages_read.extent().rows
+        write_progress(spark, folder, current=pages, total=pages, doctors=listing.extent().rows, done=done)
 
     def store(pages: DataFrame, tag: str) -> None:
         new_rows = unseen(materialize(ingestion.site_a_rows(pages)), listing.read(), ["nom_professionnel"])
-        _, next_row_id = extent(listing)
-        listing.append(as_listing(new_rows, "a", next_row_id), tag)
-        add_to_totals(pages_read, pages.select(F.lit(1).alias("pages")), [], tag)
+        append_crawled(listing, new_rows, "a", tag)
+        record_first_deliveries(pages_read, materialize(pages.select("url").distinct()), "url", tag)
         report(done=False)
 
     captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
@@ -101,13 +102,13 @@ def stream_crawl_progress(
     tables ``captures`` and ``first_fetched`` remember what was counted, so the stream holds no state.
     """
     folder = output_folder(spark, output)
-    progress = StoredTable(spark, f"{folder}/crawl_progress", _PROGRESS_SCHEMA)
-    known_captures = StoredTable(spark, f"{folder}/captures", f"capture_id bigint, status int, {_FETCH_SCHEMA}")
-    first_days = StoredTable(spark, f"{folder}/first_fetched", f"{_FETCH_SCHEMA}, former_day date")
+    open_table = partial(StoredTable, spark, expire=trigger.expire)
+    progress = open_table(f"{folder}/crawl_progress", _PROGRESS_SCHEMA)
+    known_captures = open_table(f"{folder}/captures", f"capture_id bigint, status int, {_FETCH_SCHEMA}")
+    first_days = open_table(f"{folder}/first_fetched", f"{_FETCH_SCHEMA}, former_day date")
 
     def store(deliveries: DataFrame, tag: str) -> None:
         captures = record_first_deliveries(known_captures, materialize(deliveries.distinct()), "capture_id", tag)
-        first_days.compact_if_due()
         moved = first_days.append(_earlier_first_days(captures, first_days.read()), tag)
         changes = _fetch_counts(captures).unionByName(_new_page_counts(moved), allowMissingColumns=True)
         add_to_totals(progress, changes, _DAY, tag)

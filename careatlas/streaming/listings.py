@@ -36,12 +36,12 @@ def stream_raw_files(
     delivered again is recognised however late it comes.
     """
     folder = output_folder(spark, output)
-    raw, quarantine = open_raw_tables(spark, folder)
-    known_files = StoredTable(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}")
-    loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA)
+    raw, quarantine = open_raw_tables(spark, folder, trigger.expire)
+    known_files = StoredTable(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}", expire=trigger.expire)
+    loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA, expire=trigger.expire)
 
     def store(files: DataFrame, tag: str) -> None:
-        counted = raw_files.with_record_counts(store_files(files.dropDuplicates(["file_id"]), raw, quarantine))
+        counted = raw_files.with_record_counts(store_files(raw_files.once_per_file(files), raw, quarantine))
         dated = counted.withColumns({"landed_on": F.to_date("landed_at"), "n_files": F.lit(1).cast("bigint")})
         new_files = record_first_deliveries(known_files, dated, "file_id", tag)
         add_to_totals(loads, new_files.drop("file_id"), ["site", "landed_on"], tag)

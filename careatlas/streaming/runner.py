@@ -28,14 +28,16 @@ _starting = Lock()
 
 @dataclass(frozen=True)
 class Trigger:
-    """How a stream takes its input.
+    """How a stream runs.
 
     ``files_per_batch`` caps each micro-batch. With ``every``, such as ``"1 minute"``, the job keeps
-    following its input until it is stopped, instead of ending once it has caught up.
+    following its input until it is stopped, instead of ending once it has caught up. With ``expire``,
+    it removes the folders that it wrote to its tables as soon as newer ones supersede them.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
+    expire: bool = False
 
 
 @contextmanager
@@ -89,7 +91,7 @@ def keep_table(aggregate: DataFrame, path: str, trigger: Trigger, key: str | Non
 
     With a ``key``, each batch upserts the rows it changed. Without, the aggregate is small and replaced whole.
     """
-    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, keys=[key] if key else [])
+    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, [key] if key else [], trigger.expire)
     change, mode = (table.upsert, "update") if key else (table.replace, "complete")
 
     def store(batch: DataFrame, tag: str) -> None:

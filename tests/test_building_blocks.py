@@ -4,15 +4,14 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
 from careatlas.operators import joins
 from careatlas.operators.matching import with_matches
-from careatlas.operators.ordering import with_positions
+from careatlas.operators.ordering import with_positions, with_running_sum
 from careatlas.sources import stored
 from careatlas.sources.sinks import write_documents
-from careatlas.sources.sizing import spread
+from careatlas.sources.sizing import SPREAD_SETTING, spread
 from careatlas.sources.tables import read_table
 from careatlas.sources.workspace import materialize, scratch_scope, shared_folder
 from tests.support.tables import assert_same_rows
@@ -51,11 +50,15 @@ def test_positions_run_through_all_partitions_of_a_group(spark, uncoalesced):
     assert [row.position for row in numbered] == [*range(4500), *range(500)]
 
 
-def test_an_unbounded_dimension_is_refused_rather_than_cut(spark, monkeypatch):
-    monkeypatch.setattr(joins, "LARGEST_DIMENSION", 3)
-    assert joins.with_each(spark.range(2), spark.range(3).toDF("other")).count() == 6
-    with pytest.raises(Py4JJavaError, match="other: more than 3 values"):
-        joins.with_each(spark.range(2), spark.range(4).toDF("other")).collect()
+def test_running_sums_carry_over_from_span_to_span(spark):
+    rows = spark.range(-50_000, 50_000, 1000).withColumn("value", F.lit(2))
+    summed = with_running_sum(rows, "value", "id", "total").orderBy("id").collect()
+    assert [row.total for row in summed] == list(range(2, 202, 2))
+
+
+def test_a_grid_has_all_its_rows_however_large_the_dimension(spark, without_broadcasts):
+    grid = joins.with_each(spark.range(3), spark.range(250_000).toDF("other"))
+    assert grid.count() == grid.distinct().count() == 750_000
 
 
 @pytest.mark.parametrize("joined", [False, True])
@@ -70,6 +73,10 @@ def test_overlapping_nested_and_special_patterns_are_all_found(spark, request, j
         assert row.pattern == (None if row.text is None else sorted(each for each in patterns if each in row.text))
 
 
+def live_folders(table: stored.StoredTable) -> set[str]:
+    return {path.rpartition("/")[0] for path in table.read().inputFiles()}
+
+
 def test_a_stored_table_upserts_compacts_and_ignores_replays(spark, output, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
     table, expected = stored.StoredTable(spark, output, "id bigint, batch int", keys=["id"]), {}
@@ -79,7 +86,43 @@ def test_a_stored_table_upserts_compacts_and_ignores_replays(spark, output, monk
         table.upsert(spark.range(9).withColumn("batch", F.lit(-1)), tag=f"batch{batch}")
         expected.update(dict.fromkeys(range(batch, batch + 3), batch))
         assert sorted(map(tuple, table.read().collect())) == sorted(expected.items())
-    assert len({path.rpartition("/")[0] for path in table.read().inputFiles()}) == 3
+    assert len(live_folders(table)) <= 3
+
+
+@pytest.mark.parametrize("expire", [False, True])
+def test_many_appends_leave_few_folders_and_never_rewrite_a_large_one(spark, output, expire):
+    stored.StoredTable(spark, output, None).replace(spark.range(-5000, 0, 1, 1).toDF("row_id"))
+    table = stored.StoredTable(spark, output, "row_id bigint", expire=expire)
+    large = live_folders(table)
+    for batch in range(25):
+        table.append(spark.range(batch, batch + 1, 1, 1).toDF("row_id"), tag=f"batch{batch}")
+    table.append(spark.range(0).toDF("row_id"))
+
+    reopened = stored.StoredTable(spark, output, "row_id bigint")
+    assert sorted(row.row_id for row in reopened.read().collect()) == list(range(-5000, 25))
+    assert table.extent() == reopened.extent() == (5025, 24)
+    assert reopened.append(spark.range(9).toDF("row_id"), tag="batch24").collect() == [(24,)]
+    assert large < live_folders(reopened) and len(live_folders(reopened)) == 8
+    assert len(list(Path(output).glob("0*"))) == (8 if expire else 27)
+
+
+def test_a_table_expires_only_what_it_wrote_itself(spark, output):
+    stored.StoredTable(spark, output, None).replace(spark.range(1))
+    table = stored.StoredTable(spark, output, None, expire=True)
+    table.replace(spark.range(2))
+    table.replace(spark.range(3))
+    assert sorted(int(folder.name[:10]) for folder in Path(output).glob("0*")) == [0, 2]
+
+
+def test_small_upserts_are_merged_without_their_large_base(spark, output, monkeypatch):
+    monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
+    table = stored.StoredTable(spark, output, "id bigint, batch int", keys=["id"], expire=True)
+    table.upsert(spark.range(1000).withColumn("batch", F.lit(0)))
+    base = live_folders(table)
+    for batch in range(1, 5):
+        table.upsert(spark.range(batch, 5).withColumn("batch", F.lit(batch)))
+    assert sorted(table.read().collect()) == [(number, number if number < 5 else 0) for number in range(1000)]
+    assert base < live_folders(table)
 
 
 def test_scratch_tables_lie_in_the_shared_folder_and_end_with_their_scope(spark):
@@ -95,12 +138,13 @@ def test_a_cluster_must_name_a_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_only_a_table_that_one_task_would_read_is_spread(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for files in (1, cores):
-        spark.range(0, cores * 4000, 1, files).select(F.sha2(F.hex("id"), 256)).write.parquet(f"{tmp_path}/é {files}")
-        table = spark.read.parquet(f"{tmp_path}/é {files}")
-        assert (spread(table) is table) == (files == cores)
+def test_a_table_is_spread_only_on_request(spark):
+    table = spark.range(0, 100_000, 1, 1)
+    assert spread(table) is table
+    spark.conf.set(SPREAD_SETTING, "5")
+    dealt = spread(table)
+    spark.conf.unset(SPREAD_SETTING)
+    assert dealt.select(F.spark_partition_id()).distinct().count() == 5
 
 
 def test_documents_with_equal_or_illegal_names_are_all_written(spark, tmp_path):

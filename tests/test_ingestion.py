@@ -2,12 +2,15 @@
 
 import csv
 import io
+from collections import defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from careatlas import Catalog, MissingInputError
-from careatlas.plans import ingestion, quality
+from careatlas import AmbiguousTableError, Catalog, MissingInputError
+from careatlas.operators import extraction
+from careatlas.plans import ingestion, merging, quality
 from careatlas.sources.stored import MARKERS
 from careatlas.sources.tables import read_table
 from careatlas.vocabulary import LISTING_FIELDS, UNSPECIFIED
@@ -15,7 +18,7 @@ from tests.support import naive_pages as naive
 from tests.support.awkward import B, CSV_FILES
 from tests.support.naive_files import parsed_files
 from tests.support.stops import Stop, stopped_at
-from tests.support.tables import as_dicts, assert_same_rows, load, read_csv_parts, read_report
+from tests.support.tables import as_dicts, assert_same_rows, load, read_csv_parts, read_report, write_tables
 
 
 def test_site_a_appends_only_new_names(spark, data, output):
@@ -51,6 +54,61 @@ def test_site_a_starts_afresh_from_a_page_range(spark, awkward, output):
     assert names == ["Dr Lina Sol", 'Dr "New", One', "dr lina sol", "Dr No Link", "Dr Cut Off"]
 
 
+def ledger(data, batch_pages: int) -> list[dict]:
+    stored = {row["nom_professionnel"] or "" for row in load(data, "listings_a")}
+    cards, batches = naive.site_a_cards(data), defaultdict(list)
+    added = [row for row in naive.site_a(data) if row["nom_professionnel"] not in stored]
+    for capture in load(data, "page_captures"):
+        if (capture["site"], capture["kind"]) == ("a", "listing"):
+            page_no = naive.number_after(capture["url"], "/page/")
+            batches[-1 if page_no is None else -(-page_no // batch_pages)].append(capture)
+    rows, pages_done, doctors = [], 0, len(stored)
+    for batch_no, captures in sorted(batches.items(), key=lambda batch: (batch[0] < 0, batch[0])):
+        ids, urls = {row["capture_id"] for row in captures}, {row["url"] for row in captures}
+        failed = urls - {row["url"] for row in captures if row["status"] == 200 and row["html"]}
+        n_cards, gain = (sum(row["capture_id"] in ids for row in found) for found in (cards, added))
+        pages_done, doctors = pages_done + len(urls), doctors + gain
+        counts = dict(n_pages=len(urls), failed_pages=len(failed), n_cards=n_cards, added=gain)
+        rows.append(dict(batch_no=batch_no, **counts, pages_done=pages_done, doctors=doctors))
+    return [{**row, "pages_total": pages_done, "done": row is rows[-1]} for row in rows]
+
+
+def test_the_ledger_accounts_for_every_batch(spark, data, output):
+    expected = ledger(data, 50)
+    assert_same_rows(ingestion.batch_load_ledger(spark, data, output), expected)
+    pages, doctors = expected[-1]["pages_total"], expected[-1]["doctors"]
+    assert read_report(output, "progress.json") == dict(current=pages, total=pages, doctors=doctors, done=True)
+
+
+def test_a_stopped_load_keeps_its_saves_and_does_only_the_rest(spark, sample, output):
+    with pytest.raises(Stop), stopped_at(f"cards_per_batch/{MARKERS}/0000000002"):
+        ingestion.batch_load_ledger(spark, sample, output, batch_pages=5)
+    progress = read_report(output, "progress.json")
+    assert 0 < progress["current"] < progress["total"] and not progress["done"]
+    assert read_table(spark, output, "listings_a").count() > len(load(sample, "listings_a"))
+
+    with patch.object(extraction, "search_cards", wraps=extraction.search_cards) as parsing:
+        assert_same_rows(ingestion.batch_load_ledger(spark, sample, output, batch_pages=5), ledger(sample, 5))
+    assert parsing.call_count == 2
+
+
+def test_loads_enrichment_and_merge_in_one_folder_keep_every_row(spark, awkward, output, tmp_path):
+    captures = load(awkward, "page_captures")
+    early = write_tables(tmp_path, page_captures=[capture for capture in captures if capture["capture_id"] == 1])
+    folder = Catalog(output, {name: f"{awkward}/{name}.parquet" for name in ("page_captures", "listings_b")})
+    first_rows = ingestion.ingest_site_a_deep(spark, early, output).count()
+    later_rows = ingestion.ingest_site_a(spark, folder, output).count()
+    filled = ingestion.enrich_missing_addresses(spark, folder, output).where("outcome = 'filled'").collect()
+    assert first_rows and later_rows and filled
+    assert merging.merge_report(spark, folder).first().rows_a == first_rows + later_rows
+    addresses = {row.adresse_complete for row in read_table(spark, folder, "listings_a").collect()}
+    assert addresses >= {row.adresse_complete for row in filled}
+
+    ingestion.ingest_site_a_deep(spark, awkward, output)
+    with pytest.raises(AmbiguousTableError, match="listings_a.csv"):
+        merging.merge_report(spark, folder)
+
+
 def test_site_a_from_scratch_with_profiles(spark, data, output):
     expected = naive.site_a_deep(data)
     assert_same_rows(ingestion.ingest_site_a_deep(spark, data, output), expected)
@@ -156,6 +214,18 @@ def test_a_landing_folder_loads_like_the_table(spark, awkward, tmp_path):
     assert_same_rows(loaded, only([row for file in parsed_files(awkward) for row in file["good"]], loaded.columns))
 
 
+def test_every_landed_file_is_loaded_or_quarantined(spark, awkward, output, tmp_path):
+    sites = {"a_1.csv": "a", "a-2.csv": "a", "A_3.csv": "a", "b_4.CSV": "b", "c.csv": "c"}
+    strays = ["addresses.csv", "d_1.csv", "a_5.csv.gz", "notes"]
+    (tmp_path / "landing").mkdir()
+    for name in [*sites, *strays]:
+        (tmp_path / "landing" / name).write_text(f"nom_professionnel\n{name}\n")
+    loaded = ingestion.load_raw_files(spark, awkward, output, landing_folder=f"{tmp_path}/landing")
+    assert dict(loaded.select("nom_professionnel", "source").collect()) == sites
+    quarantined = ingestion.open_raw_tables(spark, output)[1].read().select("reason", "values")
+    assert sorted(quarantined.collect()) == [("unknown_site", [name]) for name in sorted(strays)]
+
+
 def test_any_text_survives_a_round_trip_through_a_landed_file(spark, awkward, tmp_path):
     pieces = ["", " ", ",", '"', "\n", "\r\n", "\r", "é", "\\"]
     values = [first + second + third for first in pieces for second in pieces for third in pieces]

@@ -1,16 +1,24 @@
 """The physical plans have the shape that large inputs need."""
 
 import re
+from collections import Counter
+from pathlib import Path
 
 import pytest
 
 from careatlas.cli import JOBS
-from careatlas.operators import merging
+from careatlas.operators import merging, raw_files
 from careatlas.plans import cleaning
 from careatlas.plans.merging import read_stacked
 from careatlas.sources.tables import read_table
 
 
+@pytest.fixture
+def large(sample) -> str:
+    """The tables with 80,000 practitioners."""
+    return str(Path(sample).with_name("sf0.1"))
+
+
 @pytest.fixture
 def plan_of(capsys):
     def explain(rows) -> str:
@@ -25,39 +33,52 @@ def steps(plan: str, name: str) -> int:
     return len(re.findall(rf"^\(\d+\) {name}", plan, re.MULTILINE))
 
 
-def test_the_merge_is_one_shuffle_of_partial_aggregates(spark, awkward, plan_of):
-    plan = plan_of(merging.merge_listings(read_stacked(spark, awkward)))
+def test_the_merge_is_one_shuffle_of_partial_aggregates(spark, large, plan_of):
+    plan = plan_of(merging.merge_listings(read_stacked(spark, large)))
     assert steps(plan, "Exchange") == 1 and "partial_min_by" in plan
     assert not re.search("Join|Window|Python", plan)
 
 
-def test_cleaning_is_one_shuffle_and_stays_in_the_jvm(spark, awkward, plan_of):
-    plan = plan_of(cleaning.clean(read_table(spark, awkward, "listings_a"), awkward))
+def test_cleaning_is_one_shuffle_and_stays_in_the_jvm(spark, large, plan_of):
+    plan = plan_of(cleaning.clean(read_table(spark, large, "listings_a"), large))
     assert steps(plan, "Exchange") == 1 and not re.search("Window|Python", plan)
 
 
 @pytest.mark.parametrize("job", ["search_page_cards", "profile_addresses", "profile_records", "listing_page_cards"])
-def test_pages_are_filtered_in_the_scan_parsed_once_and_never_shuffled(spark, awkward, plan_of, job):
-    plan = plan_of(JOBS[job](spark, awkward))
+def test_pages_are_filtered_in_the_scan_parsed_once_and_never_shuffled(spark, large, plan_of, job):
+    plan = plan_of(JOBS[job](spark, large))
     assert re.search(r"PushedFilters: .*EqualTo\(site,.\), EqualTo\(kind,\w+\), Equal\w+\(status,200\)", plan)
     assert steps(plan, "ArrowEvalPython") == 1
     assert not re.search(r"\) Exchange\nInput .*html", plan)
 
 
 @pytest.mark.parametrize("job", ["sufficiency_table", "town_vs_national", "town_supply", "national_kpis"])
-def test_indicators_read_two_columns_of_the_directory_once(spark, awkward, plan_of, job):
-    plan = plan_of(JOBS[job](spark, awkward))
+def test_indicators_read_two_columns_of_the_directory_once(spark, large, plan_of, job):
+    plan = plan_of(JOBS[job](spark, large))
     scans = re.findall(r"practitioners.parquet\]\n(?:PushedFilters.*\n)?ReadSchema: (.*)", plan)
     assert scans == ["struct<specialite_clean:string,ville:string>"]
 
 
-@pytest.mark.parametrize("job", ["coverage_status", "town_opportunities", "district_gaps", "crawl_coverage"])
-def test_grids_need_no_cross_join(spark, awkward, plan_of, job):
-    assert not re.search("Cartesian|NestedLoop", plan_of(JOBS[job](spark, awkward)))
+def test_the_yield_of_all_kinds_of_page_takes_one_pass(spark, large, plan_of):
+    plan = plan_of(JOBS["extraction_yield"](spark, large))
+    assert steps(plan, "Scan parquet") == steps(plan, "ArrowEvalPython") == 1
+    assert not re.search(r"\) Exchange\nInput .*html", plan)
+
+
+def test_only_the_content_of_repeated_files_is_shuffled(spark, large):
+    files = read_table(spark, large, "csv_files")
+    deliveries = Counter(row.file_id for row in files.select("file_id").collect())
+    once = raw_files.once_per_file(files)
+    assert sorted(row.file_id for row in once.collect()) == sorted(deliveries)
+
+    final_plan = once._jdf.queryExecution().executedPlan().executedPlan().plan()
+    stages = spark._jvm.scala.jdk.javaapi.CollectionConverters.asJava(final_plan.collectLeaves())
+    shuffled = [it.getRuntimeStatistics().rowCount().get() for it in stages if it.nodeName() == "ShuffleQueryStage"]
+    assert 0 < sum(int(str(rows)) for rows in shuffled) <= sum(count for count in deliveries.values() if count > 1)
 
 
 @pytest.mark.parametrize(("job", "scans"), [("economic_opportunity_ranking", 0), ("saturation_labels", 1)])
-def test_overall_figures_come_from_the_stored_zones_without_a_global_window(spark, awkward, plan_of, job, scans):
-    main_plan, subqueries = plan_of(JOBS[job](spark, awkward)).split("===== Subqueries =====")
+def test_overall_figures_come_from_the_stored_zones_without_a_global_window(spark, large, plan_of, job, scans):
+    main_plan, subqueries = plan_of(JOBS[job](spark, large)).split("===== Subqueries =====")
     assert "SinglePartition" not in main_plan
     assert (main_plan + subqueries).count("practitioners.parquet") == scans

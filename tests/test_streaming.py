@@ -43,7 +43,7 @@ def in_pieces(spark, awkward, output, tmp_path):
         land(2)
         with pytest.raises(StreamingQueryException, match="simulated stop"), stopped_at(f"{stop_at_table}/{MARKERS}"):
             job(spark, data, output, trigger=Trigger(files_per_batch=1))
-        return job(spark, data, output, trigger=Trigger(files_per_batch=1))
+        return job(spark, data, output, trigger=Trigger(files_per_batch=1, expire=True))
 
     return run
 
@@ -53,8 +53,7 @@ def check_new_listings(appended, data, output):
     new_names = {card["nom_professionnel"] for card in cards} - {row["nom_professionnel"] for row in stored}
     assert sorted(row["nom_professionnel"] for row in appended) == sorted(new_names)
     assert all(row in cards for row in appended)
-    deliveries = Counter((row["site"], row["kind"], row["status"]) for row in load(data, "page_captures"))
-    pages = deliveries["a", "listing", 200]
+    pages = len({capture["url"] for capture in naive_pages.fetched(data, "a", "listing")})
     progress = read_report(output, "progress.json")
     assert (progress["current"], progress["doctors"], progress["done"]) == (pages, len(stored) + len(new_names), True)
 
@@ -110,8 +109,9 @@ def test_raw_files(spark, sample, output):
     check_raw_files(spark, listings.stream_raw_files(spark, sample, output), sample, output)
 
 
-def test_raw_files_in_pieces(spark, in_pieces, awkward, output):
-    check_raw_files(spark, in_pieces(listings.stream_raw_files, ["csv_files"], "quarantine"), awkward, output)
+@pytest.mark.parametrize("stop_at", ["raw", "daily_loads"])
+def test_raw_files_in_pieces(spark, in_pieces, awkward, output, stop_at):
+    check_raw_files(spark, in_pieces(listings.stream_raw_files, ["csv_files"], stop_at), awkward, output)
 
 
 def test_the_streamed_merge_ends_as_the_batch_merge(spark, in_pieces, awkward, output):

@@ -51,7 +51,8 @@ def plain_lower(text: Text) -> Column:
     """Lower-cased and without accents: canonically decomposed, nonspacing marks dropped. Null gives ``''``."""
     # Spark SQL has no normalisation function, but ships ICU, whose normaliser covers every script.
     decomposed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("decompose"), or_empty(text), F.lit(False))
-    return F.lower(F.regexp_replace(decomposed, r"\p{Mn}+", ""))
+    beyond_ascii = F.octet_length(text) > F.length(text)
+    return F.lower(F.when(beyond_ascii, F.regexp_replace(decomposed, r"\p{Mn}+", "")).otherwise(or_empty(text)))
 
 
 def fold(text: Text) -> Column:

@@ -38,7 +38,7 @@ def link_rows(stacked: DataFrame) -> DataFrame:
     components = connected_components(edges.toDF("left", "right"))
 
     labelled = lookup(rows, components, ["vertex"], spread_by="row_id")
-    members = labelled.select("site", "row_id", F.coalesce("component", "vertex").alias("component"))
+    members = materialize(labelled.select("site", "row_id", F.coalesce("component", "vertex").alias("component")))
     groups = (
         members.groupBy("component")
         .agg(F.min(F.struct("site", "row_id")).alias("first"), F.count("*").alias("size"))

@@ -79,9 +79,9 @@ def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
-def merge_totals(merged: DataFrame) -> DataFrame:
-    """One row: rows read per site, addresses filled, rows that each later site added, and the total."""
-    return merged.agg(
+def merge_totals() -> tuple[Column, ...]:
+    """Aggregates of merged rows: rows read per site, addresses filled, rows that each later site added, the total."""
+    return (
         *(_total(name).alias(name) for name in ROWS_PER_SITE),
         F.count_if(F.col("source") != F.col("origin")).alias("addresses_filled"),
         *(F.count_if(F.col("origin") == site).alias(f"new_from_{site}") for site in DONORS),

@@ -7,7 +7,7 @@ from pyspark.ml.classification import RandomForestClassificationModel, RandomFor
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.features import GRAINS, zone_means
@@ -26,12 +26,13 @@ def _with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """``decimals`` and ``shards`` say how alike examples are pooled; see ``pooled_examples``."""
+    """Unless ``pooled`` is off, ``decimals`` and ``shards`` say how alike rows are pooled; see ``pooled_examples``."""
 
     trees: int = 100
     max_depth: int = 8
     max_bins: int = 64
     seed: int = SEED
+    pooled: bool = True
     decimals: int = 2
     shards: int = 8
 
@@ -59,10 +60,14 @@ def pooled_examples(training: DataFrame, features: list[str], settings: ForestSe
 
     The forest bins its features anyway, and this way its input stops growing with the directory while every row
     still weighs in. Each pool is kept in several shards, so that bagging thins it out rather than drops it.
+    With pooling off, every row is an example of its own, unrounded.
     """
+    complete = training.dropna(subset=features)
+    if not settings.pooled:
+        return complete.select(*features, "saturated", F.col("row_id").alias("shard"), F.lit(1).alias("count"))
     shard = F.pmod(F.xxhash64("row_id"), F.lit(settings.shards)).alias("shard")
     rounded = (F.round(name, settings.decimals).alias(name) for name in features)
-    return training.dropna(subset=features).groupBy(*rounded, "saturated", shard).count()
+    return complete.groupBy(*rounded, "saturated", shard).count()
 
 
 def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> SaturationModel:
@@ -119,14 +124,22 @@ def evaluate(scored: DataFrame) -> dict[str, Any]:
     }
 
 
+def _score_and_verdict() -> dict[str, Column]:
+    verdict = F.when(F.col("predicted") == 1, "Saturé").otherwise("Opportunité")
+    return {"saturation_score": F.bround("score", 3), "verdict": verdict}
+
+
+def score_rows(model: SaturationModel, modeling: DataFrame) -> DataFrame:
+    """Add each row's ``saturation_score`` and ``verdict``; both are null where the model doesn't know a category."""
+    known = F.least("spec_code", "district_code") >= 0
+    answers = (F.when(known, value).alias(name) for name, value in _score_and_verdict().items())
+    return model.score(modeling).select(*modeling.columns, *answers)
+
+
 def score_zones(model: SaturationModel, modeling: DataFrame) -> DataFrame:
     """The ``saturation_score`` and ``verdict`` for the mean features of every zone at each grain."""
     means = zone_means(modeling, model.features)
-    return model.score(means).select(
-        *(name for name in means.columns if name not in model.features),
-        F.bround("score", 3).alias("saturation_score"),
-        F.when(F.col("predicted") == 1, "Saturé").otherwise("Opportunité").alias("verdict"),
-    )
+    return model.score(means).withColumns(_score_and_verdict()).drop(*model.features, "score", "predicted")
 
 
 def answer_zone_requests(requests: DataFrame, scored_zones: DataFrame) -> DataFrame:

@@ -6,20 +6,21 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators import indices, ingestion, labels
-from careatlas.operators.merging import ROWS_PER_SITE
+from careatlas.operators.merging import ROWS_PER_SITE, merge_listings
+from careatlas.operators.model import ForestSettings
 from careatlas.plans import cleaning, saturation
-from careatlas.plans.ingestion import as_listing
+from careatlas.plans.ingestion import as_listing, load_raw_files
 from careatlas.plans.merging import write_merged
 from careatlas.plans.pages import read_captures
 from careatlas.plans.quality import close_gate
 from careatlas.session import run_together
 from careatlas.sources.progress import Stages
-from careatlas.sources.sinks import write_table
-from careatlas.sources.tables import Data, read_table
+from careatlas.sources.sinks import write_csv, write_table
+from careatlas.sources.tables import Catalog, Data, read_merged, read_table
 from careatlas.sources.workspace import materialize, output_folder
-from careatlas.vocabulary import UNSPECIFIED
+from careatlas.vocabulary import LISTING_FIELDS, UNSPECIFIED
 
-__all__ = ["crawl_to_merged", "refresh_end_to_end"]
+__all__ = ["crawl_to_merged", "files_to_directory", "refresh_end_to_end"]
 
 
 def crawl_to_merged(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -40,12 +41,48 @@ def crawl_to_merged(spark: SparkSession, data: Data, output: str | None = None)
 
     stages = Stages(spark, folder, "crawl_to_merged")
     run_together(spark, *(partial(stages.run, f"site_{site}", partial(load, site)) for site in crawls))
-    stages.run("merge", lambda: write_merged(spark, folder, folder))
+    crawled = Catalog(folder, {f"listings_{site}": f"{folder}/listings_{site}.parquet" for site in crawls})
+    stages.run("merge", lambda: write_merged(spark, crawled, folder))
     stages.finish()
-    merged = read_table(spark, folder, "merged", as_stored=True)
+    merged = spark.read.parquet(f"{folder}/merged.parquet")
     return merged.select("merge_key", "origin", *ROWS_PER_SITE, "adresse_complete", "source")
 
 
+def files_to_directory(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    landing_folder: str | None = None,
+    salt: str = "",
+    strict: bool = False,
+) -> DataFrame:
+    """Load the landed CSV files, merge their rows into a plain CSV file, and clean that into the directory.
+
+    ``merged.csv`` has a listing's eight columns and no ids, so other tools can read or edit it, and
+    ``clean_directory`` can clean it again. The other outputs and the options are those of ``load_raw_files`` and
+    ``clean_directory``.
+    """
+    folder = output_folder(spark, output)
+
+    def merge() -> None:
+        raw = load_raw_files(spark, data, folder, landing_folder=landing_folder)
+        stacked = raw.withColumns({"site": F.col("source"), "row_id": F.struct("file_id", "record_no")})
+        records = merge_listings(stacked).orderBy("origin", "origin_row_id").select(*LISTING_FIELDS, "source")
+        write_csv(records, f"{folder}/merged.csv", quote_all=True)
+
+    stages = Stages(spark, folder, "files_to_directory")
+    stages.run("merge", merge)
+    merged = read_merged(spark, Catalog(folder, {"merged": f"{folder}/merged.csv"}))
+    cleaned, failed = cleaning.clean_and_check(merged, data, folder, salt)
+    if not failed:
+        cleaning.write_directory_tables(cleaned, folder)
+    stages.finish()
+    if failed:
+        close_gate(failed, strict)
+    return cleaned
+
+
 def _zone_summary(cleaned: DataFrame, population: DataFrame) -> DataFrame:
     zones = indices.zone_counts(
         cleaned,
@@ -55,14 +92,20 @@ def _zone_summary(cleaned: DataFrame, population: DataFrame) -> DataFrame:
     return indices.with_supply(zones, population).select(*zones.columns, "ism", "desert")
 
 
-def _retrain(directory: DataFrame, folder: str) -> None:
+def _retrain(directory: DataFrame, folder: str, forest: ForestSettings) -> None:
     if not directory.isEmpty():
         encoding = cleaning.load_encoding(directory.sparkSession, folder)
-        saturation.train(directory, encoding, materialize(labels.zone_labels(directory)), f"{folder}/model")
+        saturation.train(directory, encoding, materialize(labels.zone_labels(directory)), f"{folder}/model", forest)
 
 
 def refresh_end_to_end(
-    spark: SparkSession, data: Data, output: str | None = None, *, salt: str = "", strict: bool = False
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    salt: str = "",
+    strict: bool = False,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
     """Merge the listings, clean and check them, compute the zones and retrain the model; return the zones.
 
@@ -76,8 +119,8 @@ def refresh_end_to_end(
     stages.run("merge", lambda: write_merged(spark, data, folder))
 
     if not stages.has_finished("clean"):
-        cleaned = materialize(cleaning.clean(read_table(spark, folder, "merged"), data, salt))
-        if failed := cleaning.failed_checks(cleaned, folder):
+        cleaned, failed = cleaning.clean_and_check(spark.read.parquet(f"{folder}/merged.parquet"), data, folder, salt)
+        if failed:
             # The run ends here, so that the next one merges the corrected listings anew.
             stages.finish()
             close_gate(failed, strict)
@@ -86,6 +129,6 @@ def refresh_end_to_end(
 
     directory = spark.read.parquet(f"{folder}/clean.parquet")
     stages.run("zones", lambda: write_table(_zone_summary(directory, population), f"{folder}/zones.parquet"))
-    stages.run("model", lambda: _retrain(directory, folder))
+    stages.run("model", lambda: _retrain(directory, folder, forest))
     stages.finish()
     return spark.read.parquet(f"{folder}/zones.parquet")

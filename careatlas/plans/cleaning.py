@@ -1,6 +1,6 @@
 """Cleaning a raw listing: each step on its own, for inspection, and all of them as one job."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import fold
@@ -12,7 +12,7 @@ from careatlas.session import run_together
 from careatlas.sources.files import Files
 from careatlas.sources.sinks import write_report, write_table
 from careatlas.sources.sizing import spread
-from careatlas.sources.tables import Data, MissingInputError, has_table, read_table
+from careatlas.sources.tables import Data, MissingInputError, has_table, read_merged, read_table
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.vocabulary import COORDINATES, DISTRICT_ZONE
 
@@ -72,16 +72,15 @@ def duplicate_listings(spark: SparkSession, data: Data) -> DataFrame:
     return cleaning.dropped_duplicates(_site_a(spark, data), read_table(spark, data, "town_aliases"))
 
 
-def _report_positions(validated: DataFrame, path: str) -> None:
-    blanked = F.count_if(F.col("verdict") == "out_of_box")
-    figures = validated.agg(F.count("*").alias("rows"), blanked.alias("positions_blanked")).first()
-    write_report(validated.sparkSession, path, figures.asDict())
+def _position_figures() -> tuple[Column, Column]:
+    return F.count("*").alias("rows"), F.count_if(F.col("verdict") == "out_of_box").alias("positions_blanked")
 
 
 def validate_coordinates(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
     """Site a's coordinates as numbers, blanked outside the country. Reports how many in ``coordinates.json``."""
     validated = cleaning.with_valid_coordinates(read_table(spark, data, "listings_a"))
-    _report_positions(validated, f"{output_folder(spark, output)}/coordinates.json")
+    figures = validated.agg(*_position_figures()).first().asDict()
+    write_report(spark, f"{output_folder(spark, output)}/coordinates.json", figures)
     return validated.select("row_id", *COORDINATES, "verdict")
 
 
@@ -131,19 +130,16 @@ def clean(listing: DataFrame, data: Data, salt: str = "") -> DataFrame:
     return cleaning.clean_listing(spread(listing), *rule_tables, salt)
 
 
-def failed_checks(cleaned: DataFrame, folder: str) -> list[str]:
-    """Report on cleaned rows and name the quality checks that they fail."""
-    checks, _ = run_together(
-        cleaned.sparkSession,
-        lambda: check_and_report(cleaned.drop("verdict"), folder),
-        lambda: _report_positions(cleaned, f"{folder}/cleaning_report.json"),
-    )
-    return failures(checks)
+def clean_and_check(listing: DataFrame, data: Data, folder: str, salt: str = "") -> tuple[DataFrame, list[str]]:
+    """The cleaned rows, stored, and the quality checks that they fail. Replaces the two reports on them."""
+    positions = Observation()
+    cleaned = materialize(clean(listing, data, salt).observe(positions, *_position_figures()).drop("verdict"))
+    write_report(cleaned.sparkSession, f"{folder}/cleaning_report.json", positions.get)
+    return cleaned, failures(check_and_report(cleaned, folder))
 
 
-def write_directory_tables(cleaned: DataFrame, folder: str) -> None:
+def write_directory_tables(directory: DataFrame, folder: str) -> None:
     """Replace the clean, analytics and modeling tables."""
-    directory = cleaned.drop("verdict")
     run_together(
         directory.sparkSession,
         lambda: write_table(directory, f"{folder}/clean.parquet"),
@@ -157,17 +153,21 @@ def clean_directory(
 ) -> DataFrame:
     """Clean and de-duplicate the ``merged`` table, or else site a's listing, and return the cleaned rows.
 
+    The merged table may be any Parquet or CSV file with some of a listing's columns; an absent source is site a.
     The quality checks go to ``quality_report.json``. Only if none fails are ``clean.parquet``,
     ``analytics.parquet``, ``modeling.parquet`` and its encoding replaced. A secret ``salt`` keeps the
     pseudonyms from being recomputed from names. If ``strict``, a failed check fails the job.
     """
-    name = next((name for name in ("merged", "listings_a") if has_table(spark, data, name)), None)
-    if name is None:
+    if has_table(spark, data, "merged"):
+        listing = read_merged(spark, data)
+    elif has_table(spark, data, "listings_a"):
+        listing = read_table(spark, data, "listings_a")
+    else:
         raise MissingInputError("Nothing to clean: both the table 'merged' and the table 'listings_a' are absent")
     folder = output_folder(spark, output)
-    cleaned = materialize(clean(read_table(spark, data, name), data, salt))
-    if failed := failed_checks(cleaned, folder):
+    cleaned, failed = clean_and_check(listing, data, folder, salt)
+    if failed:
         close_gate(failed, strict)
     else:
         write_directory_tables(cleaned, folder)
-    return cleaned.drop("verdict")
+    return cleaned

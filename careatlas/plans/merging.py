@@ -1,13 +1,13 @@
 """Bringing the three sites' raw listings together."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 
-from careatlas.operators import linkage, merging
+from careatlas.operators import linkage, merging, near_names
 from careatlas.sources.sinks import write_report, write_table
 from careatlas.sources.tables import Data, read_listings
 from careatlas.sources.workspace import output_folder
 
-__all__ = ["merge_sources", "merge_report", "source_overlap", "link_listings"]
+__all__ = ["merge_sources", "merge_report", "source_overlap", "link_listings", "missed_merges"]
 
 
 def read_stacked(spark: SparkSession, data: Data) -> DataFrame:
@@ -16,9 +16,11 @@ def read_stacked(spark: SparkSession, data: Data) -> DataFrame:
 
 def write_merged(spark: SparkSession, data: Data, folder: str) -> DataFrame:
     """Replace the merged table and its report; the table also tells how many rows of each site a key had."""
-    merged = write_table(merging.merge_listings(read_stacked(spark, data)), f"{folder}/merged.parquet")
-    write_report(spark, f"{folder}/merge_report.json", merging.merge_totals(merged).first().asDict())
-    return merged
+    totals = Observation()
+    merged = merging.merge_listings(read_stacked(spark, data)).observe(totals, *merging.merge_totals())
+    written = write_table(merged, f"{folder}/merged.parquet")
+    write_report(spark, f"{folder}/merge_report.json", totals.get)
+    return written
 
 
 def merge_sources(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
@@ -43,3 +45,11 @@ def source_overlap(spark: SparkSession, data: Data) -> DataFrame:
 def link_listings(spark: SparkSession, data: Data) -> DataFrame:
     """Group all raw rows into practitioners, following shared names and shared profile links through any chain."""
     return linkage.link_rows(read_stacked(spark, data))
+
+
+def missed_merges(spark: SparkSession, data: Data) -> DataFrame:
+    """For review, the names in one town that the merge keeps apart over a title, spacing or one typing error.
+
+    Each pair comes with both names' numbers of rows and whether they share a profile link. Pairs aren't chained.
+    """
+    return near_names.near_name_pairs(read_stacked(spark, data))

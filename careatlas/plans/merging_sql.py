@@ -43,3 +43,23 @@ people AS (
 )
 SELECT town_key, sites, count(*) AS n_practitioners, sum(n_rows)::BIGINT AS n_rows FROM people GROUP BY ALL
 """
+
+MISSED_MERGES = rf"""
+WITH {RAW_ROWS},
+entries AS (
+    SELECT *, string_split(replace(regexp_replace(name, '^(dr\.?|docteur|pr) ', ''), ' ', ''), '') AS letters
+    FROM (SELECT {folded('ville')} AS town_key, {folded('nom_professionnel')} AS name, count(*) AS n_rows,
+                 list(nullif({trimmed('profile_url')}, '')) AS links
+          FROM raw_rows GROUP BY ALL)
+    WHERE letters <> ['']
+)
+SELECT town_key, one.name AS name_1, other.name AS name_2, (one.letters <> other.letters)::INT AS edits,
+       one.n_rows AS rows_1, other.n_rows AS rows_2, list_has_any(one.links, other.links) AS shared_link
+FROM entries one JOIN entries other USING (town_key)
+WHERE one.name < other.name AND abs(len(one.letters) - len(other.letters)) <= 1 AND list_bool_or([
+    one.letters[:place - 1] = other.letters[:place - 1]
+    AND one.letters[place + (len(one.letters) >= len(other.letters))::INT:]
+        = other.letters[place + (len(other.letters) >= len(one.letters))::INT:]
+    FOR place IN range(1, len(one.letters) + 2)
+])
+"""

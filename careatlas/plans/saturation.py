@@ -12,7 +12,7 @@ from careatlas.operators.features import Encoding, fit_encoding, modeling_table,
 from careatlas.operators.joins import lookup
 from careatlas.operators.labels import RowSplit
 from careatlas.operators.model import FEATURES, ForestSettings, SaturationModel
-from careatlas.plans.cleaning import load_encoding, save_encoding
+from careatlas.plans.cleaning import clean, load_encoding, save_encoding
 from careatlas.session import run_together
 from careatlas.sources.files import Files
 from careatlas.sources.sinks import write_report, write_table
@@ -31,6 +31,7 @@ __all__ = [
     "saturation_unseen_towns",
     "zone_saturation_map",
     "score_zone_requests",
+    "score_new_listings",
 ]
 
 _SUMMARY = """n_rows bigint, n_train bigint, n_test bigint, saturated_rate double, accuracy double, auc_roc double,
@@ -49,10 +50,11 @@ def _encoding_and_labels(directory: DataFrame) -> tuple[Encoding, DataFrame]:
 
 
 def _split_by_rows(directory: DataFrame, encoding: Encoding, zone_labels: DataFrame) -> tuple[DataFrame, RowSplit]:
-    """Every row with its features, its label and its side of the stratified split."""
-    split = labels.draw_stratified_split(labels.with_labels(directory, zone_labels))
+    """Every row's features, label and side of the stratified split. They are stored, so the directory is read once."""
     labelled = labels.with_labels(modeling_table(spread(directory), encoding), zone_labels)
-    return labelled.withColumn("split", split.column), split
+    examples = materialize(labelled.select("row_id", "saturated", *(it for it in FEATURES if it in labelled.columns)))
+    split = labels.draw_stratified_split(examples)
+    return examples.withColumn("split", split.column), split
 
 
 def train(
@@ -106,6 +108,19 @@ def load_model(spark: SparkSession, model_folder: str) -> tuple[SaturationModel,
     return SaturationModel(forest, report["features_used"]), load_encoding(spark, saved)
 
 
+def _model_to_use(
+    spark: SparkSession, data: Data, output: str | None, model_folder: str | None, forest: ForestSettings
+) -> str:
+    """``model_folder``, else the model under ``output``. Only with neither is one trained, into a new folder."""
+    if model_folder:
+        return model_folder
+    folder = f"{output_folder(spark, output)}/model"
+    if not output:
+        directory = read_table(spark, data, "practitioners")
+        train(directory, *_encoding_and_labels(directory), folder, forest)
+    return folder
+
+
 def _scored_zones(directory: DataFrame, model_folder: str) -> DataFrame:
     saved, encoding = load_model(directory.sparkSession, model_folder)
     return model.score_zones(saved, modeling_table(directory, encoding))
@@ -144,16 +159,18 @@ def train_saturation_model(
     return literal_row(spark, _SUMMARY, figures)
 
 
-def _scored_examples(examples: DataFrame, folder: str) -> DataFrame:
+def _scored_examples(examples: DataFrame, folder: str, forest: ForestSettings, *shown: str) -> DataFrame:
     """Fit on the training rows, score all rows, and report on the test rows."""
-    fitted = model.fit(_part(examples, "train"))
-    columns = ("row_id", "ville", "saturated", "split", "score", "predicted")
+    fitted = model.fit(_part(examples, "train"), forest)
+    columns = ("row_id", *shown, "saturated", "split", "score", "predicted")
     scored = write_table(fitted.score(examples).select(*columns), f"{folder}/row_scores.parquet")
     write_report(examples.sparkSession, f"{folder}/evaluation.json", model.evaluate(_part(scored, "test")))
     return scored
 
 
-def saturation_row_scores(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def saturation_row_scores(
+    spark: SparkSession, data: Data, output: str | None = None, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Score every practitioner with a freshly trained model, to study its errors row by row.
 
     Replaces ``row_scores.parquet`` and ``evaluation.json``, which has the test rows' confusion counts and the
@@ -161,10 +178,12 @@ def saturation_row_scores(spark: SparkSession, data: Data, output: str | None =
     """
     directory = read_table(spark, data, "practitioners")
     examples, _ = _split_by_rows(directory, *_encoding_and_labels(directory))
-    return _scored_examples(examples, output_folder(spark, output)).drop("ville")
+    return _scored_examples(examples, output_folder(spark, output), forest)
 
 
-def saturation_unseen_towns(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def saturation_unseen_towns(
+    spark: SparkSession, data: Data, output: str | None = None, *, forest: ForestSettings = ForestSettings()
+) -> DataFrame:
     """Score every practitioner with a model that never saw a fifth of the towns.
 
     A split by rows puts each zone on both sides and so flatters the model; this one doesn't. Replaces
@@ -174,26 +193,28 @@ def saturation_unseen_towns(spark: SparkSession, data: Data, output: str | None
     encoding, zone_labels = _encoding_and_labels(directory)
     split_zones = materialize(labels.with_town_split(zone_labels))
     examples = labels.with_labels(modeling_table(spread(directory), encoding), split_zones)
-    return _scored_examples(examples, output_folder(spark, output)).drop("predicted")
+    return _scored_examples(examples, output_folder(spark, output), forest, "ville").drop("predicted")
 
 
 def zone_saturation_map(
-    spark: SparkSession, data: Data, output: str | None = None, *, model_folder: str | None = None
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    model_folder: str | None = None,
+    forest: ForestSettings = ForestSettings(),
 ) -> DataFrame:
-    """Score every existing town, specialty and district with the model saved in ``model_folder``.
+    """Score every existing town, specialty and district with the saved model. Replaces ``zone_scores.parquet``.
 
-    Without a ``model_folder``, a model is trained and saved in ``model`` first. Replaces ``zone_scores.parquet``.
+    The model is the one in ``model_folder``, else in ``model`` under ``output``; it must exist and is never changed.
+    Only if neither place is given is a ``forest`` trained first, into a new folder.
     """
-    folder = output_folder(spark, output)
     directory = read_table(spark, data, "practitioners")
-    zone_labels = materialize(labels.zone_labels(directory))
-    if model_folder is None:
-        model_folder = f"{folder}/model"
-        train(directory, fit_encoding(directory), zone_labels, model_folder)
-    districts = _scored_zones(directory, model_folder).where(F.col("grain") == "district")
-    zones = lookup(districts, zone_labels, ZONE, spread_by="quartier_clean")
+    scored = _scored_zones(directory, _model_to_use(spark, data, output, model_folder, forest))
+    districts = scored.where(F.col("grain") == "district")
+    zones = lookup(districts, labels.zone_labels(directory), ZONE, spread_by="quartier_clean")
     columns = (*DISTRICT_ZONE, "n_rows", "saturated", "saturation_score", "verdict")
-    return write_table(zones.select(*columns), f"{folder}/zone_scores.parquet")
+    return write_table(zones.select(*columns), f"{output_folder(spark, output)}/zone_scores.parquet")
 
 
 def score_zone_requests(
@@ -202,20 +223,38 @@ def score_zone_requests(
     output: str | None = None,
     *,
     model_folder: str | None = None,
+    forest: ForestSettings = ForestSettings(),
     town: str | None = None,
     specialty: str | None = None,
     district: str | None = None,
 ) -> DataFrame:
-    """Answer each request for a zone's saturation, or the given one, with the model saved in ``model_folder``.
+    """Answer each request for a zone's saturation, or the given one, with the saved model.
 
-    A district without practitioners of the specialty is answered from its zone, else from its town. Without a
-    ``model_folder``, a model is trained and saved in ``model`` first. Replaces ``zone_answers.parquet``.
+    A district without practitioners of the specialty is answered from its zone, else from its town. The model is
+    found as in ``zone_saturation_map``. Replaces ``zone_answers.parquet``.
     """
-    folder = output_folder(spark, output)
     directory = read_table(spark, data, "practitioners")
     requests = read_requests(spark, data, "zone", ville=town, specialite=specialty, quartier=district)
-    if model_folder is None:
-        model_folder = f"{folder}/model"
-        train(directory, *_encoding_and_labels(directory), model_folder)
-    scored = materialize(_scored_zones(directory, model_folder))
-    return write_table(model.answer_zone_requests(requests, scored), f"{folder}/zone_answers.parquet")
+    scored = materialize(_scored_zones(directory, _model_to_use(spark, data, output, model_folder, forest)))
+    answers = model.answer_zone_requests(requests, scored)
+    return write_table(answers, f"{output_folder(spark, output)}/zone_answers.parquet")
+
+
+def score_new_listings(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    model_folder: str | None = None,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Clean site a's listing and score its rows with the saved codes, scales and model, without training on them.
+
+    A specialty or district that the model never saw has the code -1 and gives no score. The model is found as in
+    ``zone_saturation_map``. Replaces ``listing_scores.parquet``.
+    """
+    saved, encoding = load_model(spark, _model_to_use(spark, data, output, model_folder, forest))
+    cleaned = materialize(clean(read_table(spark, data, "listings_a"), data))
+    scored = model.score_rows(saved, modeling_table(cleaned, encoding))
+    columns = ("row_id", *DISTRICT_ZONE, *saved.features, "saturation_score", "verdict")
+    return write_table(scored.select(*columns), f"{output_folder(spark, output)}/listing_scores.parquet")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from careatlas import Catalog, MissingInputError
 from careatlas.functions import address, text
 from careatlas.operators.cleaning import with_districts
-from careatlas.plans import cleaning, cleaning_sql, quality
+from careatlas.plans import cleaning, cleaning_sql, merging_sql, quality
 from careatlas.sources.tables import read_table
 from tests.support import naive_text as naive
 from tests.support.awkward import ACUTE, NBSP
@@ -130,6 +130,23 @@ def test_a_listing_without_coordinates_is_cleaned_with_salted_pseudonyms(spark,
     assert {name for name in unsalted if salted[name] != unsalted[name]} == {"doctor_id"}
 
 
+@pytest.mark.parametrize("layout", ["without a source", "plain.parquet", "plain.csv"])
+def test_any_merged_table_is_cleaned_and_published(spark, sample, output, tmp_path, layout):
+    merged = pd.DataFrame(run_sql(sample, merging_sql.MERGE_SOURCES)).sort_values(["origin", "origin_row_id"])
+    absent = ["source"] if layout == "without a source" else ["merge_key", "origin", "origin_row_id"]
+    table, path = merged.drop(columns=absent), f"{tmp_path}/{layout}"
+    write = table.to_csv if layout.endswith(".csv") else table.to_parquet
+    write(path, index=False)
+
+    cleaned = cleaning.clean_directory(spark, Catalog(sample, {"merged": path}), output, strict=True)
+    expected = pd.DataFrame(naive.cleaned(table.assign(row_id=range(1, len(table) + 1)).to_dict("records"), sample))
+    found = cleaned.toPandas().sort_values("row_id", ignore_index=True)
+    assert found.row_id.is_unique and found.row_id.notna().all()
+    unlike = ["row_id"] if layout == "without a source" else []
+    pd.testing.assert_frame_equal(found.drop(columns=unlike), expected.drop(columns=unlike))
+    assert all(load(output, name) for name in ("clean", "analytics", "modeling"))
+
+
 def test_a_constant_coordinate_scales_to_zero_and_unknown_ones_can_be_flagged(spark, awkward, tmp_path):
     rows = [{**row, "latitude": 33.1} for row in load(awkward, "practitioners")]
     for part in range(7):

@@ -1,6 +1,7 @@
 """The saturation model: its splits, its held-out quality and scoring with a saved model."""
 
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pandas as pd
@@ -8,10 +9,14 @@ import pytest
 
 from careatlas import MissingInputError
 from careatlas.operators import model
+from careatlas.operators.model import ForestSettings
 from careatlas.plans import saturation, saturation_sql
 from careatlas.vocabulary import DISTRICT_ZONE
+from tests.support import naive_text
 from tests.support.tables import assert_same_rows, load, read_report, run_sql, write_file, write_tables
 
+SCORING_JOBS = (saturation.zone_saturation_map, saturation.score_zone_requests, saturation.score_new_listings)
+
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
     """The chance that a saturated row scores above an open one."""
@@ -104,11 +109,46 @@ def test_zones_and_requests_are_scored_alike_by_the_saved_model(spark, data, tra
             assert answer.verdict == ("Saturé" if answer.saturation_score > 0.5 else "Opportunité")
 
 
-def test_saturated_zones_score_higher_with_a_model_trained_on_the_way(spark, awkward, output):
-    zones = saturation.zone_saturation_map(spark, awkward, output).toPandas()
+def test_saturated_zones_score_higher_with_a_model_trained_on_the_way(spark, awkward):
+    zones = saturation.zone_saturation_map(spark, awkward).toPandas()
     means = zones.groupby("saturated").saturation_score.mean()
     assert means[1] > means[0]
-    assert saturation.load_model(spark, f"{output}/model")[0].forest.getNumTrees == 100
+
+
+def test_scoring_uses_the_model_in_its_output_and_leaves_it_alone(spark, awkward, output):
+    saturation.train_saturation_model(spark, awkward, output, forest=ForestSettings(trees=7, pooled=False))
+    saved = {path: path.stat().st_mtime_ns for path in Path(output, "model").rglob("*")}
+    for job in SCORING_JOBS:
+        assert job(spark, awkward, output).count() > 0
+    assert {path: path.stat().st_mtime_ns for path in Path(output, "model").rglob("*")} == saved
+    assert saturation.load_model(spark, f"{output}/model")[0].forest.getNumTrees == 7
+
+
+def test_without_pooling_every_row_is_an_example_as_it_is(spark):
+    rows = spark.range(100).selectExpr("id AS row_id", "id / 1e6 AS x", "1 AS saturated")
+    assert model.pooled_examples(rows, ["x"], ForestSettings(shards=1)).select("x", "count").collect() == [(0.0, 100)]
+    assert_same_rows(model.pooled_examples(rows, ["x"], ForestSettings(pooled=False)).select("x"), rows.select("x"))
+
+
+def test_new_listings_are_encoded_as_the_training_rows_were(spark, sample, trained):
+    directory = labelled(sample)
+    scored = saturation.score_new_listings(spark, sample, model_folder=trained[1]).toPandas().sort_values("row_id")
+    listing = sorted(load(sample, "listings_a"), key=lambda row: row["row_id"])
+    cleaned = pd.DataFrame(naive_text.cleaned(listing, sample))
+    assert scored.row_id.tolist() == cleaned.row_id.tolist()
+    for column, code in (("specialite_clean", "spec_code"), ("quartier_clean", "district_code")):
+        codes = {value: number for number, value in enumerate(sorted(set(directory[column])))}
+        assert scored[code].tolist() == [codes.get(value, -1) for value in cleaned[column]]
+    known = directory.latitude.fillna(0)
+    assert np.allclose(scored.latitude_scaled, (cleaned.latitude.fillna(0) - known.mean()) / known.std(ddof=0))
+
+    unknown = (scored.spec_code == -1) | (scored.district_code == -1)
+    assert unknown.any() and (scored.saturation_score.isna() == unknown).all()
+    assert (scored.verdict.isna() == unknown).all()
+    dense = directory[directory.saturated == 1]
+    in_dense_zones = scored.merge(dense[["ville", "specialite_clean"]].drop_duplicates())
+    never_dense = scored[~scored.specialite_clean.isin(dense.specialite_clean)]
+    assert in_dense_zones.saturation_score.mean() > never_dense.saturation_score.mean()
 
 
 def test_new_categories_and_positions_leave_the_scores_of_other_zones_alone(spark, sample, trained, tmp_path):
@@ -119,9 +159,11 @@ def test_new_categories_and_positions_leave_the_scores_of_other_zones_alone(spar
     assert [row.specialite_clean for row in after.exceptAll(before).collect()] == ["Aa"]
 
 
-def test_scoring_needs_a_saved_model(spark, awkward, tmp_path):
+@pytest.mark.parametrize("job", SCORING_JOBS)
+@pytest.mark.parametrize("place", ["model_folder", "output"])
+def test_scoring_needs_a_saved_model(spark, awkward, tmp_path, job, place):
     with pytest.raises(MissingInputError, match="no saved model"):
-        saturation.score_zone_requests(spark, awkward, model_folder=str(tmp_path))
+        job(spark, awkward, **{place: str(tmp_path)})
 
 
 def test_a_directory_with_one_label_and_no_coordinates_still_trains(spark, awkward, tmp_path):

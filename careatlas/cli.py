@@ -40,6 +40,12 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
     return [each for each in inspect.signature(function).parameters.values() if each.name not in ("spark", "data")]
 
 
+def _converter(kind: Any) -> Callable[[str], Any]:
+    """What reads one value of an option. A list of records, such as weightings, takes each as numbers with commas."""
+    element = (get_args(kind) or (kind,))[0]
+    return (lambda text: element(*map(float, text.split(",")))) if is_dataclass(element) else element
+
+
 def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for parameter in _parameters(function):
         kind, flag = parameter.annotation, f"--{parameter.name.replace('_', '-')}"
@@ -49,7 +55,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.name != "output":
             count = "+" if get_origin(kind) is Sequence else None
-            parser.add_argument(flag, type=(get_args(kind) or (kind,))[0], nargs=count, default=parameter.default)
+            parser.add_argument(flag, type=_converter(kind), nargs=count, default=parameter.default)
 
 
 def _options(arguments: argparse.Namespace, function: Callable) -> dict[str, Any]:

@@ -4,7 +4,9 @@ Only ``zone_counts`` reads the directory, and it shuffles one row per zone and t
 table, which is bounded by the towns and specialties however many practitioners there are.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +25,9 @@ DEFAULT_PLOT_POPULATION = 50_000
 DEFAULT_ADDED = 10
 ADDED_RANGE = (1, 200)
 
+# Opportunity indices that differ by no more than this share a rank.
+RANK_TOLERANCE = 1e-9
+
 
 @dataclass(frozen=True)
 class OpportunityWeights:
@@ -33,6 +38,14 @@ class OpportunityWeights:
     growth: float = 0.2
 
 
+# All 66 ways to share the weight out in tenths.
+WEIGHTINGS_IN_TENTHS = tuple(
+    OpportunityWeights(wealth / 10, low_supply / 10, (10 - wealth - low_supply) / 10)
+    for wealth in range(11)
+    for low_supply in range(11 - wealth)
+)
+
+
 def zone_counts(directory: DataFrame, *more: Column) -> DataFrame:
     """The number of rows, ``nb_medecins``, of each town and specialty that has any, and any ``more`` aggregates."""
     return directory.groupBy(*ZONE).agg(F.count("*").alias("nb_medecins"), *more)
@@ -60,6 +73,10 @@ def with_sufficiency(supply: DataFrame, families: DataFrame) -> DataFrame:
     return rated.withColumn("statut", indicators.sufficiency_status(F.col("ism"), F.col("seuil")))
 
 
+def _opportunity(wealth: Column | float, low_supply: Column | float, growth: Column | float) -> Column:
+    return wealth * F.col("pib_norm") + low_supply * (1 - F.col("ism_norm")) + growth * F.col("croissance_norm")
+
+
 def with_opportunity_index(supply: DataFrame, weights: OpportunityWeights = OpportunityWeights()) -> DataFrame:
     """Add ``ioe``, its badge and its parts: wealth and growth scaled over all zones, supply within the specialty.
 
@@ -76,11 +93,7 @@ def with_opportunity_index(supply: DataFrame, weights: OpportunityWeights = Oppo
         "croissance_norm": indicators.min_max("growth", "overall.growth"),
         "ism_norm": indicators.min_max("ism", "in_specialty"),
     }
-    ioe = (
-        weights.wealth * F.col("pib_norm")
-        + weights.low_supply * (1 - F.col("ism_norm"))
-        + weights.growth * F.col("croissance_norm")
-    )
+    ioe = _opportunity(**asdict(weights))
     scaled = zones.withColumns(bounds).withColumns(parts).select(*supply.columns, *parts, ioe.alias("ioe"))
     return scaled.withColumn("ioe_badge", indicators.opportunity_badge(F.col("ioe")))
 
@@ -112,11 +125,11 @@ def sufficiency_ranking(supply: DataFrame, families: DataFrame) -> DataFrame:
     return with_sufficiency(supply, families).select(*SPECIALTY, *columns, _town_rank("ism"))
 
 
-def opportunity_ranking(supply: DataFrame) -> DataFrame:
+def opportunity_ranking(supply: DataFrame, weights: OpportunityWeights = OpportunityWeights()) -> DataFrame:
     """Per specialty, the towns by falling opportunity index."""
     columns = ("ville", "ioe", "ioe_badge", "ism", "pib_par_hab_index", "croissance_demo")
     plot_size = F.coalesce("population_2024", F.lit(DEFAULT_PLOT_POPULATION)).cast("bigint").alias("population_plot")
-    return with_opportunity_index(supply).select(*SPECIALTY, *columns, plot_size, _town_rank("ioe"))
+    return with_opportunity_index(supply, weights).select(*SPECIALTY, *columns, plot_size, _town_rank("ioe"))
 
 
 def coverage(zones: DataFrame, population: DataFrame, families: DataFrame) -> DataFrame:
@@ -160,3 +173,26 @@ def project_staffing(plans: DataFrame, supply: DataFrame, families: DataFrame) -
         .withColumn("outcome", outcome)
         .select("request_id", "outcome", *(F.when(feasible, value).alias(name) for name, value in figures.items()))
     )
+
+
+def rank_stability(supply: DataFrame, base: OpportunityWeights, weightings: Sequence[OpportunityWeights]) -> DataFrame:
+    """Each zone's rank in its specialty under the ``base`` weights, and the spread of its ranks over ``weightings``."""
+    table = [{"trial": number, **asdict(weights)} for number, weights in enumerate([base, *weightings])]
+    schema = "array<struct<trial: int, wealth: double, low_supply: double, growth: double>>"
+    trials = with_opportunity_index(supply, base).select("*", F.inline(F.from_json(F.lit(json.dumps(table)), schema)))
+    rivals = "PARTITION BY specialite_clean, trial"
+    not_higher = f"{rivals} ORDER BY score RANGE BETWEEN UNBOUNDED PRECEDING AND {RANK_TOLERANCE} FOLLOWING"
+    rank_no = F.expr(f"1 + count(*) OVER ({rivals}) - count(*) OVER ({not_higher})").cast("int")
+    varied = F.when(F.col("trial") > 0, F.col("rank_no"))
+    return (
+        trials.withColumn("score", _opportunity(F.col("wealth"), F.col("low_supply"), F.col("growth")))
+        .withColumn("rank_no", rank_no)
+        .groupBy(*SPECIALTY, "ville", "ioe")
+        .agg(
+            F.min_by("rank_no", "trial").alias("base_rank"),
+            F.min(varied).alias("best_rank"),
+            F.max(varied).alias("worst_rank"),
+            F.avg(varied).alias("mean_rank"),
+            F.count_if(varied == 1).cast("int").alias("n_first"),
+        )
+    )

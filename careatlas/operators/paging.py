@@ -140,11 +140,3 @@ def answer_pages(requests: DataFrame, directory: DataFrame) -> DataFrame:
         F.when(valid, F.coalesce("row_ids", F.array())).alias("row_ids"),
         F.when(valid, F.concat(opening, or_empty("data"), F.lit("]}"))).alias("response"),
     )
-
-
-def page_after(directory: DataFrame, last_row_id: int | None, limit: int = DEFAULT_PAGE_SIZE) -> DataFrame:
-    """The rows that follow ``last_row_id``: one page at any depth, at the cost of a filtered scan."""
-    if not 1 <= limit <= LARGEST_PAGE_SIZE:
-        raise ValueError(f"A page has 1 to {LARGEST_PAGE_SIZE} rows, not {limit}")
-    following = directory if last_row_id is None else directory.where(F.col("row_id") > last_row_id)
-    return following.orderBy("row_id").limit(limit)

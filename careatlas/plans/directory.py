@@ -21,6 +21,7 @@ __all__ = [
     "map_points",
     "specialty_opportunities",
     "search_directory",
+    "search_by_pattern",
     "district_gaps",
     "requested_district_gaps",
 ]
@@ -41,13 +42,19 @@ def directory_pages(
     specialty: str | None = None,
     page: int | None = None,
     limit: int | None = None,
+    after_row_id: int | None = None,
 ) -> DataFrame:
     """For each requested page of the directory, or the given one, the total number of matches and the ids on it.
 
-    Replaces ``pages.json``, which has the full rows of every valid request.
+    Replaces ``pages.json``, which has the full rows of every valid request. To scroll to any depth without skipping
+    or repeating rows while the directory changes, pass the last id seen as ``after_row_id``: pages and totals then
+    count only the rows that follow it.
     """
     requests = read_requests(spark, data, "list", ville=town, specialite=specialty, page_no=page, page_size=limit)
-    answers = paging.answer_pages(requests, read_table(spark, data, "practitioners"))
+    rows = read_table(spark, data, "practitioners")
+    if after_row_id is not None:
+        rows = rows.where(F.col("row_id") > after_row_id)
+    answers = paging.answer_pages(requests, rows)
     write_lines(answers.where("valid").select("response"), f"{output_folder(spark, output)}/pages.json")
     return answers.drop("response")
 
@@ -91,6 +98,15 @@ def specialty_opportunities(
     return ranked
 
 
+def _export_matches(matches: DataFrame, terms: DataFrame, folder: str) -> None:
+    per_term = terms.join(matches.groupBy("term").agg(F.count("*").alias("matches")), "term", "left").fillna(0)
+    run_together(
+        matches.sparkSession,
+        lambda: write_csv(matches, f"{folder}/matches.csv"),
+        lambda: write_json(per_term, f"{folder}/matches_per_term.json"),
+    )
+
+
 def search_directory(
     spark: SparkSession, data: Data, output: str | None = None, *, text: str | None = None
 ) -> DataFrame:
@@ -98,18 +114,28 @@ def search_directory(
 
     Replaces ``matches.csv`` and ``matches_per_term.json``.
     """
-    folder = output_folder(spark, output)
     terms = directory.search_terms(read_requests(spark, data, "search", search_text=text))
     matches = materialize(directory.search(spread(read_table(spark, data, "practitioners")), terms))
-    per_term = terms.join(matches.groupBy("term").agg(F.count("*").alias("matches")), "term", "left").fillna(0)
-    run_together(
-        spark,
-        lambda: write_csv(matches, f"{folder}/matches.csv"),
-        lambda: write_json(per_term, f"{folder}/matches_per_term.json"),
-    )
+    _export_matches(matches, terms, output_folder(spark, output))
     return matches
 
 
+def search_by_pattern(
+    spark: SparkSession, data: Data, output: str | None = None, *, text: str | None = None
+) -> DataFrame:
+    """Like ``search_directory``, but read each text as a regular expression, and tell in which fields it matches.
+
+    The text is lower-cased first, like the fields. One that is no regular expression matches nothing, and is marked
+    ``malformed`` in ``matches_per_term.json``.
+    """
+    requests = read_requests(spark, data, "search", search_text=text)
+    terms = materialize(directory.with_malformed(directory.search_terms(requests)))
+    practitioners = spread(read_table(spark, data, "practitioners"))
+    matches = materialize(directory.search_by_pattern(practitioners, terms.where(~F.col("malformed"))))
+    _export_matches(matches, terms, output_folder(spark, output))
+    return matches.select("term", "row_id", *directory.MATCH_FLAGS)
+
+
 def district_gaps(spark: SparkSession, data: Data) -> DataFrame:
     """Every known district that has practitioners, with each specialty that nobody offers there."""
     return gaps.all_gaps(read_offers(spark, data))

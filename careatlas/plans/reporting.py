@@ -78,13 +78,13 @@ def export_dashboard_tables(spark: SparkSession, data: Data, output: str | None
     return written.select("kind", "subject", "file_name", "row_count")
 
 
-def town_reports(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
-    """One printable HTML page per town, with its key figures and ten largest opportunities.
+def town_reports(spark: SparkSession, data: Data, output: str | None = None, *, town: str | None = None) -> DataFrame:
+    """One printable HTML page per town, or for the given one, with its key figures and ten largest opportunities.
 
     Replaces the folder ``town_reports``, which lists them and holds them under ``files``.
     """
     reports = documents.town_reports(materialize(read_supply(spark, data)), read_table(spark, data, "town_population"))
-    return write_documents(reports, f"{output_folder(spark, output)}/town_reports")
+    return write_documents(directory.narrowed(reports, town), f"{output_folder(spark, output)}/town_reports")
 
 
 def town_narratives(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:

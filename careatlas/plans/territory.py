@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.indicators import decimals
-from careatlas.operators import gaps, indices, quality, towns
+from careatlas.operators import gaps, indices, proximity, quality, towns
+from careatlas.operators.directory import narrowed
+from careatlas.operators.indices import WEIGHTINGS_IN_TENTHS, OpportunityWeights
 from careatlas.session import run_together
 from careatlas.sources.sinks import write_csv, write_table
 from careatlas.sources.tables import Data, read_requests, read_table
@@ -21,10 +23,12 @@ __all__ = [
     "sufficiency_table",
     "staffing_projections",
     "economic_opportunity_ranking",
+    "opportunity_rank_stability",
     "practice_site_ranking",
     "coverage_status",
     "medical_deserts",
     "coverage_map",
+    "distance_to_care",
     "town_supply",
     "town_diversity",
     "generalist_ratio",
@@ -57,13 +61,15 @@ def _coverage(spark: SparkSession, data: Data, zones: DataFrame) -> DataFrame:
     return indices.coverage(zones, population, families)
 
 
-def _index_table(spark: SparkSession, data: Data, zones: DataFrame) -> DataFrame:
+def _index_table(spark: SparkSession, data: Data, zones: DataFrame, weights: OpportunityWeights) -> DataFrame:
     supply = indices.with_supply(zones, read_table(spark, data, "town_population"))
     rated = indices.with_recommended_density(supply, read_table(spark, data, "specialty_families"))
-    return indices.with_opportunity_index(rated).select(*ZONE, *INDEX_COLUMNS, "seuil", "desert")
+    return indices.with_opportunity_index(rated, weights).select(*ZONE, *INDEX_COLUMNS, "seuil", "desert")
 
 
-def build_territory_indices(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+def build_territory_indices(
+    spark: SparkSession, data: Data, output: str | None = None, *, weights: OpportunityWeights = OpportunityWeights()
+) -> DataFrame:
     """Each zone's supply index, opportunity index, recommended density and desert flag.
 
     Replaces ``indices.parquet`` and the per-town ``diversity.parquet``, ``generalist_ratio.parquet`` and
@@ -74,7 +80,7 @@ def build_territory_indices(spark: SparkSession, data: Data, output: str | None
     zones = materialize(indices.zone_counts(directory))
     written, *_ = run_together(
         spark,
-        lambda: write_table(_index_table(spark, data, zones), f"{folder}/indices.parquet"),
+        lambda: write_table(_index_table(spark, data, zones, weights), f"{folder}/indices.parquet"),
         lambda: write_table(towns.diversity(zones), f"{folder}/diversity.parquet"),
         lambda: write_table(towns.generalist_ratio(zones), f"{folder}/generalist_ratio.parquet"),
         lambda: write_table(towns.centroids(directory), f"{folder}/centroids.parquet"),
@@ -82,14 +88,16 @@ def build_territory_indices(spark: SparkSession, data: Data, output: str | None
     return written
 
 
-def reconciled_territory_indices(spark: SparkSession, data: Data) -> DataFrame:
+def reconciled_territory_indices(
+    spark: SparkSession, data: Data, *, weights: OpportunityWeights = OpportunityWeights()
+) -> DataFrame:
     """The zones' indices once towns that miss the population table only by accents, case or spaces are respelt.
 
     Matched exactly, such a town has a supply of 0, which makes it look like an opening, and its practitioners
     are missing from the town they are really in.
     """
     zones = quality.respelt_zones(materialize(read_zones(spark, data)), read_table(spark, data, "town_population"))
-    return _index_table(spark, data, materialize(zones))
+    return _index_table(spark, data, materialize(zones), weights)
 
 
 def national_kpis(spark: SparkSession, data: Data) -> DataFrame:
@@ -102,9 +110,10 @@ def national_specialty_density(spark: SparkSession, data: Data) -> DataFrame:
     return indices.specialty_densities(read_supply(spark, data))
 
 
-def sufficiency_table(spark: SparkSession, data: Data) -> DataFrame:
-    """Each zone's supply rated against the recommended density and ranked within its specialty."""
-    return indices.sufficiency_ranking(read_supply(spark, data), read_table(spark, data, "specialty_families"))
+def sufficiency_table(spark: SparkSession, data: Data, *, specialty: str | None = None) -> DataFrame:
+    """Each zone's supply rated against the recommended density and ranked within its specialty, or the given one."""
+    supply = narrowed(read_supply(spark, data), specialty=specialty)
+    return indices.sufficiency_ranking(supply, read_table(spark, data, "specialty_families"))
 
 
 def staffing_projections(
@@ -115,17 +124,35 @@ def staffing_projections(
     return indices.project_staffing(plans, read_supply(spark, data), read_table(spark, data, "specialty_families"))
 
 
-def economic_opportunity_ranking(spark: SparkSession, data: Data) -> DataFrame:
-    """Per specialty, the towns ranked by wealth, growth and lack of competition."""
-    return indices.opportunity_ranking(materialize(read_supply(spark, data)))
+def economic_opportunity_ranking(
+    spark: SparkSession, data: Data, *, specialty: str | None = None, weights: OpportunityWeights = OpportunityWeights()
+) -> DataFrame:
+    """Per specialty, or for the given one, the towns ranked by wealth, growth and lack of competition."""
+    return narrowed(indices.opportunity_ranking(materialize(read_supply(spark, data)), weights), specialty=specialty)
+
 
+def opportunity_rank_stability(
+    spark: SparkSession,
+    data: Data,
+    *,
+    weights: OpportunityWeights = OpportunityWeights(),
+    weightings: Sequence[OpportunityWeights] = WEIGHTINGS_IN_TENTHS,
+) -> DataFrame:
+    """How far each town's rank for opening a practice depends on the weights of the opportunity index.
+
+    Beside its rank under ``weights`` stand its best, worst and mean rank under ``weightings``, and how often it leads.
+    """
+    return indices.rank_stability(materialize(read_supply(spark, data)), weights, weightings)
 
-def practice_site_ranking(spark: SparkSession, data: Data) -> DataFrame:
+
+def practice_site_ranking(
+    spark: SparkSession, data: Data, *, weights: OpportunityWeights = OpportunityWeights()
+) -> DataFrame:
     """Per specialty, where to open a practice: districts without a competitor, in the most attractive towns first."""
     offers = read_offers(spark, data)
     zones = offers.groupBy(*ZONE).agg(F.sum("nb_medecins").alias("nb_medecins"))
     supply = indices.with_supply(zones, read_table(spark, data, "town_population"))
-    return gaps.practice_sites(offers, indices.with_opportunity_index(supply))
+    return gaps.practice_sites(offers, indices.with_opportunity_index(supply, weights))
 
 
 def coverage_status(spark: SparkSession, data: Data) -> DataFrame:
@@ -133,9 +160,9 @@ def coverage_status(spark: SparkSession, data: Data) -> DataFrame:
     return _coverage(spark, data, materialize(read_zones(spark, data)))
 
 
-def medical_deserts(spark: SparkSession, data: Data) -> DataFrame:
-    """The large towns with next to nobody in a specialty, and how many practitioners each lacks."""
-    return indices.deserts(coverage_status(spark, data))
+def medical_deserts(spark: SparkSession, data: Data, *, specialty: str | None = None) -> DataFrame:
+    """The large towns with next to nobody in a specialty, or the given one, and how many practitioners each lacks."""
+    return indices.deserts(narrowed(coverage_status(spark, data), specialty=specialty))
 
 
 def coverage_map(spark: SparkSession, data: Data) -> DataFrame:
@@ -143,6 +170,15 @@ def coverage_map(spark: SparkSession, data: Data) -> DataFrame:
     return coverage_status(spark, data).join(town_centroids(spark, data), "ville").drop("seuil", "n_points")
 
 
+def distance_to_care(spark: SparkSession, data: Data) -> DataFrame:
+    """How far the centre of every town and district is from the nearest practitioner of each specialty.
+
+    It tells remote deserts from those served next door. Only positions inside the country count, and a centre is the
+    mean position of the place's practitioners. A specialty without any position has no distance.
+    """
+    return proximity.distances_to_care(read_table(spark, data, "practitioners"))
+
+
 def town_supply(spark: SparkSession, data: Data) -> DataFrame:
     """Each town's practitioners and its mean supply index over the specialties it has."""
     return towns.mean_supply(read_supply(spark, data))
@@ -163,16 +199,16 @@ def town_centroids(spark: SparkSession, data: Data) -> DataFrame:
     return towns.centroids(read_table(spark, data, "practitioners"))
 
 
-def town_profiles(spark: SparkSession, data: Data) -> DataFrame:
-    """Each town's fact sheet: size, generalist ratio, diversity, main specialties and best openings."""
+def town_profiles(spark: SparkSession, data: Data, *, town: str | None = None) -> DataFrame:
+    """Each town's fact sheet, or the given one's: size, generalist ratio, diversity, specialties and openings."""
     profiles = towns.profiles(materialize(read_supply(spark, data)), read_table(spark, data, "town_population"))
     figures = ("population", "nb_medecins", "nb_gen", "nb_spec_total", "rgs", "shannon")
-    return profiles.select("ville", *figures, "top_specialties", "top_opportunities")
+    return narrowed(profiles, town).select("ville", *figures, "top_specialties", "top_opportunities")
 
 
-def town_opportunities(spark: SparkSession, data: Data) -> DataFrame:
-    """Per town, all specialties ranked by how far they fall short of their national mean supply."""
-    return towns.opportunities(materialize(read_supply(spark, data)))
+def town_opportunities(spark: SparkSession, data: Data, *, town: str | None = None) -> DataFrame:
+    """Per town, or for the given one, all specialties ranked by how far they fall short of the national supply."""
+    return narrowed(towns.opportunities(materialize(read_supply(spark, data))), town)
 
 
 def town_vs_national(spark: SparkSession, data: Data) -> DataFrame:

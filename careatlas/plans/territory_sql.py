@@ -200,3 +200,22 @@ SELECT *, {_scaled('ism_moyen', *_IN_REQUEST)} AS ism_radar, {_scaled('ioe_moyen
        {_scaled('shannon', *_IN_REQUEST)} AS shannon_radar, {_scaled('rgs', *_IN_REQUEST)} AS rgs_radar
 FROM compared
 """
+
+OPPORTUNITY_RANK_STABILITY = f"""
+WITH {SUPPLY}, {_indexed('supply')},
+scored AS (
+    SELECT specialite_clean, ville, ioe, wealth, low_supply,
+           (wealth * pib_norm + low_supply * (1 - ism_norm) + (10 - wealth - low_supply) * croissance_norm) / 10
+           AS score
+    FROM indexed, range(11) AS first(wealth), range(11) AS second(low_supply)
+    WHERE wealth + low_supply <= 10
+),
+ranked AS (
+    SELECT *, 1 + len([other FOR other IN scores IF other > score + 1e-9]) AS rank_no
+    FROM (SELECT *, list(score) OVER (PARTITION BY specialite_clean, wealth, low_supply) AS scores FROM scored)
+)
+SELECT specialite_clean, ville, ioe, (min(rank_no) FILTER (wealth = 4 AND low_supply = 4))::INT AS base_rank,
+       min(rank_no)::INT AS best_rank, max(rank_no)::INT AS worst_rank, avg(rank_no) AS mean_rank,
+       (count(*) FILTER (rank_no = 1))::INT AS n_first
+FROM ranked GROUP BY ALL
+"""

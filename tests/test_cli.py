@@ -29,6 +29,13 @@ def test_lists_can_be_given_and_saved(spark, awkward, output):
     assert all(row["names"].startswith('["Dr M') for row in read_csv_parts(output, "id_collisions.csv"))
 
 
+def test_weights_and_lists_of_weights_are_options(spark, awkward, output):
+    options = ["--wealth", "1", "--low-supply", "0", "--growth", "0", "--weightings", "1,0,0", "2,0,0"]
+    assert main(["opportunity_rank_stability", awkward, *options, "--output", output, "--save", "json"]) == 0
+    ranks = read_json_lines(output, "opportunity_rank_stability.json")
+    assert ranks and all(row["best_rank"] == row["base_rank"] == row["worst_rank"] for row in ranks)
+
+
 def test_a_closed_gate_fails_a_strict_job_after_its_report(spark, awkward, output, capsys):
     assert main(["quality_gate", awkward, "--output", output, "--strict"]) == 1
     assert "closed: collisions of doctor_id is 5" in capsys.readouterr().err

@@ -17,6 +17,10 @@ from careatlas.cli import JOBS
         "load_raw_files",
         "link_listings",
         "town_reports",
+        "batch_load_ledger",
+        "files_to_directory",
+        "distance_to_care",
+        "search_by_pattern",
         "crawl_to_merged",
         "refresh_end_to_end",
         "stream_new_listings",

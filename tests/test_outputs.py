@@ -8,12 +8,17 @@ from pathlib import Path
 import pytest
 
 from careatlas import Catalog, MissingInputError
-from careatlas.operators.directory import search_by_pattern
-from careatlas.operators.paging import page_after
 from careatlas.plans import directory, directory_sql, reporting, reporting_sql, territory, territory_sql
-from careatlas.sources.tables import read_table
 from tests.support.awkward import BOM
-from tests.support.tables import assert_same_rows, load, read_csv_parts, read_json_lines, read_report, run_sql
+from tests.support.tables import (
+    assert_same_rows,
+    load,
+    read_csv_parts,
+    read_json_lines,
+    read_report,
+    run_sql,
+    write_tables,
+)
 
 
 def test_an_absent_directory_is_a_clear_error(spark, tmp_path):
@@ -55,9 +60,9 @@ def test_pages_are_written_with_full_rows_and_blanks_for_missing_values(spark, a
 
 
 def test_paging_by_last_id_walks_the_whole_directory(spark, awkward):
-    practitioners, seen = read_table(spark, awkward, "practitioners"), []
-    while page := page_after(practitioners, seen[-1] if seen else None, limit=70).collect():
-        seen += [row.row_id for row in page]
+    seen = []
+    while page := directory.directory_pages(spark, awkward, limit=70, after_row_id=max(seen, default=None)).first()[-1]:
+        seen += page
     assert seen == sorted(row["row_id"] for row in load(awkward, "practitioners"))
 
 
@@ -76,8 +81,26 @@ def test_a_search_exports_its_matches_and_counts_them_per_term(spark, awkward, o
 
 
 def test_a_search_by_pattern_ignores_case(spark, awkward):
-    found = search_by_pattern(read_table(spark, awkward, "practitioners"), r"^î\w+T$")
-    assert [row.row_id for row in found.collect()] == [5]
+    assert [row.row_id for row in directory.search_by_pattern(spark, awkward, text=r"^î\w+T$").collect()] == [5]
+
+
+def test_patterns_match_as_in_python_and_malformed_ones_are_reported(spark, data, output, tmp_path):
+    malformed = ["(", "*a", "[a", "\\"]
+    patterns = ["dent", "%", "dr. a", "^(orl|pédiatre)$", r"\bb\w{2,4}\b", "[éè].*e$"]
+    requests = [{"endpoint": "search", "search_text": text} for text in [*patterns, *malformed, " DENT ", "", None]]
+    folder = write_tables(tmp_path, user_requests=requests)
+    searches = Catalog(folder, {"practitioners": f"{data}/practitioners.parquet"})
+    fields = {"in_name": "nom_professionnel", "in_specialty": "specialite_clean", "in_town": "ville"}
+    expected = []
+    for row in load(data, "practitioners"):
+        for term in patterns:
+            flags = {flag: bool(re.search(term, (row[name] or "").lower())) for flag, name in fields.items()}
+            expected += [{"term": term, "row_id": row["row_id"], **flags}] if any(flags.values()) else []
+    assert_same_rows(directory.search_by_pattern(spark, searches, output), expected)
+    assert len(read_csv_parts(output, "matches.csv")) == len(expected)
+    report = read_json_lines(output, "matches_per_term.json")
+    assert {row["term"] for row in report if row["malformed"]} == set(malformed)
+    assert sum(row["matches"] for row in report) == len(expected)
 
 
 def test_gaps_for_a_single_town_come_with_their_chart(spark, awkward, output):

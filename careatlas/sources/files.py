@@ -42,15 +42,21 @@ class Files:
         self._fs.deleteOnExit(self._path(folder))
 
     def write_json(self, path: str, record: Any) -> None:
+        self.write_bytes(path, json.dumps(record, indent=2, ensure_ascii=False).encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         stream = self._fs.create(self._path(path), True)
         try:
-            stream.write(json.dumps(record, indent=2, ensure_ascii=False).encode())
+            stream.write(content)
         finally:
             stream.close()
 
     def read_json(self, path: str) -> Any:
+        return json.loads(self.read_bytes(path))
+
+    def read_bytes(self, path: str) -> bytes:
         stream = self._fs.open(self._path(path))
         try:
-            return json.loads(stream.readAllBytes())
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()

@@ -6,7 +6,12 @@ import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from importlib import resources
+from importlib.resources.abc import Traversable
+from io import BytesIO
+from threading import Lock
 from uuid import uuid4
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +19,9 @@ from careatlas.sources.files import Files
 
 log = logging.getLogger(__name__)
 
+_LIBRARY_ARCHIVE = "careatlas-library.zip"
+
+_shipping = Lock()
 _scoped_folders: ContextVar[list[str] | None] = ContextVar("scoped_folders", default=None)
 
 
@@ -74,6 +82,30 @@ def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return table
 
 
+def ship_library(spark: SparkSession) -> None:
+    """Send this library to the executors, once per application, so that they needn't have it installed."""
+    with _shipping:
+        if any(path.endswith(f"/{_LIBRARY_ARCHIVE}") for path in spark.sparkContext.listFiles):
+            return
+        content = BytesIO()
+        with ZipFile(content, "w") as archive:
+            for name, source in _modules(resources.files("careatlas"), "careatlas"):
+                archive.writestr(name, source)
+        folder = _new_folder(spark, "library")
+        files = Files(spark, folder)
+        files.write_bytes(f"{folder}/{_LIBRARY_ARCHIVE}", content.getvalue())
+        files.remove_at_exit(folder)
+        spark.sparkContext.addPyFile(files.uri(f"{folder}/{_LIBRARY_ARCHIVE}"))
+
+
+def _modules(package: Traversable, path: str) -> Iterator[tuple[str, bytes]]:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            yield from _modules(entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            yield f"{path}/{entry.name}", entry.read_bytes()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import ID, cut, even_ranges, flatten, join_runs, offsets_of
+from careatlas.llm.documents import map_batches
 from careatlas.llm.tokenizer import Vocabulary
 from careatlas.llm.word_table import BLOCK_WORDS, read_blocks, with_word_values, word_blocks
 
@@ -23,7 +24,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     """
     blocks = word_blocks(docs, vocabulary, lambda slots, offsets: [np.diff(offsets), slots], block_words)
     encoded = with_word_values(blocks, vocabulary.encode_words)
-    return encoded.mapInArrow(_ids_by_position, "doc_id bigint, ids array<int>, id_bytes binary")
+    return map_batches(encoded, _ids_by_position, "doc_id bigint, ids array<int>, id_bytes binary")
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -42,7 +43,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     is_first = F.coalesce("position", F.lit(0)) == 0
     stream = joined.select(F.when(is_first, F.col("row")).alias("row"), F.coalesce("piece", F.lit(b"")).alias("piece"))
     schema = stream.select("row", F.col("piece").cast("string").alias("text")).schema.toNullable()
-    return stream.mapInArrow(_concatenated, schema).select("row.*", "text")
+    return map_batches(stream, _concatenated, schema).select("row.*", "text")
 
 
 def _ids_by_position(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

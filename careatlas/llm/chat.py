@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from careatlas.llm.documents import whole_text
+from careatlas.llm.documents import map_batches, whole_text
 from careatlas.llm.templates import compile_template
 from careatlas.operators.joins import lookup
 from careatlas.operators.ordering import with_positions
@@ -91,6 +91,7 @@ def format_conversations(
 
     A null role or text is empty. Turns are ordered by ``turn``, those without one last, and ties by role and text.
     Repeated rows are repeated turns, and the rows without ``conv_id`` form one conversation. Other columns are ignored.
+    Texts of any length are rendered whole, and an empty table gives no rows.
     """
     render = compile_template(chat_format.template, chat_format.constants)
 
@@ -156,4 +157,4 @@ def _map_rows(rows: DataFrame, transform, schema: str) -> DataFrame:
         for some in batched(transform(given), _ROWS_PER_BATCH):
             yield pa.RecordBatch.from_pylist(list(some), arrow_schema)
 
-    return rows.mapInArrow(transformed, schema)
+    return map_batches(rows, transformed, schema)

@@ -1,10 +1,16 @@
-"""Column expressions and filters that the operators on documents share."""
+"""Column expressions and steps that the operators on documents share."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from uuid import uuid4
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from careatlas.sources.workspace import ship_library
+
+Batches = Iterator[pa.RecordBatch]
 
 
 def whole_text(column: Column | str = "text") -> Column:
@@ -29,6 +35,12 @@ def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
 
 
+def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` for a function that needs this library on the executors."""
+    ship_library(rows.sparkSession)
+    return rows.mapInArrow(transform, schema)
+
+
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body`` of ``value``, computed once. Spark would compute it anew for each element that a lambda visits."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -30,6 +30,7 @@ def exact_duplicates(
     Texts are equal if they are identical once each run of ASCII white space is one space; null equals empty. Of
     equal texts exactly one row is kept, the one with the smallest id. That holds for repeated rows too. A row without
     an id is kept only if no equal text has one, and then ``keep_id`` is null.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     return _grouped(docs, chunk_words, identifier_bytes).select(
         "row.key.doc_id",

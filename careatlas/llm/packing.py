@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of
-from careatlas.llm.documents import row_key, texts
+from careatlas.llm.documents import map_batches, row_key, texts
 from careatlas.llm.tokenizer import Vocabulary
 
 # The heuristic chooses among this many pieces at a time; its time per piece grows with this number.
@@ -63,7 +63,7 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pad_id: int =
     ids = F.coalesce(F.col("ids").cast("array<int>"), F.array())
     mask = F.concat(F.coalesce("loss_mask", F.array()), F.array_repeat(F.lit(True), F.size(ids)))
     columns = F.col("doc_id").cast("bigint"), ids.alias("ids"), F.slice(mask, 1, F.size(ids)).alias("loss_mask")
-    return _numbered(examples.select(*columns).mapInArrow(sequences, _SEQUENCE_SCHEMA))
+    return _numbered(map_batches(examples.select(*columns), sequences, _SEQUENCE_SCHEMA))
 
 
 def pack_documents(
@@ -73,6 +73,7 @@ def pack_documents(
 
     The texts are first dealt out by hash, so that each window gets a mix of lengths even where thousands of copies lie
     side by side. A null or empty text is just ``end_id``; otherwise as ``pack_examples``.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,7 +82,14 @@ def pack_documents(
             yield from _sequences(batch["doc_id"], ids, np.ones(len(ids), bool), offsets, limits, pad_id)
 
     mixed = texts(docs).withColumn("lot", F.xxhash64(row_key())).hint("rebalance", "lot").sortWithinPartitions("lot")
-    return _numbered(mixed.mapInArrow(sequences, _SEQUENCE_SCHEMA))
+    return _numbered(map_batches(mixed, sequences, _SEQUENCE_SCHEMA))
+
+
+def pieces(sequences: DataFrame) -> DataFrame:
+    """Packed sequences as a row per segment, with its ``sequence_id`` and its own ``ids``."""
+    first_byte, n_bytes = ((F.col(name) * ID.itemsize).cast("int") for name in ("offset", "length"))
+    segments = sequences.select("sequence_id", "input_ids", F.inline("segments"))
+    return segments.withColumn("ids", F.substring("input_ids", first_byte + 1, n_bytes)).drop("input_ids")
 
 
 def dot_product_bins(demands: np.ndarray, capacity: np.ndarray) -> list[list[int]]:
@@ -134,8 +142,8 @@ def _sequences(
     demands = np.stack([np.diff(cuts), np.ones(len(cuts) - 1), np.diff(loss_before[cuts])]).astype(np.int32)
     for first, stop in even_ranges(np.arange(len(cuts)), WINDOW_PIECES):
         bins = dot_product_bins(demands[:, first:stop], np.array(astuple(limits), np.int32))
-        pieces, bin_offsets = first + np.concatenate(bins), offsets_of(np.array([len(each) for each in bins]))
-        starts, (lengths, _, losses) = cuts[pieces], demands[:, pieces].astype(np.int64)
+        order, bin_offsets = first + np.concatenate(bins), offsets_of(np.array([len(each) for each in bins]))
+        starts, (lengths, _, losses) = cuts[order], demands[:, order].astype(np.int64)
         before = offsets_of(lengths)
         places = before[:-1] - np.repeat(before[bin_offsets[:-1]], np.diff(bin_offsets))
 

@@ -1,7 +1,8 @@
 """A quality classifier: random-indexing word vectors, pooled per document, feed a calibrated two-layer network."""
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
+from io import BytesIO
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from careatlas.llm import network
 from careatlas.llm.arrays import cut, flatten
 from careatlas.llm.documents import texts, whole_text
 from careatlas.llm.word_vectors import N_FEATURES, pooled, word_vectors
-from careatlas.sources.workspace import materialize
+from careatlas.sources.files import Files
+from careatlas.sources.workspace import materialize, ship_library
 
 TRAINING_ROWS = 40_000
 
@@ -33,6 +35,17 @@ class QualityModel:
         """The rows of ``docs``, with all their columns, whose score reaches ``threshold``. Nothing is shuffled."""
         return docs.where(self.score(docs.sparkSession) >= threshold)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model as one ``.npz`` file, to any store that Spark can reach."""
+        content = BytesIO()
+        np.savez(content, vectors=self.vectors, **asdict(self.network))
+        Files(spark, path).write_bytes(path, content.getvalue())
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "QualityModel":
+        arrays = dict(np.load(BytesIO(Files(spark, path).read_bytes(path))))
+        return cls(arrays.pop("vectors"), network.Network(**arrays))
+
 
 def train(docs: DataFrame, labels: DataFrame, training_rows: int = TRAINING_ROWS, seed: int = 0) -> QualityModel:
     """Learn word vectors from all of ``docs``, and the network from those with a ``label`` of 0 or 1 by ``doc_id``.
@@ -62,6 +75,7 @@ def _of_features(
     spark: SparkSession, vectors: np.ndarray, use: Callable[[np.ndarray], pa.Array], data_type: str, text: Column | str
 ) -> Column:
     """What ``use`` makes of the pooled word vectors of each text."""
+    ship_library(spark)
     shared = spark.sparkContext.broadcast(vectors)
 
     def of_texts(texts: pa.Array) -> pa.Array:

@@ -95,19 +95,17 @@ def near_duplicate_components(spark: SparkSession, data: str) -> DataFrame:
     return components.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
-def piece_manifest(docs: DataFrame) -> DataFrame:
-    """Pack documents into context-sized sequences, and list each piece with the checksum of its ids as packed."""
+def packed(docs: DataFrame) -> DataFrame:
+    """Pack documents into context-sized sequences, and give each piece its place, its ``ids`` and their checksum."""
     limits = packing.Limits(tokens=CONTEXT_TOKENS, loss_tokens=CONTEXT_TOKENS)
-    sequences = packing.pack_documents(docs, Vocabulary.load(), PACKING_END_ID, limits)
-    first_byte, n_bytes = ((F.col(name) * ID.itemsize).cast("int") for name in ("offset", "length"))
-    checksum = F.crc32(F.substring("input_ids", first_byte + 1, n_bytes)).alias("ids_crc32")
-    pieces = sequences.select("sequence_id", "input_ids", F.inline("segments"))
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    pieces = packing.pieces(packing.pack_documents(docs, Vocabulary.load(), PACKING_END_ID, limits))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def packed_pieces(spark: SparkSession, data: str) -> DataFrame:
     """Where each piece of each document lies in the packed sequences."""
-    return piece_manifest(read_documents(spark, data))
+    return packed(read_documents(spark, data)).drop("ids")
 
 
 def encoded_and_decoded(spark: SparkSession, data: str) -> DataFrame:

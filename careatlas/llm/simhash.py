@@ -4,6 +4,7 @@ A covering family is a set of bit masks of which, for any ``radius`` bits, at le
 fingerprints within the radius therefore agree under some mask and meet in that mask's table: no link is ever missed.
 """
 
+import json
 from collections.abc import Iterator
 from functools import reduce
 from itertools import islice, repeat
@@ -14,7 +15,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.documents import keep_rows, row_key, whole_text
+from careatlas.llm.documents import keep_rows, map_batches, row_key, whole_text
 from careatlas.operators.components import connected_components
 from careatlas.operators.joins import lookup
 from careatlas.sources.workspace import materialize
@@ -36,6 +37,7 @@ def near_duplicates(
     Documents are linked if their fingerprints differ in at most ``radius`` bits. A null, empty or blank text has the
     fingerprint 0 and is linked like any other. Repeated rows each get a row. Rows without an id link others as well;
     ``component_id`` is null only if no row of the component has an id.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     fingerprinted = _fingerprinted(docs, shingle_words)
     firsts = _first_rows(fingerprinted, radius, bucket_size)
@@ -91,9 +93,10 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: i
         raise ValueError(f"At radius {radius}, buckets can't be split below {2**radius} members")
     members, masks, buckets = fingerprints.select("fingerprint", F.lit(0).cast("bigint").alias("fixed")), [0], []
     while masks:
-        family = [{"fixed": fixed, "mask": mask} for fixed in masks for mask in set(covering_masks(radius, fixed))]
-        placed = members.join(F.broadcast(members.sparkSession.createDataFrame(pa.Table.from_pylist(family))), "fixed")
-        placed = placed.select("fingerprint", "mask", F.col("fingerprint").bitwiseAND(F.col("mask")).alias("bits"))
+        families = json.dumps({fixed: sorted(set(covering_masks(radius, fixed))) for fixed in masks})
+        family = F.from_json(F.lit(families), "map<string, array<bigint>>")[F.col("fixed").cast("string")]
+        placed = members.select("fingerprint", F.explode(family).alias("mask"))
+        placed = placed.withColumn("bits", F.col("fingerprint").bitwiseAND(F.col("mask")))
         crowded = materialize(placed.groupBy("mask", "bits").count().where(F.col("count") > bucket_size))
         sized = lookup(placed, crowded, ["mask", "bits"], spread_by="fingerprint")
         small = sized.where(F.col("count").isNull()).groupBy("mask", "bits")
@@ -110,7 +113,7 @@ def spanning_links(fingerprints: DataFrame, radius: int = RADIUS, bucket_size: i
             members = batch["members"].flatten().to_numpy()
             yield pa.record_batch({"left": roots, "right": members}).filter(roots != members)
 
-    return reduce(DataFrame.union, buckets).select("members").mapInArrow(links, "left bigint, right bigint")
+    return map_batches(reduce(DataFrame.union, buckets).select("members"), links, "left bigint, right bigint")
 
 
 def _roots(members: np.ndarray, radius: int) -> np.ndarray:
@@ -132,7 +135,7 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
 
     keyed = docs.select(row_key().alias("key"), whole_text().cast("binary").alias("text"))
     schema = keyed.select("key", F.lit(None).cast("bigint").alias("fingerprint")).schema
-    return materialize(keyed.mapInArrow(fingerprints, schema))
+    return materialize(map_batches(keyed, fingerprints, schema))
 
 
 def _first_rows(fingerprinted: DataFrame, radius: int, bucket_size: int) -> DataFrame:

@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from careatlas.llm.arrays import ID, cut, flatten, offsets_of
+from careatlas.llm.documents import map_batches
 from careatlas.llm.tokenizer import Vocabulary
 from careatlas.llm.word_table import BLOCK_WORDS, read_blocks, with_word_values, word_blocks
 
@@ -18,13 +19,14 @@ def count_tokens(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLO
     The pieces of each distinct pre-token of the corpus are counted once, and only those counts travel back to the
     documents. A null or empty text has 0 of both, and a special token's string in a text counts as that one token.
     Repeated rows and rows without an id are counted like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
 
     def piece_counts(words: pa.Array) -> pa.Array:
         return cut(vocabulary.count_pieces(words), np.arange(len(words) + 1))
 
     blocks = with_word_values(word_blocks(docs, vocabulary, _frequencies, block_words), piece_counts)
-    return blocks.mapInArrow(_weighted_sums, "doc_id bigint, n_bytes bigint, n_tokens bigint")
+    return map_batches(blocks, _weighted_sums, "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 def _frequencies(slots: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import ID, cut, flatten, offsets_of, pack, slices, unpack
-from careatlas.llm.documents import row_key, texts
+from careatlas.llm.documents import map_batches, row_key, texts
 from careatlas.llm.grammar import Grammar, compress
 from careatlas.llm.tokenizer import Vocabulary
 
@@ -38,7 +38,8 @@ def write_tokens(
 
     A null or empty text is just ``end_id``. Repeated rows are each written, rows that share an id are ordered by a
     hash of their text, and rows without an id come last. A shard holds up to about ``shard_tokens`` ids; a longer
-    document makes a longer shard. An empty table gives an empty store. An existing store is never replaced.
+    document makes a longer shard. Other columns are ignored, and an empty table gives an empty store. An existing
+    store is never replaced.
     """
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -59,7 +60,7 @@ def write_tokens(
             )
             written += len(ids)
 
-    compressed = texts(docs).orderBy(row_key()).mapInArrow(shards, _SHARD_SCHEMA)
+    compressed = map_batches(texts(docs).orderBy(row_key()), shards, _SHARD_SCHEMA)
     options = {"parquet.block.row.count.limit": "1", "parquet.enable.dictionary": "false"}
     compressed.withColumn("run", F.spark_partition_id()).write.options(**options).parquet(f"{folder}/shards")
 
@@ -78,7 +79,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
             ids = cut(grammar.expand(0, offsets[-1]), offsets)
             yield pa.record_batch({"doc_id": members.field("doc_id"), "start": shard_start + offsets[:-1], "ids": ids})
 
-    return _placed_shards(spark, folder).mapInArrow(documents, "doc_id bigint, start bigint, ids binary")
+    return map_batches(_placed_shards(spark, folder), documents, "doc_id bigint, start bigint, ids binary")
 
 
 def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataFrame:
@@ -100,7 +101,7 @@ def read_range(spark: SparkSession, folder: str, start: int, stop: int) -> DataF
     first_run, last_run = _runs(spark, folder).select(run_at(start), run_at(stop - 1)).first()
     overlaps = F.greatest("start", F.lit(start)) < F.least(F.col("start") + F.col("n_tokens"), F.lit(stop))
     shards = _placed_shards(spark, folder).where(F.col("run").between(first_run, last_run) & overlaps)
-    return shards.mapInArrow(parts, "doc_id bigint, start bigint, ids binary")
+    return map_batches(shards, parts, "doc_id bigint, start bigint, ids binary")
 
 
 def _stored_shards(spark: SparkSession, folder: str) -> DataFrame:

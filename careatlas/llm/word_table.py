@@ -20,12 +20,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of, pack, unpack
-from careatlas.llm.documents import texts
+from careatlas.llm.documents import map_batches, texts
 from careatlas.llm.tokenizer import Vocabulary
+from careatlas.sources.sizing import is_stored, size_in_bytes
 from careatlas.sources.workspace import materialize_bucketed, shuffle_partitions
 
 BLOCK_WORDS = 6_000_000
+
+# There are this many buckets of words per shuffle partition, and at least one for so many bytes of a stored corpus.
 BUCKETS_PER_PARTITION = 4
+CORPUS_BYTES_PER_BUCKET = 256 << 20
 
 # What a block keeps of its documents, given the slots of all their words and each document's offset among those.
 Layout = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
@@ -45,6 +49,8 @@ class Block(NamedTuple):
 def word_blocks(docs: DataFrame, vocabulary: Vocabulary, layout: Layout, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Split the texts into pre-tokens and store them as blocks of up to about ``block_words``, bucketed by block."""
     n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
+    if is_stored(docs) and docs.inputFiles():
+        n_buckets = max(n_buckets, size_in_bytes(docs) // CORPUS_BYTES_PER_BUCKET)
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -54,7 +60,7 @@ def word_blocks(docs: DataFrame, vocabulary: Vocabulary, layout: Layout, block_w
 
     document = F.struct("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"))
     words = texts(docs).select(document.alias("document"), vocabulary.pre_tokens(F.col("text")).alias("words"))
-    numbered = words.mapInArrow(blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
+    numbered = map_batches(words, blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
     return materialize_bucketed(numbered, "block")
 
 
@@ -62,7 +68,7 @@ def with_word_values(blocks: DataFrame, compute: Callable[[pa.Array], pa.Array])
     """Join to each block what ``compute`` gives for its words: for each word, some little-endian 32-bit integers.
 
     ``compute`` sees each distinct word of the corpus once. A task holds the distinct words of one bucket at a time,
-    and there are ``BUCKETS_PER_PARTITION`` buckets for each of ``spark.sql.shuffle.partitions``.
+    and the blocks' lists stream past them.
     """
 
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,6 +96,7 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
             by_bucket = pa.chunked_array([_unpack_runs(answer, ID) for answer in answers.as_py() or ()], pa.binary())
             places = np.argsort(np.argsort(buckets, kind="stable"))
             yield Block(documents.values, layout, by_bucket.combine_chunks().take(places))
+            pa.default_memory_pool().release_unused()
 
 
 def _block(rows: pa.RecordBatch, layout: Layout, n_buckets: int) -> pa.RecordBatch:

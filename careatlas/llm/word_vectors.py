@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from careatlas.llm.arrays import ID, even_ranges, flatten, pack, split_runs, unpack
-from careatlas.llm.documents import whole_text
+from careatlas.llm.documents import map_batches, whole_text
 
 TABLE_ROWS = 1 << 15
 DIMENSIONS = 128
@@ -41,7 +41,7 @@ def word_vectors(docs: DataFrame) -> np.ndarray:
         yield pa.record_batch({"stripe": batch["stripe"][:1], "sums": [total.astype(np.float32).tobytes()]})
 
     schema = "stripe bigint, sums binary"
-    partial = docs.select(whole_text().alias("text")).mapInArrow(_context_sums, schema)
+    partial = map_batches(docs.select(whole_text().alias("text")), _context_sums, schema)
     contexts = np.zeros((TABLE_ROWS, DIMENSIONS), np.float32)
     for stripe, sums in partial.groupBy("stripe").applyInArrow(add_up, schema).collect():
         contexts.reshape(_STRIPES, -1)[stripe] = np.frombuffer(sums, np.float32)

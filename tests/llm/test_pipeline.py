@@ -45,7 +45,7 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, ids_of):
     assert {doc_id for doc_id, text in GOOD + PLANTED if texts.get(doc_id, text) != text} == {3003}
     for piece in results["packing"]:
         piece_ids = [*ids_of(texts[piece.doc_id]), 0][piece.start : piece.start + piece.length]
-        assert piece.ids_crc32 == zlib.crc32(np.array(piece_ids, ID))
+        assert piece.ids == np.array(piece_ids, ID).tobytes() and piece.ids_crc32 == zlib.crc32(piece.ids)
 
 
 def test_an_empty_corpus(spark, no_docs, tmp_path):

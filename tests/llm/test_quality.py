@@ -60,7 +60,7 @@ def test_the_network_learns_what_no_line_separates():
     assert ((fitted.probabilities(features[2000:]) > 0.5) == labels[2000:]).mean() > 0.95
 
 
-def test_odd_rows_and_odd_labels(spark):
+def test_odd_rows_and_odd_labels(spark, output):
     good = [(number, prose(number, 100)) for number in range(1000, 1040)]
     junk = [(number, prose(number, 100).upper().replace(" ", "!! ")) for number in range(2000, 2040)]
     labels = [*((number, 1) for number, _ in good[:30]), *((number, 0) for number, _ in junk[:30])]
@@ -72,7 +72,8 @@ def test_odd_rows_and_odd_labels(spark):
     assert in_order(row[:2] for row in scored) == in_order(ODD_ROWS + good + junk)
     assert all(0 <= score <= 1 for _, _, score in scored)
     assert len({round(score, 9) for _, text, score in scored if text in (None, "", " ")}) == 1
-    accepted = model.accepted(docs, 0.3)
+    model.save(spark, output)
+    accepted = quality.QualityModel.load(spark, output).accepted(docs, 0.3)
     assert accepted.dtypes == docs.dtypes
     assert {row.doc_id for row in accepted.collect()} & set(range(1000, 3000)) == set(range(1000, 1040))
 

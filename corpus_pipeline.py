@@ -37,8 +37,8 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode and pack the documents, and list where each of their pieces lies."""
-    return queries.piece_manifest(docs)
+    """Encode and pack the documents: a row per piece with its ids, sequence by sequence and in order."""
+    return queries.packed(docs)
 
 
 STAGES = [

@@ -11,8 +11,12 @@ from careatlas.llm.arrays import ID, cut, even_ranges, flatten, join_runs, offse
 from careatlas.llm.documents import map_batches
 from careatlas.llm.tokenizer import Vocabulary
 from careatlas.llm.word_table import BLOCK_WORDS, read_blocks, with_word_values, word_blocks
+from careatlas.sources.workspace import materialize
 
-_WORDS_PER_BATCH = 250_000
+_WORDS_PER_BATCH = 100_000
+
+# Ids are joined this many to a row, since handing a row to Python costs many times more than joining it.
+_IDS_PER_ROW = 8
 
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WORDS) -> DataFrame:
@@ -21,6 +25,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, block_words: int = BLOCK_WOR
     Spark splits the texts into words, each distinct word of the corpus is encoded once, and its ids are joined back
     to every position at which it stands. No special token is added, but one's string in a text becomes its id. A null
     or empty text has no ids. Repeated rows and rows without an id are encoded like any other.
+    Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
     blocks = word_blocks(docs, vocabulary, lambda slots, offsets: [np.diff(offsets), slots], block_words)
     encoded = with_word_values(blocks, vocabulary.encode_words)
@@ -34,14 +39,20 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     row's pieces stay together and in order. As in the library, unknown ids are skipped and bytes that aren't UTF-8
     become U+FFFD. Null ids are skipped too, and a null or empty list gives the empty text.
     """
-    pieces = vocabulary.pieces()
-    table = pa.table({"id": np.arange(len(pieces), dtype=np.int32), "piece": pa.array(pieces, pa.binary())})
+    pieces = pa.array(vocabulary.pieces(), pa.binary())
+    known = pa.table({"id": np.arange(len(pieces), dtype=np.int32), "piece": pieces})
+    table = materialize(encoded.sparkSession.createDataFrame(known).coalesce(1))
     others = encoded.drop("ids", "text")
     row = F.struct(*(encoded[f"`{name.replace('`', '``')}`"] for name in others.columns))
-    ids = encoded.select(row.alias("row"), F.posexplode_outer("ids").alias("position", "id"))
-    joined = ids.join(F.broadcast(encoded.sparkSession.createDataFrame(table)), "id", "left")
-    is_first = F.coalesce("position", F.lit(0)) == 0
-    stream = joined.select(F.when(is_first, F.col("row")).alias("row"), F.coalesce("piece", F.lit(b"")).alias("piece"))
+    firsts = F.sequence(F.lit(1), F.greatest(F.size("ids"), F.lit(1)), F.lit(_IDS_PER_ROW))
+    groups = F.transform(firsts, lambda first: F.slice("ids", first, _IDS_PER_ROW))
+    grouped = encoded.select(row.alias("row"), groups.alias("groups"))
+    joined = grouped.select("row", F.posexplode_outer("groups").alias("position", "ids"))
+    lanes = [f"piece_{lane}" for lane in range(_IDS_PER_ROW)]
+    for lane, name in enumerate(lanes):
+        joined = joined.withColumn("id", F.get("ids", lane)).join(F.broadcast(table.toDF("id", name)), "id", "left")
+    piece = F.concat(*(F.coalesce(name, F.lit(b"")) for name in lanes))
+    stream = joined.select(F.when(F.col("position") == 0, F.col("row")).alias("row"), piece.alias("piece"))
     schema = stream.select("row", F.col("piece").cast("string").alias("text")).schema.toNullable()
     return map_batches(stream, _concatenated, schema).select("row.*", "text")
 

@@ -5,6 +5,8 @@ A text is a set of weighted terms: its words, split at ASCII white space and wit
 the sum of the smaller weights over the sum of the larger ones. A fingerprint is a row of such samples, 32 bits each.
 """
 
+from collections.abc import Mapping
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -14,29 +16,38 @@ from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import ID, cut, even_ranges, flatten
 from careatlas.llm.documents import whole_text
+from careatlas.sources.workspace import ship_library
 
 SAMPLES = 128
 
-_TEXT_BYTES_AT_ONCE = 4 << 20
+_TEXT_BYTES_AT_ONCE = 6 << 20
 
 
-def with_fingerprint(
-    rows: DataFrame, text: str = "text", name: str = "fingerprint", samples: int = SAMPLES, seed: int = 0
+def with_fingerprints(
+    rows: DataFrame, columns: Mapping[str, str] | None = None, samples: int = SAMPLES, seed: int = 0
 ) -> DataFrame:
-    """Add the binary fingerprint of each whole ``text`` as the column ``name``, replacing one of that name.
+    """Add or replace a binary ``fingerprint`` of each whole ``text``, or as ``columns`` maps new names to texts.
 
     It depends on nothing but the text, so equal texts have equal fingerprints in any table, and nothing is shuffled.
-    A null, empty or blank text has a fingerprint of zeros.
+    Several columns, such as the revisions of a document, share the draws for their terms. A null, empty or blank
+    text has a fingerprint of zeros. Every row stays, repeated or not, with its other columns; no id is needed.
     """
-
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        signatures = np.zeros((len(texts), samples), ID)
-        for first, stop in even_ranges(flatten(texts)[1], _TEXT_BYTES_AT_ONCE):
-            signatures[first:stop] = _signatures(texts[first:stop], samples, seed)
-        return cut(signatures.ravel(), np.arange(len(texts) + 1) * samples)
-
-    # The flag keeps the optimizer from copying the call into each expression that uses the column.
-    return rows.withColumn(name, F.arrow_udf(fingerprints, "binary").asNondeterministic()(whole_text(text)))
+    ship_library(rows.sparkSession)
+    columns = columns or {"fingerprint": "text"}
+
+    def fingerprints(*texts: pa.Array) -> pa.Array:
+        signatures = np.zeros((len(texts[0]), len(texts), samples), ID)
+        for first, stop in even_ranges(sum(flatten(column)[1] for column in texts), _TEXT_BYTES_AT_ONCE):
+            distinct = pa.concat_arrays([column[first:stop] for column in texts]).dictionary_encode()
+            places = distinct.indices.to_numpy().reshape(len(texts), -1).T
+            signatures[first:stop] = _signatures(distinct.dictionary, samples, seed)[places]
+        return cut(signatures.ravel(), np.arange(len(signatures) + 1) * len(texts) * samples)
+
+    # The flag keeps the optimizer from copying the call into each expression that uses a fingerprint.
+    side_by_side = F.arrow_udf(fingerprints, "binary").asNondeterministic()(*map(whole_text, columns.values()))
+    carrier, size = next(iter(columns)), samples * ID.itemsize
+    parts = {name: F.substring(carrier, 1 + place * size, size) for place, name in enumerate(columns)}
+    return rows.withColumn(carrier, side_by_side).withColumns(parts)
 
 
 def likeness(first: Column, second: Column) -> Column:

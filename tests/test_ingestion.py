@@ -172,6 +172,9 @@ def test_site_b_appends_profiles_with_new_ids_once(spark, data, output):
 def test_site_b_follows_only_the_chosen_listings_up_to_a_limit(spark, awkward, output):
     added = ingestion.ingest_site_b(spark, awkward, output, specialties=["dentiste"], towns=["belport"], resume=False)
     assert [row.profile_url for row in added.collect()] == [f"{B}/medecin/x/y/dr-oneil-7"]
+    listed = {row["url"] for row in load(awkward, "page_captures") if (row["site"], row["kind"]) == ("b", "listing")}
+    followed = {url for url in listed if "/medecin/dentiste/belport" in url}
+    assert read_report(output, "progress.json")["total"] == len(followed) < len(listed)
     assert ingestion.ingest_site_b(spark, awkward, output, limit=2).count() == 2
     assert read_report(output, "progress.json")["doctors"] == 3
 

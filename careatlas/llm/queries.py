@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from careatlas.llm import bpe, exact_dedup, packing, pseudonyms, quality, simhash, token_counts, token_store
 from careatlas.llm.arrays import ID
 from careatlas.llm.tokenizer import Vocabulary
+from careatlas.sources.sizing import spread
 from careatlas.sources.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -22,7 +23,7 @@ _PUBLIC_SECRET = "for trials only"
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
-    return spark.read.parquet(f"{data}/documents.parquet")
+    return spread(spark.read.parquet(f"{data}/documents.parquet"))
 
 
 def stored_tokens(spark: SparkSession, data: str, output: str | None = None) -> DataFrame:

@@ -32,7 +32,9 @@ def row_key() -> Column:
 def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``row_key`` in the only column of ``keys``."""
     key = f"key_{uuid4().hex}"
-    return docs.withColumn(key, row_key()).dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
+    # Unless the types agree even in nullability, the join casts the key and shuffles the documents a second time.
+    keyed = docs.withColumn(key, row_key().cast(keys.schema[0].dataType))
+    return keyed.dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -63,6 +63,11 @@ def test_dropping_keeps_whole_rows(spark):
     assert in_order([row.doc_id] for row in rows) == in_order([row[0]] for row in brute_force(ROWS) if row[3])
 
 
+def test_dropping_moves_the_documents_once(spark, sample, without_broadcasts, capsys):
+    drop_exact_duplicates(queries.read_documents(spark, sample)).explain("formatted")
+    assert len(re.findall(r"\) Exchange\nInput .*(?:source|valueSet)", capsys.readouterr().out)) == 1
+
+
 def test_empty_table(no_docs):
     assert exact_duplicates(no_docs).collect() == drop_exact_duplicates(no_docs).collect() == []
 

@@ -1,8 +1,8 @@
 """Replace personal data in texts by pseudonyms of the same format, in Spark's own functions.
 
 A candidate is found by its shape, validated, and then permuted under a secret among the valid values of its format.
-So equal values get equal pseudonyms in every document and every run, different values never share one, and no table
-of values is built or shuffled.
+So equal values get equal pseudonyms in every document and every run, different values get different ones, and no
+table of values is built or shuffled.
 
 ======== ============================================== ===========================================================
 kind     must be                                        keeps

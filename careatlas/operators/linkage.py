@@ -15,19 +15,8 @@ def link_rows(stacked: DataFrame) -> DataFrame:
     Rows with one name and town are a single vertex from the start, and only a link that several such vertices
     share makes edges: a star to one of them, never all pairs. The graph is thus far smaller than the listings.
     """
-    name, link = F.col("name"), F.col("link")
-    # Folded names hold no spaces, so the three kinds of vertex can't be mistaken for each other.
-    vertex = (
-        F.when(name != "", F.concat_ws(" ", name, "town"))
-        .when(link != "", F.concat(F.lit(" link "), link))
-        .otherwise(F.concat_ws(" ", F.lit(" row"), "site", "row_id"))
-    )
-    keyed = stacked.withColumns(
-        {"name": fold_tight("nom_professionnel"), "town": fold("ville"), "link": trim("profile_url")}
-    )
-    rows = materialize(keyed.select("site", "row_id", "link", vertex.alias("vertex")))
-
-    linked = rows.where(link != "")
+    rows = _with_vertices(stacked)
+    linked = rows.where(F.col("link") != "")
     hubs = (
         linked.groupBy("link")
         .agg(F.min("vertex").alias("hub"), F.max("vertex").alias("last"))
@@ -51,3 +40,21 @@ def link_rows(stacked: DataFrame) -> DataFrame:
         F.coalesce("first.row_id", "row_id").alias("group_row_id"),
         F.coalesce("size", F.lit(1)).alias("group_size"),
     )
+
+
+def _with_vertices(stacked: DataFrame) -> DataFrame:
+    """Each row's ``link`` and its ``vertex``, an integer that it shares with the rows of the same name and town.
+
+    Names are shuffled here and never again. A row without a name is a vertex of its own.
+    """
+    folded = stacked.withColumns({"name": fold_tight("nom_professionnel"), "town": fold("ville")})
+    serial = F.monotonically_increasing_id().alias("serial")
+    rows = materialize(folded.select("site", "row_id", "name", "town", trim("profile_url").alias("link"), serial))
+    namesakes = (
+        rows.where(F.col("name") != "")
+        .groupBy("name", "town")
+        .agg(F.min("serial").alias("first"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+    )
+    named = lookup(rows, namesakes.drop("size"), ["name", "town"], spread_by="serial")
+    return materialize(named.select("site", "row_id", "link", F.coalesce("first", "serial").alias("vertex")))

@@ -58,6 +58,20 @@ class Cipher:
 
         return let(ranges, lambda ranges: network(ranges["low"], ranges["size"]))
 
+    def permute_below(self, number: Column, size: Column) -> Column:
+        """Map an integer from 0 up to ``size`` to another, even where that size isn't a product of two ranges.
+
+        The largest square among the numbers is permuted twice, counted once from each end, which reaches them all.
+        """
+        side = F.floor(F.sqrt(size))
+        square = F.array_repeat(F.struct(F.lit(0).cast("bigint").alias("low"), side.alias("size")), 2)
+
+        def permuted_and_mirrored(old: Column, _: Column) -> Column:
+            new = let(self.permute(F.array(F.floor(old / side), old % side), square), lambda at: at[0] * side + at[1])
+            return size - 1 - F.when(old < side * side, new).otherwise(old)
+
+        return size - 1 - F.aggregate(F.lit([1, 2]), number.cast("bigint"), permuted_and_mirrored)
+
     def permute_within(self, values: Column, classes: Sequence[Range]) -> Column:
         """Map an array of integers to another in which each lies in the same one of ``classes`` as before."""
 

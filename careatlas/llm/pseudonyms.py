@@ -32,12 +32,22 @@ _DIGITS = ("09",)
 _ALPHANUMERIC = ("09", "az", "AZ", "àö", "ÀÖ")
 _HEXADECIMAL_OR_NOT = ("09", "af", "gz", "AF", "GZ")
 
-# The years 1900 to 2099 have exactly 17 x 4297 days.
-_FIRST_DAY, _DAY_BLOCKS, _BLOCK_DAYS = date(1900, 1, 1), 17, 4297
+_FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
+_MONTHS = 12 * (_LAST_DAY.year - _FIRST_DAY.year + 1)
+
+# A month's first twelve days are early: their number could be mistaken for a month's.
+_EARLY_DAYS = 12 * _MONTHS
+_LATE_DAYS = (_LAST_DAY - _FIRST_DAY).days + 1 - _EARLY_DAYS
 
 # The first layout that reads a date counts, so 03/04/2020 is in April and 12/25/2020 in December.
-_DATE_LAYOUTS = ("yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "d MMMM yyyy", "MMMM d, yyyy")
-_MONTH = "(?:January|February|March|April|May|June|July|August|September|October|November|December)"
+_DATE_LAYOUTS = (
+    *("yyyy-MM-dd", "yyyy/MM/dd"),
+    *("dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy", "dd-MM-yyyy", "MM-dd-yyyy"),
+    *("d.M.yyyy", "d/M/yyyy", "M/d/yyyy"),
+    *("d MMMM yyyy", "MMMM d, yyyy", "d MMM yyyy", "MMM d, yyyy"),
+)
+_MONTH_NAMES = "January February March April May June July August September October November December".split()
+_MONTH = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTH_NAMES)})"
 
 _ACCESS_KEY_PREFIX = "AKIA"
 
@@ -57,7 +67,7 @@ def pseudonymize(docs: DataFrame, secret: str, findings: str | None = None) -> D
 
 
 def restore(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo ``pseudonymize``. Only a month-first date can come back wrong, where its pseudonym also reads day first."""
+    """Undo ``pseudonymize``. A date comes back as the same day, but perhaps padded or abbreviated differently."""
     return docs.withColumn("text", _rewritten(F.col("text"), secret, backwards=True)["text"])
 
 
@@ -148,13 +158,39 @@ def _ssn(value: Column, cipher: Cipher) -> Column:
     return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), let(permuted, written))
 
 
+def _is_early(day: Column) -> Column:
+    return F.dayofmonth(day) <= 12
+
+
+def _day_number(day: Column) -> Column:
+    """How many early days precede an early day, or how many late days a late one."""
+    months = 12 * (F.year(day) - _FIRST_DAY.year) + F.month(day) - 1
+    among_late = F.datediff(day, F.lit(_FIRST_DAY)) - 12 * (months + 1)
+    return F.when(_is_early(day), 12 * months + F.dayofmonth(day) - 1).otherwise(among_late)
+
+
+def _early_day(number: Column) -> Column:
+    return F.date_add(F.add_months(F.lit(_FIRST_DAY), (number / 12).cast("int")), number % 12)
+
+
+def _late_day(number: Column) -> Column:
+    """The mean length of the months tells this day's month to within one."""
+    month = (number * _MONTHS / _LATE_DAYS).cast("int")
+    near = F.transform(F.sequence(month, month + 2), lambda begun: F.date_add(F.lit(_FIRST_DAY), number + 12 * begun))
+    return F.get(F.filter(near, lambda day: ~_is_early(day) & (_day_number(day) == number)), 0)
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
+    """Early and late days are permuted apart, so a date that can only be read month first stays such a date."""
+
+    def permuted(day: Column) -> Column:
+        size = F.when(_is_early(day), _EARLY_DAYS).otherwise(_LATE_DAYS)
+        number = cipher.permute_below(_day_number(day), size).cast("int")
+        new_day = let(number, lambda new: F.when(_is_early(day), _early_day(new)).otherwise(_late_day(new)))
+        return F.when(day.between(_FIRST_DAY, _LAST_DAY), new_day)
+
     def in_layout(layout: Column) -> Column:
-        day = F.datediff(F.try_to_timestamp(value, layout), F.lit(_FIRST_DAY))
-        fields = F.array(F.floor(day / _BLOCK_DAYS), day % _BLOCK_DAYS)
-        permuted = cipher.permute(fields, range_table([(0, _DAY_BLOCKS - 1), (0, _BLOCK_DAYS - 1)]))
-        new_day = F.date_add(F.lit(_FIRST_DAY), let(permuted, lambda new: new[0] * _BLOCK_DAYS + new[1]).cast("int"))
-        return F.when(day.between(0, _DAY_BLOCKS * _BLOCK_DAYS - 1), F.call_function("date_format", new_day, layout))
+        return F.call_function("date_format", let(F.try_to_timestamp(value, layout).cast("date"), permuted), layout)
 
     readable = F.filter(F.lit(list(_DATE_LAYOUTS)), lambda layout: F.try_to_timestamp(value, layout).isNotNull())
     return let(F.get(readable, 0), in_layout)
@@ -208,7 +244,7 @@ _FORMATS = {
     "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
     "date": (
         r"\d{4}-\d\d-\d\d(?!\d)|"
-        + _number(r"\d{4}/\d\d/\d\d", r"\d\d[./]\d\d[./]\d{4}", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}"),
+        + _number(r"\d{4}/\d\d/\d\d", r"(?:\d\d?[./-]){2}\d{4}", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}"),
         _date,
     ),
     "ip": (_number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip),

@@ -9,7 +9,7 @@ from careatlas.functions import urls
 from careatlas.functions.address import lacks_address
 from careatlas.functions.text import first_group
 from careatlas.operators import extraction
-from careatlas.operators.joins import lookup, not_in
+from careatlas.operators.joins import lookup, not_in, sieved
 from careatlas.operators.ordering import first_per_key, last_per_key
 from careatlas.sources.workspace import materialize
 from careatlas.vocabulary import GENERALIST, UNSPECIFIED
@@ -46,6 +46,13 @@ def first_cards(search_cards: DataFrame) -> DataFrame:
     return firsts.fillna({"profile_url": "", "specialite": GENERALIST, "ville": UNSPECIFIED})
 
 
+def worth_parsing(captures: DataFrame, site: str, links: DataFrame) -> DataFrame:
+    """The latest successful capture of each ``profile_url`` in ``links``, and few others; no page is read to choose."""
+    pages = extraction.fetched(captures, site, "profile")
+    latest = last_per_key(pages.select(F.col("url").alias("profile_url"), *RECENCY), ["profile_url"], RECENCY)
+    return sieved(pages, latest.join(links.select("profile_url").distinct(), "profile_url", "left_semi"), "capture_id")
+
+
 def latest_profiles(captures: DataFrame) -> DataFrame:
     """Address and position on the latest successful capture of each of site a's profiles."""
     details = extraction.profile_details(captures).select(F.col("url").alias("profile_url"), *RECENCY, *PROFILE_FIELDS)
@@ -62,10 +69,11 @@ def site_a_deep_rows(captures: DataFrame) -> DataFrame:
 def enriched_listing(listing: DataFrame, captures: DataFrame) -> DataFrame:
     """Site a's listing, completed from the profiles where it lacks an address, with each row's ``outcome``.
 
-    Rows that have an address pass by the join.
+    Rows that have an address pass by the join, and their profiles aren't parsed.
     """
     lacking = lacks_address("adresse_complete", "ville")
-    profiles = latest_profiles(captures).select("profile_url", F.struct(*PROFILE_FIELDS).alias("_profile"))
+    needed = worth_parsing(captures, "a", listing.where(lacking))
+    profiles = latest_profiles(needed).select("profile_url", F.struct(*PROFILE_FIELDS).alias("_profile"))
     outcome = (
         F.when(F.isnull("_profile"), "no_page")
         .when(F.isnull("_profile.adresse_complete"), "not_found")
@@ -102,7 +110,8 @@ def site_b_rows(
         # A link without an id stands for itself: it equals no id, and such links don't pile up under null.
         identified = links.withColumn("profile_id", F.coalesce(urls.profile_id("profile_url"), "profile_url"))
         links = not_in(identified, stored_profile_ids(stored), ["profile_id"])
-    records = extraction.profile_records(captures).withColumnRenamed("url", "profile_url")
+    links = materialize(links)
+    records = extraction.profile_records(worth_parsing(captures, "b", links)).withColumnRenamed("url", "profile_url")
     return last_per_key(records, ["profile_url"], RECENCY).join(links, "profile_url", "left_semi")
 
 

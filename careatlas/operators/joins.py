@@ -17,6 +17,9 @@ MOST_HOT_KEYS = 1_000
 # Into how many fragments a dimension such as the specialties is cut to meet the rows of a grid.
 DIMENSION_FRAGMENTS = 32
 
+# The most 64-bit words that the bitmap of a sieve has, which with their numbers take 8 MB.
+SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -71,6 +74,19 @@ def unseen(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFram
     return batch.join(known, list(keys), "left_anti")
 
 
+def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """All rows whose ``key`` is in ``wanted``, and a few others, to spare costly work without shuffling the rows.
+
+    The keys are hashed into a bitmap of bounded size, which is broadcast. The more keys, the more other rows pass.
+    """
+    hashed = F.xxhash64(key)
+    word = F.pmod(F.shiftright(hashed, 6), F.lit(SIEVE_WORDS))
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(hashed, F.lit(64)).cast("int"))
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def with_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Repeat each row for every row of a dimension, so that absent combinations get a row too.
 

@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from careatlas.cli import JOBS
-from careatlas.operators import merging, raw_files
+from careatlas.operators import ingestion, joins, merging, raw_files
 from careatlas.plans import cleaning
 from careatlas.plans.merging import read_stacked
 from careatlas.sources.tables import read_table
+from tests.support import naive_pages
 
 
 @pytest.fixture
@@ -65,6 +66,26 @@ def test_the_yield_of_all_kinds_of_page_takes_one_pass(spark, large, plan_of):
     assert not re.search(r"\) Exchange\nInput .*html", plan)
 
 
+def test_only_the_latest_capture_of_a_wanted_profile_is_parsed(spark, sample, plan_of):
+    wanted = dict(sorted(naive_pages.latest_profiles(sample).items())[::3])
+    links = spark.createDataFrame([(url,) for url in [*wanted, *wanted, None, "unknown"]], "profile_url string")
+    needed = ingestion.worth_parsing(read_table(spark, sample, "page_captures"), "a", links)
+    assert {row.capture_id for row in needed.collect()} == {found["capture_id"] for found in wanted.values()}
+
+    plan = plan_of(ingestion.latest_profiles(needed))
+    assert plan.index("ArrowEvalPython") < plan.index("BroadcastHashJoin LeftSemi")
+    assert not re.search(r"Exchange\nInput .*html", plan)
+
+
+@pytest.mark.parametrize("words", [1, 64, joins.SIEVE_WORDS])
+def test_a_sieve_of_any_size_loses_no_wanted_row(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", words)
+    passed = [row.id for row in joins.sieved(spark.range(5000), spark.range(0, 5000, 10), "id").collect()]
+    assert set(passed) >= set(range(0, 5000, 10)) and len(passed) == len(set(passed))
+    share_of_bits_set = 1 - (1 - 1 / (64 * words)) ** 500
+    assert len(passed) == pytest.approx(500 + 4500 * share_of_bits_set, rel=0.05)
+
+
 def test_only_the_content_of_repeated_files_is_shuffled(spark, large):
     files = read_table(spark, large, "csv_files")
     deliveries = Counter(row.file_id for row in files.select("file_id").collect())

@@ -21,9 +21,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of
-from careatlas.llm.documents import map_batches, row_key, texts
-from careatlas.llm.tokenizer import Vocabulary
+from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of, slices
+from careatlas.llm.documents import map_batches, row_key, texts, whole_text
+from careatlas.llm.tokenizer import TEXT_BYTES_AT_ONCE, Vocabulary
 
 # The heuristic chooses among this many pieces at a time; its time per piece grows with this number.
 WINDOW_PIECES = 4096
@@ -66,6 +66,27 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pad_id: int =
     return _numbered(map_batches(examples.select(*columns), sequences, _SEQUENCE_SCHEMA))
 
 
+def pack_conversations(
+    formatted: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), pad_id: int = 0
+) -> DataFrame:
+    """Encode and pack the rows of ``chat.format_conversations``, each as an example with its ``conv_id`` as ``doc_id``.
+
+    A text is encoded whole, and an id bears loss if any of its bytes lies in one of the ``loss_spans``. Spans are cut
+    to the text; null and empty ones mark nothing. A null or empty text has no piece; otherwise as ``pack_examples``.
+    """
+
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
+            ids, offsets = flatten(vocabulary.encode_texts(batch["text"]), ID)
+            first_bytes = offsets_of(vocabulary.piece_sizes()[ids])[:-1]
+            mask = np.logical_or.reduceat(_bytes_in_spans(batch["text"], batch["loss_spans"]), first_bytes)
+            yield from _sequences(batch["conv_id"], ids, mask, offsets, limits, pad_id)
+
+    spans = F.filter("loss_spans", lambda span: span["start"] < span["stop"]).alias("loss_spans")
+    examples = formatted.select(F.col("conv_id").cast("bigint"), whole_text().alias("text"), spans)
+    return _numbered(map_batches(examples, sequences, _SEQUENCE_SCHEMA))
+
+
 def pack_documents(
     docs: DataFrame, vocabulary: Vocabulary, end_id: int, limits: Limits = Limits(), pad_id: int = 0
 ) -> DataFrame:
@@ -122,6 +143,19 @@ def _numbered(sequences: DataFrame) -> DataFrame:
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def _bytes_in_spans(texts: pa.Array, spans: pa.Array) -> np.ndarray:
+    """For each byte of the texts, whether its code point lies in one of its own text's spans."""
+    content, offsets = flatten(texts)
+    # In UTF-8, the bytes 10xxxxxx continue a code point.
+    first_bytes = np.append(np.flatnonzero(content >> 6 != 0b10), len(content))
+    marked = np.zeros(len(content), bool)
+    for (first, stop), own in zip(pairwise(np.searchsorted(first_bytes, offsets).tolist()), spans.to_pylist()):
+        for span in own or ():
+            start, end = (first_bytes[min(first + max(span[side], 0), stop)] for side in ("start", "stop"))
+            marked[start:end] = True
+    return marked
+
+
 def _piece_offsets(offsets: np.ndarray, loss_before: np.ndarray, limits: Limits) -> np.ndarray:
     """Cut each example into as few pieces as the limits allow."""
     cuts = [0]

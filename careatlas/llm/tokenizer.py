@@ -21,6 +21,7 @@ from tokenizers import Tokenizer
 from careatlas.llm.arrays import ID, cut, flatten, join_runs, offsets_of, slices, split_runs
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+TEXT_BYTES_AT_ONCE = 6 << 20
 
 # The pre-tokens of byte-level BPE (Radford et al., 2019), in Java's syntax.
 _SPACE = r"\p{IsWhite_Space}"
@@ -32,7 +33,6 @@ _PRE_TOKEN = (
 _SPACE_LEAD_BYTES = b"\t\n\v\f\r \xc2\xe1\xe2\xe3"
 
 _WORDS_PER_CALL = 256
-_TEXT_BYTES_AT_ONCE = 6 << 20
 _REMEMBERED_BYTES = 40 << 20
 
 
@@ -76,10 +76,18 @@ class Vocabulary:
         """How many ids each word has on its own."""
         return _encoder(self).count_pieces(words)
 
+    def piece_sizes(self) -> np.ndarray:
+        """How many bytes each id stands for."""
+        return _encoder(self).piece_sizes
+
+    def encode_texts(self, texts: pa.Array) -> pa.Array:
+        """The ids of each whole text, as little-endian 32-bit integers."""
+        return _encoder(self).encode_texts(texts)
+
     def encode_documents(self, batches: Iterable[pa.RecordBatch], end_id: int) -> Iterator[pa.RecordBatch]:
         """Turn ``doc_id`` and ``text`` into ``doc_id`` and ``ids``, the text's little-endian ids and ``end_id``."""
-        for batch in slices(batches, "text", _TEXT_BYTES_AT_ONCE):
-            ids, offsets = flatten(_encoder(self).encode_texts(batch["text"]), ID)
+        for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
+            ids, offsets = flatten(self.encode_texts(batch["text"]), ID)
             ended = cut(np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets)))
             yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ended})
 
@@ -117,7 +125,7 @@ class _Encoder:
         self._library = Tokenizer.from_str(vocabulary.definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self._piece_sizes = np.array([len(piece) for piece in self.pieces()])
+        self.piece_sizes = np.array([len(piece) for piece in self.pieces()])
         self._opens_word = np.ones(256, bool)
         self._opens_word[[*_SPACE_LEAD_BYTES, *(ord(token[0]) for token in vocabulary.added_tokens)]] = False
         self._words = self._ids = pa.array([], pa.binary())
@@ -137,7 +145,7 @@ class _Encoder:
         joins_previous[::_WORDS_PER_CALL] = False
         passages = cut(content, offsets[np.append(~joins_previous, True)])
         ids = np.concatenate([np.empty(0, ID), *(np.array(each.ids, ID) for each in self._encodings(passages, 16))])
-        return cut(ids, np.searchsorted(offsets_of(self._piece_sizes[ids]), offsets))
+        return cut(ids, np.searchsorted(offsets_of(self.piece_sizes[ids]), offsets))
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         content, offsets = flatten(texts)

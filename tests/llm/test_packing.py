@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 
 from careatlas.llm.arrays import ID
-from careatlas.llm.packing import Limits, dot_product_bins, pack_documents, pack_examples
+from careatlas.llm.chat import format_conversations
+from careatlas.llm.packing import Limits, dot_product_bins, pack_conversations, pack_documents, pack_examples
 from tests.llm.corpus import ODD_ROWS
 
 EXAMPLE_SCHEMA = "doc_id long, ids array<int>, loss_mask array<boolean>"
+FORMATTED_SCHEMA = "conv_id long, text string, loss_spans array<struct<start: long, stop: long>>"
 PAD = 9999
 
 
@@ -53,6 +55,38 @@ def test_odd_examples(spark):
     assert found == {None: ([5, PAD], [1, 1]), 4: ([6, 7, 8], [0, 1, 1]), 5: ([1], [0])}
 
 
+def check_conversations(formatted, vocabulary, library, limits):
+    """Every id is packed once, and bears loss just if the library places it in a span. Returns the sequences."""
+    sequences = pack_conversations(formatted, vocabulary, limits, PAD).collect()
+    found, expected = Counter(), Counter()
+    for piece, ids, mask in pieces_of(sequences, limits):
+        found.update((piece.doc_id, at, *token) for at, token in enumerate(zip(ids, mask), piece.start))
+    for row in formatted.collect():
+        marked = {at for span in row.loss_spans or () if span and None not in tuple(span) for at in range(*span)}
+        encoding = library.encode(row.text or "", add_special_tokens=False)
+        mask = (not marked.isdisjoint(range(*place)) for place in encoding.offsets)
+        expected.update((row.conv_id, at, *token) for at, token in enumerate(zip(encoding.ids, mask)))
+    assert found == expected
+    return sequences
+
+
+def test_the_limits_on_segments_and_loss_bind_on_conversations(spark, sample, vocabulary, library):
+    formatted = format_conversations(spark.read.parquet(f"{sample}/conversations.parquet"))
+    limits = Limits(tokens=1024, segments=4, loss_tokens=512)
+    sequences = check_conversations(formatted, vocabulary, library, limits)
+    assert max(len(sequence.segments) for sequence in sequences) == limits.segments
+    assert max(sequence.n_loss_tokens for sequence in sequences) == limits.loss_tokens
+
+
+def test_odd_conversations(spark, vocabulary, library):
+    # These turns are made up for the test.
+    rows = [(1, None, [(0, 3)]), (2, "", None), (None, "no spans", None), *[(4, "é 日本 🙂 yes, sure", [(3, 6)])] * 2]
+    rows += [(5, "one two three four", [(-2, 1), (9, 5), None, (None, 7), (15, 99), (14, 16)])]
+    rows += [(6, "long answer " * 5000, [(7, 50_000)])]
+    formatted = spark.createDataFrame(rows, FORMATTED_SCHEMA).selectExpr("*", "0 AS doc_id", "0 AS sequence_id")
+    check_conversations(formatted, vocabulary, library, Limits(tokens=32, segments=2, loss_tokens=8))
+
+
 def test_items_that_complement_each_other_share_a_bin():
     # By tokens alone the two light items would share a bin, and the two heavy ones would need one each.
     demands = np.array([[5, 5, 5, 5], [1, 1, 1, 1], [1, 1, 5, 5]])
@@ -76,6 +110,7 @@ def test_little_padding(spark, sample, vocabulary):
 def test_empty_tables(spark, no_docs, vocabulary):
     assert pack_documents(no_docs, vocabulary, end_id=0).collect() == []
     assert pack_examples(spark.createDataFrame([], EXAMPLE_SCHEMA)).collect() == []
+    assert pack_conversations(spark.createDataFrame([], FORMATTED_SCHEMA), vocabulary).collect() == []
 
 
 def test_limits_must_leave_room():

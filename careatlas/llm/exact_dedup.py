@@ -4,15 +4,16 @@ A text is cut into chunks where its words say so, so a passage makes the same ch
 chunk has an identifier that is verified against its full content, and a text's recipe is the ordered list of its
 chunks' identifiers. Texts are equal exactly if their recipes are; no hash is taken on trust.
 
-Documents are never shuffled to find their copies. A chunk's content crosses the network once per task that holds it,
-however many copies there are, and after that only recipes move.
+Documents are never shuffled to find their copies, only recipes. A chunk whose identifier occurs once can't be taken for
+another, so a sieve of bounded size holds most of those back. The content of the others crosses the network once per
+task that holds it, however many copies there are.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.documents import keep_rows, let, row_key, whole_text
-from careatlas.operators.joins import lookup
+from careatlas.operators.joins import lookup, sieved
 from careatlas.sources.workspace import materialize
 
 CHUNK_WORDS = 256
@@ -32,11 +33,14 @@ def exact_duplicates(
     an id is kept only if no equal text has one, and then ``keep_id`` is null.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    return _grouped(docs, chunk_words, identifier_bytes).select(
+    recipes = _verified_recipes(docs, chunk_words, identifier_bytes)
+    copied = _groups(recipes).where(F.col("group_size") > 1)
+    first = F.coalesce("first", "row")
+    return lookup(recipes, copied, ["recipe"], spread_by="row").select(
         "row.key.doc_id",
-        F.col("first.key.doc_id").alias("keep_id"),
-        "group_size",
-        (F.col("row") == F.col("first")).alias("kept"),
+        first["key"]["doc_id"].alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("row") == first).alias("kept"),
         "text_sha256",
     )
 
@@ -45,8 +49,8 @@ def drop_exact_duplicates(
     docs: DataFrame, chunk_words: int = CHUNK_WORDS, identifier_bytes: int = IDENTIFIER_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    grouped = _grouped(docs, chunk_words, identifier_bytes)
-    return keep_rows(docs, grouped.where(F.col("row") == F.col("first")).select("row.key"))
+    groups = _groups(_verified_recipes(docs, chunk_words, identifier_bytes))
+    return keep_rows(docs, groups.select("first.key"))
 
 
 def chunks(text: Column, chunk_words: int = CHUNK_WORDS) -> Column:
@@ -74,26 +78,29 @@ def _identifier(chunk: Column, size: int) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{size}:"), chunk), 256), 1, 2 * size))
 
 
-def _verified_size(normalised: DataFrame, chunk_words: int, size: int) -> int:
-    """A size of identifier, from ``size`` up, at which no two different chunks of the corpus share one."""
-    distinct = normalised.select(F.explode_outer(chunks(F.col("text"), chunk_words)).alias("chunk")).distinct()
-    while not distinct.groupBy(_identifier(F.col("chunk"), size)).count().where(F.col("count") > 1).isEmpty():
-        size += 4
-    return size
-
-
-def _grouped(docs: DataFrame, chunk_words: int, identifier_bytes: int) -> DataFrame:
-    """Every ``row`` with the ``first`` row that has the same recipe, and the ``group_size``."""
+def _verified_recipes(docs: DataFrame, chunk_words: int, size: int) -> DataFrame:
+    """Every ``row`` with its ``recipe``, stored. Identifiers grow from ``size`` bytes until no two chunks share one."""
     text = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ")
     normalised = docs.select(row_key().alias("key"), text.alias("text"))
-    size = _verified_size(normalised, chunk_words, identifier_bytes)
+    chunked = normalised.withColumn("chunks", chunks(F.col("text"), chunk_words))
     recipes = materialize(
-        normalised.select(
+        chunked.select(
             F.struct("key", F.monotonically_increasing_id().alias("serial")).alias("row"),
-            F.transform(chunks(F.col("text"), chunk_words), lambda chunk: _identifier(chunk, size)).alias("recipe"),
+            F.transform("chunks", lambda chunk: _identifier(chunk, size)).alias("recipe"),
             F.sha2("text", 256).alias("text_sha256"),
         )
     )
-    groups = recipes.groupBy("recipe").agg(F.min("row").alias("first"), F.count("*").alias("group_size"))
-    joined = lookup(recipes, groups.where(F.col("group_size") > 1), ["recipe"], spread_by="row")
-    return joined.withColumns({"first": F.coalesce("first", "row"), "group_size": F.coalesce("group_size", F.lit(1))})
+    occurrences = chunked.select(F.explode_outer("chunks").alias("chunk"))
+    identified = occurrences.withColumn("identifier", _identifier(F.col("chunk"), size))
+    in_doubt = _repeated(recipes.select(F.explode("recipe").alias("identifier")))
+    collisions = _repeated(sieved(identified, in_doubt, "identifier").distinct())
+    return recipes if collisions.isEmpty() else _verified_recipes(docs, chunk_words, size + 4)
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("identifier").count().where(F.col("count") > 1)
+
+
+def _groups(recipes: DataFrame) -> DataFrame:
+    """Each distinct ``recipe`` with its ``first`` row and its ``group_size``."""
+    return recipes.groupBy("recipe").agg(F.min("row").alias("first"), F.count("*").alias("group_size"))

@@ -1,4 +1,4 @@
-"""The pipeline's stages each take effect, and the registered queries digest the operators' real outputs."""
+"""The pipeline's stages each take effect, and the whole-table queries digest the operators' real outputs."""
 
 import hashlib
 import zlib

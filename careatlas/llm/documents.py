@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from careatlas.sources.workspace import ship_library
+from careatlas.sources.workspace import materialize, ship_library
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -29,12 +29,20 @@ def row_key() -> Column:
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), F.xxhash64(whole_text()).alias("hash"))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs``, with all its columns, for each ``row_key`` in the only column of ``keys``."""
+def keep_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """One row of ``docs``, with all its columns, for each ``key`` that is ``kept``; every row has a verdict.
+
+    The documents meet only the keys that go. Those are stored, so Spark broadcasts them while their measured size is
+    within its limit, and no document moves. Beyond it, or if whole rows repeat, the documents are shuffled once.
+    """
+    by_key = verdicts.groupBy("key").agg(F.bool_or("kept").alias("kept"), (F.count("*") > 1).alias("repeated"))
+    exceptions = materialize(by_key.where(~F.col("kept") | F.col("repeated")))
     key = f"key_{uuid4().hex}"
     # Unless the types agree even in nullability, the join casts the key and shuffles the documents a second time.
-    keyed = docs.withColumn(key, row_key().cast(keys.schema[0].dataType))
-    return keyed.dropDuplicates([key]).join(keys.toDF(key), key, "left_semi").drop(key)
+    keyed = docs.withColumn(key, row_key().cast(exceptions.schema["key"].dataType))
+    if not exceptions.where("repeated").isEmpty():
+        keyed = keyed.dropDuplicates([key])
+    return keyed.join(exceptions.where(~F.col("kept")).select(F.col("key").alias(key)), key, "left_anti").drop(key)
 
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

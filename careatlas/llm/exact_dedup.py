@@ -33,24 +33,15 @@ def exact_duplicates(
     an id is kept only if no equal text has one, and then ``keep_id`` is null.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    recipes = _verified_recipes(docs, chunk_words, identifier_bytes)
-    copied = _groups(recipes).where(F.col("group_size") > 1)
-    first = F.coalesce("first", "row")
-    return lookup(recipes, copied, ["recipe"], spread_by="row").select(
-        "row.key.doc_id",
-        first["key"]["doc_id"].alias("keep_id"),
-        F.coalesce("group_size", F.lit(1)).alias("group_size"),
-        (F.col("row") == first).alias("kept"),
-        "text_sha256",
-    )
+    verdicts = _verdicts(_verified_recipes(docs, chunk_words, identifier_bytes))
+    return verdicts.select("key.doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def drop_exact_duplicates(
     docs: DataFrame, chunk_words: int = CHUNK_WORDS, identifier_bytes: int = IDENTIFIER_BYTES
 ) -> DataFrame:
     """The rows of ``docs`` that ``exact_duplicates`` keeps, unchanged and with all their columns."""
-    groups = _groups(_verified_recipes(docs, chunk_words, identifier_bytes))
-    return keep_rows(docs, groups.select("first.key"))
+    return keep_rows(docs, _verdicts(_verified_recipes(docs, chunk_words, identifier_bytes)))
 
 
 def chunks(text: Column, chunk_words: int = CHUNK_WORDS) -> Column:
@@ -101,6 +92,14 @@ def _repeated(rows: DataFrame) -> DataFrame:
     return rows.groupBy("identifier").count().where(F.col("count") > 1)
 
 
-def _groups(recipes: DataFrame) -> DataFrame:
-    """Each distinct ``recipe`` with its ``first`` row and its ``group_size``."""
-    return recipes.groupBy("recipe").agg(F.min("row").alias("first"), F.count("*").alias("group_size"))
+def _verdicts(recipes: DataFrame) -> DataFrame:
+    """Every row's ``key`` and whether it is ``kept``, as the first row with its recipe."""
+    groups = recipes.groupBy("recipe").agg(F.min("row").alias("first"), F.count("*").alias("group_size"))
+    first = F.coalesce("first", "row")
+    return lookup(recipes, groups.where(F.col("group_size") > 1), ["recipe"], spread_by="row").select(
+        "row.key",
+        first["key"]["doc_id"].alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+        (F.col("row") == first).alias("kept"),
+        "text_sha256",
+    )

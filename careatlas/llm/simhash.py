@@ -39,19 +39,16 @@ def near_duplicates(
     ``component_id`` is null only if no row of the component has an id.
     Texts of any length are read whole, other columns are ignored, and an empty table gives no rows.
     """
-    fingerprinted = _fingerprinted(docs, shingle_words)
-    firsts = _first_rows(fingerprinted, radius, bucket_size)
-    components = firsts.select("fingerprint", F.col("first.doc_id").alias("component_id"))
-    labelled = lookup(fingerprinted, components, ["fingerprint"], spread_by="key")
-    return labelled.select("key.doc_id", "fingerprint", "component_id")
+    led = _with_first_rows(_fingerprinted(docs, shingle_words), radius, bucket_size)
+    return led.select("key.doc_id", "fingerprint", F.col("first.doc_id").alias("component_id"))
 
 
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS, bucket_size: int = BUCKET_SIZE
 ) -> DataFrame:
     """One row of each component of ``near_duplicates``, the one with the smallest id, with all its columns."""
-    firsts = _first_rows(_fingerprinted(docs, shingle_words), radius, bucket_size)
-    return keep_rows(docs, firsts.where(F.col("key") == F.col("first")).select("key"))
+    led = _with_first_rows(_fingerprinted(docs, shingle_words), radius, bucket_size)
+    return keep_rows(docs, led.withColumn("kept", F.col("key") == F.col("first")))
 
 
 def simhash(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -138,11 +135,15 @@ def _fingerprinted(docs: DataFrame, shingle_words: int) -> DataFrame:
     return materialize(map_batches(keyed, fingerprints, schema))
 
 
-def _first_rows(fingerprinted: DataFrame, radius: int, bucket_size: int) -> DataFrame:
-    """Each distinct ``fingerprint`` with its own lowest ``key``, and the ``first`` key of its whole component."""
-    distinct = materialize(fingerprinted.groupBy("fingerprint").agg(F.min("key").alias("key")))
+def _with_first_rows(fingerprinted: DataFrame, radius: int, bucket_size: int) -> DataFrame:
+    """Add the ``first`` key of each row's component. Rows that stand alone, as most do, needn't be looked up."""
+    by_fingerprint = fingerprinted.groupBy("fingerprint")
+    distinct = materialize(by_fingerprint.agg(F.min("key").alias("key"), F.count("*").alias("n_rows")))
     components = connected_components(spanning_links(distinct, radius, bucket_size))
     linked = materialize(distinct.join(components.withColumnRenamed("vertex", "fingerprint"), "fingerprint"))
     firsts = linked.groupBy("component").agg(F.min("key").alias("first"))
     led = lookup(linked, firsts, ["component"], spread_by="fingerprint").select("fingerprint", "first")
-    return distinct.join(led, "fingerprint", "left").withColumn("first", F.coalesce("first", "key"))
+    shared = distinct.where(F.col("n_rows") > 1).join(led, "fingerprint", "full")
+    leaders = shared.select("fingerprint", F.coalesce("first", "key").alias("first"))
+    rows = lookup(fingerprinted, leaders, ["fingerprint"], spread_by="key")
+    return rows.withColumn("first", F.coalesce("first", "key"))

@@ -5,8 +5,8 @@ chunk has an identifier that is verified against its full content, and a text's
 chunks' identifiers. Texts are equal exactly if their recipes are; no hash is taken on trust.
 
 Documents are never shuffled to find their copies, only recipes. A chunk whose identifier occurs once can't be taken for
-another, so a sieve of bounded size holds most of those back. The content of the others crosses the network once per
-task that holds it, however many copies there are.
+another, so sieves of bounded size hold back most of those, and spare most texts that have no other chunks a second
+cutting. The content of the rest crosses the network once per task that holds it, however many copies there are.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -69,21 +69,27 @@ def _identifier(chunk: Column, size: int) -> Column:
     return F.unhex(F.substring(F.sha2(F.concat(F.lit(f"{size}:"), chunk), 256), 1, 2 * size))
 
 
+def _chunked(keyed: DataFrame, chunk_words: int) -> DataFrame:
+    """Normalise the ``text`` and add its ``chunks``."""
+    normalised = keyed.withColumn("text", F.regexp_replace("text", _IRREGULAR_SPACE, " "))
+    return normalised.withColumn("chunks", chunks(F.col("text"), chunk_words))
+
+
 def _verified_recipes(docs: DataFrame, chunk_words: int, size: int) -> DataFrame:
     """Every ``row`` with its ``recipe``, stored. Identifiers grow from ``size`` bytes until no two chunks share one."""
-    text = F.regexp_replace(whole_text(), _IRREGULAR_SPACE, " ")
-    normalised = docs.select(row_key().alias("key"), text.alias("text"))
-    chunked = normalised.withColumn("chunks", chunks(F.col("text"), chunk_words))
+    keyed = docs.select(row_key().alias("key"), whole_text().alias("text"))
     recipes = materialize(
-        chunked.select(
+        _chunked(keyed, chunk_words).select(
             F.struct("key", F.monotonically_increasing_id().alias("serial")).alias("row"),
             F.transform("chunks", lambda chunk: _identifier(chunk, size)).alias("recipe"),
             F.sha2("text", 256).alias("text_sha256"),
         )
     )
-    occurrences = chunked.select(F.explode_outer("chunks").alias("chunk"))
+    listed = recipes.select("row.key", F.explode("recipe").alias("identifier"))
+    in_doubt = materialize(_repeated(listed))
+    holders = sieved(keyed, sieved(listed, in_doubt, "identifier"), "key")
+    occurrences = _chunked(holders, chunk_words).select(F.explode_outer("chunks").alias("chunk"))
     identified = occurrences.withColumn("identifier", _identifier(F.col("chunk"), size))
-    in_doubt = _repeated(recipes.select(F.explode("recipe").alias("identifier")))
     collisions = _repeated(sieved(identified, in_doubt, "identifier").distinct())
     return recipes if collisions.isEmpty() else _verified_recipes(docs, chunk_words, size + 4)
 

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.sources.sizing import fits_broadcast, is_stored
-from careatlas.sources.workspace import materialize
+from careatlas.sources.workspace import materialize, shuffle_partitions
 
 # A key is hot if it has more than one slice of the rows, of which there are this many per core. At most the
 # heaviest 1,000 keys are salted, which leaves none with over 0.1% of the rows.
@@ -17,6 +17,9 @@ MOST_HOT_KEYS = 1_000
 # Into how many fragments a dimension such as the specialties is cut to meet the rows of a grid.
 DIMENSION_FRAGMENTS = 32
 
+# Into how many lanes per shuffle partition rows are dealt to meet a set of queries that can't be broadcast.
+LANES_PER_PARTITION = 2
+
 # The most 64-bit words that the bitmap of a sieve has, which with their numbers take 8 MB.
 SIEVE_WORDS = 1 << 19
 
@@ -96,3 +99,16 @@ def with_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     fragments = dimension.withColumn("_fragment", F.pmod(F.hash(*dimension.columns), F.lit(DIMENSION_FRAGMENTS)))
     copies = rows.withColumn("_fragment", F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_FRAGMENTS - 1))))
     return copies.join(fragments, "_fragment").drop("_fragment")
+
+
+def with_queries(rows: DataFrame, blocks: DataFrame, *, spread_by: str) -> DataFrame:
+    """Set each of a large table's rows beside every row of ``blocks``, a stored set of queries in bounded blocks.
+
+    Within the broadcast limit, the set goes to the rows. Beyond it, the rows are dealt into lanes by their
+    ``spread_by`` column and each lane gets a copy of the set, so no row is shuffled more than once.
+    """
+    is_small = fits_broadcast(blocks)
+    lanes = 1 if is_small else LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    copies = blocks.withColumn("_lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
+    return dealt.join(copies.hint("broadcast" if is_small else "merge"), "_lane").drop("_lane")

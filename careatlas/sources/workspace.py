@@ -10,10 +10,11 @@ from importlib import resources
 from importlib.resources.abc import Traversable
 from io import BytesIO
 from threading import Lock
+from typing import Any
 from uuid import uuid4
 from zipfile import ZipFile
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from careatlas.sources.files import Files
 
@@ -66,6 +67,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_measured(rows: DataFrame, *figures: Column) -> tuple[DataFrame, *tuple[Any, ...]]:
+    """Like ``materialize``, followed by the values of some aggregates, which are taken as the rows are written."""
+    observation = Observation()
+    named = {f"figure_{number}": figure for number, figure in enumerate(figures)}
+    table = materialize(rows.observe(observation, *(figure.alias(name) for name, figure in named.items())))
+    return table, *map(observation.get.get, named)
+
+
 def materialize_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Like ``materialize``, but bucketed by ``key``, so that a join on it doesn't shuffle the table.
 

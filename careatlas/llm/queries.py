@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from careatlas.llm import bpe, exact_dedup, packing, pseudonyms, quality, simhash, token_counts, token_store
 from careatlas.llm.arrays import ID
+from careatlas.llm.decontamination import contamination
+from careatlas.llm.inverted_index import PositionalIndex
+from careatlas.llm.merkle import build_manifest
 from careatlas.llm.tokenizer import Vocabulary
 from careatlas.sources.sizing import spread
 from careatlas.sources.workspace import output_folder
@@ -116,3 +119,45 @@ def encoded_and_decoded(spark: SparkSession, data: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"), F.sha2("id_bytes", 256).alias("ids_sha256"), "ids"
     )
     return bpe.decode(encoded, vocabulary).withColumn("decoded_sha256", F.sha2("text", 256)).drop("text")
+
+
+def contaminated_documents(spark: SparkSession, data: str) -> DataFrame:
+    """For every document, the words that it shares with the table ``benchmark``, and the items they come from."""
+    index = PositionalIndex.build(read_documents(spark, data))
+    found = contamination(index, spark.read.parquet(f"{data}/benchmark.parquet"))
+    items = F.array_join(F.sort_array(F.col("item_ids").cast("array<string>")), ",")
+    summary = F.size("item_ids").cast("bigint").alias("n_items"), F.sha2(items, 256).alias("items_sha256")
+    return found.select("doc_id", "n_words", "n_hit", *summary, "contaminated")
+
+
+# What ``contaminated_documents`` returns, in DuckDB's SQL.
+CONTAMINATED_DOCUMENTS_SQL = r"""
+WITH texts AS (
+    SELECT doc_id, item_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM (SELECT doc_id, text FROM documents UNION ALL BY NAME SELECT item_id, text FROM benchmark)
+), windows AS (
+    SELECT item_id, least(len(words), 10) AS size,
+           unnest([words[place:place + 9] FOR place IN generate_series(1, greatest(len(words) - 9, 1))]) AS phrase
+    FROM texts WHERE item_id IS NOT NULL AND len(words) > 0
+), places AS (
+    SELECT doc_id, generate_subscripts(words, 1) AS start,
+           unnest([words[place:place + size - 1] FOR place IN generate_series(1, len(words))]) AS phrase
+    FROM texts, (SELECT DISTINCT size FROM windows) WHERE doc_id IS NOT NULL
+), hits AS (
+    SELECT doc_id, count(DISTINCT word) AS n_hit, list_sort(list(DISTINCT item_id::VARCHAR)) AS items
+    FROM (SELECT doc_id, item_id, unnest(range(start, start + size)) AS word FROM places JOIN windows USING (phrase))
+    GROUP BY doc_id
+)
+SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(items), 0) AS n_items,
+       sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
+FROM texts LEFT JOIN hits USING (doc_id) WHERE doc_id IS NOT NULL
+"""
+
+
+def checked_against_manifest(published: DataFrame, received: DataFrame) -> DataFrame:
+    """Make the manifest of the ``published`` documents, and check each ``received`` one by its proof."""
+    siblings = F.array_join(F.transform("proof", lambda step: F.concat(step["left"], step["right"])), "")
+    checked = build_manifest(published).verify(received).withColumn("proof_sha256", F.sha2(siblings, 256))
+    return checked.select("doc_id", "leaf", "subroot", "root", "proof_sha256", "folded_root", "verified")

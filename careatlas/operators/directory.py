@@ -15,7 +15,6 @@ from careatlas.operators.ordering import rank
 from careatlas.vocabulary import COORDINATES, UNSPECIFIED
 
 SEARCHED_COLUMNS = ("nom_professionnel", "specialite_clean", "ville")
-MATCH_FLAGS = ("in_name", "in_specialty", "in_town")
 SHOWN_COLUMNS = ("row_id", *SEARCHED_COLUMNS, "adresse_complete", "profile_url", "source")
 
 # The number of practitioners from which a town is worth ranking.
@@ -104,39 +103,15 @@ def search_terms(requests: DataFrame) -> DataFrame:
     return texts.select(F.lower(trim("search_text")).alias("term")).where(F.col("term") != "").distinct()
 
 
+def searched_text() -> Column:
+    """A row's name, specialty and town in lower case, a line each."""
+    return F.lower(F.concat_ws("\n", *SEARCHED_COLUMNS))
+
+
 def search(directory: DataFrame, terms: DataFrame) -> DataFrame:
     """Each row once for every ``term`` in its name, specialty or town; all terms share one pass."""
-    searched = F.lower(F.concat_ws("\n", *SEARCHED_COLUMNS))
-    matched = with_matches(directory, searched, terms.select(F.col("term").alias("pattern")), "_matches")
+    matched = with_matches(directory, searched_text(), terms.select(F.col("term").alias("pattern")), "_matches")
     term = F.col("term")
     # Only a term that holds the separator can have matched across two columns.
     in_one_column = reduce(or_, (F.lower(column).contains(term) for column in SEARCHED_COLUMNS), ~term.contains("\n"))
     return matched.select(F.explode("_matches.pattern").alias("term"), *SHOWN_COLUMNS).where(in_one_column)
-
-
-def _pattern() -> Column:
-    """A ``term`` as a regular expression in which classes are Unicode's and only a line feed ends a line."""
-    return F.concat(F.lit("(?dU)"), F.col("term"))
-
-
-def with_malformed(terms: DataFrame) -> DataFrame:
-    """Add whether a ``term`` is ``malformed`` as a regular expression."""
-    tried = F.try_reflect(F.lit("java.util.regex.Pattern"), F.lit("matches"), _pattern(), F.lit(""))
-    return terms.withColumn("malformed", F.isnull(tried))
-
-
-def search_by_pattern(directory: DataFrame, terms: DataFrame) -> DataFrame:
-    """Each row once for every well-formed regular expression that matches in it, with the fields in which it does.
-
-    Terms without special characters share the one pass of ``search``. Only the others are tried on every row.
-    """
-    is_special = F.col("term").rlike(r"[\\^$.|?*+()\[{]")
-    fields = {flag: F.lower(column) for flag, column in zip(MATCH_FLAGS, SEARCHED_COLUMNS)}
-    plain = search(directory, terms.where(~is_special))
-    tried = with_each(directory.select(*SHOWN_COLUMNS), terms.where(is_special).select("term"))
-    return (
-        plain.withColumns({flag: text.contains(F.col("term")) for flag, text in fields.items()})
-        .unionByName(tried.withColumns({flag: F.regexp_like(text, _pattern()) for flag, text in fields.items()}))
-        .fillna(False, list(MATCH_FLAGS))
-        .where(F.greatest(*MATCH_FLAGS))
-    )

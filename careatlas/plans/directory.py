@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.indicators import decimals
-from careatlas.operators import directory, gaps, paging
+from careatlas.operators import directory, gaps, paging, pattern_search
 from careatlas.plans.territory import read_offers, read_zones
 from careatlas.session import run_together
 from careatlas.sources.sinks import write_csv, write_json, write_lines
@@ -125,15 +125,13 @@ def search_by_pattern(
 ) -> DataFrame:
     """Like ``search_directory``, but read each text as a regular expression, and tell in which fields it matches.
 
-    The text is lower-cased first, like the fields. One that is no regular expression matches nothing, and is marked
-    ``malformed`` in ``matches_per_term.json``.
+    The text is lower-cased first, like the fields. ``matches_per_term.json`` also tells which ``literals`` narrowed a
+    term's search, and whether it matched nothing for being ``malformed`` or, as backtracking can be, ``too_costly``.
     """
-    requests = read_requests(spark, data, "search", search_text=text)
-    terms = materialize(directory.with_malformed(directory.search_terms(requests)))
-    practitioners = spread(read_table(spark, data, "practitioners"))
-    matches = materialize(directory.search_by_pattern(practitioners, terms.where(~F.col("malformed"))))
-    _export_matches(matches, terms, output_folder(spark, output))
-    return matches.select("term", "row_id", *directory.MATCH_FLAGS)
+    terms = materialize(directory.search_terms(read_requests(spark, data, "search", search_text=text)))
+    found = pattern_search.search_by_pattern(spread(read_table(spark, data, "practitioners")), terms)
+    _export_matches(found.matches, found.terms, output_folder(spark, output))
+    return found.matches.select("term", "row_id", *pattern_search.MATCH_FLAGS)
 
 
 def district_gaps(spark: SparkSession, data: Data) -> DataFrame:

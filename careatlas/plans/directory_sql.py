@@ -95,3 +95,21 @@ SELECT request_id, coalesce(spelling, wanted) AS spec_label, coalesce(len(gaps),
        coalesce(gaps, []) AS gaps, coalesce(densities, []) AS densities
 FROM asked LEFT JOIN spellings USING (specialty_key) LEFT JOIN found USING (request_id)
 """
+
+# DuckDB's dialect agrees with the job's except on word boundaries, classes beyond ASCII and what needs backtracking.
+SEARCH_BY_PATTERN = f"""
+WITH terms AS (
+    SELECT DISTINCT lower({trimmed('search_text')}) AS term FROM user_requests WHERE endpoint = 'search'
+),
+patterns AS MATERIALIZED (FROM terms WHERE term <> '' AND try(regexp_matches('', term)) IS NOT NULL),
+tried AS (
+    SELECT term, row_id, [
+        coalesce(if(regexp_full_match(term, '[\\pL ]+'), contains(text, term), regexp_matches(text, term)), false)
+        FOR text IN texts
+    ] AS flags
+    FROM patterns, (SELECT row_id, [lower(nom_professionnel), lower(specialite_clean), lower(ville)] AS texts
+                    FROM practitioners)
+)
+SELECT term, row_id, flags[1] AS in_name, flags[2] AS in_specialty, flags[3] AS in_town
+FROM tried WHERE flags[1] OR flags[2] OR flags[3]
+"""

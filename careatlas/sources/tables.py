@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import ArrayType, StructField, StructType
 
-from careatlas.functions.csv_text import QUOTING
 from careatlas.functions.text import first_group
 from careatlas.operators.ordering import with_positions
+from careatlas.sources.csv_ranges import RECORD_NO, csv_columns, file_order, read_csv
 from careatlas.sources.files import Files
 from careatlas.sources.schemas import SCHEMAS, spellings
 from careatlas.sources.sizing import spread
@@ -68,7 +68,8 @@ def _find(spark: SparkSession, data: Data, name: str) -> str | None:
     return found[0] if found else None
 
 
-def _locate(spark: SparkSession, data: Data, name: str) -> str:
+def locate(spark: SparkSession, data: Data, name: str) -> str:
+    """The path of a table that must be there."""
     path = _find(spark, data, name)
     if path is None:
         raise MissingInputError(f"Table '{name}' is absent: looked for {', '.join(_catalog(data).candidates(name))}")
@@ -81,7 +82,7 @@ def has_table(spark: SparkSession, data: Data, name: str) -> bool:
 
 def record_origin(spark: SparkSession, data: Data, name: str, copy: str) -> None:
     """Note that the stored table at ``copy`` begins with all rows of the table ``name``, and so may stand for it."""
-    source = _locate(spark, data, name)
+    source = locate(spark, data, name)
     Files(spark, copy).write_json(f"{copy}/{_ORIGIN}", Files(spark, source).version(source))
 
 
@@ -98,7 +99,7 @@ def literal_row(spark: SparkSession, schema: str, values: Mapping[str, Any]) ->
 
 def read_table(spark: SparkSession, data: Data, name: str, *, as_stored: bool = False) -> DataFrame:
     """Read a table with its declared schema, absent columns as null, or with the columns its Parquet files have."""
-    path = _locate(spark, data, name)
+    path = locate(spark, data, name)
     if path.endswith(".csv"):
         return _read_csv(spark, path, StructType.fromDDL(SCHEMAS[name]))
     schema = None if as_stored else SCHEMAS[name]
@@ -107,6 +108,14 @@ def read_table(spark: SparkSession, data: Data, name: str, *, as_stored: bool =
     return spark.read.parquet(path) if as_stored else _read_parquet(spark.read, path, name)
 
 
+def read_any_table(spark: SparkSession, data: Data, name: str) -> DataFrame:
+    """Read a table that needn't have a declared schema; if it has none and is CSV, all its columns are text."""
+    if name in SCHEMAS:
+        return read_table(spark, data, name, as_stored=True)
+    path = locate(spark, data, name)
+    return read_csv(spark, path).drop(RECORD_NO) if path.endswith(".csv") else spark.read.parquet(path)
+
+
 def read_listings(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
     """The raw listings by site. Those of sites a and b are required; an absent one of site c is empty."""
     listings = {site: spread(read_table(spark, data, f"listings_{site}")) for site in ("a", "b")}
@@ -117,16 +126,17 @@ def read_listings(spark: SparkSession, data: Data) -> dict[str, DataFrame]:
 
 def read_merged(spark: SparkSession, data: Data) -> DataFrame:
     """The merged table. One that doesn't tell each row's origin gets a ``row_id`` that counts its records from 1."""
-    path = _locate(spark, data, "merged")
+    path = locate(spark, data, "merged")
     if _is_stored_table(spark, path):
         return read_table(spark, data, "merged")
-    stored = _read_csv_text(spark, path) if path.endswith(".csv") else spark.read.parquet(path)
-    if {"origin", "origin_row_id"} <= set(stored.columns):
+    columns = csv_columns(spark, path) if path.endswith(".csv") else spark.read.parquet(path).columns
+    if {"origin", "origin_row_id"} <= set(columns):
         return read_table(spark, data, "merged")
-    line = F.monotonically_increasing_id() if path.endswith(".csv") else F.col("_metadata.row_index")
-    fields = (F.col(name).cast("string") for name in (*LISTING_FIELDS, "source") if name in stored.columns)
-    numbered = with_positions(stored.select(*fields, _place(line)), ["_place"], [], "row_id")
-    return numbered.withColumn("row_id", F.col("row_id") + 1).drop("_place")
+    fields = [F.col(name).cast("string") for name in (*LISTING_FIELDS, "source") if name in columns]
+    if path.endswith(".csv"):
+        return read_csv(spark, path).select(*fields, (F.col(RECORD_NO) + 1).alias("row_id"))
+    lines = spark.read.parquet(path).select(*fields, F.struct(file_order(), "_metadata.row_index").alias("_place"))
+    return with_positions(lines, ["_place"], [], "row_id").withColumn("row_id", F.col("row_id") + 1).drop("_place")
 
 
 def read_requests(spark: SparkSession, data: Data, endpoint: str, **single: Any) -> DataFrame:
@@ -138,7 +148,7 @@ def read_requests(spark: SparkSession, data: Data, endpoint: str, **single: Any)
 
 def stream_table(spark: SparkSession, data: Data, name: str, files_per_batch: int | None = None) -> DataFrame:
     """Follow a Parquet table as a stream: every file that lands in it is read once."""
-    path = _locate(spark, data, name)
+    path = locate(spark, data, name)
     if path.endswith(".csv") or _is_stored_table(spark, path):
         raise ValueError(f"Table '{name}' can't be followed as a stream: {path} is not plain Parquet")
     if not Files(spark, path).is_folder(path):
@@ -179,25 +189,14 @@ def _read_parquet(reader: DataFrameReader | DataStreamReader, path: str, name: s
     return rows.withColumn("adresse_brute", F.coalesce("adresse_complete", "adresse_brute")).drop("adresse_complete")
 
 
-def _place(line: Column) -> Column:
-    """What orders the records of several files: Spark's part files by their number, others by name, then ``line``."""
-    part_no = first_group("_metadata.file_name", r"\Apart-(\d+)").try_cast("bigint")
-    return F.struct(part_no.alias("part_no"), "_metadata.file_path", line.alias("line")).alias("_place")
-
-
-def _read_csv_text(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.csv(path, header=True, multiLine=True, inferSchema=False, enforceSchema=False, **QUOTING)
-
-
 def _read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read CSV as text and fit it to ``schema`` by header name; lists are written as JSON.
 
-    Where a ``row_id`` is declared but absent, the order of the lines gives one.
+    Where a ``row_id`` is declared but absent, the records are numbered in their order, from 0.
     """
-    text = _read_csv_text(spark, path)
-    if "row_id" in schema.names and "row_id" not in text.columns:
-        lines = text.select("*", _place(F.monotonically_increasing_id()))
-        text = lines.orderBy("_place").withColumn("row_id", F.monotonically_increasing_id())
+    text = read_csv(spark, path)
+    if "row_id" not in text.columns:
+        text = text.withColumnRenamed(RECORD_NO, "row_id")
 
     def declared(column: StructField) -> Column:
         present = [name for name in spellings(column.name) if name in text.columns]

@@ -93,7 +93,7 @@ class StoredTable:
         keys: Sequence[str] = (),
         expire: bool = False,
     ):
-        self._spark = spark
+        self._spark, self.path = spark, path
         self._log = CommitLog(spark, path)
         self._schema = schema
         self._keys = list(keys)
@@ -136,7 +136,7 @@ class StoredTable:
         if kind != "full" and len(self._log.live()) >= COMPACT_AFTER:
             self._compact()
         commit = self._log.draft(kind, tag)
-        rows.write.parquet(commit.folder)
+        self._write(rows, commit)
         if kind != "full" and not self._measured(commit).rows:
             self._log.files.remove(commit.folder)
             return self._spark.createDataFrame([], self._schema or rows.schema).limit(0)
@@ -153,10 +153,16 @@ class StoredTable:
         merged, older = older[-2:], older[:-2]
         while older and self._measured(older[-1]).rows <= 2 * sum(self._measured(each).rows for each in merged):
             merged.insert(0, older.pop())
-        commit = self._log.draft(merged[0].kind, since=merged[0].since)
-        self._combined(merged).write.parquet(commit.folder)
+        self._merge(merged)
+
+    def _merge(self, newest: Sequence[Commit]) -> None:
+        commit = self._log.draft(newest[0].kind, since=newest[0].since)
+        self._write(self._combined(newest), commit)
         self._finish(commit)
 
+    def _write(self, rows: DataFrame, commit: Commit) -> None:
+        rows.write.parquet(commit.folder)
+
     def _finish(self, commit: Commit) -> None:
         self._log.finish(commit)
         self._written.add(commit)

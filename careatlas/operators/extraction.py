@@ -126,11 +126,19 @@ def _card_name(card: Column) -> Column:
     return squeeze(F.coalesce(card["heading"], card["subheading"])["text"])
 
 
+def unread_cards(html: Column | str) -> Column:
+    """The parts of each result card on one of site a's search pages."""
+    return extract(html, _SEARCH_CARDS)
+
+
 def search_cards(captures: DataFrame) -> DataFrame:
     """The named result cards on site a's search pages. ``card_no`` counts the nameless ones too."""
-    cards = fetched(captures, "a", "listing").select(
-        *CAPTURE, F.posexplode(extract("html", _SEARCH_CARDS)).alias("position", "card")
-    )
+    return read_cards(fetched(captures, "a", "listing"), unread_cards("html"))
+
+
+def read_cards(pages: DataFrame, unread: Column) -> DataFrame:
+    """The ``search_cards`` that the pages' ``unread_cards`` make."""
+    cards = pages.select(*CAPTURE, F.posexplode(unread).alias("position", "card"))
     link = non_empty(F.coalesce("card.photo", "card.heading", "card.button")["href"])
     halves = F.transform("card.paragraphs", lambda paragraph: F.split(squeeze(paragraph), " à (?=..)", 2))
     return (

@@ -17,18 +17,18 @@ MERGED_COLUMNS = ("merge_key", "origin", "origin_row_id", *LISTING_FIELDS, "sour
 ROWS_PER_SITE = tuple(f"rows_{site}" for site in SITES)
 
 
-def stack_listings(listings: Mapping[str, DataFrame]) -> DataFrame:
-    """All sites' rows under the same columns, with their ``site``; nulls and absent columns become ``''``."""
+def stack_listings(listings: Mapping[str, DataFrame], *kept: str) -> DataFrame:
+    """All sites' rows with their ``site``, the same fields and any ``kept`` columns; a missing field is ``''``."""
 
     def conformed(site: str, listing: DataFrame) -> DataFrame:
         def field(name: str) -> Column | str:
             present = [each for each in spellings(name) if each in listing.columns]
             return present[0] if present else F.lit("")
 
-        return listing.select(F.lit(site), "row_id", *map(field, LISTING_FIELDS))
+        return listing.select(F.lit(site), "row_id", *map(field, LISTING_FIELDS), *kept)
 
     stacked = reduce(DataFrame.union, (conformed(site, listing) for site, listing in listings.items()))
-    return stacked.toDF("site", "row_id", *LISTING_FIELDS).fillna("")
+    return stacked.toDF("site", "row_id", *LISTING_FIELDS, *kept).fillna("")
 
 
 def with_merge_key(stacked: DataFrame) -> DataFrame:
@@ -48,21 +48,31 @@ def _rows_per_site() -> list[Column]:
     return [F.count_if(_is_from(site)).alias(name) for site, name in zip(SITES, ROWS_PER_SITE)]
 
 
+def first_rows() -> list[Column]:
+    """Aggregates of stacked rows: each site's first row, under the site's name, as a struct that sorts by its id."""
+    return [_first_from(site, F.struct("site", "row_id", *LISTING_FIELDS)).alias(site) for site in SITES]
+
+
 def merge_listings(stacked: DataFrame) -> DataFrame:
-    """One row per name and town, from the most trusted site that has it, with each site's number of rows.
+    """One row per name and town, as ``merged_rows`` makes it, with each site's number of rows.
 
-    Where the primary site's address is unusable, the first other site with a usable one lends it, along with
-    its profile link, and becomes the row's ``source``. One aggregate keeps each site's first row per key, so
-    there is a single shuffle, no join, and the same code serves a stream.
+    One aggregate keeps each site's first row per key, so there is a single shuffle and no join.
     """
-    firsts = (_first_from(site, F.struct("site", "row_id", *LISTING_FIELDS)).alias(site) for site in SITES)
-    keys = with_merge_key(stacked).groupBy("merge_key").agg(*firsts, *_rows_per_site())
+    keys = with_merge_key(stacked).groupBy("merge_key").agg(*first_rows(), *_rows_per_site())
+    return merged_rows(keys, *ROWS_PER_SITE)
+
+
+def merged_rows(keys: DataFrame, *kept: str) -> DataFrame:
+    """Make one row of each key's ``first_rows``: that of the most trusted site. The ``kept`` columns are passed on.
 
+    Where the primary site's address is unusable, the first other site with a usable one lends it, along with
+    its profile link, and becomes the row's ``source``.
+    """
     in_need = F.isnotnull(PRIMARY) & ~is_usable(f"{PRIMARY}.adresse_complete")
     offers = (F.when(is_usable(f"{site}.adresse_complete"), F.col(site)) for site in DONORS)
     chosen = keys.withColumns({"best": F.coalesce(*SITES), "donor": F.when(in_need, F.coalesce(*offers))})
     return (
-        chosen.select("merge_key", "best.*", "donor", *ROWS_PER_SITE)
+        chosen.select("merge_key", "best.*", "donor", *kept)
         .withColumns(
             {
                 "adresse_complete": F.coalesce(trim("donor.adresse_complete"), "adresse_complete"),
@@ -71,10 +81,18 @@ def merge_listings(stacked: DataFrame) -> DataFrame:
             }
         )
         .withColumnsRenamed({"site": "origin", "row_id": "origin_row_id"})
-        .select(*MERGED_COLUMNS, *ROWS_PER_SITE)
+        .select(*MERGED_COLUMNS, *kept)
     )
 
 
+def revised_rows(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    """The merged rows that ``arrived`` rows add or change. Like the ``stored`` ones, they keep ``first_rows``."""
+    known = stored.select("merge_key", F.struct(*SITES).alias("known"))
+    keys = arrived.groupBy("merge_key").agg(*first_rows()).join(known, "merge_key", "left")
+    keys = keys.withColumns({site: F.least(site, f"known.{site}") for site in SITES})
+    return merged_rows(keys.where(~F.struct(*SITES).eqNullSafe(F.col("known"))), *SITES)
+
+
 def _total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 

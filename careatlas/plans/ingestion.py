@@ -1,6 +1,6 @@
 """Loading the sites' raw listings from captured pages and from landed CSV files."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
@@ -35,16 +35,19 @@ __all__ = [
 RAW_SCHEMA = f"file_id bigint, record_no int, {', '.join(f'{name} string' for name in LISTING_FIELDS)}, source string"
 QUARANTINE_SCHEMA = "file_id bigint, record_no int, reason string, values array<string>"
 
+# What opens a stored table, given the session, its path and its schema.
+TableKind = Callable[[SparkSession, str, str], StoredTable]
+
 
 def open_listing(
-    spark: SparkSession, data: Data, folder: str, site: str, resume: bool = True, expire: bool = False
+    spark: SparkSession, data: Data, folder: str, site: str, resume: bool = True, kind: TableKind = StoredTable
 ) -> StoredTable:
     """The job's own copy of a site's listing, made on first use; emptied unless ``resume``.
 
     Rows added to it remember the ``capture_id`` of the page they came from.
     """
     name = f"listings_{site}"
-    listing = StoredTable(spark, f"{folder}/{name}", f"{SCHEMAS[name]}, capture_id bigint", expire=expire)
+    listing = kind(spark, f"{folder}/{name}", f"{SCHEMAS[name]}, capture_id bigint")
     if not (resume and listing.exists()):
         rows = empty_table(spark, name)
         if resume and has_table(spark, data, name):
@@ -226,10 +229,9 @@ def ingest_site_c(spark: SparkSession, data: Data, output: str | None = None, *,
     return loaded.select("nom_professionnel", "ville", "profile_url", "specialite", "adresse_complete")
 
 
-def open_raw_tables(spark: SparkSession, folder: str, expire: bool = False) -> tuple[StoredTable, StoredTable]:
+def open_raw_tables(spark: SparkSession, folder: str, kind: TableKind = StoredTable) -> tuple[StoredTable, StoredTable]:
     """The tables of good and of bad records."""
-    raw = StoredTable(spark, f"{folder}/raw", RAW_SCHEMA, expire=expire)
-    return raw, StoredTable(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA, expire=expire)
+    return kind(spark, f"{folder}/raw", RAW_SCHEMA), kind(spark, f"{folder}/quarantine", QUARANTINE_SCHEMA)
 
 
 def store_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) -> DataFrame:

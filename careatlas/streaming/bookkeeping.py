@@ -5,14 +5,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from careatlas.operators.joins import unseen
+from careatlas.sources.keyed import KeyedTable
 from careatlas.sources.stored import StoredTable
 
 
-def record_first_deliveries(known: StoredTable, batch: DataFrame, key: str, tag: str) -> DataFrame:
-    """Add the batch's rows, unique by ``key``, that aren't ``known`` yet, and return them, also on a replay."""
-    before = known.read()
-    return known.append(unseen(batch, before, [key]).select(*before.columns), tag)
+def record_first_deliveries(known: KeyedTable, batch: DataFrame, tag: str) -> DataFrame:
+    """Add the distinct rows of a materialised batch whose keys aren't ``known``, and return them, also on a replay."""
+    return known.append(known.unseen(batch).select(*known.columns).distinct(), tag)
 
 
 def add_to_totals(totals: StoredTable, changes: DataFrame, keys: Sequence[str], tag: str) -> None:

@@ -6,17 +6,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.operators import extraction, ingestion
-from careatlas.operators.extraction import HTTP_OK, succeeded
-from careatlas.operators.joins import unseen
+from careatlas.operators.extraction import CAPTURE, HTTP_OK, succeeded
+from careatlas.operators.ingestion import PROFILE_FIELDS, RECENCY
+from careatlas.operators.ordering import last_per_key
 from careatlas.plans.ingestion import append_crawled, open_listing
+from careatlas.session import run_together
+from careatlas.sources.keyed import KeyedTable
 from careatlas.sources.progress import write_progress
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, stream_table
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
-from careatlas.streaming.runner import Trigger, keep_table, run_stream
+from careatlas.streaming.metrics import observed, read_metrics
+from careatlas.streaming.recent import contenders
+from careatlas.streaming.runner import Trigger, keep_rows, run_stream
 
-__all__ = ["stream_new_listings", "stream_profile_details", "stream_crawl_progress"]
+__all__ = ["stream_new_listings", "ingest_metrics", "stream_profile_details", "stream_crawl_progress"]
 
 HTTP_TOO_MANY_REQUESTS = 429
 
@@ -33,37 +38,80 @@ def stream_new_listings(
     """Append new names to site a's listing as its search pages land, and return all appended rows.
 
     Keeps ``listings_a`` and ``progress.json``, in which a page counts once however often it comes. The listing's
-    names tell what is known, so the stream holds no state; they are the only column that a micro-batch reads.
+    names tell what is known, so the stream holds no state. They are indexed, so a micro-batch reads only the parts of
+    the listing that may hold its names.
     """
     folder = output_folder(spark, output)
-    listing = open_listing(spark, data, folder, "a", expire=trigger.expire)
-    pages_read = StoredTable(spark, f"{folder}/pages_read", "url string", expire=trigger.expire)
+    indexed = partial(KeyedTable, expire=trigger.expire)
+    listing = open_listing(spark, data, folder, "a", kind=partial(indexed, keys=["nom_professionnel"]))
+    pages_read = indexed(spark, f"{folder}/pages_read", "url string", ["url"])
 
     def report(done: bool) -> None:
         pages = pages_read.extent().rows
         write_progress(spark, folder, current=pages, total=pages, doctors=listing.extent().rows, done=done)
 
-    def store(pages: DataFrame, tag: str) -> None:
-        new_rows = unseen(materialize(ingestion.site_a_rows(pages)), listing.read(), ["nom_professionnel"])
-        append_crawled(listing, new_rows, "a", tag)
-        record_first_deliveries(pages_read, materialize(pages.select("url").distinct()), "url", tag)
+    def store(batch: DataFrame, tag: str) -> None:
+        pages = materialize(batch)
+
+        def store_new_names() -> None:
+            rows = materialize(ingestion.first_cards(extraction.read_cards(pages, F.col("cards"))))
+            append_crawled(listing, listing.unseen(rows), "a", tag)
+
+        run_together(spark, store_new_names, lambda: record_first_deliveries(pages_read, pages, tag))
         report(done=False)
 
-    captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
+    captures = extraction.of_kind(stream_table(spark, data, "page_captures", trigger.files_per_batch), "a", "listing")
+    cards = extraction.unread_cards(F.when(succeeded(), F.col("html"))).alias("cards")
+    n_cards = F.coalesce(F.array_size("cards"), F.lit(0))
+    parsed = observed(
+        captures.select(*CAPTURE, "status", cards),
+        pages=F.count("*"),
+        failed_pages=F.count_if(~succeeded()),
+        empty_pages=F.count_if(succeeded() & (n_cards == 0)),
+        cards=F.sum(n_cards),
+    )
     report(done=False)
-    run_stream(extraction.fetched(captures, "a", "listing"), store, f"{folder}/listings_a", trigger)
+    run_stream(parsed.where(succeeded()), store, listing.path, trigger)
     report(done=True)
     appended = listing.read().where(F.isnotnull("capture_id"))
     return appended.select("nom_professionnel", "capture_id", "profile_url", "specialite", "ville")
 
 
-def stream_profile_details(
+def ingest_metrics(
     spark: SparkSession, data: Data, output: str | None = None, *, trigger: Trigger = Trigger()
 ) -> DataFrame:
-    """Keep the newest address and position of each of site a's profiles in ``profiles``, however late pages come."""
+    """Run ``stream_new_listings``, and tell for every micro-batch it ever ran what came and how long it took.
+
+    ``pages`` counts the deliveries of search pages, ``failed_pages`` those without status 200 and ``empty_pages`` the
+    others without a card, as after a change of layout. ``cards`` includes nameless and known ones. The figures are
+    counted while the batch is loaded, so nothing is read for them.
+    """
     folder = output_folder(spark, output)
-    latest = ingestion.latest_profiles(stream_table(spark, data, "page_captures", trigger.files_per_batch))
-    return keep_table(latest, f"{folder}/profiles", trigger, key="profile_url")
+    stream_new_listings(spark, data, folder, trigger=trigger)
+    figures = (F.col("figures")[name].alias(name) for name in ("pages", "failed_pages", "empty_pages", "cards"))
+    return read_metrics(spark, f"{folder}/listings_a").select("batch_id", "started_at", "duration_ms", *figures)
+
+
+def _newer_profiles(arrived: DataFrame, stored: DataFrame) -> DataFrame:
+    both = arrived.withColumn("is_stored", F.lit(False)).unionByName(stored.withColumn("is_stored", F.lit(True)))
+    return last_per_key(both, ["profile_url"], [*RECENCY, "is_stored"]).where(~F.col("is_stored")).drop("is_stored")
+
+
+def stream_profile_details(
+    spark: SparkSession, data: Data, output: str | None = None, *, trigger: Trigger = Trigger()
+) -> DataFrame:
+    """Keep the newest address and position of each of site a's profiles in ``profiles``, however late pages come.
+
+    The stream's state expires; a page that it doesn't rule out is compared with its profile's stored row.
+    """
+    captures = stream_table(spark, data, "page_captures", trigger.files_per_batch)
+    details = extraction.profile_details(captures).select(F.col("url").alias("profile_url"), *RECENCY, *PROFILE_FIELDS)
+    details = observed(details, pages=F.count("*"), addresses=F.count("adresse_complete"), located=F.count("latitude"))
+    microseconds = F.timestamp_diff("MICROSECOND", F.lit("1970-01-01").cast("timestamp_ntz"), "fetched_at")
+    newer = contenders(details, ["profile_url"], [microseconds, F.col("capture_id")], trigger.remember_seconds)
+    path = f"{output_folder(spark, output)}/profiles"
+    profiles = KeyedTable(spark, path, details.schema, ["profile_url"], trigger.expire)
+    return keep_rows(newer, _newer_profiles, profiles, trigger).drop("fetched_at")
 
 
 def _fetch_counts(captures: DataFrame) -> DataFrame:
@@ -79,10 +127,10 @@ def _fetch_counts(captures: DataFrame) -> DataFrame:
     return captures.select(*_DAY, *(happened.cast("int").alias(name) for name, happened in outcomes.items()))
 
 
-def _earlier_first_days(captures: DataFrame, known: DataFrame) -> DataFrame:
+def _earlier_first_days(captures: DataFrame, known: KeyedTable) -> DataFrame:
     """The pages whose first success is on an earlier day than ``known``, with the ``former_day`` if they had one."""
     firsts = captures.where(succeeded()).groupBy(*_PAGE).agg(F.min("fetched_on").alias("fetched_on"))
-    former = known.groupBy(*_PAGE).agg(F.min("fetched_on").alias("former_day")).join(firsts, _PAGE, "left_semi")
+    former = known.matching(captures.where(succeeded())).groupBy(*_PAGE).agg(F.min("fetched_on").alias("former_day"))
     earlier = F.isnull("former_day") | (F.col("fetched_on") < F.col("former_day"))
     return firsts.join(former, _PAGE, "left").where(earlier)
 
@@ -99,21 +147,22 @@ def stream_crawl_progress(
     """Keep the fetches, failures and new pages per site, page kind and day in ``crawl_progress``.
 
     A capture counts once and for its own day, however late or often it comes, which no watermark allows. The
-    tables ``captures`` and ``first_fetched`` remember what was counted, so the stream holds no state.
+    indexed tables ``captures`` and ``first_fetched`` remember what was counted, so the stream holds no state.
     """
     folder = output_folder(spark, output)
-    open_table = partial(StoredTable, spark, expire=trigger.expire)
-    progress = open_table(f"{folder}/crawl_progress", _PROGRESS_SCHEMA)
-    known_captures = open_table(f"{folder}/captures", f"capture_id bigint, status int, {_FETCH_SCHEMA}")
-    first_days = open_table(f"{folder}/first_fetched", f"{_FETCH_SCHEMA}, former_day date")
+    indexed = partial(KeyedTable, spark, expire=trigger.expire)
+    progress = StoredTable(spark, f"{folder}/crawl_progress", _PROGRESS_SCHEMA, expire=trigger.expire)
+    known_captures = indexed(f"{folder}/captures", f"capture_id bigint, status int, {_FETCH_SCHEMA}", ["capture_id"])
+    first_days = indexed(f"{folder}/first_fetched", f"{_FETCH_SCHEMA}, former_day date", _PAGE)
 
     def store(deliveries: DataFrame, tag: str) -> None:
-        captures = record_first_deliveries(known_captures, materialize(deliveries.distinct()), "capture_id", tag)
-        moved = first_days.append(_earlier_first_days(captures, first_days.read()), tag)
+        captures = record_first_deliveries(known_captures, materialize(deliveries), tag)
+        moved = first_days.append(_earlier_first_days(captures, first_days), tag)
         changes = _fetch_counts(captures).unionByName(_new_page_counts(moved), allowMissingColumns=True)
         add_to_totals(progress, changes, _DAY, tag)
 
     landed = stream_table(spark, data, "page_captures", trigger.files_per_batch)
     fetches = landed.select("capture_id", "status", *_PAGE, F.to_date("fetched_at").alias("fetched_on"))
-    run_stream(fetches, store, f"{folder}/crawl_progress", trigger)
+    counted = observed(fetches, fetches=F.count("*"), succeeded=F.count_if(succeeded()))
+    run_stream(counted, store, progress.path, trigger)
     return progress.read()

@@ -1,17 +1,23 @@
 """Following the raw listings while their rows and files land."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from careatlas.functions.text import or_empty
 from careatlas.operators import merging, raw_files
 from careatlas.operators.quality import MISSING_LIMIT
-from careatlas.plans.ingestion import open_raw_tables, store_files
+from careatlas.plans.ingestion import open_raw_tables
+from careatlas.session import run_together
+from careatlas.sources.keyed import KeyedTable
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, has_table, stream_table
-from careatlas.sources.workspace import output_folder
+from careatlas.sources.workspace import materialize, output_folder
 from careatlas.streaming.bookkeeping import add_to_totals, record_first_deliveries
-from careatlas.streaming.runner import Trigger, keep_table, run_stream
+from careatlas.streaming.metrics import observed
+from careatlas.streaming.recent import contenders
+from careatlas.streaming.runner import Trigger, keep_rows, keep_table, run_stream
 from careatlas.vocabulary import SITES
 
 __all__ = ["stream_raw_files", "stream_merge_upsert", "stream_daily_quality"]
@@ -33,21 +39,32 @@ def stream_raw_files(
     """Load each CSV file once as it lands, and return the files and records per site and day.
 
     Keeps ``raw``, ``quarantine`` and ``daily_loads``. The table ``files`` remembers every file, so that one
-    delivered again is recognised however late it comes.
+    delivered again is recognised however late it comes. It and the tables of records are indexed by file, so a
+    micro-batch reads only the parts that may hold its files.
     """
     folder = output_folder(spark, output)
-    raw, quarantine = open_raw_tables(spark, folder, trigger.expire)
-    known_files = StoredTable(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}", expire=trigger.expire)
+    by_file = partial(KeyedTable, keys=["file_id"], expire=trigger.expire)
+    raw, quarantine = open_raw_tables(spark, folder, by_file)
+    known_files = by_file(spark, f"{folder}/files", f"file_id bigint, {_LOADS_SCHEMA}")
     loads = StoredTable(spark, f"{folder}/daily_loads", _LOADS_SCHEMA, expire=trigger.expire)
 
-    def store(files: DataFrame, tag: str) -> None:
-        counted = raw_files.with_record_counts(store_files(raw_files.once_per_file(files), raw, quarantine))
+    def store_records(parsed: DataFrame) -> None:
+        # The raw table is written last, so a file that it holds is wholly loaded.
+        quarantine.append(raw_files.bad_records(quarantine.unseen(parsed)))
+        raw.append(raw_files.good_records(raw.unseen(parsed)))
+
+    def count_files(parsed: DataFrame, tag: str) -> None:
+        counted = raw_files.with_record_counts(parsed)
         dated = counted.withColumns({"landed_on": F.to_date("landed_at"), "n_files": F.lit(1).cast("bigint")})
-        new_files = record_first_deliveries(known_files, dated, "file_id", tag)
+        new_files = record_first_deliveries(known_files, dated, tag)
         add_to_totals(loads, new_files.drop("file_id"), ["site", "landed_on"], tag)
 
+    def store(deliveries: DataFrame, tag: str) -> None:
+        parsed = materialize(raw_files.parse_files(deliveries.dropDuplicates(["file_id"])))
+        run_together(spark, partial(store_records, parsed), partial(count_files, parsed, tag))
+
     landed = stream_table(spark, data, "csv_files", trigger.files_per_batch)
-    run_stream(landed, store, f"{folder}/daily_loads", trigger)
+    run_stream(observed(landed, files=F.count("*"), bytes=F.sum(F.octet_length("content"))), store, loads.path, trigger)
     return loads.read()
 
 
@@ -56,13 +73,17 @@ def stream_merge_upsert(
 ) -> DataFrame:
     """Keep ``merged`` up to date while the sites' rows arrive; it ends equal to the batch merge.
 
-    Each micro-batch writes only the keys that it touches.
+    The stream's state expires. What lets a row take effect however late it comes is the table itself, which keeps
+    each site's first row beside the merged one. A micro-batch reads the rows of its keys and writes those it changes.
     """
-    folder = output_folder(spark, output)
     sites = SITES if has_table(spark, data, "listings_c") else ("a", "b")
     listings = {site: stream_table(spark, data, f"listings_{site}", trigger.files_per_batch) for site in sites}
-    updates = merging.merge_listings(merging.stack_listings(listings))
-    merged = keep_table(updates, f"{folder}/merged", trigger, key="merge_key")
+    per_site = {f"rows_{site}": F.count_if(F.col("site") == site) for site in SITES}
+    rows = merging.with_merge_key(observed(merging.stack_listings(listings), **per_site))
+    schema = merging.merged_rows(rows.groupBy("merge_key").agg(*merging.first_rows()), *SITES).schema.toNullable()
+    table = KeyedTable(spark, f"{output_folder(spark, output)}/merged", schema, ["merge_key"], trigger.expire)
+    earlier = contenders(rows, ["merge_key", "site"], [F.bitwise_not("row_id")], trigger.remember_seconds)
+    merged = keep_rows(earlier, merging.revised_rows, table, trigger)
     return merged.select("merge_key", "origin", "origin_row_id", "adresse_complete", "source")
 
 

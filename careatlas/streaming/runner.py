@@ -1,21 +1,23 @@
 """Running a stream into stored tables, one micro-batch at a time."""
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 
+from careatlas.sources.keyed import KeyedTable
 from careatlas.sources.stored import StoredTable
-from careatlas.sources.workspace import is_local, scratch_scope
+from careatlas.sources.workspace import is_local, materialize, scratch_scope
+from careatlas.streaming.metrics import MetricsLog
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 # A stream keeps the number of state partitions that it starts with, and commits each one in every batch.
 SMALL_STATE = {_STATE_PARTITIONS: "4"}
 
-# State that grows with the data is kept on disk, and only its changes are checkpointed.
+# State per key is kept on disk, and only its changes are checkpointed.
 LARGE_STATE = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -23,6 +25,11 @@ LARGE_STATE = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# State that expires would otherwise ask for one empty batch after another, and a stream could never catch up.
+_ONLY_BATCHES_WITH_DATA = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+
+_POLL_SECONDS = 0.2
+
 _starting = Lock()
 
 
@@ -33,22 +40,27 @@ class Trigger:
     ``files_per_batch`` caps each micro-batch. With ``every``, such as ``"1 minute"``, the job keeps
     following its input until it is stopped, instead of ending once it has caught up. With ``expire``,
     it removes the folders that it wrote to its tables as soon as newer ones supersede them.
+
+    A stream that keeps a row per key remembers for ``remember_seconds`` which keys it changed, to drop their repeats
+    early. 0 turns that state off, which suits a backfill; for one output it has to stay off or on.
     """
 
     files_per_batch: int | None = None
     every: str | None = None
     expire: bool = False
+    remember_seconds: float = 3600
 
 
 @contextmanager
 def _state_settings(spark: SparkSession, mode: str) -> Iterator[None]:
     """Adjust the session while a stream starts and copies it. For large state, the session's own choices stand."""
     with _starting:
-        settings: Mapping[str, str] = SMALL_STATE if mode == "complete" else {}
+        settings = SMALL_STATE if mode == "complete" else {}
         if mode == "update":
             one_per_core = {_STATE_PARTITIONS: str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
             defaults = {**LARGE_STATE, **one_per_core}
             settings = {key: value for key, value in defaults.items() if spark.conf.get(key, None) is None}
+            settings |= _ONLY_BATCHES_WITH_DATA
         former = {key: spark.conf.get(key, None) for key in settings}
         for key, value in settings.items():
             spark.conf.set(key, value)
@@ -67,38 +79,55 @@ def run_stream(
 ) -> None:
     """Hand each micro-batch to ``store``, with a tag by which stored tables recognise it if it is replayed.
 
-    The checkpoint lies under ``path``, the stream's main table, so that the two are moved or dropped together.
-    State advances as a batch is read, so ``store`` must read the batch of a stateful stream just once.
+    The checkpoint and the batches' metrics lie under ``path``, the stream's main table, so that they are moved or
+    dropped with it. State and metrics advance as a batch is read, so ``store`` must read it exactly once.
     """
     spark = stream.sparkSession
+    metrics = MetricsLog(spark, path)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(spark):
             store(batch, f"batch{batch_id}")
+        metrics.note_stored(batch_id)
 
     pace = {"processingTime": trigger.every} if trigger.every else {"availableNow": True}
     writer = stream.writeStream.outputMode(mode).foreachBatch(on_batch).trigger(**pace)
     with _state_settings(spark, mode):
         query = writer.start(checkpointLocation=f"{path}/_checkpoint")
     try:
-        query.awaitTermination()
+        while not query.awaitTermination(_POLL_SECONDS):
+            metrics.catch_up(query)
     finally:
         query.stop()
+        metrics.catch_up(query)
 
 
-def keep_table(aggregate: DataFrame, path: str, trigger: Trigger, key: str | None = None) -> DataFrame:
-    """Keep a streaming aggregate in the stored table at ``path``, and return that table.
-
-    With a ``key``, each batch upserts the rows it changed. Without, the aggregate is small and replaced whole.
-    """
-    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, [key] if key else [], trigger.expire)
-    change, mode = (table.upsert, "update") if key else (table.replace, "complete")
+def keep_table(aggregate: DataFrame, path: str, trigger: Trigger) -> DataFrame:
+    """Keep a small streaming aggregate in the stored table at ``path``, replacing it whole, and return that table."""
+    table = StoredTable(aggregate.sparkSession, path, aggregate.schema, expire=trigger.expire)
 
     def store(batch: DataFrame, tag: str) -> None:
         if table.has_applied(tag):
             batch.write.format("noop").mode("append").save()
         else:
-            change(batch, tag)
+            table.replace(batch, tag)
+
+    run_stream(aggregate, store, path, trigger, "complete")
+    return table.read()
+
+
+def keep_rows(
+    stream: DataFrame, revised: Callable[[DataFrame, DataFrame], DataFrame], table: KeyedTable, trigger: Trigger
+) -> DataFrame:
+    """Keep a row per key in ``table``, and return it.
+
+    ``revised`` is given each micro-batch and the stored rows of its keys, and says which rows to add or replace.
+    """
+
+    def store(batch: DataFrame, tag: str) -> None:
+        arrived = materialize(batch)
+        if not table.has_applied(tag):
+            table.upsert(materialize(revised(arrived, table.matching(arrived))), tag)
 
-    run_stream(aggregate, store, path, trigger, mode)
+    run_stream(stream, store, table.path, trigger, "update")
     return table.read()

@@ -11,11 +11,13 @@ from pyspark.errors import StreamingQueryException
 
 from careatlas import Catalog
 from careatlas.plans import merging_sql
-from careatlas.plans.ingestion import open_raw_tables
-from careatlas.sources.stored import MARKERS
-from careatlas.sources.tables import read_table
-from careatlas.streaming import crawl, crawl_sql, listings, listings_sql, zones, zones_sql
-from careatlas.streaming.runner import Trigger
+from careatlas.plans.ingestion import load_raw_files, open_raw_tables
+from careatlas.sources import keyed
+from careatlas.sources.stored import MARKERS, CommitLog
+from careatlas.sources.tables import read_table, stream_table
+from careatlas.streaming import crawl, crawl_sql, listings, listings_sql, recent, zones, zones_sql
+from careatlas.streaming.metrics import read_metrics
+from careatlas.streaming.runner import Trigger, run_stream
 from tests.support import naive_pages
 from tests.support.awkward import A, day
 from tests.support.naive_files import parsed_files
@@ -62,9 +64,35 @@ def test_new_listings(spark, sample, output):
     check_new_listings(as_dicts(crawl.stream_new_listings(spark, sample, output)), sample, output)
 
 
-def test_new_listings_in_pieces(in_pieces, awkward, output):
+def test_new_listings_in_pieces_with_a_row_of_metrics_per_batch(spark, in_pieces, awkward, output, tmp_path):
     check_new_listings(as_dicts(in_pieces(crawl.stream_new_listings, ["page_captures"], "pages_read")), awkward, output)
 
+    metrics = crawl.ingest_metrics(spark, str(tmp_path), output).orderBy("batch_id").collect()
+    pieces = [load(f"{tmp_path}/page_captures", str(piece)) for piece in range(3)]
+    statuses = [[row["status"] for row in piece if (row["site"], row["kind"]) == ("a", "listing")] for piece in pieces]
+    expected = [(len(piece), len(piece) - piece.count(200)) for piece in statuses]
+    assert [row.batch_id for row in metrics] == [0, 1, 2] and all(row.duration_ms > 0 for row in metrics)
+    assert sorted((row.pages, row.failed_pages) for row in metrics) == sorted(expected)
+    assert sum(row.cards for row in metrics) >= len(naive_pages.site_a_cards(awkward))
+
+
+def test_a_micro_batch_reads_only_the_parts_that_may_hold_its_names(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "PART_ROWS", 100)
+    matching, parts_read = keyed.KeyedTable.matching, []
+
+    def watched(table, wanted):
+        rows = matching(table, wanted)
+        parts_read.extend(path for path in rows.inputFiles() if f"{output}/listings_a/" in path)
+        return rows
+
+    monkeypatch.setattr(keyed.KeyedTable, "matching", watched)
+    cards = "".join(f'<div class="result-box"><h2><a>Dr {name}</a></h2></div>' for name in (7, "New", "Newer"))
+    write_file(tmp_path / "listings_a.parquet", "listings_a", [(number, f"Dr {number}") for number in range(2000)])
+    write_file(tmp_path / "page_captures.parquet", "page_captures", [(1, "a", "listing", A, 200, day(1), cards)])
+    appended = crawl.stream_new_listings(spark, str(tmp_path), output)
+    assert sorted(row.nom_professionnel for row in appended.collect()) == ["Dr New", "Dr Newer"]
+    assert len(parts_read) == 1 and len(appended.inputFiles()) > 20
+
 
 def latest_profiles(data) -> list[dict]:
     profiles = [{"profile_url": url, **found} for url, found in naive_pages.latest_profiles(data).items()]
@@ -114,6 +142,41 @@ def test_raw_files_in_pieces(spark, in_pieces, awkward, output, stop_at):
     check_raw_files(spark, in_pieces(listings.stream_raw_files, ["csv_files"], stop_at), awkward, output)
 
 
+def test_a_stream_takes_over_the_tables_of_a_batch_load(spark, awkward, output):
+    load_raw_files(spark, awkward, output)
+    check_raw_files(spark, listings.stream_raw_files(spark, awkward, output), awkward, output)
+
+
+@pytest.mark.parametrize("seconds", [1, 0])
+def test_rows_that_come_after_their_state_expired_meet_the_stored_ones(spark, output, tmp_path, seconds):
+    batches = [
+        [(100 + number, f"Dr {number}") for number in range(50)],
+        [(200 + number, f"Dr {50 + number}") for number in range(50)] + [(1, "DR 1"), (999, "DR 2")],
+        [(103, "Dr 3")],
+    ]
+    write_file(tmp_path / "listings_b.parquet", "listings_b", [])
+    for number, rows in enumerate(batches):
+        write_file(tmp_path / "listings_a" / f"{number}.parquet", "listings_a", rows)
+        time.sleep(seconds)
+        merged = listings.stream_merge_upsert(spark, str(tmp_path), output, trigger=Trigger(remember_seconds=seconds))
+    assert sorted(row.origin_row_id for row in merged.collect()) == [1, 100, *range(102, 150), *range(200, 250)]
+    assert len(CommitLog(spark, f"{output}/merged").commits) == 2
+    metrics = read_metrics(spark, f"{output}/merged").orderBy("batch_id").collect()
+    assert [row.figures["rows_a"] for row in metrics] == list(map(len, batches))
+    first_state, _, last_state = (row.state_rows for row in metrics)
+    assert first_state > last_state == 1 if seconds else first_state == last_state == 0
+
+
+def test_the_state_drops_repeats_of_the_keys_that_it_has_room_for(spark, output, tmp_path, monkeypatch):
+    monkeypatch.setattr(recent, "KEYS_PER_BUCKET", 2)
+    for number in range(2):
+        write_file(tmp_path / "listings_a" / f"{number}.parquet", "listings_a", [(n, f"Dr {n % 2}") for n in range(90)])
+    stream, passed = stream_table(spark, str(tmp_path), "listings_a", files_per_batch=1), []
+    best = recent.contenders(stream, ["nom_professionnel"], [stream.row_id], seconds=3600)
+    run_stream(best, lambda rows, _: passed.append({row.row_id for row in rows.collect()}), output, Trigger(), "update")
+    assert passed == [{88, 89}, set()]
+
+
 def test_the_streamed_merge_ends_as_the_batch_merge(spark, in_pieces, awkward, output):
     in_pieces(listings.stream_merge_upsert, ["listings_a", "listings_b", "listings_c"], "merged")
     assert_same_rows(read_table(spark, output, "merged"), run_sql(awkward, merging_sql.MERGE_SOURCES))

@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from careatlas.operators.features import GRAINS, zone_means
 from careatlas.operators.joins import lookup
 from careatlas.operators.labels import SEED
-from careatlas.sources.workspace import materialize
+from careatlas.sources.workspace import materialize, materialize_measured
 
 FEATURES = ("spec_code", "district_code", "latitude_scaled", "longitude_scaled")
 LABELS = (0, 1)
 THRESHOLD = 0.5
 
+# Every task sends a histogram for every node, which pays only if it has several examples for each leaf of a tree.
+EXAMPLES_PER_LEAF_AND_TASK = 8
+
 
 def _with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features").transform(rows)
@@ -26,10 +29,14 @@ def _with_vectors(rows: DataFrame, features: list[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class ForestSettings:
-    """Unless ``pooled`` is off, ``decimals`` and ``shards`` say how alike rows are pooled; see ``pooled_examples``."""
+    """Unless ``pooled`` is off, ``decimals`` and ``shards`` say how alike rows are pooled; see ``pooled_examples``.
+
+    However deep it may grow, a tree has at most about ``max_leaves``, so the model doesn't grow with the directory.
+    """
 
     trees: int = 100
     max_depth: int = 8
+    max_leaves: int = 1024
     max_bins: int = 64
     seed: int = SEED
     pooled: bool = True
@@ -73,14 +80,16 @@ def pooled_examples(training: DataFrame, features: list[str], settings: ForestSe
 def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> SaturationModel:
     """Fit a forest with balanced class weights on those of the ``FEATURES`` that ``training`` has."""
     features = [name for name in FEATURES if name in training.columns]
-    pools = materialize(pooled_examples(training, features, settings))
+    pools, n_pools = materialize_measured(pooled_examples(training, features, settings), F.count("*"))
     sizes = dict(pools.groupBy("saturated").sum("count").collect())
     if not sizes:
         raise ValueError("There are no training rows to fit the saturation model on")
     balance = F.lit([sum(sizes.values()) / (len(sizes) * sizes.get(label, 1)) for label in LABELS])
+    leaves = min(2**settings.max_depth, settings.max_leaves)
+    useful_tasks = n_pools // (EXAMPLES_PER_LEAF_AND_TASK * leaves) + 1
     # Bagging draws by partition and position, so both are fixed: a task that is run again sees the same rows.
     examples = (
-        pools.repartition(training.sparkSession.sparkContext.defaultParallelism, *pools.columns)
+        pools.repartition(min(useful_tasks, training.sparkSession.sparkContext.defaultParallelism), *pools.columns)
         .sortWithinPartitions(*pools.columns)
         .withColumn("weight", F.col("count") * balance[F.col("saturated")])
     )
@@ -89,6 +98,7 @@ def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Sat
         weightCol="weight",
         numTrees=settings.trees,
         maxDepth=settings.max_depth,
+        minWeightFractionPerNode=1 / leaves if leaves < 2**settings.max_depth else 0.0,
         maxBins=settings.max_bins,
         seed=settings.seed,
     )

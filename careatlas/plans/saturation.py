@@ -1,13 +1,16 @@
 """Labelling zones as saturated, training the model that predicts it, and scoring with that model."""
 
 from collections import Counter
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import partial
 from typing import Any
 
 from pyspark.ml.classification import RandomForestClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.operators import labels, model
+from careatlas.operators import labels, model, tuning
 from careatlas.operators.features import Encoding, fit_encoding, modeling_table, zone_means
 from careatlas.operators.joins import lookup
 from careatlas.operators.labels import RowSplit
@@ -19,7 +22,7 @@ from careatlas.sources.sinks import write_report, write_table
 from careatlas.sources.sizing import spread
 from careatlas.sources.stored import CommitLog
 from careatlas.sources.tables import Data, MissingInputError, literal_row, read_requests, read_table
-from careatlas.sources.workspace import materialize, output_folder
+from careatlas.sources.workspace import materialize, materialize_measured, output_folder
 from careatlas.vocabulary import DISTRICT_ZONE, ZONE
 
 __all__ = [
@@ -27,6 +30,7 @@ __all__ = [
     "stratified_split",
     "zone_mean_features",
     "train_saturation_model",
+    "tune_saturation_model",
     "saturation_row_scores",
     "saturation_unseen_towns",
     "zone_saturation_map",
@@ -36,6 +40,11 @@ __all__ = [
 
 _SUMMARY = """n_rows bigint, n_train bigint, n_test bigint, saturated_rate double, accuracy double, auc_roc double,
     f1_macro double, features_used array<string>, feature_importance array<double>"""
+_FOLD_FIGURES = """max_depth int, fold int, n_train bigint, n_test bigint, n_saturated bigint, true_pos bigint,
+    false_pos bigint, accuracy double, f1_macro double, auc_roc double, train_auc double"""
+
+# The deepest tree that Spark can grow.
+DEEPEST = 30
 
 
 def _part(examples: DataFrame, split: str) -> DataFrame:
@@ -159,6 +168,60 @@ def train_saturation_model(
     return literal_row(spark, _SUMMARY, figures)
 
 
+def tune_saturation_model(
+    spark: SparkSession,
+    data: Data,
+    output: str | None = None,
+    *,
+    depths: Sequence[int] = (8, 12, DEEPEST),
+    folds: int = 3,
+    forest: ForestSettings = ForestSettings(),
+) -> DataFrame:
+    """Choose the forest's depth by cross-validation over whole towns, and return the figures per depth and fold.
+
+    For each fold, the codes are ordered and the classes weighted by the other folds' labels alone. The ``chosen``
+    depth, the one with the best mean AUC, is then trained on all rows and replaces ``model``; the figures also go to
+    ``cross_validation.json``. With fewer towns than folds there are none, and the smallest depth is chosen.
+    """
+    depths = sorted(set(depths))
+    if folds < 2 or not depths or depths[0] < 0 or depths[-1] > DEEPEST:
+        raise ValueError(f"Tuning needs at least two folds, and some depths from 0 to {DEEPEST}")
+    folder, directory = output_folder(spark, output), read_table(spark, data, "practitioners")
+    encoding, zone_labels = _encoding_and_labels(directory)
+    tallies = materialize(tuning.district_tallies(directory))
+    towns, n_towns = materialize_measured(tuning.town_folds(tallies, folds), F.count("*"))
+    zones = materialize(zone_labels.join(towns, "ville"))
+    tallies = labels.with_labels(tallies, zones)
+
+    def validate(fold: int) -> list[dict[str, Any]]:
+        of_others = tuning.ordered_by_label(encoding, tallies.where(F.col("fold") != fold))
+        examples = tuning.labelled_examples(spread(directory), of_others, zones)
+        return [tuning.fold_figures(examples, fold, replace(forest, max_depth=depth)) for depth in depths]
+
+    per_fold = run_together(spark, *(partial(validate, fold) for fold in range(folds))) if n_towns >= folds else []
+    figures = [row for rows in per_fold for row in rows]
+    chosen = tuning.best_depth(depths, figures)
+    if n_towns:
+        of_all = tuning.ordered_by_label(encoding, tallies)
+        fitted = model.fit(tuning.labelled_examples(directory, of_all, zones), replace(forest, max_depth=chosen))
+        _save_tuned(fitted, of_all, f"{folder}/model")
+    write_report(spark, f"{folder}/cross_validation.json", {"chosen_depth": chosen, "folds": figures})
+    return spark.createDataFrame(figures, _FOLD_FIGURES).withColumn("chosen", F.col("max_depth") == chosen)
+
+
+def _save_tuned(fitted: SaturationModel, encoding: Encoding, model_folder: str) -> None:
+    spark = encoding.codes.sparkSession
+    report = {
+        "max_depth": fitted.forest.getMaxDepth(),
+        "features_used": fitted.features,
+        "feature_importance": dict(Counter(fitted.importances()).most_common()),
+    }
+    with CommitLog(spark, model_folder).new() as saved:
+        run_together(spark, lambda: fitted.forest.save(f"{saved}/forest"), lambda: save_encoding(encoding, saved))
+        Files(spark, saved).write_json(f"{saved}/report.json", report)
+    write_report(spark, f"{model_folder}/report.json", report)
+
+
 def _scored_examples(examples: DataFrame, folder: str, forest: ForestSettings, *shown: str) -> DataFrame:
     """Fit on the training rows, score all rows, and report on the test rows."""
     fitted = model.fit(_part(examples, "train"), forest)

@@ -27,7 +27,7 @@ _SUBDIVISIONS = 4
 # Chords that differ by less than this, under a micrometre on the ground, are equally long.
 _TIE = 1e-13
 
-_AXES = ("x", "y", "z")
+AXES = ("x", "y", "z")
 _SEARCH = ["place", "specialite_clean"]
 
 
@@ -38,10 +38,10 @@ def distances_to_care(directory: DataFrame) -> DataFrame:
     specialties = materialize(directory.select("specialite_clean").distinct())
     position = ["specialite_clean", *COORDINATES]
     distinct = first_per_key(points.select(*position, "row_id", "ville"), position, ["row_id"])
-    sites = materialize(_with_unit_vector(distinct).withColumnRenamed("ville", "nearest_ville"))
+    sites = materialize(with_unit_vector(distinct).withColumnRenamed("ville", "nearest_ville"))
 
     searches = with_each(places, specialties)
-    nearest = _nearest(_with_unit_vector(searches).select(*_SEARCH, *_AXES), sites)
+    nearest = _nearest(with_unit_vector(searches).select(*_SEARCH, *AXES), sites)
     named = lookup(nearest, sites.select("row_id", "nearest_ville"), ["row_id"], spread_by="place")
     kilometres = 2 * EARTH_RADIUS_KM * F.asin(F.col("chord") / 2)
     return searches.join(named, _SEARCH, "left").select(
@@ -67,32 +67,39 @@ def _places(points: DataFrame) -> DataFrame:
     )
 
 
-def _with_unit_vector(rows: DataFrame) -> DataFrame:
+def with_unit_vector(rows: DataFrame) -> DataFrame:
+    """Add each position as a point of the unit sphere."""
     latitude, longitude = map(F.radians, COORDINATES)
     vector = F.cos(latitude) * F.cos(longitude), F.cos(latitude) * F.sin(longitude), F.sin(latitude)
-    return rows.withColumns(dict(zip(_AXES, vector)))
+    return rows.withColumns(dict(zip(AXES, vector)))
 
 
-def _cell(level: int) -> Column:
+def grid_cell(level: int) -> Column:
     """A site's cell in the grid of that ``level``. The one cell of level 0 just covers the country."""
     side = (max(high - low for low, high in geo.BOX.values()) + 1) / _SUBDIVISIONS**level
     return F.struct(*(F.floor((F.col(axis) - low) / side).alias(axis) for axis, (low, _) in geo.BOX.items()))
 
 
-def _length(differences: list[Column]) -> Column:
+def length(differences: list[Column]) -> Column:
     return F.sqrt(sum(each * each for each in differences))
 
 
+def chord_to_box() -> Column:
+    """How near a row's point comes to the box between its ``low_AXIS`` and ``high_AXIS`` columns."""
+    return length([F.col(axis) - F.greatest(f"low_{axis}", F.least(axis, f"high_{axis}")) for axis in AXES])
+
+
 def _nearest(searches: DataFrame, sites: DataFrame) -> DataFrame:
     """The ``row_id`` of each search's nearest site and the ``chord`` to it; no row if its specialty has no site."""
     first_cell = F.struct(*(F.lit(0).cast("bigint").alias(axis) for axis in geo.BOX))
     open_cells, answers = searches.withColumn("cell", first_cell), []
     for level in count(1):
-        parts = sites.groupBy("specialite_clean", _cell(level - 1).alias("cell"), _cell(level).alias("part")).agg(
+        cells = grid_cell(level - 1).alias("cell"), grid_cell(level).alias("part")
+        parts = sites.groupBy("specialite_clean", *cells).agg(
             F.min("row_id").alias("row_id"),
-            *(F.min_by(axis, "row_id").alias(f"first_{axis}") for axis in _AXES),
-            *(F.min(axis).alias(f"low_{axis}") for axis in _AXES),
-            *(F.max(axis).alias(f"high_{axis}") for axis in _AXES),
+            *(F.min_by(axis, "row_id").alias(f"first_{axis}") for axis in AXES),
+            *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
         reached = lookup(open_cells, parts, ["specialite_clean", "cell"], spread_by="place", how="inner")
         step = materialize(_promising(reached))
@@ -104,14 +111,13 @@ def _nearest(searches: DataFrame, sites: DataFrame) -> DataFrame:
 
 def _promising(reached: DataFrame) -> DataFrame:
     """Each search's best cell so far and those that may beat it. It is ``settled`` once no cell can."""
-    to_first = _length([F.col(axis) - F.col(f"first_{axis}") for axis in _AXES])
-    to_box = _length([F.col(axis) - F.greatest(f"low_{axis}", F.least(axis, f"high_{axis}")) for axis in _AXES])
+    to_first = length([F.col(axis) - F.col(f"first_{axis}") for axis in AXES])
     search = Window.partitionBy(*_SEARCH)
     to_beat = F.min("chord").over(search) - _TIE
     is_best = F.col("row_id") == F.min_by("row_id", "chord").over(search)
     return (
-        reached.withColumns({"cell": F.col("part"), "chord": to_first, "bound": to_box})
+        reached.withColumns({"cell": F.col("part"), "chord": to_first, "bound": chord_to_box()})
         .withColumns({"kept": is_best | (F.col("bound") < to_beat), "settled": F.min("bound").over(search) >= to_beat})
         .where("kept")
-        .select(*_SEARCH, *_AXES, "cell", "row_id", "chord", "settled")
+        .select(*_SEARCH, *AXES, "cell", "row_id", "chord", "settled")
     )

@@ -67,3 +67,28 @@ FROM pieces WHERE length(piece) > 2
 """
 
 MODELING_FEATURES = f"WITH {MODELING} SELECT * EXCLUDE (ville, specialite_clean, quartier_clean) FROM modeling"
+
+INFER_MISSING_DISTRICTS = """
+WITH points AS (
+    FROM practitioners WHERE latitude BETWEEN 27 AND 36 AND longitude BETWEEN -14 AND -1 AND ville <> 'Non spécifiée'
+),
+asking AS (FROM points WHERE quartier_clean = 'Autre/Inconnu'),
+neighbours AS (
+    SELECT a.row_id, n.quartier_clean,
+           round(2 * 6371000 * asin(sqrt(
+               sin(radians(n.latitude - a.latitude) / 2) ** 2
+               + cos(radians(a.latitude)) * cos(radians(n.latitude)) * sin(radians(n.longitude - a.longitude) / 2) ** 2
+           )))::BIGINT AS metres,
+           row_number() OVER (PARTITION BY a.row_id ORDER BY metres, n.row_id) AS place
+    FROM asking a JOIN points n USING (ville) WHERE n.quartier_clean <> 'Autre/Inconnu' QUALIFY place <= 5
+),
+winners AS (
+    SELECT row_id, quartier_clean AS suggested_quartier, count(*) AS n_votes, min(metres) AS distance_m,
+           sum(count(*)) OVER (PARTITION BY row_id) AS n_voters
+    FROM neighbours GROUP BY row_id, quartier_clean
+    QUALIFY row_number() OVER (PARTITION BY row_id ORDER BY count(*) DESC, min(place)) = 1
+)
+SELECT row_id, ville, suggested_quartier, coalesce(n_voters, 0)::INT AS n_neighbours,
+       coalesce(n_votes, 0)::INT AS votes, distance_m
+FROM asking LEFT JOIN winners USING (row_id)
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from careatlas.functions.text import fold
 from careatlas.operators import cleaning, features
 from careatlas.operators.features import Encoding
+from careatlas.operators.neighbours import NEIGHBOURS, suggested_districts
 from careatlas.plans.merging import read_stacked
 from careatlas.plans.quality import check_and_report, close_gate, failures
 from careatlas.session import run_together
@@ -21,6 +22,7 @@ __all__ = [
     "standardize_towns",
     "clean_addresses",
     "extract_districts",
+    "infer_missing_districts",
     "classify_specialties",
     "duplicate_listings",
     "validate_coordinates",
@@ -61,6 +63,14 @@ def extract_districts(spark: SparkSession, data: Data) -> DataFrame:
     return cleaning.with_districts(listing, rules, "adresse_brute").select("row_id", "quartier_clean", "rule_no")
 
 
+def infer_missing_districts(spark: SparkSession, data: Data, *, neighbours: int = NEIGHBOURS) -> DataFrame:
+    """Suggest a district for each located practitioner without one, by a vote of the nearest in the same town.
+
+    Gap reports can't see these practitioners, and so may show a district as free of competitors when it isn't.
+    """
+    return suggested_districts(read_table(spark, data, "practitioners"), neighbours)
+
+
 def classify_specialties(spark: SparkSession, data: Data) -> DataFrame:
     """The family of each of site a's free-text specialties, by the families' keywords."""
     classified = cleaning.with_specialty_families(_site_a(spark, data), read_table(spark, data, "specialty_families"))
@@ -135,7 +145,7 @@ def clean_and_check(listing: DataFrame, data: Data, folder: str, salt: str = "")
     positions = Observation()
     cleaned = materialize(clean(listing, data, salt).observe(positions, *_position_figures()).drop("verdict"))
     write_report(cleaned.sparkSession, f"{folder}/cleaning_report.json", positions.get)
-    return cleaned, failures(check_and_report(cleaned, folder))
+    return cleaned, failures(check_and_report(cleaned, data, folder))
 
 
 def write_directory_tables(directory: DataFrame, folder: str) -> None:

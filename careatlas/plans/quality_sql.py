@@ -56,3 +56,22 @@ FROM (SELECT ville, count(*) AS nb_medecins FROM practitioners ANTI JOIN town_po
 LEFT JOIN town_population p ON {folded('p.ville')} = {folded('t.ville')}
 QUALIFY row_number() OVER (PARTITION BY t.ville ORDER BY p.ville) = 1
 """
+
+SCREEN_BY_RULES = """
+WITH marked AS (
+    SELECT row_id, nom_professionnel IS NULL AS unnamed,
+           NOT coalesce(regexp_full_match(doctor_id, '[0-9a-f]{16}'), false) AS bad_id,
+           NOT EXISTS (FROM town_population known WHERE known.ville = p.ville) AS unknown_town,
+           (NOT isnan(latitude) AND latitude NOT BETWEEN 27 AND 36)
+           OR (NOT isnan(longitude) AND longitude NOT BETWEEN -14 AND -1) AS outside,
+           row_id > min(row_id) OVER (PARTITION BY nom_professionnel, ville) AS repeated
+    FROM practitioners p
+)
+SELECT row_id,
+       list_where(['id_format', 'in_box', 'known_town', 'named', 'unique'],
+                  [bad_id, coalesce(outside, false), unknown_town, unnamed, repeated]) AS broken,
+       unnamed OR bad_id OR unknown_town AS quarantined,
+       NOT (avg(unnamed::INT) OVER () > 0.15 OR bool_or(bad_id) OVER () OR avg(unknown_town::INT) OVER () > 0.15)
+           AS gate_open
+FROM marked
+"""

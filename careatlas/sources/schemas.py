@@ -9,6 +9,9 @@ SCHEMAS = {
         adresse_complete string, source string, scraped_at timestamp_ntz""",
     "merged": """merge_key string, origin string, origin_row_id bigint, nom_professionnel string, profile_url string,
         specialite string, ville string, adresse_complete string, latitude string, longitude string, source string""",
+    "history": """merge_key string, valid_from date, valid_to date, change string, origin string, origin_row_id bigint,
+        nom_professionnel string, profile_url string, specialite string, ville string, adresse_complete string,
+        latitude string, longitude string, source string""",
     "page_captures": """capture_id bigint, site string, kind string, url string, status int, fetched_at timestamp_ntz,
         html string""",
     "csv_files": "file_id bigint, site string, file_name string, landed_at timestamp_ntz, content string",
@@ -23,6 +26,9 @@ SCHEMAS = {
     "district_rules": "quartier string, priority int, patterns array<string>, known boolean",
     "specialty_families": "famille string, priority int, keywords array<string>, seuil double",
     "crawl_terms": "slug string, axis string, seq_no int, label string",
+    "quality_rules": """name string, kind string, columns array<string>, severity string, tolerated double,
+        pattern string, low array<double>, high array<double>, lookup_table string, lookup_columns array<string>,
+        given array<string>, measure string""",
 }
 
 _ADDRESS_NAMES = ("adresse_complete", "adresse_brute")

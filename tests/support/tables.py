@@ -21,6 +21,7 @@ _TYPES = {
     "boolean": pa.bool_(),
     "timestamp_ntz": pa.timestamp("us"),
     "array<string>": pa.list_(pa.string()),
+    "array<double>": pa.list_(pa.float64()),
 }
 
 

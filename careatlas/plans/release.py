@@ -1,18 +1,18 @@
-"""Publishing the directory under a version name, and reading and verifying what was published."""
+"""Publishing the directory, under pseudonyms or anonymously, and reading and verifying what was published."""
 
 import re
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from careatlas.operators import release
+from careatlas.operators import anonymity, release
 from careatlas.session import run_together
-from careatlas.sources.sinks import write_table
+from careatlas.sources.sinks import write_json, write_table
 from careatlas.sources.stored import CommitLog
 from careatlas.sources.tables import Data, MissingInputError, read_table
 from careatlas.sources.workspace import output_folder
 
-__all__ = ["publish_release"]
+__all__ = ["publish_release", "anonymous_release"]
 
 DEFAULT_VERSION = "v1.0-anonymized"
 
@@ -39,6 +39,25 @@ def publish_release(
         return write_table(release.manifest(written, version), f"{folder}/manifest")
 
 
+def anonymous_release(
+    spark: SparkSession, data: Data, output: str | None = None, *, smallest_group: int = anonymity.SMALLEST_GROUP
+) -> DataFrame:
+    """Publish specialties and places so coarsely that every row hides in a group, and tell how each was published.
+
+    Position, district and town are given up in turn until ``smallest_group`` practitioners show the same; failing
+    that, a row is withheld. Replaces ``anonymous.parquet``, which has no id of any kind, and ``detail_lost.json``.
+    The returned rows have the directory's ids and aren't for publication.
+    """
+    folder = output_folder(spark, output)
+    rows = anonymity.generalized(read_table(spark, data, "practitioners"), smallest_group)
+    run_together(
+        spark,
+        lambda: write_table(anonymity.published(rows), f"{folder}/anonymous.parquet"),
+        lambda: write_json(anonymity.detail_lost(rows), f"{folder}/detail_lost.json"),
+    )
+    return rows
+
+
 def read_release(spark: SparkSession, folder: str, table: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """A published version's ``clean``, ``analytics``, ``modeling`` or ``manifest`` table."""
     published = _publications(spark, folder, version).commits

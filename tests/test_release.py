@@ -1,5 +1,6 @@
 """Publishing versions of the directory."""
 
+from collections import Counter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,10 +8,10 @@ import pytest
 
 from careatlas import MissingInputError
 from careatlas.plans import cleaning_sql
-from careatlas.plans.release import publish_release, read_release, verify_release
+from careatlas.plans.release import anonymous_release, publish_release, read_release, verify_release
 from careatlas.sources.stored import MARKERS
 from tests.support.stops import Stop, stopped_at
-from tests.support.tables import load, run_sql, write_file, write_tables
+from tests.support.tables import load, read_json_lines, run_sql, write_file, write_tables
 
 
 def checksums(manifest) -> dict[str, str]:
@@ -57,3 +58,26 @@ def test_verification_names_a_table_that_was_tampered_with(spark, awkward, outpu
 def test_a_version_name_cannot_leave_the_output_folder(spark, awkward, output):
     with pytest.raises(ValueError, match="version"):
         publish_release(spark, awkward, output, version="../elsewhere")
+
+
+def test_every_anonymous_row_hides_in_its_group_and_the_loss_is_reported(spark, output, tmp_path):
+    # Per level, three practitioners who differ only in what it hides; then two, one of them with many rows.
+    people = [("Orl", "Belport", "Mélo", 30.001 + n / 1000) for n in range(3)]
+    people += [("Orl", "Belport", "Mélo", latitude) for latitude in (31.0, None, 99.0)]
+    people += [("Orl", "Belport", district, None) for district in "ABC"]
+    people += [("Orl", town, "Mélo", None) for town in "ABC"]
+    people += [("Rare", "Belport", "Mélo", 30.0)] * 2
+    names = ("row_id", "doctor_id", "longitude", "specialite_clean", "ville", "quartier_clean", "latitude")
+    rows = [dict(zip(names, (row_id, str(n), -5.0, *people[n]))) for row_id, n in enumerate([*range(14), 13, 13, 0])]
+    placed = anonymous_release(spark, write_tables(tmp_path, practitioners=rows), output, smallest_group=3)
+
+    levels = [row.level for row in placed.orderBy("row_id").collect()]
+    assert levels == [0, 0, 0, 1, 1, 1, 2, 2, 2, 3, 3, 3, 4, 4, 4, 4, 0]
+    assert Counter(tuple(row.values()) for row in load(output, "anonymous")) == {
+        ("Orl", "Belport", "Mélo", 3000, -500): 4,
+        ("Orl", "Belport", "Mélo", None, None): 3,
+        ("Orl", "Belport", None, None, None): 3,
+        ("Orl", None, None, None, None): 3,
+    }
+    loss = [(row["level"], row["n_rows"], row["smallest_group"]) for row in read_json_lines(output, "detail_lost.json")]
+    assert loss == [(0, 4, 3), (1, 3, 3), (2, 3, 3), (3, 3, 3), (4, 4, None)]

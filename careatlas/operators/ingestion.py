@@ -66,25 +66,33 @@ def site_a_deep_rows(captures: DataFrame) -> DataFrame:
     return rows.fillna("", list(PROFILE_FIELDS))
 
 
-def enriched_listing(listing: DataFrame, captures: DataFrame) -> DataFrame:
-    """Site a's listing, completed from the profiles where it lacks an address, with each row's ``outcome``.
+def with_profiles(rows: DataFrame, captures: DataFrame) -> DataFrame:
+    """Rows of site a with what their profiles have of address and position, and how each visit went.
 
-    Rows that have an address pass by the join, and their profiles aren't parsed.
+    ``outcome`` tells whether there was a page and an address on it, and ``located`` whether there was a position.
     """
-    lacking = lacks_address("adresse_complete", "ville")
-    needed = worth_parsing(captures, "a", listing.where(lacking))
+    needed = worth_parsing(captures, "a", rows)
     profiles = latest_profiles(needed).select("profile_url", F.struct(*PROFILE_FIELDS).alias("_profile"))
     outcome = (
         F.when(F.isnull("_profile"), "no_page")
         .when(F.isnull("_profile.adresse_complete"), "not_found")
         .otherwise("filled")
     )
-    updates = {name: F.coalesce(f"_profile.{name}", name) for name in PROFILE_FIELDS}
-    updated = (
-        lookup(listing.where(lacking), profiles, ["profile_url"], spread_by="row_id")
-        .withColumns({**updates, "outcome": outcome})
+    return (
+        lookup(rows, profiles, ["profile_url"], spread_by="row_id")
+        .withColumns({name: F.coalesce(f"_profile.{name}", name) for name in PROFILE_FIELDS})
+        .withColumns({"outcome": outcome, "located": F.isnotnull("_profile.latitude")})
         .drop("_profile")
     )
+
+
+def enriched_listing(listing: DataFrame, captures: DataFrame) -> DataFrame:
+    """Site a's listing, completed from the profiles where it lacks an address, with each row's ``outcome``.
+
+    Rows that have an address pass by the join, and their profiles aren't parsed.
+    """
+    lacking = lacks_address("adresse_complete", "ville")
+    updated = with_profiles(listing.where(lacking), captures).drop("located")
     return listing.where(~lacking).withColumn("outcome", F.lit("complete")).unionByName(updated)
 
 

@@ -1,4 +1,4 @@
-"""Accounting for a load of site a's search pages, batch by batch."""
+"""Accounting for the loads of site a's search pages and profiles, batch by batch."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +10,9 @@ from careatlas.sources.workspace import materialize
 
 UNNUMBERED_BATCH = -1
 
+VISITS_SCHEMA = """batch_no bigint, n_rows bigint, no_page bigint, filled bigint, not_found bigint, located bigint,
+    rows_done bigint"""
+
 _LAST_PLACE = (1 << 63) - 1
 
 
@@ -52,3 +55,14 @@ def load_ledger(batches: DataFrame, cards: DataFrame, added: DataFrame, doctors_
         (F.col("added_so_far") + doctors_before).alias("doctors"),
         (F.col("pages_done") == F.col("pages_total")).alias("done"),
     )
+
+
+def visits_per_batch(visited: DataFrame) -> DataFrame:
+    """How the visits of each batch went, and how many rows of the backlog are done after it, by their ``position``."""
+    outcomes = (F.count_if(F.col("outcome") == name).alias(name) for name in ("no_page", "filled", "not_found"))
+    return visited.groupBy("batch_no").agg(
+        F.count("*").alias("n_rows"),
+        *outcomes,
+        F.count_if("located").alias("located"),
+        (F.max("position") + 1).alias("rows_done"),
+    )

@@ -3,6 +3,7 @@
 import csv
 import io
 from collections import defaultdict
+from itertools import batched
 from pathlib import Path
 from unittest.mock import patch
 
@@ -10,7 +11,8 @@ import pytest
 
 from careatlas import AmbiguousTableError, Catalog, MissingInputError
 from careatlas.operators import extraction
-from careatlas.plans import ingestion, merging, quality
+from careatlas.operators.ledger import visits_per_batch
+from careatlas.plans import enrichment, ingestion, merging, quality
 from careatlas.sources.stored import MARKERS
 from careatlas.sources.tables import read_table
 from careatlas.vocabulary import LISTING_FIELDS, UNSPECIFIED
@@ -154,6 +156,45 @@ def test_enrichment_survives_a_stop_and_changes_nothing_the_second_time(spark, a
     assert read_report(output, "progress.json").items() >= {"phase": "enrich", "done": True}.items()
 
 
+def visits(data, phase: str, backlog: list[dict], doctors: int, batch_rows: int) -> list[dict]:
+    profiles, batches = naive.latest_profiles(data), []
+    for batch_no, rows in enumerate(batched(backlog, batch_rows), 1):
+        pages = [profiles[row["profile_url"]] for row in rows if row["profile_url"] in profiles]
+        filled, located = (sum(page[name] is not None for page in pages) for name in ("adresse_complete", "latitude"))
+        rows_done = min(batch_no * batch_rows, len(backlog))
+        batches.append(
+            {"phase": phase, "batch_no": batch_no, "n_rows": len(rows), "no_page": len(rows) - len(pages)}
+            | {"filled": filled, "not_found": len(pages) - filled, "located": located, "rows_done": rows_done}
+            | {"rows_total": len(backlog), "doctors": doctors, "done": rows_done == len(backlog)}
+        )
+    return batches
+
+
+def test_visits_are_saved_on_the_way_and_a_restart_does_only_the_rest(spark, sample, output):
+    stored, finished, deep = load(sample, "listings_a"), enriched(sample), naive.site_a_deep(sample)
+    backlog = sorted((row for row in finished if row["outcome"] != "complete"), key=lambda row: row["row_id"])
+    with pytest.raises(Stop), stopped_at(f"enrich/listings_a/{MARKERS}/0000000002"):
+        enrichment.enrichment_ledger(spark, sample, output, batch_rows=70, saves=2)
+    progress = read_report(output, "progress.json")
+    saved = {row["row_id"]: row for row in backlog[: progress.pop("current")]}
+    assert progress == {"total": len(backlog), "doctors": len(stored), "done": False, "phase": "enrich"}
+    assert len(saved) % 70 == 0 and len(backlog) / 2 <= len(saved) < len(backlog)
+    half_done = only([saved.get(row["row_id"], row) for row in stored], stored[0])
+    assert_same_rows(read_table(spark, f"{output}/enrich", "listings_a"), half_done)
+
+    visited = []
+    with patch("careatlas.operators.ledger.visits_per_batch") as counted:
+        counted.side_effect = lambda rows: visited.append(rows.count()) or visits_per_batch(rows)
+        batches = enrichment.enrichment_ledger(spark, sample, output, saves=1)
+    assert visited == [len(backlog) - len(saved), len(deep)]
+    by_name = sorted(deep, key=lambda row: row["nom_professionnel"])
+    of_deep = visits(sample, "deep", by_name, len(deep), batch_rows=100)
+    assert_same_rows(batches, visits(sample, "enrich", backlog, len(stored), batch_rows=70) + of_deep)
+    assert_same_rows(read_table(spark, f"{output}/enrich", "listings_a"), only(finished, stored[0]))
+    assert_same_rows(read_csv_parts(output, "listings_a.csv"), deep)
+    assert read_report(output, "progress.json").items() >= {"current": len(deep), "done": True, "phase": "deep"}.items()
+
+
 def test_enrichment_needs_a_listing(spark, awkward, output):
     with pytest.raises(MissingInputError, match="listings_a"):
         ingestion.enrich_missing_addresses(spark, Catalog(awkward, {"listings_a": f"{output}/none.parquet"}), output)

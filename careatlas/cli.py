@@ -6,14 +6,17 @@ import logging
 import sys
 from collections.abc import Callable, Sequence
 from dataclasses import is_dataclass
+from datetime import date
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
 
+from careatlas.operators.rules import RuleError
 from careatlas.plans import (
     chains,
     cleaning,
     directory,
+    enrichment,
     estimates,
     ingestion,
     merging,
@@ -22,6 +25,7 @@ from careatlas.plans import (
     release,
     reporting,
     saturation,
+    serving,
     territory,
 )
 from careatlas.session import build_session
@@ -29,9 +33,10 @@ from careatlas.sources.sinks import write_csv, write_json, write_table
 from careatlas.sources.tables import Catalog, MissingInputError
 from careatlas.streaming import crawl, listings, zones
 
-_BATCH = (pages, ingestion, merging, cleaning, quality, directory, territory, reporting, saturation, estimates, release)
+_BUILDING = (pages, ingestion, enrichment, merging, cleaning, quality, chains, crawl, listings, zones)
+_USING = (directory, serving, territory, reporting, saturation, estimates, release)
 JOBS: dict[str, Callable[..., DataFrame]] = {
-    name: getattr(module, name) for module in (*_BATCH, chains, crawl, listings, zones) for name in module.__all__
+    name: getattr(module, name) for module in (*_BUILDING, *_USING) for name in module.__all__
 }
 _WRITERS = {"parquet": write_table, "json": write_json, "csv": write_csv}
 
@@ -43,6 +48,8 @@ def _parameters(function: Callable) -> list[inspect.Parameter]:
 def _converter(kind: Any) -> Callable[[str], Any]:
     """What reads one value of an option. A list of records, such as weightings, takes each as numbers with commas."""
     element = (get_args(kind) or (kind,))[0]
+    if element is date:
+        return date.fromisoformat
     return (lambda text: element(*map(float, text.split(",")))) if is_dataclass(element) else element
 
 
@@ -55,7 +62,8 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
         elif parameter.name != "output":
             count = "+" if get_origin(kind) is Sequence else None
-            parser.add_argument(flag, type=_converter(kind), nargs=count, default=parameter.default)
+            fallback = {"required": True} if parameter.default is parameter.empty else {"default": parameter.default}
+            parser.add_argument(flag, type=_converter(kind), nargs=count, **fallback)
 
 
 def _options(arguments: argparse.Namespace, function: Callable) -> dict[str, Any]:
@@ -100,7 +108,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     job, catalog = JOBS[arguments.job], Catalog(arguments.data, dict(arguments.table))
     try:
         result = job(build_session(arguments.master), catalog, **_options(arguments, job))
-    except (MissingInputError, FileExistsError, quality.GateClosedError) as error:
+    except (MissingInputError, FileExistsError, RuleError, quality.GateClosedError) as error:
         print(f"careatlas: {error}", file=sys.stderr)
         return 1
     if arguments.save:

@@ -1,13 +1,23 @@
 """Bringing the three sites' raw listings together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 
-from careatlas.operators import linkage, merging, near_names
-from careatlas.sources.sinks import write_report, write_table
-from careatlas.sources.tables import Data, read_listings
+from careatlas.operators import history, linkage, merging, near_names
+from careatlas.sources.sinks import write_json, write_report, write_table
+from careatlas.sources.tables import Data, read_listings, read_table
 from careatlas.sources.workspace import output_folder
 
-__all__ = ["merge_sources", "merge_report", "source_overlap", "link_listings", "missed_merges"]
+__all__ = [
+    "merge_sources",
+    "merge_report",
+    "source_overlap",
+    "link_listings",
+    "missed_merges",
+    "directory_history",
+    "directory_as_of",
+]
 
 
 def read_stacked(spark: SparkSession, data: Data) -> DataFrame:
@@ -53,3 +63,21 @@ def missed_merges(spark: SparkSession, data: Data) -> DataFrame:
     Each pair comes with both names' numbers of rows and whether they share a profile link. Pairs aren't chained.
     """
     return near_names.near_name_pairs(read_stacked(spark, data))
+
+
+def directory_history(spark: SparkSession, data: Data, output: str | None = None) -> DataFrame:
+    """Date every version of every merged row, and tell whether it was added, replaced or revised.
+
+    Replaces ``history.parquet``, which has all columns of the merged table, and ``daily_changes.json``.
+    """
+    folder = output_folder(spark, output)
+    versions = history.versions(merging.stack_listings(read_listings(spark, data), "scraped_at"))
+    # In this order, reading an early day skips the later pages of each file.
+    stored = write_table(versions.sortWithinPartitions("valid_from"), f"{folder}/history.parquet")
+    write_json(history.daily_changes(stored), f"{folder}/daily_changes.json")
+    return stored.drop("nom_professionnel", "specialite", "ville", "latitude", "longitude")
+
+
+def directory_as_of(spark: SparkSession, data: Data, *, day: date) -> DataFrame:
+    """The merged directory as it was at the end of a day, from the stored ``history`` alone."""
+    return history.as_of(read_table(spark, data, "history"), day)

@@ -63,3 +63,41 @@ WHERE one.name < other.name AND abs(len(one.letters) - len(other.letters)) <= 1
     FOR place IN range(1, len(one.letters) + 2)
 ])
 """
+
+DIRECTORY_HISTORY = f"""
+WITH {RAW_ROWS},
+dated AS (
+    SELECT *, {folded('nom_professionnel')} || '_' || {folded('ville')} AS merge_key,
+           coalesce(scraped_at::DATE, DATE '1970-01-01') AS day
+    FROM raw_rows
+    JOIN (SELECT 'a' AS site, row_id, scraped_at FROM listings_a
+          UNION ALL SELECT 'b', row_id, scraped_at FROM listings_b
+          UNION ALL SELECT 'c', row_id, scraped_at FROM listings_c) USING (site, row_id)
+),
+firsts AS (
+    FROM dated JOIN (SELECT DISTINCT merge_key, day AS valid_from FROM dated) USING (merge_key) WHERE day <= valid_from
+    QUALIFY row_number() OVER (PARTITION BY merge_key, valid_from, site ORDER BY row_id) = 1
+),
+best AS (FROM firsts QUALIFY row_number() OVER (PARTITION BY merge_key, valid_from ORDER BY site) = 1),
+donors AS (
+    FROM firsts WHERE site <> 'a' AND {usable('adresse_complete')}
+    QUALIFY row_number() OVER (PARTITION BY merge_key, valid_from ORDER BY site) = 1
+),
+states AS (
+    SELECT b.merge_key, b.valid_from, b.site AS origin, b.row_id AS origin_row_id,
+           coalesce(nullif({trimmed('d.profile_url')}, ''), b.profile_url) AS profile_url,
+           coalesce({trimmed('d.adresse_complete')}, b.adresse_complete) AS adresse_complete,
+           coalesce(d.site, b.site) AS source
+    FROM best b LEFT JOIN donors d ON d.valid_from = b.valid_from
+         AND d.merge_key = CASE WHEN b.site = 'a' AND NOT {usable('b.adresse_complete')} THEN b.merge_key END
+),
+compared AS (
+    SELECT *, CASE WHEN lag(origin) OVER days IS NULL THEN 'added'
+                   WHEN lag((origin, origin_row_id)) OVER days <> (origin, origin_row_id) THEN 'replaced'
+                   WHEN lag((profile_url, adresse_complete, source)) OVER days
+                        <> (profile_url, adresse_complete, source) THEN 'revised' END AS change
+    FROM states WINDOW days AS (PARTITION BY merge_key ORDER BY valid_from)
+)
+SELECT *, lead(valid_from) OVER (PARTITION BY merge_key ORDER BY valid_from) AS valid_to
+FROM compared WHERE change IS NOT NULL
+"""

@@ -28,6 +28,8 @@ WITH_LARGE_LOOKUPS = (
     "staffing_projections",
     "compare_towns",
     "saturation_labels",
+    "screen_by_rules",
+    "anonymous_release",
 )
 
 

@@ -21,6 +21,9 @@ from careatlas.cli import JOBS
         "files_to_directory",
         "distance_to_care",
         "search_by_pattern",
+        "build_lookup_store",
+        "enrichment_ledger",
+        "tune_saturation_model",
         "crawl_to_merged",
         "refresh_end_to_end",
         "stream_new_listings",

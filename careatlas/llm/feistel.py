@@ -56,7 +56,7 @@ class Cipher:
             permuted = F.aggregate(F.reverse(numbers) if self.backwards else numbers, from_zero, step)
             return F.zip_with(permuted, lows, lambda digit, low: digit + low)
 
-        return let(ranges, lambda ranges: network(ranges["low"], ranges["size"]))
+        return let(ranges, lambda ranges: let(ranges["size"], lambda sizes: network(ranges["low"], sizes)))
 
     def permute_below(self, number: Column, size: Column) -> Column:
         """Map an integer from 0 up to ``size`` to another, even where that size isn't a product of two ranges.

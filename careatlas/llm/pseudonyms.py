@@ -1,8 +1,9 @@
 """Replace personal data in texts by pseudonyms of the same format, in Spark's own functions.
 
-A candidate is found by its shape, validated, and then permuted under a secret among the valid values of its format.
-So equal values get equal pseudonyms in every document and every run, different values get different ones, and no
-table of values is built or shuffled.
+Candidates are found by their shape at every place where one may start, so an invalid one hides nothing. The valid ones
+are taken from left to right, as far as they don't overlap, and each is permuted under a secret among the valid values
+of its format. So equal values get equal pseudonyms in every document and every run, different values get different
+ones, and no table of values is built or shuffled.
 
 ======== ============================================== ===========================================================
 kind     must be                                        keeps
@@ -12,14 +13,19 @@ iban     an IBAN that passes the mod-97 check           country and grouping; th
 ssn      a US social security number that can be issued a number that can be issued
 date     a real day of the years 1900 to 2099           its layout; one day gets one pseudonym in all layouts
 ip       four numbers up to 255                         the number of digits of each
+ipv6     a global or local address, perhaps with ::     the first character and the grouping
 phone    9 to 15 digits, after + or in national groups  all but the last nine digits, and the punctuation
-email    an address                                     the top-level domain, the case and the punctuation
+email    an address in any script                       the top-level domain, script, case and punctuation
 secret   an access key, or a password or token's value  its name or prefix; hexadecimal stays hexadecimal
 ======== ============================================== ===========================================================
+
+Where a country's phone numbers have no fixed length, digits that directly follow one can't be told from it and are
+replaced with it.
 """
 
 from collections.abc import Callable, Sequence
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,10 +33,11 @@ from pyspark.sql import functions as F
 from careatlas.llm.documents import let
 from careatlas.llm.feistel import Cipher, range_table
 
-# Classes of characters, each as its first and last. A character is only ever replaced by one of its class.
-_DIGITS = ("09",)
-_ALPHANUMERIC = ("09", "az", "AZ", "àö", "ÀÖ")
-_HEXADECIMAL_OR_NOT = ("09", "af", "gz", "AF", "GZ")
+# A character is only ever replaced by one of the first class that it is in, and of the same 128 code points.
+_DIGITS = ("[0-9]",)
+_ALPHANUMERIC = (r"\p{Nd}", r"\p{Ll}", r"\p{Lu}", r"[\p{Lo}\p{Lm}\p{Lt}]", r"\p{M}")
+_HEXADECIMAL_OR_NOT = (r"\p{Nd}", "[a-f]", "[A-F]", r"[\p{Ll}&&[^a-f]]", r"[\p{Lu}&&[^A-F]]", *_ALPHANUMERIC[3:])
+_ASCII = "".join(map(chr, range(33, 127)))
 
 _FIRST_DAY, _LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
 _MONTHS = 12 * (_LAST_DAY.year - _FIRST_DAY.year + 1)
@@ -49,15 +56,49 @@ _DATE_LAYOUTS = (
 _MONTH_NAMES = "January February March April May June July August September October November December".split()
 _MONTH = f"(?:{'|'.join(f'{name[:3]}(?:{name[3:]})?' for name in _MONTH_NAMES)})"
 
+# What stands between the day and the year in French, Spanish and German, month by month.
+_FRENCH_MONTHS = "janvier février mars avril mai juin juillet août septembre octobre novembre décembre"
+_SPANISH_MONTHS = "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre"
+_GERMAN_MONTHS = "Januar Februar März April Mai Juni Juli August September Oktober November Dezember"
+_MONTH_PHRASES = [
+    *(f" {name} " for name in _FRENCH_MONTHS.split()),
+    *(f" de {name} de " for name in _SPANISH_MONTHS.split()),
+    *(f". {name} " for name in _GERMAN_MONTHS.split()),
+]
+
+# The countries whose IBANs have each length.
+_IBAN_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FO GL NL",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HU LB MA PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+}
+
+# The calling codes after which a phone number always has that many digits.
+_PHONE_LENGTHS = {8: "45 47 216", 9: "27 31 33 34 41 48 61 212 351", 10: "1 7 30 44 52 90 91"}
+
 _ACCESS_KEY_PREFIX = "AKIA"
 
 
 def pseudonymize(docs: DataFrame, secret: str, findings: str | None = None) -> DataFrame:
     """Rewrite the whole ``text`` of every row; all rows and other columns stay as they are.
 
-    A null text stays null, and a text without personal data is unchanged. With ``findings``, a column of that name is
-    added or replaced: the ``kind`` and ``pseudonym`` of each replacement, in order, and never the value itself. Keys
-    derived from the secret are part of the query plan, so guard event logs like the secret.
+    A null text stays null, a text without personal data is unchanged, and addresses and credentials of any length are
+    replaced whole. With ``findings``, a column of that name is added or replaced: the ``kind`` and ``pseudonym`` of
+    each replacement, in order, without the values. Keys derived from the secret are part of the query plan, so guard
+    event logs like the secret.
     """
     rewritten = _rewritten(F.col("text"), secret, backwards=False)
     if findings is None:
@@ -67,7 +108,10 @@ def pseudonymize(docs: DataFrame, secret: str, findings: str | None = None) -> D
 
 
 def restore(docs: DataFrame, secret: str) -> DataFrame:
-    """Undo ``pseudonymize``. A date comes back as the same day, but perhaps padded or abbreviated differently."""
+    """Undo ``pseudonymize``. A date comes back as the same day, but perhaps padded or abbreviated differently.
+
+    This fails only where a pseudonym and the digits just before it happen to form another valid value.
+    """
     return docs.withColumn("text", _rewritten(F.col("text"), secret, backwards=True)["text"])
 
 
@@ -75,25 +119,54 @@ def _rewritten(text: Column, secret: str, backwards: bool) -> Column:
     """A struct of the new ``text`` and the ``findings``."""
     if not secret:
         raise ValueError("Pseudonyms need a secret")
-    pattern = rf"(?<![0-9A-Za-z])(?:{'|'.join(shape for shape, _ in _FORMATS.values())})"
+    at_start = rf"{_START}(?=({'|'.join(each.shape for each in _FORMATS.values())}))"
+
+    def kind_of(value: Column) -> Column:
+        def as_kind(kind: str, known: _Format) -> Column:
+            return F.when(value.rlike(rf"\A(?:{known.shape})\z") & known.is_valid(value), kind)
+
+        return F.coalesce(*(as_kind(*entry) for entry in _FORMATS.items()))
+
+    def replaced(found: Column, covered: Column) -> Column:
+        """What stands for a candidate's stretch of the text: its pseudonym if it is taken, then the ``rest``."""
+        kind = F.when(covered == 0, found.kind)
+        new = (F.when(kind == it, _FORMATS[it].replace(found.value, Cipher(secret, it, backwards))) for it in _FORMATS)
+        rest = F.substr(found.stretch, F.when(kind.isNull(), covered).otherwise(F.length(found.value)) + 1)
+        return F.struct(kind.alias("kind"), F.coalesce(*new).alias("pseudonym"), rest.alias("rest"))
+
+    def result(values: Column, stretches: Column) -> Column:
+        def candidate(value: Column, place: Column) -> Column:
+            return F.struct(value.alias("value"), kind_of(value).alias("kind"), stretches[place + 1].alias("stretch"))
+
+        def assembled(parts: Column) -> Column:
+            pieces = F.transform(parts, lambda part: F.concat_ws("", part.pseudonym, part.rest))
+            new_text = F.concat(F.substr(stretches[0], F.lit(2)), F.array_join(pieces, ""))
+            taken = F.transform(F.filter(parts, lambda part: part.kind.isNotNull()), lambda it: it.dropFields("rest"))
+            return F.struct(F.when(F.size(taken) > 0, new_text).otherwise(text).alias("text"), taken.alias("findings"))
+
+        parts = let(F.transform(values, candidate), lambda found: F.zip_with(found, _covered(found), replaced))
+        return let(parts, assembled)
 
-    def finding(value: Column) -> Column:
-        def as_kind(kind: str, shape: str, replace: Callable[[Column, Cipher], Column]) -> Column:
-            pseudonym = replace(value, Cipher(secret, kind, backwards)).alias("pseudonym")
-            return F.when(value.rlike(rf"\A(?:{shape})\z"), F.struct(F.lit(kind).alias("kind"), pseudonym))
+    def from_values(values: Column) -> Column:
+        stretches = F.when(F.size(values) > 0, F.split(F.concat(F.lit("\n"), text), at_start))
+        return let(stretches, lambda stretches: result(values, stretches))
 
-        return F.coalesce(*(as_kind(kind, *definition) for kind, definition in _FORMATS.items()))
+    # Every format has one of these characters or an access key's prefix, which are much quicker to look for.
+    may_match = text.rlike("[0-9@=:]") | text.contains(_ACCESS_KEY_PREFIX)
+    return let(F.when(may_match, F.regexp_extract_all(text, F.lit(at_start), 1)).otherwise(F.array()), from_values)
 
-    def result(values: Column, findings: Column) -> Column:
-        replacements = F.zip_with(findings, values, lambda found, value: F.coalesce(found.pseudonym, value))
-        new_text = F.when(F.size(values) > 0, _woven(text, pattern, replacements)).otherwise(text)
-        valid = F.filter(findings, lambda found: found.pseudonym.isNotNull())
-        return F.struct(new_text.alias("text"), valid.alias("findings"))
 
-    # Every format has a digit, an @ or an access key's prefix, which are much quicker to look for.
-    may_match = text.rlike("[0-9@]") | text.contains(_ACCESS_KEY_PREFIX)
-    candidates = F.when(may_match, _matches(text, pattern)).otherwise(F.array())
-    return let(candidates, lambda values: let(F.transform(values, finding), lambda found: result(values, found)))
+def _covered(candidates: Column) -> Column:
+    """For each candidate, how many characters from its start on belong to a valid value that was taken before it."""
+
+    def advanced(state: Column, found: Column) -> Column:
+        reach = F.when((state.reach == 0) & found.kind.isNotNull(), F.length(found.value)).otherwise(state.reach)
+        # A string grows far more cheaply than an array, whose elements Spark would copy one by one.
+        trail = F.concat(state.trail, F.lit(" "), state.reach.cast("string"))
+        return F.struct(F.greatest(reach - F.length(found.stretch), F.lit(0)).alias("reach"), trail.alias("trail"))
+
+    start = F.struct(F.lit(0).alias("reach"), F.lit("").alias("trail"))
+    return _matches(F.aggregate(candidates, start, advanced).trail, r"\d+").cast("array<int>")
 
 
 def _matches(text: Column, pattern: str) -> Column:
@@ -108,10 +181,27 @@ def _woven(text: Column, pattern: str, replacements: Column) -> Column:
 
 def _respelt(value: Column, cipher: Cipher, classes: Sequence[str], where: str = "") -> Column:
     """Permute together the characters of ``classes`` that pass the look-around ``where``; the others stay."""
-    pattern = f"[{''.join('-'.join(ends) for ends in classes)}]{where}"
-    codes = F.transform(_matches(value, pattern), lambda character: F.ascii(character))
-    permuted = cipher.permute_within(codes, [(ord(first), ord(last)) for first, last in classes])
-    return _woven(value, pattern, F.transform(permuted, lambda code: F.char(code)))
+    pattern = f"[{''.join(classes)}]{where}"
+
+    def alphabet(character: Column) -> Column:
+        own_class = F.coalesce(*(F.when(character.rlike(each), each) for each in classes))
+        return F.regexp_extract_all(_neighbours(character), own_class, 0)
+
+    def permuted(characters: Column, alphabets: Column) -> Column:
+        one = F.lit(1).cast("bigint").alias("low")
+        ranges = F.transform(alphabets, lambda letters: F.struct(one, F.size(letters).cast("bigint").alias("size")))
+        places = cipher.permute(F.zip_with(alphabets, characters, lambda it, old: F.array_position(it, old)), ranges)
+        return F.zip_with(alphabets, places, lambda letters, place: F.element_at(letters, place.cast("int")))
+
+    new = let(_matches(value, pattern), lambda old: let(F.transform(old, alphabet), lambda its: permuted(old, its)))
+    return _woven(value, pattern, new)
+
+
+def _neighbours(character: Column) -> Column:
+    """The block of 128 code points around a character, which holds letters of the same script."""
+    first = F.ascii(character).bitwiseAND(-128)
+    codes = F.transform(F.sequence(first, first + 127), lambda code: F.lpad(F.hex(code), 8, "0"))
+    return F.when(first == 0, _ASCII).otherwise(F.decode(F.unhex(F.array_join(codes, "")), "UTF-32"))
 
 
 def _luhn_remainder(number: Column) -> Column:
@@ -128,22 +218,28 @@ def _card(value: Column, cipher: Cipher) -> Column:
         return F.concat(body, F.pmod(-_luhn_remainder(F.concat(body, F.lit("0"))), 10).cast("string"))
 
     body = _respelt(F.left(value, F.length(value) - 1), cipher, _DIGITS, where=r"(?<!\A.)")
-    return F.when(_luhn_remainder(value) == 0, let(body, with_check_digit))
+    return let(body, with_check_digit)
 
 
-def _iban(value: Column, cipher: Cipher) -> Column:
-    country = F.substring(value, 1, 2)
+def _check_digits(iban: Column, account: Column) -> Column:
+    def append(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    characters = _matches(F.concat(account, F.substring(iban, 1, 2), F.lit("00")), "[0-9A-Z]")
+    return F.format_string("%02d", 98 - F.aggregate(characters, F.lit(0), append))
+
+
+def _is_iban(value: Column) -> Column:
+    return _check_digits(value, F.substr(value, F.lit(5))) == F.substring(value, 3, 2)
 
-    def check_digits(account: Column) -> Column:
-        def append(remainder: Column, character: Column) -> Column:
-            return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
 
-        characters = _matches(F.concat(account, country, F.lit("00")), "[0-9A-Z]")
-        return F.format_string("%02d", 98 - F.aggregate(characters, F.lit(0), append))
+def _iban(value: Column, cipher: Cipher) -> Column:
+    account = _respelt(F.substr(value, F.lit(5)), cipher, _ALPHANUMERIC)
+    return let(account, lambda new: F.concat(F.substring(value, 1, 2), _check_digits(value, new), new))
+
 
-    account = F.substr(value, F.lit(5))
-    pseudonym = let(_respelt(account, cipher, _ALPHANUMERIC), lambda new: F.concat(country, check_digits(new), new))
-    return F.when(check_digits(account) == F.substring(value, 3, 2), pseudonym)
+def _is_ssn(value: Column) -> Column:
+    return value.rlike(r"\A(?!000|666|9)...-(?!00)..-(?!0000)")
 
 
 def _ssn(value: Column, cipher: Cipher) -> Column:
@@ -155,7 +251,7 @@ def _ssn(value: Column, cipher: Cipher) -> Column:
     def written(new: Column) -> Column:
         return F.format_string("%03d-%02d-%04d", new[0] + (new[0] >= 666).cast("int"), new[1], new[2])
 
-    return F.when(area.between(1, 899) & (area != 666) & (group > 0) & (serial > 0), let(permuted, written))
+    return let(permuted, written)
 
 
 def _is_early(day: Column) -> Column:
@@ -180,32 +276,54 @@ def _late_day(number: Column) -> Column:
     return F.get(F.filter(near, lambda day: ~_is_early(day) & (_day_number(day) == number)), 0)
 
 
+def _layout(value: Column) -> Column:
+    return F.get(F.filter(F.lit(list(_DATE_LAYOUTS)), lambda layout: F.try_to_timestamp(value, layout).isNotNull()), 0)
+
+
+def _phrase_number(value: Column) -> Column:
+    """Which of the ``_MONTH_PHRASES`` a date has, counted from 0."""
+    place = F.array_position(F.lit(_MONTH_PHRASES), F.regexp_extract(value, r"\A\d+(?:er)?(\D+)", 1))
+    return (F.nullifzero(place) - 1).cast("int")
+
+
+def _day(value: Column) -> Column:
+    year, day_of_month = (F.regexp_substr(value, F.lit(digits)) for digits in (r"\d+\z", r"\A\d+"))
+    from_phrase = F.concat(year, F.lit("-"), (_phrase_number(value) % 12 + 1).cast("string"), F.lit("-"), day_of_month)
+    return F.coalesce(F.try_to_timestamp(value, _layout(value)).cast("date"), from_phrase.try_cast("date"))
+
+
 def _date(value: Column, cipher: Cipher) -> Column:
     """Early and late days are permuted apart, so a date that can only be read month first stays such a date."""
 
     def permuted(day: Column) -> Column:
         size = F.when(_is_early(day), _EARLY_DAYS).otherwise(_LATE_DAYS)
         number = cipher.permute_below(_day_number(day), size).cast("int")
-        new_day = let(number, lambda new: F.when(_is_early(day), _early_day(new)).otherwise(_late_day(new)))
-        return F.when(day.between(_FIRST_DAY, _LAST_DAY), new_day)
+        return let(number, lambda new: F.when(_is_early(day), _early_day(new)).otherwise(_late_day(new)))
+
+    def written(day: Column) -> Column:
+        phrase = let(_phrase_number(value), lambda old: F.lit(_MONTH_PHRASES)[old - old % 12 + F.month(day) - 1])
+        with_phrase = F.format_string("d'%s'yyyy", phrase)
+        return F.call_function("date_format", day, F.coalesce(_layout(value), with_phrase))
 
-    def in_layout(layout: Column) -> Column:
-        return F.call_function("date_format", let(F.try_to_timestamp(value, layout).cast("date"), permuted), layout)
+    return let(let(_day(value), permuted), written)
 
-    readable = F.filter(F.lit(list(_DATE_LAYOUTS)), lambda layout: F.try_to_timestamp(value, layout).isNotNull())
-    return let(F.get(readable, 0), in_layout)
+
+def _octets(value: Column) -> Column:
+    return F.split(value, r"\.").cast("array<int>")
 
 
 def _ip(value: Column, cipher: Cipher) -> Column:
-    numbers = F.split(value, r"\.").cast("array<int>")
-    permuted = cipher.permute_within(numbers, [(0, 9), (10, 99), (100, 255)])
-    return F.when(F.array_max(numbers) <= 255, F.array_join(permuted.cast("array<string>"), "."))
+    permuted = cipher.permute_within(_octets(value), [(0, 9), (10, 99), (100, 255)])
+    return F.array_join(permuted.cast("array<string>"), ".")
+
+
+def _ipv6(value: Column, cipher: Cipher) -> Column:
+    return _respelt(value, cipher, _HEXADECIMAL_OR_NOT, where=r"(?<!\A.)")
 
 
 def _phone(value: Column, cipher: Cipher) -> Column:
     """The last nine digits are the same with and without a country code, so both spellings stay linked."""
-    pseudonym = _respelt(value, cipher, _DIGITS, where=r"(?!(?:\D*\d){9})")
-    return F.when(F.regexp_count(value, F.lit(r"\d")).between(9, 15), pseudonym)
+    return _respelt(value, cipher, _DIGITS, where=r"(?!(?:\D*\d){9})")
 
 
 def _email(value: Column, cipher: Cipher) -> Column:
@@ -225,34 +343,80 @@ def _number(*shapes: str) -> str:
     return rf"(?<!\d\.)(?:{'|'.join(shapes)})(?![0-9A-Za-z]|\.\d)"
 
 
-_OCTET = r"(?:0|[1-9]\d{0,2})"
+def _any_of(names: str) -> str:
+    return f"(?:{'|'.join(names.split())})"
+
+
+class _Format(NamedTuple):
+    """What a kind of value looks like, what gives its pseudonym, and what else it must fulfil."""
 
-# Each kind's shape, and the function that gives a pseudonym or, for an invalid value, null. Every repetition is
-# bounded, so the search takes linear time in any text.
+    shape: str
+    replace: Callable[[Column, Cipher], Column]
+    is_valid: Callable[[Column], Column] = F.isnotnull
+
+
+_START = "(?<![0-9A-Za-z])"
+_OCTET = r"(?:0|[1-9]\d{0,2})"
+_FIRST_HEXTET = r"(?:[23]\p{XDigit}|[fF][c-fC-F])\p{XDigit}{2}"
+_HEXTET = r"(?::\p{XDigit}{1,4})"
+_DIALLED = r"(?:[ .()-]{0,2}\d)"
+_MAILBOX = r"[\p{L}\p{M}\p{Nd}._%+-]"
+
+# A credential's value is quoted, or runs up to white space, a closing quote or the next label. So that prose is left
+# alone, an unquoted one must follow a tight equals sign, or be long and have a digit.
+_CREDENTIAL = "(?i:passw(?:or)?d|secret(?:[_-]?key)?|token|(?:api|access|private)[_-]?key)"
+_LABEL = rf"(?:[a-z]++(?=[A-Z]))?{_CREDENTIAL}[\"']? *+[=:]"
+_BARE = rf"(?:(?!{_START}{_LABEL})(?:[^\s\"']|(?<=\w)[\"'](?=\w)))"
+_QUOTED = "|".join(rf"{quote}(?:[^{quote}\\\n]|\\.)++{quote}" for quote in "\"'")
+_VALUE = rf" *+(?:{_QUOTED})|(?<=\S=)(?!=)[\"']?{_BARE}{{4,}}+| *+[\"']?(?=(?:(?!\d){_BARE})*+\d){_BARE}{{6,}}+"
+
+# Every unbounded repetition is possessive or over single characters, so no text makes the search recurse.
 _FORMATS = {
-    "email": (r"[\p{L}\d._%+-]{1,64}+@(?:[\p{L}\d-]{1,63}+\.){1,8}[A-Za-z]{2,24}", _email),
-    "secret": (
-        rf"{_ACCESS_KEY_PREFIX}[A-Z\d]{{16}}(?![0-9A-Za-z])"
-        r"|(?i:password|passwd|secret|token|api_?key)[\"']? ?[=:] ?[\"']?(?=[\w/+-]{0,255}?\d)[\w/+-]{8,256}[\"']?",
-        _secret,
+    "email": _Format(
+        rf"(?:(?<!{_MAILBOX}){_MAILBOX}++|{_MAILBOX}{{1,64}}+)@[\p{{L}}\p{{M}}\p{{Nd}}.-]+\.[\p{{L}}\p{{M}}]{{2,}}+",
+        _email,
     ),
-    "iban": (_number(r"[A-Z]{2}\d\d[A-Z\d]{11,30}", r"[A-Z]{2}\d\d(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?"), _iban),
-    "card": (
-        _number(r"[1-9]\d{12,18}", r"[1-9]\d{3}(?:[ -]\d{4}){3}", r"[1-9]\d{3}[ -]\d{6}[ -]\d{4,5}"),
+    "secret": _Format(rf"{_ACCESS_KEY_PREFIX}[A-Z\d]{{16}}(?![0-9A-Za-z])|{_LABEL}(?:{_VALUE})", _secret),
+    "iban": _Format(
+        r"(?=[A-Z]{2}\d\d)"
+        + _number(
+            *(rf"{_any_of(names)}\d\d(?: ?[A-Z\d]){{{length - 4}}}" for length, names in _IBAN_LENGTHS.items()),
+            r"....[A-Z\d]{11,30}",
+            r"....(?: [A-Z\d]{4}){2,7}(?: [A-Z\d]{1,3})?",
+        ),
+        _iban,
+        _is_iban,
+    ),
+    # A card doesn't start with a year that four more groups follow, nor with the end of a hyphenated number.
+    "card": _Format(
+        _number(
+            r"[1-9]\d{12,18}",
+            r"(?!(?:19|20)\d\d(?:[ -]\d{4}){4}(?!\d)|(?<=\d-)\d{4} )[1-9]\d{3}(?:[ -]\d{4}){3}",
+            r"[1-9]\d{3}[ -]\d{6}[ -]\d{4,5}",
+        ),
         _card,
+        lambda value: _luhn_remainder(value) == 0,
     ),
-    "ssn": (_number(r"\d{3}-\d\d-\d{4}"), _ssn),
-    "date": (
+    "ssn": _Format(_number(r"\d{3}-\d\d-\d{4}"), _ssn, _is_ssn),
+    "date": _Format(
         r"\d{4}-\d\d-\d\d(?!\d)|"
-        + _number(r"\d{4}/\d\d/\d\d", r"(?:\d\d?[./-]){2}\d{4}", rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}"),
+        + _number(
+            r"\d{4}/\d\d/\d\d",
+            r"(?:\d\d?[./-]){2}\d{4}",
+            rf"(?:\d\d? {_MONTH}|{_MONTH} \d\d?,) \d{{4}}",
+            rf"\d\d?(?:er)?(?:\Q{r'\E|\Q'.join(_MONTH_PHRASES)}\E)\d{{4}}",
+        ),
         _date,
+        lambda value: _day(value).between(_FIRST_DAY, _LAST_DAY),
     ),
-    "ip": (_number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip),
-    "phone": (
+    "ip": _Format(_number(rf"{_OCTET}(?:\.{_OCTET}){{3}}"), _ip, lambda value: F.array_max(_octets(value)) <= 255),
+    "ipv6": _Format(_number(rf"{_FIRST_HEXTET}(?:{_HEXTET}{{7}}|{_HEXTET}{{0,5}}:{_HEXTET}{{1,6}})"), _ipv6),
+    "phone": _Format(
         _number(
             r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}",
-            r"0[1-9](?:[ .-]\d\d){4}",
-            r"\+[1-9](?:[ .()-]{0,2}\d){8,14}",
+            r"0\d(?:(?:[ .-]\d\d){4}|\d{8})",
+            *(rf"\+{_any_of(codes)}(?: ?\(0\))?+{_DIALLED}{{{length}}}" for length, codes in _PHONE_LENGTHS.items()),
+            rf"\+[1-9]{_DIALLED}{{8,14}}",
         ),
         _phone,
     ),

@@ -48,6 +48,23 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path, ids_of):
         assert piece.ids == np.array(piece_ids, ID).tobytes() and piece.ids_crc32 == zlib.crc32(piece.ids)
 
 
+def test_what_each_later_stage_does_to_odd_rows(spark, ids_of):
+    rows = [(1, None, None), (2, "", 0), (3, " \n", 2), (4, "twice", 5), (4, "twice", 5), (None, "twice", 5)]
+    rows += [(None, "born on 1 May 1990", None), (5, LONG_TEXT, 1)]
+    docs, kept = spark.createDataFrame(rows, "doc_id long, text string, n_chars long"), {}
+    for name, stage in corpus_pipeline.STAGES[1:]:
+        docs = materialize(stage(spark, docs, "no folder is read"))
+        kept[name] = docs.collect()
+
+    assert in_order(kept["exact_dedup"]) == in_order(rows[place] for place in (0, 2, 3, 6, 7))
+    assert in_order(kept["near_dedup"]) == in_order(rows[place] for place in (0, 3, 6, 7))
+    texts = {row.doc_id: row.text for row in kept["pii"]}
+    assert texts[None] != rows[6][1] and texts == {1: None, 4: "twice", 5: LONG_TEXT, None: texts[None]}
+    assert all(row.n_chars == (row.text and len(row.text)) for row in kept["pii"])
+    sizes = {piece.doc_id: piece.doc_tokens for piece in kept["packing"]}
+    assert sizes == {doc_id: len(ids_of(text)) + 1 for doc_id, text in texts.items()}
+
+
 def test_an_empty_corpus(spark, no_docs, tmp_path):
     no_docs.write.parquet(f"{tmp_path}/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int").write.parquet(f"{tmp_path}/labels.parquet")

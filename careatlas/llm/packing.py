@@ -1,7 +1,7 @@
 """Pack examples into fixed-length sequences under limits on tokens, segments and loss-bearing tokens at once.
 
 This is vector bin packing by the dot-product heuristic (Panigrahy, Talwar, Uyeda and Wieder, 2011). Each task packs
-bounded windows of its own examples, so memory doesn't grow with the data, and ids are never shuffled.
+bounded windows of its own examples, so memory doesn't grow with the data.
 
 The result has a row per sequence:
 
@@ -18,12 +18,14 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of, slices
 from careatlas.llm.documents import map_batches, row_key, texts, whole_text
 from careatlas.llm.tokenizer import TEXT_BYTES_AT_ONCE, Vocabulary
+from careatlas.operators.joins import lookup
+from careatlas.sources.workspace import materialize
 
 # The heuristic chooses among this many pieces at a time; its time per piece grows with this number.
 WINDOW_PIECES = 4096
@@ -69,22 +71,38 @@ def pack_examples(examples: DataFrame, limits: Limits = Limits(), pad_id: int =
 def pack_conversations(
     formatted: DataFrame, vocabulary: Vocabulary, limits: Limits = Limits(), pad_id: int = 0
 ) -> DataFrame:
-    """Encode and pack the rows of ``chat.format_conversations``, each as an example with its ``conv_id`` as ``doc_id``.
+    """Encode and pack the rows of ``chat.format_conversations``, with each ``conv_id`` as an example's ``doc_id``.
 
     A text is encoded whole, and an id bears loss if any of its bytes lies in one of the ``loss_spans``. Spans are cut
-    to the text; null and empty ones mark nothing. A null or empty text has no piece; otherwise as ``pack_examples``.
+    to the text; null and empty ones mark nothing. The parts of a long conversation are encoded and cut one by one, but
+    ``start`` and ``doc_tokens`` count through all of them; a ``part`` that comes twice lies at the same place twice. A
+    null or empty text has no piece; otherwise as ``pack_examples``.
     """
 
-    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", TEXT_BYTES_AT_ONCE):
             ids, offsets = flatten(vocabulary.encode_texts(batch["text"]), ID)
             first_bytes = offsets_of(vocabulary.piece_sizes()[ids])[:-1]
             mask = np.logical_or.reduceat(_bytes_in_spans(batch["text"], batch["loss_spans"]), first_bytes)
-            yield from _sequences(batch["conv_id"], ids, mask, offsets, limits, pad_id)
+            columns = {"ids": cut(ids, offsets), "mask": cut(mask.view(BYTE), offsets), "size": np.diff(offsets)}
+            yield pa.record_batch({"example": batch["example"], "part": batch["part"], **columns})
 
+    def sequences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "ids", TEXT_BYTES_AT_ONCE):
+            (ids, offsets), (mask, _) = flatten(batch["ids"], ID), flatten(batch["mask"])
+            for packed in _sequences(pa.array(np.arange(len(batch))), ids, mask, offsets, limits, pad_id):
+                yield _within_conversations(packed, batch)
+
+    # In a struct, a null id joins like any other.
+    example = F.struct(F.col("conv_id").cast("bigint").alias("doc_id")).alias("example")
+    part = F.coalesce(F.col("part") if "part" in formatted.columns else F.lit(0), F.lit(0)).cast("bigint")
     spans = F.filter("loss_spans", lambda span: span["start"] < span["stop"]).alias("loss_spans")
-    examples = formatted.select(F.col("conv_id").cast("bigint"), whole_text().alias("text"), spans)
-    return _numbered(map_batches(examples, sequences, _SEQUENCE_SCHEMA))
+    given = formatted.select(example, part.alias("part"), whole_text().alias("text"), spans)
+    schema = "example struct<doc_id: bigint>, part bigint, ids binary, mask binary, size bigint"
+    parts = materialize(map_batches(given, encoded, schema))
+    placed = lookup(parts, _places_of_parts(parts), ["example", "part"], spread_by="ids")
+    whole = {"before": F.coalesce("before", F.lit(0)), "total": F.coalesce("total", "size")}
+    return _numbered(map_batches(placed.withColumns(whole), sequences, _SEQUENCE_SCHEMA))
 
 
 def pack_documents(
@@ -143,6 +161,26 @@ def _numbered(sequences: DataFrame) -> DataFrame:
     return sequences.select(F.monotonically_increasing_id().alias("sequence_id"), "*")
 
 
+def _places_of_parts(parts: DataFrame) -> DataFrame:
+    """For the conversations in several parts, the ids ``before`` each part and their ``total``."""
+    sizes = parts.groupBy("example", "part").agg(F.max("size").alias("size"))
+    example = Window.partitionBy("example")
+    before = F.sum("size").over(example.orderBy("part")) - F.col("size")
+    placed = sizes.withColumns({"before": before, "total": F.sum("size").over(example)})
+    return placed.where(F.col("total") > F.col("size")).drop("size")
+
+
+def _within_conversations(sequences: pa.RecordBatch, parts: pa.RecordBatch) -> pa.RecordBatch:
+    """Let segments that have a row number of ``parts`` as their ``doc_id`` refer to that row's conversation."""
+    segments = sequences["segments"].values
+    own = parts.select(["example", "before", "total"]).take(segments.field("doc_id"))
+    start = pa.array(segments.field("start").to_numpy() + own["before"].to_numpy())
+    columns = [own["example"].field("doc_id"), own["total"], start, segments.field("length"), segments.field("offset")]
+    renamed = pa.StructArray.from_arrays(columns, type=segments.type)
+    lists = pa.ListArray.from_arrays(sequences["segments"].offsets, renamed)
+    return sequences.drop_columns("segments").append_column("segments", lists)
+
+
 def _bytes_in_spans(texts: pa.Array, spans: pa.Array) -> np.ndarray:
     """For each byte of the texts, whether its code point lies in one of its own text's spans."""
     content, offsets = flatten(texts)

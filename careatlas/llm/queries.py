@@ -1,11 +1,13 @@
 """The operators with their production settings, each applied to a whole table in the folder ``data``."""
 
 import logging
+import secrets
+from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from careatlas.llm import bpe, exact_dedup, packing, pseudonyms, quality, simhash, token_counts, token_store
+from careatlas.llm import bpe, chat, exact_dedup, packing, pseudonyms, quality, simhash, token_counts, token_store
 from careatlas.llm.arrays import ID
 from careatlas.llm.decontamination import contamination
 from careatlas.llm.inverted_index import PositionalIndex
@@ -20,9 +22,9 @@ CONTEXT_TOKENS = 1024
 STORE_END_ID = 2
 PACKING_END_ID = 0
 QUALITY_THRESHOLD = 0.3
+INSTRUCTION_LIMITS = packing.Limits(tokens=CONTEXT_TOKENS, segments=8, loss_tokens=CONTEXT_TOKENS // 2)
 
 SECRET_SETTING = "spark.careatlas.pseudonyms.secret"
-_PUBLIC_SECRET = "for trials only"
 
 
 def read_documents(spark: SparkSession, data: str) -> DataFrame:
@@ -45,11 +47,14 @@ def document_token_counts(spark: SparkSession, data: str) -> DataFrame:
 
 
 def pseudonym_secret(spark: SparkSession) -> str:
-    """The secret from the session's settings. Without one a public one serves, which anyone can undo."""
-    if secret := spark.conf.get(SECRET_SETTING, None):
-        return secret
-    log.warning("%s is not set: the pseudonyms use a public secret and protect nothing", SECRET_SETTING)
-    return _PUBLIC_SECRET
+    """The secret from the session's settings. Without one, the application draws its own, which nobody ever sees."""
+    return spark.conf.get(SECRET_SETTING, None) or _drawn_secret(spark.sparkContext.applicationId)
+
+
+@cache
+def _drawn_secret(application: str) -> str:
+    log.warning("%s is not set: the pseudonyms of %s can't be undone or linked to others", SECRET_SETTING, application)
+    return secrets.token_hex(32)
 
 
 def pseudonymized_documents(spark: SparkSession, data: str) -> DataFrame:
@@ -112,6 +117,14 @@ def packed_pieces(spark: SparkSession, data: str) -> DataFrame:
     return packed(read_documents(spark, data)).drop("ids")
 
 
+def packed_conversations(spark: SparkSession, data: str) -> DataFrame:
+    """Format and pack all ``conversations`` under limits that all three bind, and give each piece its place."""
+    formatted = chat.format_conversations(spark.read.parquet(f"{data}/conversations.parquet"))
+    sequences = packing.pack_conversations(formatted, Vocabulary.load(), INSTRUCTION_LIMITS)
+    pieces = sequences.select(F.inline("segments"), "sequence_id", "n_tokens", "n_loss_tokens")
+    return pieces.withColumnsRenamed({"doc_id": "conv_id", "doc_tokens": "conv_tokens"})
+
+
 def encoded_and_decoded(spark: SparkSession, data: str) -> DataFrame:
     """Encode every document and decode it again, with digests of its ids and of the decoded text."""
     vocabulary = Vocabulary.load()

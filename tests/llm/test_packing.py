@@ -6,6 +6,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
+from careatlas.llm import queries
 from careatlas.llm.arrays import ID
 from careatlas.llm.chat import format_conversations
 from careatlas.llm.packing import Limits, dot_product_bins, pack_conversations, pack_documents, pack_examples
@@ -78,6 +79,44 @@ def test_the_limits_on_segments_and_loss_bind_on_conversations(spark, sample, vo
     assert max(sequence.n_loss_tokens for sequence in sequences) == limits.loss_tokens
 
 
+def test_a_conversation_in_parts_is_rebuilt_from_its_pieces(spark, vocabulary, ids_of):
+    # These turns are made up for the test.
+    rows = [(conv_id, n, ("user", "assistant")[n % 2], f"turn {n}") for conv_id in (1, None) for n in range(600)]
+    turns = spark.createDataFrame([*rows, (2, 0, "user", "short")], "conv_id long, turn long, role string, text string")
+    formatted, limits = format_conversations(turns), Limits(loss_tokens=100)
+    expected, found, totals = defaultdict(list), defaultdict(dict), set()
+    for row in sorted(formatted.collect(), key=lambda row: row.part):
+        expected[row.conv_id] += ids_of(row.text)
+    for piece, ids, _ in pieces_of(pack_conversations(formatted, vocabulary, limits, PAD).collect(), limits):
+        found[piece.doc_id].update(enumerate(ids, piece.start))
+        totals.add((piece.doc_id, piece.doc_tokens))
+    assert found == {conv_id: dict(enumerate(ids)) for conv_id, ids in expected.items()}
+    assert totals == {(conv_id, len(ids)) for conv_id, ids in expected.items()}
+
+
+def test_the_query_packs_every_conversation_under_a_binding_loss_limit(spark, sample):
+    pieces, covered = queries.packed_conversations(spark, sample).collect(), Counter()
+    for piece in pieces:
+        covered[piece.conv_id] += piece.length
+    assert covered == {piece.conv_id: piece.conv_tokens for piece in pieces} and len(covered) == 100
+    assert max(piece.n_loss_tokens for piece in pieces) == queries.INSTRUCTION_LIMITS.loss_tokens
+
+
+def test_the_placement_equals_a_plain_version_of_the_heuristic():
+    chance, capacity = random.Random(2), [100, 4, 50]
+    items = [(size, 1, chance.randint(0, min(size, 50))) for size in chance.sample(range(1, 100), 80)]
+    scarcity = [sum(item[axis] for item in items) / len(items) / capacity[axis] for axis in range(3)]
+    waiting, bins = dict(enumerate(items)), []
+    while waiting:
+        room, members = capacity, []
+        while fitting := [n for n, item in waiting.items() if all(need <= left for need, left in zip(item, room))]:
+            weights = [weight * left / size**2 for weight, left, size in zip(scarcity, room, capacity)]
+            members.append(max(fitting, key=lambda n: sum(need * weight for need, weight in zip(items[n], weights))))
+            room = [left - need for left, need in zip(room, waiting.pop(members[-1]))]
+        bins.append(members)
+    assert sorted(dot_product_bins(np.array(items).T, np.array(capacity))) == sorted(bins)
+
+
 def test_odd_conversations(spark, vocabulary, library):
     # These turns are made up for the test.
     rows = [(1, None, [(0, 3)]), (2, "", None), (None, "no spans", None), *[(4, "é 日本 🙂 yes, sure", [(3, 6)])] * 2]

@@ -7,8 +7,14 @@ A row per occurrence of a word would make the shuffle several times larger than
 2. ``with_word_values`` shuffles only the lists, by a hash bucket of the word. Each bucket holds its part of the
    corpus's table of distinct words and answers every block from it. The answers are joined to the stored blocks.
 3. ``read_blocks`` hands each block to a task together with the value of each of its slots.
+
+A block cuts its list into a fixed number of buckets, so its cost doesn't depend on the size of the corpus. Where a
+bucket would get more lists than that, relays stand in between. A relay merges some lists into a block of its own,
+which asks finer buckets in turn and passes their answers back. So no task holds more than about one block's words,
+and each level of relays serves ``FAN_OUT`` times as many blocks.
 """
 
+import math
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -20,22 +26,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.llm.arrays import BYTE, ID, cut, even_ranges, flatten, offsets_of, pack, unpack
-from careatlas.llm.documents import map_batches, texts
+from careatlas.llm.documents import Batches, map_batches, texts
 from careatlas.llm.tokenizer import Vocabulary
-from careatlas.sources.sizing import is_stored, size_in_bytes
-from careatlas.sources.workspace import materialize_bucketed, shuffle_partitions
+from careatlas.sources.workspace import materialize_bucketed
 
 BLOCK_WORDS = 6_000_000
 
-# There are this many buckets of words per shuffle partition, and at least one for so many bytes of a stored corpus.
-BUCKETS_PER_PARTITION = 4
-CORPUS_BYTES_PER_BUCKET = 256 << 20
+# Into how many buckets a block cuts its words, and so from how many blocks a bucket can take theirs.
+FAN_OUT = 256
 
 # What a block keeps of its documents, given the slots of all their words and each document's offset among those.
 Layout = Callable[[np.ndarray, np.ndarray], Sequence[np.ndarray]]
 
-_BLOCK_SCHEMA = """documents array<struct<doc_id: bigint, n_bytes: bigint>>, layout binary,
-                   word_lists array<struct<bucket: int, words: binary>>"""
+_BLOCK_SCHEMA = "documents array<struct<{}>>, layout binary, word_lists array<struct<bucket: bigint, words: binary>>"
+_ANSWER_SCHEMA = "block bigint, bucket bigint, values binary"
 
 
 class Block(NamedTuple):
@@ -48,20 +52,17 @@ class Block(NamedTuple):
 
 def word_blocks(docs: DataFrame, vocabulary: Vocabulary, layout: Layout, block_words: int = BLOCK_WORDS) -> DataFrame:
     """Split the texts into pre-tokens and store them as blocks of up to about ``block_words``, bucketed by block."""
-    n_buckets = BUCKETS_PER_PARTITION * shuffle_partitions(docs.sparkSession)
-    if is_stored(docs) and docs.inputFiles():
-        n_buckets = max(n_buckets, size_in_bytes(docs) // CORPUS_BYTES_PER_BUCKET)
+    fan_out = FAN_OUT
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, stop in even_ranges(batch["words"].offsets.to_numpy(), block_words):
-                yield _block(batch.slice(first, stop - first), layout, n_buckets)
+                yield _block(batch.slice(first, stop - first), layout, fan_out)
                 pa.default_memory_pool().release_unused()
 
     document = F.struct("doc_id", F.octet_length("text").cast("bigint").alias("n_bytes"))
     words = texts(docs).select(document.alias("document"), vocabulary.pre_tokens(F.col("text")).alias("words"))
-    numbered = map_batches(words, blocks, _BLOCK_SCHEMA).withColumn("block", F.monotonically_increasing_id())
-    return materialize_bucketed(numbered, "block")
+    return _stored(map_batches(words, blocks, _BLOCK_SCHEMA.format("doc_id: bigint, n_bytes: bigint")))
 
 
 def with_word_values(blocks: DataFrame, compute: Callable[[pa.Array], pa.Array]) -> DataFrame:
@@ -82,8 +83,23 @@ def with_word_values(blocks: DataFrame, compute: Callable[[pa.Array], pa.Array])
                 answers.append(_pack_runs(pa.array([table[word] for word in words], pa.binary()), ID))
             yield batch.select(["block", "bucket"]).append_column("values", pa.array(answers, pa.binary()))
 
-    questions = blocks.select("block", F.inline("word_lists"))
-    answers = questions.groupBy("bucket").applyInArrow(answer, "block bigint, bucket int, values binary")
+    return _answered(blocks, blocks.count(), FAN_OUT, answer)
+
+
+def _stored(blocks: DataFrame) -> DataFrame:
+    return materialize_bucketed(blocks.withColumn("block", F.monotonically_increasing_id()), "block")
+
+
+def _answered(blocks: DataFrame, n_lists: int, n_buckets: int, answer: Callable[[Batches], Batches]) -> DataFrame:
+    """Join their answers to blocks that have up to ``n_lists`` for each of ``n_buckets``."""
+    questions, finer = blocks.select("block", F.inline("word_lists")), n_buckets * FAN_OUT
+    if (n_relays := math.ceil(n_lists / FAN_OUT)) > 1:
+        by_relay = questions.groupBy("bucket", F.pmod(F.xxhash64("block"), F.lit(n_relays)))
+        schema = _BLOCK_SCHEMA.format("block: bigint, bucket: bigint")
+        relays = _stored(by_relay.applyInArrow(lambda lists: _relay(lists, finer), schema))
+        answers = map_batches(_answered(relays, n_relays, finer, answer), _passed_back, _ANSWER_SCHEMA)
+    else:
+        answers = questions.groupBy("bucket").applyInArrow(answer, _ANSWER_SCHEMA)
     by_block = answers.groupBy("block").agg(F.sort_array(F.collect_list(F.struct("bucket", "values"))).alias("answers"))
     return blocks.join(by_block, "block", "left").select("documents", "layout", "answers.values")
 
@@ -103,11 +119,11 @@ def _block(rows: pa.RecordBatch, layout: Layout, n_buckets: int) -> pa.RecordBat
     words = rows["words"].flatten().dictionary_encode()
     offsets = offsets_of(rows["words"].value_lengths().to_numpy())
     distinct = words.dictionary.cast(pa.binary())
-    buckets = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), ID, len(distinct)) % n_buckets
+    buckets = np.fromiter(map(zlib.crc32, distinct.to_numpy(zero_copy_only=False)), np.int64) % n_buckets
     by_bucket = distinct.take(np.argsort(buckets, kind="stable"))
     used, sizes = np.unique(buckets, return_counts=True)
     lists = [_pack_runs(by_bucket[first:stop], BYTE) for first, stop in pairwise(offsets_of(sizes))]
-    word_lists = pa.record_batch({"bucket": used.astype(np.int32), "words": pa.array(lists, pa.binary())})
+    word_lists = pa.record_batch({"bucket": used, "words": pa.array(lists, pa.binary())})
     return pa.record_batch(
         {
             "documents": pa.ListArray.from_arrays([0, len(rows)], rows["document"]),
@@ -117,6 +133,21 @@ def _block(rows: pa.RecordBatch, layout: Layout, n_buckets: int) -> pa.RecordBat
     )
 
 
+def _relay(lists: pa.Table, n_buckets: int) -> pa.Table:
+    """A block whose documents are other blocks' lists of words."""
+    words = [_unpack_runs(packed, BYTE) for packed in lists["words"].to_pylist()]
+    askers = lists.select(["block", "bucket"]).to_struct_array().combine_chunks()
+    merged = pa.ListArray.from_arrays(offsets_of(np.array(list(map(len, words)))), pa.concat_arrays(words))
+    rows = pa.record_batch({"document": askers, "words": merged})
+    return pa.table(_block(rows, lambda slots, offsets: [np.diff(offsets), slots], n_buckets))
+
+
+def _passed_back(relays: Batches) -> Batches:
+    for askers, (sizes, slots), values in read_blocks(relays):
+        answers = [_pack_runs(values.take(slots[first:stop]), ID) for first, stop in pairwise(offsets_of(sizes))]
+        yield pa.RecordBatch.from_struct_array(askers).append_column("values", pa.array(answers, pa.binary()))
+
+
 def _pack_runs(runs: pa.Array, dtype: np.dtype) -> bytes:
     items, offsets = flatten(runs, dtype)
     return pack(np.diff(offsets), items)

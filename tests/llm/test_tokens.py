@@ -9,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from careatlas.llm import bpe
+from careatlas.llm import bpe, word_table
 from careatlas.llm.arrays import ID, cut, even_ranges, offsets_of, pack, unpack
 from careatlas.llm.token_counts import count_tokens
 from careatlas.llm.tokenizer import Vocabulary
@@ -68,6 +68,21 @@ def test_round_trip(odd_docs, vocabulary, ids_of, without_broadcasts):
     assert in_order(decoded.collect()) == in_order((doc_id, text or "") for doc_id, text in ODD_ROWS)
 
 
+def test_relays_keep_every_bucket_small_and_change_no_id(odd_docs, vocabulary, ids_of, monkeypatch):
+    monkeypatch.setattr(word_table, "FAN_OUT", 3)
+    answered, lists_per_bucket = word_table._answered, []
+
+    def watched(blocks, n_lists, *others):
+        lists_per_bucket.append(n_lists)
+        assert blocks.where("size(word_lists) > 3").isEmpty()
+        return answered(blocks, n_lists, *others)
+
+    monkeypatch.setattr(word_table, "_answered", watched)
+    encoded = bpe.encode(odd_docs, vocabulary, block_words=200).drop("id_bytes")
+    assert in_order(encoded.collect()) == in_order((doc_id, ids_of(text)) for doc_id, text in ODD_ROWS)
+    assert len(lists_per_bucket) > 2 and lists_per_bucket[-1] <= 3
+
+
 def test_spark_splits_any_text_as_the_library_does(spark, vocabulary, ids_of):
     chance = random.Random(0)
     mixed = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 12))) for _ in range(3000)]

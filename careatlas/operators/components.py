@@ -1,10 +1,13 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from careatlas.operators.joins import lookup
-from careatlas.sources.workspace import materialize
+from careatlas.sources.sizing import fits_broadcast
+from careatlas.sources.workspace import materialize, materialize_measured
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -15,22 +18,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     log n steps. Each hash serves two steps in a row, which finishes a star of any size.
     """
     renamings = []
-    edges = _proper(edges)
-    while not edges.isEmpty():
+    edges, n_edges = _proper(edges)
+    while n_edges:
         renaming = _lowest_neighbour(edges, seed=len(renamings) // 2)
         renamings.append(renaming)
-        edges = _proper(_renamed(_renamed(edges, "left", renaming, "right"), "right", renaming, "left"))
+        edges, n_edges = _proper(_renamed(_renamed(edges, "left", renaming, "right"), "right", renaming, "left"))
+    if not renamings:
+        return edges.toDF("vertex", "component")
 
-    labels = renamings.pop() if renamings else edges.toDF("vertex", "component")
-    for renaming in reversed(renamings):
-        labels = materialize(_renamed(renaming, "component", labels, "vertex"))
-    return labels
+    # On the way back, renamings that can be broadcast wait to be applied in one go. A larger one takes them in.
+    later = []
+    while renamings:
+        later.insert(0, renamings.pop())
+        if len(later) > 1 and not (renamings and fits_broadcast(later[0])):
+            later = [materialize(reduce(lambda rows, names: _renamed(rows, "component", names, "vertex"), later))]
+    return later[0]
 
 
-def _proper(edges: DataFrame) -> DataFrame:
-    """Without loops and repeats."""
+def _proper(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, and their number."""
     ends = F.least("left", "right").alias("left"), F.greatest("left", "right").alias("right")
-    return materialize(edges.where(F.col("left") != F.col("right")).select(*ends).distinct())
+    return materialize_measured(edges.where(F.col("left") != F.col("right")).select(*ends).distinct(), F.count("*"))
 
 
 def _lowest_neighbour(edges: DataFrame, seed: int) -> DataFrame:

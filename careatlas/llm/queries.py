@@ -118,7 +118,7 @@ def packed_pieces(spark: SparkSession, data: str) -> DataFrame:
 
 
 def packed_conversations(spark: SparkSession, data: str) -> DataFrame:
-    """Format and pack all ``conversations`` under limits that all three bind, and give each piece its place."""
+    """Format and pack all ``conversations`` with at most half a sequence bearing loss, and give each piece its place."""
     formatted = chat.format_conversations(spark.read.parquet(f"{data}/conversations.parquet"))
     sequences = packing.pack_conversations(formatted, Vocabulary.load(), INSTRUCTION_LIMITS)
     pieces = sequences.select(F.inline("segments"), "sequence_id", "n_tokens", "n_loss_tokens")

@@ -3,9 +3,11 @@
 import random
 from itertools import combinations
 
+import pyarrow.parquet as pq
 import pytest
 import xxhash
 
+from careatlas.llm.queries import near_duplicate_components
 from careatlas.llm.simhash import covering_masks, drop_near_duplicates, near_duplicates, spanning_links
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
@@ -78,3 +80,9 @@ def test_against_brute_force(spark):
 
 def test_empty_table(no_docs):
     assert near_duplicates(no_docs).collect() == []
+
+
+def test_the_query_spells_fingerprints_in_hexadecimal(spark, sample):
+    rows = pq.read_table(f"{sample}/documents.parquet").to_pylist()
+    expected = {row["doc_id"]: f"{fingerprint(row['text']) % 2**64:016x}" for row in rows}
+    assert dict(near_duplicate_components(spark, sample).select("doc_id", "fingerprint").collect()) == expected

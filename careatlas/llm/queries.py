@@ -53,7 +53,7 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 @cache
 def _drawn_secret(application: str) -> str:
-    log.warning("%s is not set: the pseudonyms of %s can't be undone or linked to others", SECRET_SETTING, application)
+    log.warning("%s is not set: the pseudonyms of %s can't be undone or reproduced", SECRET_SETTING, application)
     return secrets.token_hex(32)
 
 

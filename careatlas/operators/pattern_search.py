@@ -75,7 +75,7 @@ def candidates(directory: DataFrame, patterns: DataFrame) -> DataFrame:
 def _described(batches: Batches) -> Batches:
     def describe(term: str) -> dict:
         try:
-            return {"term": term, "malformed": False, "literals": compiled_pattern(term).literals}
+            return {"term": term, "malformed": False, "literals": compiled_pattern(term, lower_case=True).literals}
         except (re.error, TooCostlyError) as error:
             return {"term": term, "malformed": isinstance(error, re.error)}
 
@@ -134,8 +134,8 @@ def _matches(trials: Iterable[tuple[str, pa.RecordBatch]]) -> Batches:
         if term in given_up:
             continue
         try:
-            found = compiled_pattern(term).matches(pa.concat_arrays([rows[flag] for flag in MATCH_FLAGS]))
-            flags = found.reshape(len(MATCH_FLAGS), -1)
+            texts = pa.concat_arrays([rows[flag] for flag in MATCH_FLAGS])
+            flags = compiled_pattern(term, lower_case=True).matches(texts).reshape(len(MATCH_FLAGS), -1)
             kept = np.flatnonzero(flags.any(axis=0))
             flags = flags[:, kept]
         except TooCostlyError:

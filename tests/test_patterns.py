@@ -45,7 +45,8 @@ def test_any_pattern_matches_as_in_python_and_its_literals_lose_no_match(source,
         (r"(\w|\s)+x", ["x"]),
         ("(mélo)+.*a", ["mélo"]),
         ("mélo|.", []),
-        ("(?i)mélo", []),
+        ("(?i)él", ["ÉL", "Él", "éL", "él"]),
+        ("(?ms)^mélo.", ["mélo"]),
         (r"\ud800", []),
     ],
 )
@@ -53,6 +54,48 @@ def test_required_literals(source, literals):
     assert Pattern(source).literals == literals
 
 
+# With letters whose case isn't simple: the long s, the Kelvin sign, the Turkish i's, the final sigma and a Deseret one.
+FLAGGED_ATOMS = [*"sSkiİσ𐐀.^$\n", "[^s]", "[h-k]", r"[^\dK]", r"\w", r"\S", r"\D", r"[\Wk]", r"\Z", r"\b"]
+FLAGGED_WRAPPERS = "(?i:{}) (?-i:{}) (?s:{}) (?m:{}) (?a:{}) (?u:{}) (?:{})* (?:{})+ (?>{})"
+
+flagged_patterns = st.recursive(
+    st.sampled_from(FLAGGED_ATOMS),
+    lambda inner: st.one_of(
+        st.builds(str.format, st.sampled_from(FLAGGED_WRAPPERS.split()), inner),
+        st.builds(str.join, st.sampled_from(["", "|"]), st.lists(inner, min_size=2, max_size=3)),
+    ),
+    max_leaves=5,
+)
+
+
+@settings(max_examples=1500, deadline=None, derandomize=True)
+@given(
+    st.builds("{}{}".format, st.sampled_from(["", "(?i)", "(?ms)", "(?ai)"]), flagged_patterns),
+    st.lists(st.text("sSſkK\N{KELVIN SIGN}iIıİσςΣ𐐀𐐨٣ \n", max_size=4), min_size=15, max_size=25),
+    st.booleans(),
+    st.booleans(),
+)
+def test_flags_mean_what_they_do_in_python(source, texts, whole, lower_case):
+    texts = [text.lower() if lower_case else text for text in texts]
+    pattern = Pattern(source, whole, lower_case)
+    expected = [bool((re.fullmatch if whole else re.search)(source, text)) for text in texts]
+    assert pattern.matches(pa.array(texts, pa.string())).tolist() == expected
+    matched = [text for text, matches in zip(texts, expected) if matches]
+    assert not pattern.literals or all(any(literal in text for literal in pattern.literals) for text in matched)
+
+
+def test_ignoring_case_keeps_whole_words_as_literals_in_lower_case_texts():
+    assert Pattern("(?i)^généraliste", lower_case=True).literals == sorted(
+        f"général{i}{s}te" for i in "iı" for s in "sſ"
+    )
+
+
+@pytest.mark.parametrize("source", ["(?i)^(a+)+$", r"(?s)^(a.?)+b\Z", "(?m)^(a|aa)+$", r"^(\S+)+ $"])
+@pytest.mark.parametrize("whole", [False, True])
+def test_flags_and_anchors_need_no_backtracking(source, whole):
+    assert not Pattern(source, whole).matches(pa.array(["a" * 9000 + "!"])).any()
+
+
 def test_patterns_beyond_the_linear_matcher_are_still_exact():
     texts = pa.array(["a" * 1500, "a" * 1499, "abab"])
     assert [Pattern(source).matches(texts).tolist() for source in ("a{1500}", r"(\w{500}){3}", r"(ab)\1")] == [
@@ -64,7 +107,7 @@ def test_patterns_beyond_the_linear_matcher_are_still_exact():
 
 def test_no_term_stops_the_search(spark, without_broadcasts, output, tmp_path):
     names = ["ab " * 3000 + "x", "ab " * 3000 + "!x", "a" * 60 + "!", "aa", None]
-    exact = {r"(\w|\s)+x": [0], "^(a+)+$": [3], r"^(\w|\s)+$": [0, 3], r"^(.)\1$": [3]}
+    exact = {r"(\w|\s)+x": [0], "^(a+)+$": [3], r"^(\w|\s)+$": [0, 3], r"^(.)\1$": [3], "(?i)^(a+)+$": [3]}
     costly, malformed = [r"^(a+)+\1$", "((a?){60000}){60000}"], ["(" * 5000 + ")" * 5000, "a{99999999999999999999}"]
     requests = [{"endpoint": "search", "search_text": term} for term in [*exact, *costly, *malformed]]
     rows = [{"row_id": row_id, "nom_professionnel": name} for row_id, name in enumerate(names)]

@@ -1,6 +1,6 @@
 """Parsing and auditing landed CSV files, each of which has a header of its own."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions import csv_text
@@ -34,34 +34,83 @@ def parse_files(files: DataFrame) -> DataFrame:
     without a ``site`` isn't parsed: it is one bad record, number 0, whose value is the file's name.
     """
     kept = [name for name in files.columns if name != "content"]
-    header = F.col("header")
+    has_site = F.isnotnull("site")
+    whole_file = F.lit(0).alias("record_no"), F.array("file_name").alias("values")
+    rejected = F.array(F.struct(*whole_file, F.lit("unknown_site").alias("reason")))
+    records = F.when(has_site, _checked(_without_headers(_split_lines()))).otherwise(rejected)
+    return (
+        files.select(*kept, csv_text.records(or_empty(F.when(has_site, F.col("content")))).alias("lines"))
+        .withColumn("header", F.coalesce(csv_text.fields(F.get("lines", 0)), F.array()))
+        .select(*kept, "header", records.alias("records"))
+    )
+
+
+def parse_blocks(blocks: DataFrame) -> DataFrame:
+    """Like ``parse_files``, for large files that come in blocks of records. Each block keeps a row of its own.
+
+    Only notes on the blocks meet by file: its header, how many records each block has besides repeated headers, and a
+    hash of its numbered records. ``file_id`` comes from those hashes and the name, so it is the same however the file
+    was cut. Of several deliveries of one file, all but that with the first ``path`` are marked ``is_repeat``.
+    """
+    hashes = F.transform("lines", lambda line, index: F.xxhash64(F.col("before") + index, line))
+    digest = F.aggregate(hashes, F.lit(0).cast("bigint"), lambda all_so_far, one: all_so_far.bitwiseXOR(one))
+    split = materialize(blocks.withColumns({"digest": digest, "lines": _split_lines()}))
+    headers = split.where(F.col("before") == 0).select("path", F.get("lines", 0)["values"].alias("header")).dropna()
+    headed = (
+        lookup(split, materialize(headers), ["path"], spread_by="block")
+        .withColumn("header", F.coalesce("header", F.array()))
+        .withColumn("lines", _without_headers(F.col("lines"), F.col("before")))
+    )
+
+    of_file = Window.partitionBy("path")
+    earlier = of_file.orderBy("before").rangeBetween(Window.unboundedPreceding, -1)
+    notes = (
+        headed.select("path", "block", "before", "file_name", "digest", F.size("lines").alias("size"))
+        .withColumn("n_earlier", F.coalesce(F.sum("size").over(earlier), F.lit(0)).cast("int"))
+        .withColumn("file_id", F.xxhash64("file_name", F.bit_xor("digest").over(of_file)))
+        .withColumn("is_repeat", F.col("path") > F.min("path").over(Window.partitionBy("file_id")))
+        .select("block", "n_earlier", "file_id", "is_repeat")
+    )
+    placed = lookup(headed, materialize(notes), ["block"], spread_by="block")
+    records = _checked(F.col("lines"), F.col("n_earlier")).alias("records")
+    return placed.select("file_id", "site", "path", "block", "is_repeat", "header", records)
 
+
+def unloaded_blocks(parsed: DataFrame, loaded: DataFrame) -> DataFrame:
+    """The blocks of one delivery of each file that isn't among the ``loaded``, without gathering them by file."""
+    known = loaded.select("file_id").distinct().join(parsed.select("file_id").distinct(), "file_id")
+    marked = lookup(parsed, materialize(known.withColumn("known", F.lit(True))), ["file_id"], spread_by="block")
+    return marked.where(F.isnull("known") & ~F.col("is_repeat"))
+
+
+def _split_lines() -> Column:
     def as_record(line: Column, index: Column) -> Column:
         # An open quote runs to the end of the file, so only the last record can have one.
         cut_off = F.when(index == F.size("lines") - 1, csv_text.has_open_quote(line)).otherwise(False)
         return F.struct(csv_text.fields(line).alias("values"), cut_off.alias("cut_off"))
 
+    return F.transform("lines", as_record)
+
+
+def _without_headers(records: Column, before: Column | int = 0) -> Column:
     def is_data(record: Column, index: Column) -> Column:
-        return (index > 0) & (record["cut_off"] | (record["values"] != header))
+        return (index + before > 0) & (record["cut_off"] | (record["values"] != F.col("header")))
+
+    return F.filter(records, is_data)
+
 
+def _checked(records: Column, n_earlier: Column | int = 0) -> Column:
     def checked(record: Column, index: Column) -> Column:
-        width, expected = F.size(record["values"]), F.size(header)
+        width, expected = F.size(record["values"]), F.size("header")
         reason = (
             F.when(record["cut_off"], "unclosed_quote")
             .when(width < expected, "too_few_fields")
             .when(width > expected, "too_many_fields")
         )
-        return F.struct((index + 1).alias("record_no"), record["values"].alias("values"), reason.alias("reason"))
+        record_no = (index + n_earlier + 1).alias("record_no")
+        return F.struct(record_no, record["values"].alias("values"), reason.alias("reason"))
 
-    records = F.transform(F.filter(F.transform("lines", as_record), is_data), checked)
-    has_site = F.isnotnull("site")
-    whole_file = F.lit(0).alias("record_no"), F.array("file_name").alias("values")
-    rejected = F.array(F.struct(*whole_file, F.lit("unknown_site").alias("reason")))
-    return (
-        files.select(*kept, csv_text.records(or_empty(F.when(has_site, F.col("content")))).alias("lines"))
-        .withColumn("header", F.coalesce(csv_text.fields(F.get("lines", 0)), F.array()))
-        .select(*kept, header, F.when(has_site, records).otherwise(rejected).alias("records"))
-    )
+    return F.transform(records, checked)
 
 
 def _records(parsed: DataFrame) -> DataFrame:
@@ -92,14 +141,18 @@ def with_record_counts(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns({"good_records": F.size("records") - bad, "bad_records": bad}).drop("records")
 
 
-def audit(files: DataFrame) -> DataFrame:
-    """Per file: how often it was delivered, its good and bad records, and how its header drifted."""
+def audit(files: DataFrame, blocks: DataFrame | None = None) -> DataFrame:
+    """Per file, whole or in ``blocks``: its deliveries, its good and bad records, and how its header drifted."""
+    described, counts = ["file_id", "site", "header"], ["good_records", "bad_records"]
+    deliveries = with_record_counts(parse_files(files)).select(*described, *counts)
+    if blocks is not None:
+        by_path = with_record_counts(parse_blocks(blocks)).groupBy("path", *described)
+        deliveries = deliveries.union(by_path.agg(*map(F.sum, counts)).drop("path"))
     common = [name for name in LISTING_FIELDS if name not in COORDINATES]
     expected = F.when(F.col("site") == "a", F.lit(list(LISTING_FIELDS))).otherwise(F.lit([*common, "source"]))
-    findings = with_record_counts(parse_files(files)).select(
+    findings = deliveries.select(
         "file_id",
-        "good_records",
-        "bad_records",
+        *counts,
         F.sort_array(F.array_except(expected, "header")).alias("missing_columns"),
         F.sort_array(F.array_except("header", expected)).alias("extra_columns"),
     )

@@ -14,11 +14,12 @@ from careatlas.operators.ingestion import CRAWL_ORDER, PROFILE_FIELDS
 from careatlas.operators.joins import not_in, unseen
 from careatlas.operators.ordering import with_row_ids
 from careatlas.plans.pages import read_captures
+from careatlas.sources.landing import read_landed
 from careatlas.sources.progress import Stages, write_progress
 from careatlas.sources.schemas import SCHEMAS
 from careatlas.sources.sinks import write_csv
 from careatlas.sources.stored import StoredTable
-from careatlas.sources.tables import Data, empty_table, has_table, read_landing_folder, read_table, record_origin
+from careatlas.sources.tables import Data, empty_table, has_table, read_table, record_origin
 from careatlas.sources.workspace import materialize, output_folder
 from careatlas.vocabulary import LISTING_FIELDS
 
@@ -243,6 +244,13 @@ def store_files(files: DataFrame, raw: StoredTable, quarantine: StoredTable) ->
     return parsed
 
 
+def store_blocks(blocks: DataFrame, raw: StoredTable, quarantine: StoredTable) -> None:
+    """Like ``store_files``, for large files that come in blocks of records."""
+    parsed = raw_files.parse_blocks(blocks)
+    quarantine.append(raw_files.bad_records(raw_files.unloaded_blocks(parsed, quarantine.read())))
+    raw.append(raw_files.good_records(raw_files.unloaded_blocks(parsed, raw.read())))
+
+
 def load_raw_files(
     spark: SparkSession, data: Data, output: str | None = None, *, landing_folder: str | None = None
 ) -> DataFrame:
@@ -250,8 +258,11 @@ def load_raw_files(
 
     The files are those of the ``csv_files`` table, or of ``landing_folder``. Good records go to ``raw`` and bad
     ones to ``quarantine``, as do files whose name tells no site. A file that a table already holds adds nothing to it.
+    A large file in the folder is read and parsed by many tasks.
     """
-    files = read_landing_folder(spark, landing_folder) if landing_folder else read_table(spark, data, "csv_files")
+    files, blocks = read_landed(spark, data, landing_folder)
     raw, quarantine = open_raw_tables(spark, output_folder(spark, output))
     store_files(raw_files.once_per_file(files, raw.read()), raw, quarantine)
+    if blocks is not None:
+        store_blocks(blocks, raw, quarantine)
     return raw.read()

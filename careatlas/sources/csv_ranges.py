@@ -53,19 +53,10 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     ``RECORD_NO`` counts them from 0 in the order of files and lines, without headers and empty lines, and is the same
     however the files are split. A quote that never closes takes in the rest of its file.
     """
-    ship_library(spark)
     text = spark.read.text(path, lineSep="\n")
     folders = text.columns[1:]
     header = [name for name in csv_columns(spark, path) if name not in folders]
-    blocks = materialize(_blocks(text, folders))
-    places, any_inside = materialize_measured(_places(blocks), F.max("state"))
-    placed = lookup(blocks, places, ["block"], spread_by="block")
-    placed = placed.withColumns({"starts": F.col("readings")[F.col("state")]["starts"], "path": F.col("file.path")})
-    if any_inside:
-        placed = lookup(placed, materialize(_rests(placed)), ["block"], spread_by="block")
-        placed = placed.withColumn("lines", F.array_compact(F.array_append("lines", F.col("rest"))))
-
-    needed = placed.select("path", "folders", "lines", "starts", "before", "first_no")
+    needed = _placed_blocks(text, folders).select("path", "folders", "lines", "starts", "before", "first_no")
     schema = "record string, number bigint, folders array<string>"
     records = needed.mapInArrow(lambda batches: _records(batches, header), schema)
     layout = ", ".join(f"c{place} string" for place in range(len(header) or 1))
@@ -75,6 +66,36 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return parsed.select(*fields, *of_folders, F.col("number").alias(RECORD_NO))
 
 
+def record_blocks(text: DataFrame) -> DataFrame:
+    """The files that ``text`` reads by line feeds, whatever their headers, in blocks of whole records.
+
+    A row has its file's ``path``, a ``block`` number of its own, its records as ``lines``, and how many of the file's
+    come ``before`` them. Headers count as records, empty lines don't.
+    """
+
+    def joined(batches: Batches) -> Batches:
+        for block in (batch.slice(place, 1) for batch in batches for place in range(len(batch))):
+            records = _whole_records(block.to_struct_array()[0])
+            lines = pa.ListArray.from_arrays([0, len(records)], records)
+            yield block.select(["path", "block", "before"]).append_column("lines", lines)
+
+    needed = _placed_blocks(text, []).select("path", "block", "before", "lines", "starts")
+    return needed.mapInArrow(joined, "path string, block bigint, before bigint, lines array<string>")
+
+
+def _placed_blocks(text: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """Each block with its place, the lines at which its records truly start, and the rest of its last record."""
+    ship_library(text.sparkSession)
+    blocks = materialize(_blocks(text, folders))
+    places, any_inside = materialize_measured(_places(blocks), F.max("state"))
+    placed = lookup(blocks, places, ["block"], spread_by="block")
+    placed = placed.withColumns({"starts": F.col("readings")[F.col("state")]["starts"], "path": F.col("file.path")})
+    if not any_inside:
+        return placed
+    placed = lookup(placed, materialize(_rests(placed)), ["block"], spread_by="block")
+    return placed.withColumn("lines", F.array_compact(F.array_append("lines", F.col("rest"))))
+
+
 def _blocks(text: DataFrame, folders: Sequence[str]) -> DataFrame:
     """The lines of each Arrow batch and byte range in one row, with both readings."""
     line, has_quote = F.col("line"), F.col("line").contains('"')
@@ -149,13 +170,17 @@ def _rests(placed: DataFrame) -> DataFrame:
     return rests.toDF("block", "rest")
 
 
+def _whole_records(block: pa.StructScalar) -> pa.Array:
+    lines = block["lines"].values
+    cuts = np.append(block["starts"].values, len(lines))
+    records = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), "\n")
+    records = records.filter(pc.invert(pc.is_in(records, _EMPTY_LINES)))
+    return pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
+
+
 def _records(batches: Batches, header: Sequence[str]) -> Batches:
     for block in (row for batch in batches for row in batch.to_struct_array()):
-        lines = block["lines"].values
-        cuts = np.append(block["starts"].values, len(lines))
-        records = pc.binary_join(pa.ListArray.from_arrays(cuts, lines), "\n")
-        records = records.filter(pc.invert(pc.is_in(records, _EMPTY_LINES)))
-        records = pc.if_else(pc.ends_with(records, "\r"), pc.utf8_slice_codeunits(records, 0, -1), records)
+        records = _whole_records(block)
         numbers = block["first_no"].as_py() + np.arange(len(records))
         rows = pa.record_batch({"record": records, "number": numbers})
         if block["before"].as_py() == 0 and len(rows):

@@ -14,10 +14,7 @@ from careatlas.sources.workspace import materialize, shuffle_partitions
 SLICES_PER_CORE = 8
 MOST_HOT_KEYS = 1_000
 
-# Into how many fragments a dimension such as the specialties is cut to meet the rows of a grid.
-DIMENSION_FRAGMENTS = 32
-
-# Into how many lanes per shuffle partition rows are dealt to meet a set of queries that can't be broadcast.
+# How many join keys per shuffle partition are made up where rows meet a dimension or a set of queries.
 LANES_PER_PARTITION = 2
 
 # The most 64-bit words that the bitmap of a sieve has, which with their numbers take 8 MB.
@@ -93,12 +90,20 @@ def sieved(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 def with_each(rows: DataFrame, dimension: DataFrame) -> DataFrame:
     """Repeat each row for every row of a dimension, so that absent combinations get a row too.
 
-    This is a product. The dimension is cut into fragments and each row is sent to every one, so a dimension of any
-    size needn't be broadcast or held by one task.
+    This is a product, cut into a square of tiles whose number grows with the shuffle partitions. The rows are dealt
+    into its bands and the dimension into its columns, so neither has to be broadcast or held by one task, and each is
+    copied only about the square root of that number of times.
     """
-    fragments = dimension.withColumn("_fragment", F.pmod(F.hash(*dimension.columns), F.lit(DIMENSION_FRAGMENTS)))
-    copies = rows.withColumn("_fragment", F.explode(F.sequence(F.lit(0), F.lit(DIMENSION_FRAGMENTS - 1))))
-    return copies.join(fragments, "_fragment").drop("_fragment")
+    side = math.isqrt(LANES_PER_PARTITION * shuffle_partitions(rows.sparkSession)) + 1
+
+    def tiled(table: DataFrame, dealt_into: str, copied_to: str) -> DataFrame:
+        # A recomputed mean may differ in its last digits, and a task that runs again must deal its rows as before.
+        exact = (table[name] for name, data_type in table.dtypes if data_type not in ("float", "double"))
+        dealt = table.withColumn(dealt_into, F.pmod(F.hash(F.lit(0), *exact), F.lit(side)))
+        return dealt.withColumn(copied_to, F.explode(F.sequence(F.lit(0), F.lit(side - 1))))
+
+    tile = ["_band", "_column"]
+    return tiled(rows, *tile).join(tiled(dimension, *reversed(tile)), tile).drop(*tile)
 
 
 def with_queries(rows: DataFrame, blocks: DataFrame, *, spread_by: str) -> DataFrame:

@@ -61,6 +61,16 @@ def test_a_grid_has_all_its_rows_however_large_the_dimension(spark, without_broa
     assert grid.count() == grid.distinct().count() == 750_000
 
 
+def test_a_grid_spreads_over_more_tasks_on_a_larger_cluster(spark, without_broadcasts, uncoalesced):
+    spark.conf.set("spark.sql.shuffle.partitions", 100)
+    try:
+        grid = joins.with_each(spark.range(600), spark.range(300).toDF("other"))
+        sizes = [row["count"] for row in grid.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", 8)
+    assert sum(sizes) == 180_000 and len(sizes) > 75 and max(sizes) < sum(sizes) / 20
+
+
 @pytest.mark.parametrize("joined", [False, True])
 def test_overlapping_nested_and_special_patterns_are_all_found(spark, request, joined):
     if joined:

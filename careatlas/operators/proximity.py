@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from careatlas.functions import geo
 from careatlas.operators.joins import lookup, with_each
 from careatlas.operators.ordering import first_per_key
-from careatlas.sources.workspace import materialize
+from careatlas.sources.workspace import materialize, materialize_measured
 from careatlas.vocabulary import COORDINATES, UNKNOWN_DISTRICT, UNSPECIFIED
 
 EARTH_RADIUS_KM = 6371
@@ -102,10 +102,10 @@ def _nearest(searches: DataFrame, sites: DataFrame) -> DataFrame:
             *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
         reached = lookup(open_cells, parts, ["specialite_clean", "cell"], spread_by="place", how="inner")
-        step = materialize(_promising(reached))
+        step, n_open = materialize_measured(_promising(reached), F.count_if(~F.col("settled")))
         answers.append(step.where("settled").select(*_SEARCH, "row_id", "chord"))
         open_cells = step.where(~F.col("settled")).select(*searches.columns, "cell")
-        if open_cells.isEmpty():
+        if not n_open:
             return reduce(DataFrame.union, answers)
 
 

@@ -1,6 +1,9 @@
 """The quality classifier learns from labels that it may see, and scores every text."""
 
+import math
+import re
 import zlib
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas.llm import network, quality, queries
-from careatlas.llm.word_vectors import DIMENSIONS, pooled, word_vectors
+from careatlas.llm.word_vectors import DIMENSIONS, TABLE_ROWS, pooled, word_vectors
 from tests.llm.corpus import ODD_ROWS, documents, in_order, prose
 
 LABEL_SCHEMA = "doc_id long, label int"
@@ -78,6 +81,44 @@ def test_odd_rows_and_odd_labels(spark, output):
     assert {row.doc_id for row in accepted.collect()} & set(range(1000, 3000)) == set(range(1000, 1040))
 
 
+def table_rows(text: str | None) -> list[int]:
+    words = re.findall(rb"[A-Za-z\x80-\xff]+|\d+|[^\sA-Za-z\d\x80-\xff]+", (text or "").encode())
+    return [zlib.crc32(word) % TABLE_ROWS for word in words]
+
+
+def plain_vectors(texts: list[str | None], index_vectors: np.ndarray) -> np.ndarray:
+    """Random indexing, one pair of neighbours at a time."""
+    contexts = np.zeros(index_vectors.shape)
+    for before, after in (pair for text in texts for pair in pairwise(table_rows(text))):
+        contexts[before] += index_vectors[after]
+        contexts[after] += index_vectors[before]
+    return index_vectors + [context / (math.hypot(*context) or 1) for context in contexts]
+
+
+def plain_score(text: str | None, vectors: np.ndarray, fitted: network.Network) -> float:
+    """Pooling and both layers, one word and one unit at a time."""
+    rows, zeros = table_rows(text), np.zeros(DIMENSIONS)
+    pools = (sum((vectors[row] / len(rows) for row in pool), zeros) for pool in (rows, set(rows)))
+    features = [*(value for pool in pools for value in pool), math.log(1 + len(rows))]
+    inputs = [max(-6, min(6, (it - mean) / spread)) for it, mean, spread in zip(features, fitted.mean, fitted.spread)]
+    units = [max(0, math.sumprod([*inputs, 1], weights)) for weights in fitted.hidden.T]
+    return (1 + math.tanh(math.sumprod([*units, 1], fitted.output) / fitted.temperature / 2)) / 2
+
+
+def test_vectors_and_scores_equal_those_of_a_plain_version(spark, no_docs):
+    good = [(number, prose(number, 60)) for number in range(1000, 1020)]
+    rows = [*ODD_ROWS, *good, *((-number, text.replace(" ", " 1! ", number % 7)) for number, text in good)]
+    labels = [(sign * number, int(sign > 0)) for number, _ in good for sign in (1, -1)]
+    docs = documents(spark, rows)
+    model = quality.train(docs, spark.createDataFrame(labels, LABEL_SCHEMA))
+
+    # Without any context, a word's vector is its index vector.
+    vectors = plain_vectors([text for _, text in rows], word_vectors(no_docs))
+    assert np.allclose(model.vectors, vectors, atol=1e-6)
+    for text, score in docs.select("text", model.score(spark)).collect():
+        assert score == pytest.approx(plain_score(text, vectors, model.network), abs=1e-4)
+
+
 def test_without_labels_every_score_is_one_half(spark, odd_docs, no_docs):
     model = quality.train(no_docs, spark.createDataFrame([], LABEL_SCHEMA))
     assert {score for score, in odd_docs.select(model.score(spark)).collect()} == {0.5}

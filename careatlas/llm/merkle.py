@@ -77,7 +77,7 @@ class Manifest:
 
         A row is checked against the leaf that has its ``doc_id``, null being an id like any other. Of several such
         leaves it takes the first that it equals, else the first. With an unknown id, it has only nulls and isn't
-        verified. Rows that the dataset has lost aren't seen here: they change the root of a new manifest.
+        verified. Rows that the dataset has lost aren't seen here, but among the ``differences`` to a new manifest.
         """
         place = F.min(F.struct("tree", "position", "digest"))
         by_id = self.leaves.groupBy(F.struct("doc_id").alias("id")).agg(place.alias("place"), F.count("*").alias("n"))
@@ -94,6 +94,46 @@ class Manifest:
         verified = F.coalesce(F.col("folded_root") == F.col("root"), F.lit(False))
         return _proof_columns(folded, "folded_root", verified.alias("verified"))
 
+    def updated(self, docs: DataFrame, removed: DataFrame | None = None) -> "Manifest":
+        """The manifest once ``docs`` have taken the place of all rows with their ids, and the ``removed`` have gone.
+
+        It equals one built from the whole new dataset, but no text other than those of ``docs`` is read. ``removed``
+        needs only ``doc_id``. Null is an id like any other, unknown and repeated ids remove nothing more, and an id
+        in both tables ends up with its rows in ``docs``, which count as in ``build_manifest``.
+        """
+        fresh = _digested(docs).drop("serial")
+        tables = (each.select(F.col("doc_id").cast("bigint")) for each in (fresh, removed) if each is not None)
+        gone = reduce(DataFrame.union, tables).select(F.struct("doc_id").alias("id"), F.lit(True).alias("gone"))
+        marked = lookup(self.leaves.withColumn("id", F.struct("doc_id")), gone.distinct(), ["id"], spread_by="position")
+        leaves = marked.where(F.isnull("gone")).select(*fresh.columns).union(fresh)
+        return _over_leaves(materialize(leaves.withColumn("serial", F.monotonically_increasing_id())), self.shape)
+
+    def differences(self, newer: "Manifest") -> DataFrame:
+        """Each ``source`` and ``doc_id`` whose rows differ in a ``newer`` manifest, found without any text.
+
+        ``n_lost`` of its rows are only here and ``n_gained`` only there, repeats counted. Its ``change`` is ``added``
+        if none is lost, ``removed`` if none is gained, else ``changed``. Null is an id and a source like any other.
+        Tiles are compared first, and only the leaves of those that differ are shuffled.
+        """
+        tiles, leaves = [], []
+        for sign, manifest in ((-1, self), (1, newer)):
+            content = F.sha2(F.coalesce(F.array_join(F.get("runs", 0), ""), "subroot"), 256)
+            tiles.append(manifest.tiles.select("tree", F.col("position").alias("tile"), content.alias("content")))
+            tile = _divided(F.col("position"), manifest.shape.slots)
+            leaves.append(manifest.leaves.withColumns({"tile": tile, "sign": F.lit(sign)}))
+        unpaired = DataFrame.union(*tiles).groupBy("tree", "tile", "content").count().where(F.col("count") == 1)
+        opened = materialize(unpaired.select("tree", "tile").distinct())
+        suspects = lookup(DataFrame.unionByName(*leaves), opened, opened.columns, spread_by="position", how="inner")
+
+        balance = F.col("balance")
+        balances = suspects.groupBy("tree", "doc_id", "digest").agg(F.sum("sign").alias("balance")).where(balance != 0)
+        counted = balances.groupBy(_source(), "doc_id").agg(
+            F.sum(F.greatest(-balance, F.lit(0))).alias("n_lost"),
+            F.sum(F.greatest(balance, F.lit(0))).alias("n_gained"),
+        )
+        change = F.when(F.col("n_lost") == 0, "added").when(F.col("n_gained") == 0, "removed").otherwise("changed")
+        return counted.withColumn("change", change)
+
     def save(self, folder: str) -> None:
         """Write the manifest to a new folder. ``manifest.json``, which has the root, comes last."""
         self.leaves.write.parquet(f"{folder}/leaves")
@@ -116,7 +156,11 @@ def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:
     field differs from an empty one. A lone leaf is its source's subroot, and a lone subroot the root.
     Texts of any length are hashed whole, other columns are ignored, and an empty table has no leaves and no root.
     """
-    ranked = with_ranks(_digested(docs), "tree", ties=["digest", "serial"]).drop("serial")
+    return _over_leaves(_digested(docs), shape)
+
+
+def _over_leaves(digested: DataFrame, shape: TreeShape) -> Manifest:
+    ranked = with_ranks(digested, "tree", ties=["digest", "serial"]).drop("serial")
     leaves, widest, n_sources = materialize_measured(ranked, F.max("width"), F.count_if(F.col("position") == 0))
     *lower_tiers, subroots = _tiers(leaves, widest or 0, shape)
 
@@ -141,9 +185,13 @@ def _digested(docs: DataFrame) -> DataFrame:
     return materialize(docs.select(*columns).toDF("serial", "doc_id", "tree", "digest"))
 
 
+def _source() -> Column:
+    return F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
+
+
 def _proof_columns(proven: DataFrame, *more: Column | str) -> DataFrame:
-    source = F.when(F.col("tree") != "", F.substr("tree", F.lit(2))).alias("source")
-    return proven.select("doc_id", source, "position", F.col("digest").alias("leaf"), "subroot", "root", "proof", *more)
+    leaf = F.col("digest").alias("leaf")
+    return proven.select("doc_id", _source(), "position", leaf, "subroot", "root", "proof", *more)
 
 
 def _divided(number: Column, divisor: int) -> Column:

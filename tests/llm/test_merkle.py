@@ -69,6 +69,38 @@ def test_a_saved_manifest_tells_changed_and_unknown_rows_from_intact_ones(spark,
     assert set(failed[123_456][1:-1]) == {None}
 
 
+def test_an_update_equals_a_new_manifest_and_differs_by_just_its_changes(spark, manifest, odd_rows):
+    repeated = next(row for row in odd_rows if odd_rows.count(row) > 1)
+    unchanged, edited = (4100, "web", "en", 5, "dense"), (4001, "web", "en", 6, "dense!")
+    delivered = [unchanged, edited, repeated, (4002, "lone", "en", 5, "dense"), *[(7777, None, None, None, None)] * 2]
+    removed = spark.createDataFrame([(None,), (4243,), (4243,), (4001,), (123_456,)], "doc_id int")
+    newer = manifest.updated(table(spark, delivered), removed)
+
+    kept = [row for row in odd_rows if row[0] not in {None, 4243, *(row[0] for row in delivered)}]
+    assert entries(newer.proofs()) == in_order(merkle_entries(kept + delivered, arity=3))
+    assert in_order(manifest.differences(newer).collect()) == in_order(
+        [
+            ("web", None, 3, 0, "removed"),
+            ("web", 500, 2, 0, "removed"),
+            ("web", 4001, 1, 1, "changed"),
+            ("web", 4002, 1, 0, "removed"),
+            ("lone", 4002, 0, 1, "added"),
+            ("web", 4243, 1, 0, "removed"),
+            (None, 7777, 0, 2, "added"),
+        ]
+    )
+    assert manifest.differences(manifest).collect() == []
+
+
+def test_updates_and_differences_of_empty_manifests_and_of_other_shapes(spark, without_broadcasts):
+    rows = [(doc_id, "web", "en", 1, "x") for doc_id in range(3)]
+    empty = build_manifest(table(spark, []), TreeShape(2, 1))
+    filled = empty.updated(table(spark, rows))
+    assert filled.root == merkle_entries(rows, arity=2)[0].root
+    assert [row.change for row in empty.differences(filled).collect()] == ["added"] * 3
+    assert filled.differences(build_manifest(table(spark, rows[:2]))).collect() == [("web", 2, 1, 0, "removed")]
+
+
 def test_ranks_of_sparse_ids_add_up_through_several_levels_of_pages(spark, without_broadcasts):
     ids = F.when(F.col("id") % 2 == 0, F.col("id") - 900).otherwise(F.shiftright(F.xxhash64("id"), 36))
     rows = materialize(spark.range(3000).select("id", ids.alias("doc_id"), (F.col("id") % 3 == 0).alias("hot")))

@@ -39,8 +39,7 @@ def contamination(
     """
     windows = materialize(item_windows(benchmark, window_words))
     matches = materialize(index.search(windows, slop))
-    occurring = matches.select(*_DOCUMENT, "phrase", F.xxhash64(*_DOCUMENT).alias("document"))
-    items = lookup(occurring, windows, ["phrase"], spread_by="document", how="inner")
+    items = _with_items(matches.select(*_DOCUMENT, "phrase"), windows)
     item_ids = items.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     return (
         index.documents()
@@ -55,6 +54,34 @@ def contamination(
     )
 
 
+def leaked_items(
+    index: PositionalIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """The matches of ``contamination`` by item, to tell which items can't test a model trained on the corpus.
+
+    Of an item's ``n_windows`` distinct windows, ``n_found`` occur somewhere, in ``n_documents`` documents. The one with
+    the most of them, ``most_in_one``, is ``doc_id``: on a tie the lowest, a missing id last. Items without an id or
+    without words have no row, and nor has an empty benchmark. All else is as in ``contamination``.
+    """
+    windows = materialize(item_windows(benchmark.where(F.isnotnull("item_id")), window_words))
+    occurring = materialize(index.search(windows, slop).select(*_DOCUMENT, "doc_id", "phrase").distinct())
+    shared = _with_items(occurring, windows).groupBy("item_id", *_DOCUMENT, "doc_id").count()
+    holders = shared.groupBy("item_id").agg(
+        F.count("*").alias("n_documents"),
+        F.max("count").alias("most_in_one"),
+        F.min_by("doc_id", F.struct(-F.col("count"), F.isnull("doc_id"), "doc_id")).alias("doc_id"),
+    )
+    found = occurring.select("phrase", F.lit(True).alias("found")).distinct()
+    by_item = lookup(windows, found, ["phrase"], spread_by="item_id").groupBy("item_id")
+    counted = by_item.agg(F.count("*").alias("n_windows"), F.count("found").alias("n_found"))
+    return counted.join(holders, "item_id", "left").fillna(0, ["n_documents", "most_in_one"])
+
+
+def _with_items(matches: DataFrame, windows: DataFrame) -> DataFrame:
+    dealt = matches.withColumn("document", F.xxhash64(*_DOCUMENT))
+    return lookup(dealt, windows, ["phrase"], spread_by="document", how="inner")
+
+
 def _hit_words(matches: DataFrame) -> DataFrame:
     """Merge each document's overlapping and touching matches into ``spans``, and count the words in those."""
     in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")

@@ -11,6 +11,7 @@ from rare to common.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -75,8 +76,11 @@ class PositionalIndex:
         return cls.open(docs.sparkSession, folder)
 
     @classmethod
-    def open(cls, spark: SparkSession, folder: str) -> "PositionalIndex":
-        return cls(spark.read.schema(_INDEX_SCHEMA).parquet(folder))
+    def open(cls, spark: SparkSession, folder: str, *more: str) -> "PositionalIndex":
+        """One stored index, or several as one, so that a growing corpus has only its new documents indexed."""
+        segment = F.col("segment") * (1 + len(more))
+        tables = (spark.read.schema(_INDEX_SCHEMA).parquet(each) for each in (folder, *more))
+        return cls(reduce(DataFrame.union, (each.withColumn("segment", segment + n) for n, each in enumerate(tables))))
 
     def documents(self) -> DataFrame:
         """The ``segment``, ``doc_no``, ``doc_id`` and ``n_words`` of every document."""

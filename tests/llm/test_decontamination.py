@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas.llm import queries
-from careatlas.llm.decontamination import contamination
+from careatlas.llm.decontamination import contamination, leaked_items
 from careatlas.llm.inverted_index import PositionalIndex
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, prose
 
@@ -51,11 +51,16 @@ def odd_index(odd_docs) -> PositionalIndex:
     return PositionalIndex.build(odd_docs, segment_bytes=4000)
 
 
-def test_hit_words_and_items_of_odd_documents(spark, odd_index):
+@pytest.fixture(scope="module")
+def windows() -> dict[tuple, set]:
     windows = {}
     for item_id, item in ((item_id, words(text)) for item_id, text in ITEMS):
         for first in range(max(len(item) - 9, bool(item))):
             windows.setdefault(tuple(item[first : first + 10]), set()).add(item_id)
+    return windows
+
+
+def test_hit_words_and_items_of_odd_documents(spark, odd_index, windows):
     expected = []
     for doc_id, text in ((doc_id, words(text)) for doc_id, text in ODD_ROWS):
         runs = {(start, tuple(text[start : start + size])) for start in range(len(text)) for size in range(1, 11)}
@@ -69,6 +74,31 @@ def test_hit_words_and_items_of_odd_documents(spark, odd_index):
     assert all(before.stop < after.start for row in found for before, after in zip(row.spans, row.spans[1:]))
 
 
+def test_leaked_items_in_a_corpus_indexed_delivery_by_delivery(spark, windows, tmp_path):
+    folders = [str(tmp_path / name) for name in ("first", "second", "empty")]
+    for folder, rows in zip(folders, (ODD_ROWS[::2], ODD_ROWS[1::2], [])):
+        PositionalIndex.build(documents(spark, rows), folder, segment_bytes=4000)
+
+    held, expected = [], []
+    for doc_id, text in ((doc_id, words(text)) for doc_id, text in ODD_ROWS):
+        runs = {tuple(text[start : start + size]) for start in range(len(text)) for size in range(1, 11)}
+        held.append((doc_id, runs & windows.keys()))
+    for item_id in set().union(*windows.values()) - {None}:
+        own = {window for window, item_ids in windows.items() if item_id in item_ids}
+        holders = sorted((-len(own & runs), doc_id is None, doc_id) for doc_id, runs in held if own & runs)
+        most, _, doc_id = holders[0] if holders else (0, True, None)
+        n_found = sum(any(window in runs for _, runs in held) for window in own)
+        expected.append((item_id, len(own), n_found, len(holders), -most, doc_id))
+    found = leaked_items(PositionalIndex.open(spark, *folders), benchmark(spark, ITEMS))
+    assert in_order(found.collect()) == in_order(expected)
+
+
+def test_nothing_leaks_from_or_into_an_empty_table(spark, odd_index, no_docs):
+    assert leaked_items(odd_index, benchmark(spark, [])).collect() == []
+    unseen = leaked_items(PositionalIndex.build(no_docs), benchmark(spark, [(7, "What is the capital of Peru")]))
+    assert unseen.collect() == [(7, 1, 0, 0, 0, None)]
+
+
 @pytest.mark.parametrize("slop", [0, 1, 3])
 def test_phrase_and_proximity_matches_in_a_stored_index(spark, without_broadcasts, tmp_path, slop):
     chance = random.Random(slop)

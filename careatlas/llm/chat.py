@@ -18,13 +18,17 @@ from careatlas.llm.documents import map_batches, whole_text
 from careatlas.llm.templates import compile_template
 from careatlas.operators.joins import lookup
 from careatlas.operators.ordering import with_positions
-from careatlas.sources.workspace import materialize
+from careatlas.sources.workspace import materialize, materialize_measured
 
 PART_TURNS = 512
 
 _ROWS_PER_BATCH = 1024
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
 
+_PART_SCHEMA = "part bigint, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
+_DIGEST_SCHEMA = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
+                    formatted_chars bigint"""
+
 
 @dataclass(frozen=True)
 class ChatFormat:
@@ -87,7 +91,7 @@ def format_conversations(
 
     The spans (``start``, ``stop``) are the code points inside the template's generation markers. Roles and texts are
     escaped, so they can't pose as control strings. A conversation of more than ``part_turns`` turns is never gathered
-    in one task: it comes in parts, numbered from 0, whose texts concatenate to the whole.
+    in one task: it comes in ``n_parts`` parts, numbered from 0, whose texts concatenate to the whole.
 
     A null role or text is empty. Turns are ordered by ``turn``, those without one last, and ties by role and text.
     Repeated rows are repeated turns, and the rows without ``conv_id`` form one conversation. Other columns are ignored.
@@ -98,11 +102,11 @@ def format_conversations(
     def formatted(parts: Iterable[dict]) -> Iterator[dict]:
         for part in parts:
             escaped = [(chat_format.escape(turn["role"]), chat_format.escape(turn["text"])) for turn in part["turns"]]
-            output = render(escaped, part["part"] * part_turns, part["n_turns"] or len(escaped))
-            yield part | {"text": "".join(output.parts), "loss_spans": output.spans}
+            n_turns = part["n_turns"] or len(escaped)
+            output, n_parts = render(escaped, part["part"] * part_turns, n_turns), -(-n_turns // part_turns)
+            yield part | {"text": "".join(output.parts), "loss_spans": output.spans, "n_parts": n_parts}
 
-    schema = "conv_id bigint, part bigint, text string, loss_spans array<struct<start: bigint, stop: bigint>>"
-    return _map_rows(_parts(turns, part_turns), formatted, schema)
+    return _map_rows(_parts(turns, part_turns), formatted, f"conv_id bigint, {_PART_SCHEMA}, n_parts bigint")
 
 
 def read_back(formatted: DataFrame, chat_format: ChatFormat = ROLE_HEADERS) -> DataFrame:
@@ -110,7 +114,8 @@ def read_back(formatted: DataFrame, chat_format: ChatFormat = ROLE_HEADERS) -> D
 
     ``turns_sha256`` covers role, line feed, text and line feed of each of the ``n_turns``. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text of all spans, and ``formatted_chars`` counts all code points. A digest must
-    see its parts in order, so a conversation streams through one task, a part at a time.
+    see its parts in order, so a conversation of several streams through one task, a part at a time. All others are
+    digested where they are, and their texts aren't shuffled.
     """
 
     def digests(rows: Iterable[dict]) -> Iterator[dict]:
@@ -126,9 +131,17 @@ def read_back(formatted: DataFrame, chat_format: ChatFormat = ROLE_HEADERS) -> D
                     counts[name] += len(counted)
             yield dict(counts, conv_id=conv_id, turns_sha256=of_turns.hexdigest(), loss_sha256=of_loss.hexdigest())
 
-    schema = """conv_id bigint, n_turns bigint, turns_sha256 string, loss_chars bigint, loss_sha256 string,
-                formatted_chars bigint"""
-    return _map_rows(formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part"), digests, schema)
+    def whole_ones_digested(rows: Iterable[dict]) -> Iterator[dict]:
+        for row in rows:
+            yield from digests([row]) if row.get("n_parts") == 1 else [row]
+
+    mixed = _map_rows(formatted, whole_ones_digested, f"{_DIGEST_SCHEMA}, {_PART_SCHEMA}")
+    mixed, n_waiting = materialize_measured(mixed, F.count_if(F.isnull("n_turns")))
+    digested = mixed.where(F.isnotnull("n_turns")).drop("part", "text", "loss_spans")
+    if not n_waiting:
+        return digested
+    in_order = mixed.where(F.isnull("n_turns")).repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    return digested.union(_map_rows(in_order, digests, _DIGEST_SCHEMA))
 
 
 def _parts(turns: DataFrame, part_turns: int) -> DataFrame:

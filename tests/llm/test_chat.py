@@ -133,5 +133,14 @@ def test_conversations_read_back_as_they_were(turns, small_batches, without_broa
     assert in_order(digests.collect()) == in_order(expected)
 
 
+def test_whole_conversations_read_back_like_those_in_parts_but_without_a_shuffle(turns, capsys):
+    whole = read_back(format_conversations(turns))
+    whole.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    in_parts = format_conversations(turns, part_turns=2)
+    assert all(row.n_parts == row["count"] for row in in_parts.groupBy("conv_id", "n_parts").count().collect())
+    assert in_order(whole.collect()) == in_order(read_back(in_parts.drop("n_parts")).collect())
+
+
 def test_empty_table(spark):
     assert read_back(format_conversations(spark.createDataFrame([], TURN_SCHEMA))).collect() == []

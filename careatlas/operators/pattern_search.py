@@ -1,8 +1,8 @@
 """Searching the directory with many users' regular expressions at once.
 
 A term without special characters is a plain search. From each other term come the literals that its matches must
-contain. One pass finds all terms' literals together, and a pattern is tried only on the rows that have one of its
-own. Just the patterns without any literal, such as ``^.{9}$``, have to meet every row, which they do block by block.
+contain. One pass finds all terms' literals together, and a pattern is tried only on the rows that have all it
+needs. Just the patterns without any literal, such as ``^.{9}$``, have to meet every row, which they do block by block.
 """
 
 import re
@@ -14,8 +14,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from careatlas.functions.patterns import TooCostlyError, compiled_pattern
 from careatlas.operators.directory import SEARCHED_COLUMNS, SHOWN_COLUMNS, search, searched_text
@@ -28,6 +29,11 @@ BLOCK_PATTERNS = 1_000
 
 Batches = Iterator[pa.RecordBatch]
 
+_TEXTS = pa.list_(pa.string())
+_DESCRIPTION = pa.schema(
+    {"term": pa.string(), "malformed": pa.bool_(), "literals": _TEXTS, "further_literals": pa.list_(_TEXTS)}
+)
+
 
 class PatternSearch(NamedTuple):
     """The ``matches``, and all ``terms`` with their ``literals`` and the flags ``malformed`` and ``too_costly``."""
@@ -45,7 +51,7 @@ def search_by_pattern(directory: DataFrame, terms: DataFrame) -> PatternSearch:
     ship_library(directory.sparkSession)
     is_special = F.col("term").rlike(r"[\\^$.|?*+()\[{]")
     has_literals = F.size("literals") > 0
-    described = terms.where(is_special).mapInArrow(_described, "term string, malformed boolean, literals array<string>")
+    described = terms.where(is_special).mapInArrow(_described, from_arrow_schema(_DESCRIPTION))
     patterns, n_anchored, n_bare = materialize_measured(described, F.count_if(has_literals), F.count_if(~has_literals))
 
     flags = {flag: F.lower(column).contains(F.col("term")) for flag, column in zip(MATCH_FLAGS, SEARCHED_COLUMNS)}
@@ -66,22 +72,28 @@ def search_by_pattern(directory: DataFrame, terms: DataFrame) -> PatternSearch:
 
 
 def candidates(directory: DataFrame, patterns: DataFrame) -> DataFrame:
-    """Each row once for every ``term`` one of whose ``literals`` it contains."""
-    dictionary = patterns.select(F.explode("literals").alias("pattern"), "term")
-    marked = with_matches(directory, searched_text(), dictionary, "_found")
-    return marked.select(F.explode(F.array_distinct("_found.term")).alias("term"), *SHOWN_COLUMNS)
+    """Each row once for every ``term`` of which it has one of the ``literals``, and one of each further list."""
+    dictionary = patterns.select(F.explode("literals").alias("pattern"), "term", "further_literals")
+    text = F.col("_searched")
+    marked = with_matches(directory.withColumn("_searched", searched_text()), text, dictionary, "_found")
+
+    def has_the_rest(entry: Column) -> Column:
+        return F.forall(entry["further_literals"], lambda some: F.exists(some, lambda each: text.contains(each)))
+
+    terms = F.array_distinct(F.filter("_found", has_the_rest)["term"])
+    return marked.select(F.explode(terms).alias("term"), *SHOWN_COLUMNS)
 
 
 def _described(batches: Batches) -> Batches:
     def describe(term: str) -> dict:
         try:
-            return {"term": term, "malformed": False, "literals": compiled_pattern(term, lower_case=True).literals}
+            pattern = compiled_pattern(term, lower_case=True)
         except (re.error, TooCostlyError) as error:
             return {"term": term, "malformed": isinstance(error, re.error)}
+        return dict(zip(_DESCRIPTION.names, (term, False, pattern.literals, pattern.further_literals)))
 
-    schema = pa.schema({"term": pa.string(), "malformed": pa.bool_(), "literals": pa.list_(pa.string())})
     for batch in batches:
-        yield pa.RecordBatch.from_pylist([describe(term) for term in batch["term"].to_pylist()], schema)
+        yield pa.RecordBatch.from_pylist([describe(term) for term in batch["term"].to_pylist()], _DESCRIPTION)
 
 
 def _with_fields(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from careatlas.functions.patterns import Pattern
 from careatlas.operators import pattern_search
+from careatlas.operators.directory import SEARCHED_COLUMNS
 from careatlas.plans import directory
 from careatlas.sources.tables import read_table
 from tests.support.tables import load, read_json_lines, write_tables
@@ -16,6 +17,8 @@ from tests.support.tables import load, read_json_lines, write_tables
 ATOMS = ["a", "b", "ab", "é", ".", r"\w", r"\d", r"\s", r"\W", "[ab]", "[^a]", r"[^\sb-é]", "^", "$", r"\b", "\n", ""]
 WRAPPERS = "({}) (?:{})* (?:{})+ (?:{})? (?:{})+? (?:{})*+ (?:{}){{2}} (?:{}){{0,2}} (?={}) (?!{}) (?>{}) (?i:{})"
 
+DESCRIPTION = "term string, literals array<string>, further_literals array<array<string>>"
+
 patterns = st.recursive(
     st.sampled_from(ATOMS),
     lambda inner: st.one_of(
@@ -34,6 +37,7 @@ def test_any_pattern_matches_as_in_python_and_its_literals_lose_no_match(source,
     assert pattern.matches(pa.array([*texts, None], pa.string())).tolist() == [*expected, False]
     matched = [text for text, matches in zip(texts, expected) if matches]
     assert not pattern.literals or all(any(literal in text for literal in pattern.literals) for text in matched)
+    assert all(any(each in text for each in some) for some in pattern.further_literals for text in matched)
 
 
 @pytest.mark.parametrize(
@@ -82,6 +86,7 @@ def test_flags_mean_what_they_do_in_python(source, texts, whole, lower_case):
     assert pattern.matches(pa.array(texts, pa.string())).tolist() == expected
     matched = [text for text, matches in zip(texts, expected) if matches]
     assert not pattern.literals or all(any(literal in text for literal in pattern.literals) for text in matched)
+    assert all(any(each in text for each in some) for some in pattern.further_literals for text in matched)
 
 
 def test_ignoring_case_keeps_whole_words_as_literals_in_lower_case_texts():
@@ -120,8 +125,42 @@ def test_no_term_stops_the_search(spark, without_broadcasts, output, tmp_path):
 
 
 def test_a_pattern_is_tried_only_on_the_rows_that_have_its_literal(spark, sample):
-    described = spark.createDataFrame([("^cardio.*e$", ["cardio"]), (".", [])], "term string, literals array<string>")
+    described = spark.createDataFrame([("^cardio.*", ["cardio"], []), (".", [], [])], DESCRIPTION)
     tried = pattern_search.candidates(read_table(spark, sample, "practitioners"), described)
     fields = "{nom_professionnel} {specialite_clean} {ville}"
     expected = [row["row_id"] for row in load(sample, "practitioners") if "cardio" in fields.format(**row).lower()]
     assert sorted(row.row_id for row in tried.collect()) == sorted(expected)
+
+
+@pytest.mark.parametrize(
+    ("source", "conditions"),
+    [
+        ("^dr .*mélo.*(a|i)$", [["mélo"], ["dr "], ["a", "i"]]),
+        ("cardio.*card.*cardio", [["cardio"]]),
+        ("[0-9]{5}", [list("0123456789")]),
+        ("x[1-3].+y?", [["x1", "x2", "x3"]]),
+        ("[^0-9][a-z]", [[]]),
+        ("a.b.c.d.e.ff", [["ff"], ["a"], ["b"], ["c"]]),
+    ],
+)
+def test_further_literals_and_short_ranges(source, conditions):
+    pattern = Pattern(source)
+    assert [pattern.literals, *pattern.further_literals] == conditions
+
+
+@pytest.mark.parametrize("inlined", [1_000, 1])
+def test_all_literals_narrow_a_search_and_lose_no_row(spark, sample, monkeypatch, inlined):
+    monkeypatch.setattr("careatlas.operators.matching.INLINE_PATTERNS", inlined)
+    terms = ["a.*z.*b", "^d.*(k|v).*o$", "[b-d]e.+[j-m]i", "[0-9]{2}", "^.{9}$"]
+    fields = {
+        row["row_id"]: [row[name].lower() for name in SEARCHED_COLUMNS if row[name] is not None]
+        for row in load(sample, "practitioners")
+    }
+    rows = read_table(spark, sample, "practitioners")
+    found = pattern_search.search_by_pattern(rows, spark.createDataFrame([(term,) for term in terms], "term string"))
+    expected = [(term, each) for term in terms for each in fields if any(re.search(term, at) for at in fields[each])]
+    assert sorted(map(tuple, found.matches.select("term", "row_id").collect())) == sorted(expected)
+
+    tried = pattern_search.candidates(rows, found.terms.where(found.terms.term == terms[0]))
+    with_all = [each for each, texts in fields.items() if set("azb") <= set("".join(texts))]
+    assert with_all and sorted(row.row_id for row in tried.collect()) == sorted(with_all)

@@ -1,12 +1,20 @@
-"""Storing the directory for requests by town, and answering those from the store."""
+"""Storing the directory for requests by town or by specialty, and answering those from the stores."""
+
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from careatlas.sources.lookup_store import FILE_ROWS, LookupStore
-from careatlas.sources.tables import Data, locate, read_table
+from careatlas.operators.joins import lookup
+from careatlas.operators.paging import FILTER, requested_pages
+from careatlas.session import run_together
+from careatlas.sources.lookup_store import BY_SPECIALTY, BY_TOWN, FILE_ROWS, KEYS, LookupStore
+from careatlas.sources.tables import Data, locate, read_requests, read_table
 from careatlas.sources.workspace import output_folder
 
-__all__ = ["build_lookup_store", "look_up_town"]
+__all__ = ["build_lookup_store", "look_up_town", "route_lookup_requests", "look_up_specialty"]
+
+STORES = {"lookup_store": BY_TOWN, "specialty_store": BY_SPECIALTY}
 
 
 def build_lookup_store(
@@ -23,3 +31,30 @@ def build_lookup_store(
 def look_up_town(spark: SparkSession, data: Data, *, town: str, specialty: str | None = None) -> DataFrame:
     """The practitioners of a town and, if given, a specialty, in any case, from the ``lookup_store`` alone."""
     return LookupStore.open(spark, locate(spark, data, "lookup_store")).request(town, specialty)
+
+
+def route_lookup_requests(
+    spark: SparkSession, data: Data, output: str | None = None, *, file_rows: int = FILE_ROWS
+) -> DataFrame:
+    """Store the directory by town and by specialty, and tell which store answers each list request more cheaply.
+
+    Each request gets its ``total`` matches, that ``store``, and the files and rows that it reads there, all from the
+    stores' indexes. One without matches reads nothing and has no store. Replaces ``lookup_store`` and
+    ``specialty_store``.
+    """
+    folder, directory = output_folder(spark, output), read_table(spark, data, "practitioners", as_stored=True)
+    asked = requested_pages(read_requests(spark, data, "list")).select("request_id", *FILTER).toDF("request_id", *KEYS)
+
+    def offers_of(name: str) -> DataFrame:
+        store = LookupStore.write(directory, f"{folder}/{name}", file_rows, STORES[name])
+        return store.filters().withColumn("store", F.lit(name))
+
+    offers = reduce(DataFrame.union, run_together(spark, *(partial(offers_of, name) for name in STORES)))
+    cheapest = offers.groupBy(*KEYS, "total").agg(F.min(F.struct("rows_read", "files_read", "store")).alias("offer"))
+    routed = lookup(asked, cheapest, list(KEYS), spread_by="request_id")
+    return routed.select("request_id", "total", "offer.store", "offer.files_read", "offer.rows_read").fillna(0)
+
+
+def look_up_specialty(spark: SparkSession, data: Data, *, specialty: str, town: str | None = None) -> DataFrame:
+    """The practitioners of a specialty and, if given, a town, in any case, from the ``specialty_store`` alone."""
+    return LookupStore.open(spark, locate(spark, data, "specialty_store")).request(town or None, specialty)

@@ -4,8 +4,12 @@ A filter on ``lower(ville)`` can't be pushed into a scan, so the store has the l
 columns of their own and is clustered by them in ranges. A large town spreads over several files and small ones share
 one. A small index says which files hold which zone: a request opens only those, and Parquet's statistics then skip
 the pages of other towns.
+
+Every town has most specialties, so a request for a specialty alone would open nearly all those files. A store that is
+clustered ``BY_SPECIALTY`` serves such requests.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +21,7 @@ from careatlas.sources.stored import CommitLog
 from careatlas.sources.tables import MissingInputError
 
 KEYS = {"town_key": "ville", "specialty_key": "specialite_clean"}
+BY_TOWN, BY_SPECIALTY = tuple(KEYS), tuple(reversed(KEYS))
 
 # A small directory is still cut into this many files, as long as each gets the smallest number of rows.
 FEWEST_FILES = 32
@@ -32,14 +37,16 @@ class LookupStore:
     folder: str
 
     @classmethod
-    def write(cls, directory: DataFrame, path: str, file_rows: int = FILE_ROWS) -> "LookupStore":
+    def write(
+        cls, directory: DataFrame, path: str, file_rows: int = FILE_ROWS, order: Sequence[str] = BY_TOWN
+    ) -> "LookupStore":
         """Store all rows, about ``file_rows`` at most to a file. Requests see the earlier store until this is whole."""
         if file_rows < 1:
             raise ValueError(f"A file holds at least one row, not {file_rows}")
         spark, n_rows = directory.sparkSession, directory.count()
         file_rows = min(file_rows, max(n_rows // FEWEST_FILES, SMALLEST_FILE_ROWS))
         keyed = directory.withColumns({key: F.lower(column) for key, column in KEYS.items()})
-        clustered = keyed.repartitionByRange(n_rows // file_rows + 1, *KEYS, "row_id").sortWithinPartitions(*KEYS)
+        clustered = keyed.repartitionByRange(n_rows // file_rows + 1, *order, "row_id").sortWithinPartitions(*order)
         with CommitLog(spark, path).new() as folder:
             # The ranges come from a sample. The limit bounds a file whatever that sample was.
             clustered.write.option("maxRecordsPerFile", 2 * file_rows).parquet(f"{folder}/rows")
@@ -49,7 +56,7 @@ class LookupStore:
                 F.min("row_id").alias("first_row_id"),
                 F.max("row_id").alias("last_row_id"),
             )
-            index.orderBy(*KEYS).write.parquet(f"{folder}/index")
+            index.orderBy(*order).write.parquet(f"{folder}/index")
             Files(spark, folder).write_json(f"{folder}/schema.json", keyed.schema.jsonValue())
         return cls(spark, folder)
 
@@ -57,12 +64,12 @@ class LookupStore:
     def open(cls, spark: SparkSession, path: str) -> "LookupStore":
         commits = CommitLog(spark, path).commits
         if not commits:
-            raise MissingInputError(f"There is no lookup store in {path}: run build_lookup_store first")
+            raise MissingInputError(f"No lookup store has been built in {path}")
         return cls(spark, commits[-1].folder)
 
-    def request(self, town: str, specialty: str | None = None) -> DataFrame:
-        """The directory's rows of a town and, if given, a specialty. Case doesn't count; accents and spaces do."""
-        wanted = F.col("town_key") == F.lower(F.lit(town))
+    def request(self, town: str | None = None, specialty: str | None = None) -> DataFrame:
+        """The directory's rows of a town and a specialty, where given. Case doesn't count; accents and spaces do."""
+        wanted = F.lit(True) if town is None else F.col("town_key") == F.lower(F.lit(town))
         if specialty:
             wanted &= F.col("specialty_key") == F.lower(F.lit(specialty))
         files = self._index().where(wanted).select("file").distinct().collect()
@@ -84,5 +91,15 @@ class LookupStore:
         all_files = self._index().agg(F.count_distinct("file")).scalar()
         return contents.join(costs, "town_key").withColumn("files_total", all_files)
 
+    def filters(self) -> DataFrame:
+        """The ``total`` matches of each town and specialty, '' being any, and what a request reads; from the index."""
+        index = self._index().withColumn("file_rows", F.sum("n_rows").over(Window.partitionBy("file")))
+        for key in KEYS:
+            index = index.withColumn(key, F.explode(F.array_distinct(F.array(F.lit(""), key))))
+        files = index.groupBy(*KEYS, "file", "file_rows").agg(F.sum("n_rows").alias("n_rows"))
+        return files.groupBy(*KEYS).agg(
+            F.sum("n_rows").alias("total"), F.count("*").alias("files_read"), F.sum("file_rows").alias("rows_read")
+        )
+
     def _index(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/index")

@@ -22,6 +22,7 @@ from careatlas.cli import JOBS
         "distance_to_care",
         "search_by_pattern",
         "build_lookup_store",
+        "route_lookup_requests",
         "enrichment_ledger",
         "tune_saturation_model",
         "crawl_to_merged",

@@ -1,6 +1,7 @@
 """The lookup store answers like a filter over the directory, from the few files that it says it needs."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import product
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 
 from careatlas import MissingInputError
 from careatlas.operators.directory import narrowed
-from careatlas.plans.serving import build_lookup_store, look_up_town
+from careatlas.plans.serving import STORES, build_lookup_store, look_up_specialty, look_up_town, route_lookup_requests
 from careatlas.sources.stored import MARKERS
 from careatlas.sources.tables import read_table
 from tests.support.stops import Stop, stopped_at
@@ -58,3 +59,29 @@ def test_a_store_is_replaced_only_by_a_whole_one(spark, awkward, empty, output):
     assert look_up_town(spark, output, town="BELPORT").count() > 0
     build_lookup_store(spark, empty, output)
     assert look_up_town(spark, output, town="BELPORT").count() == 0
+
+
+def test_each_request_goes_to_the_store_in_which_it_reads_least(spark, data, output):
+    routed = as_dicts(route_lookup_requests(spark, data, output))
+    sizes, matches = {}, defaultdict(Counter)
+    for store in STORES:
+        for path in Path(output).glob(f"{store}/*/rows/*.parquet"):
+            rows = pq.read_table(path).to_pylist()
+            sizes[path.name] = len(rows)
+            for row in rows:
+                for wanted in product({"", row["ville"].lower()}, {"", row["specialite_clean"].lower()}):
+                    matches[store, wanted][path.name] += 1
+
+    def answer(request: dict) -> dict:
+        wanted = tuple((request[name] or "").lower() for name in ("ville", "specialite"))
+        files = {store: matches[store, wanted] for store in STORES}
+        rows_read, files_read, store = min((sum(map(sizes.get, files[at])), len(files[at]), at) for at in files)
+        figures = {"total": files[store].total(), "files_read": files_read, "rows_read": rows_read}
+        return {"request_id": request["request_id"], "store": store if files_read else None, **figures}
+
+    assert_same_rows(routed, [answer(row) for row in load(data, "user_requests") if row["endpoint"] == "list"])
+    found = look_up_specialty(spark, output, specialty="DENTISTE")
+    assert_same_rows(found, narrowed(read_table(spark, data, "practitioners"), specialty="DENTISTE"))
+    holders = matches["specialty_store", ("", "dentiste")]
+    assert {Path(path).name for path in found.inputFiles()} == holders.keys()
+    assert sum(map(sizes.get, holders)) <= holders.total() + 1000

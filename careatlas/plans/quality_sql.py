@@ -75,3 +75,29 @@ SELECT row_id,
            AS gate_open
 FROM marked
 """
+
+RULE_BREACHES_BY_SEGMENT = f"""
+WITH rules(check_name, severity, tolerated) AS (
+    VALUES ('named', 'fail', 0.15), ('id_format', 'fail', 0), ('known_town', 'fail', 0.15), ('in_box', 'warn', 0),
+           ('unique', 'warn', 0)
+),
+segments AS (
+    SELECT unnest(['source', 'ville', 'specialite_clean']) AS segment_by,
+           unnest([source, ville, specialite_clean]) AS segment, broken
+    FROM ({SCREEN_BY_RULES}) JOIN practitioners USING (row_id)
+),
+counted AS (
+    SELECT segment_by, segment, check_name, severity, tolerated, count(*) AS n_rows,
+           count(*) FILTER (list_contains(broken, check_name)) AS n_breaking
+    FROM segments, rules GROUP BY ALL
+),
+shares AS (
+    SELECT *, n_breaking / n_rows AS share,
+           coalesce((sum(n_breaking) OVER w - n_breaking) / nullif(sum(n_rows) OVER w - n_rows, 0), 0)
+               AS share_elsewhere
+    FROM counted WINDOW w AS (PARTITION BY segment_by, check_name)
+)
+SELECT * EXCLUDE (severity, tolerated), if(share > tolerated, severity, 'pass') AS verdict,
+       if(share_elsewhere > tolerated, severity, 'pass') AS verdict_elsewhere
+FROM shares
+"""

@@ -29,6 +29,7 @@ WITH_LARGE_LOOKUPS = (
     "compare_towns",
     "saturation_labels",
     "screen_by_rules",
+    "rule_breaches_by_segment",
     "anonymous_release",
 )
 

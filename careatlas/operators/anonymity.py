@@ -1,5 +1,6 @@
 """Coarsening place and position until every published row hides among several practitioners."""
 
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -20,6 +21,14 @@ PUBLISHED_COLUMNS = ("specialite_clean", "ville", "quartier_clean", "lat_cell",
 LEVELS = tuple(PUBLISHED_COLUMNS[:size] for size in (5, 3, 2, 1, 0))
 WITHHELD = len(LEVELS) - 1
 
+# What an outsider may know of a practitioner, and the columns of a pseudonymous release that it can be matched with.
+KNOWLEDGE = {
+    "town": ("specialite_clean", "ville"),
+    "district": ("specialite_clean", "ville", "quartier_clean"),
+    "address": ("specialite_clean", "ville", "adresse_complete"),
+    "position": ("specialite_clean", "ville", *COORDINATES),
+}
+
 
 def generalized(directory: DataFrame, smallest_group: int = SMALLEST_GROUP) -> DataFrame:
     """Each row's ``level``, what that shows of it, and its ``group_size``: the distinct ids that show the same.
@@ -69,3 +78,29 @@ def detail_lost(rows: DataFrame) -> DataFrame:
     levels = rows.sparkSession.range(1).select(F.posexplode(names).alias("level", "shows"))
     counted = levels.join(reached, "level", "left").fillna(0, ["n_rows", "n_groups"])
     return counted.withColumn("share", share(F.col("n_rows"), F.sum("n_rows").over(Window.partitionBy()))).sort("level")
+
+
+def exposure(
+    rows: DataFrame, knowledge: Mapping[str, Sequence[str]] = KNOWLEDGE, smallest_group: int = SMALLEST_GROUP
+) -> DataFrame:
+    """How well each kind of ``knowledge`` singles practitioners out. Rows that agree in its columns form a group.
+
+    ``n_singled_out`` rows are in a group with one ``doctor_id``, and ``n_exposed`` in one with fewer than
+    ``smallest_group``. ``mean_risk`` is the chance, averaged over the rows, of picking the right id from the group.
+    Null and NaN are values like any other. Rows are first counted per id, so a large group stays spread out.
+    """
+
+    def figures(name: str, columns: Sequence[str]) -> DataFrame:
+        members = rows.groupBy(F.struct(*columns).alias("group"), "doctor_id").count()
+        groups = members.groupBy("group").agg(F.count("*").alias("size"), F.sum("count").alias("rows"))
+        size, n_rows = F.col("size"), F.col("rows")
+        return groups.agg(
+            F.lit(name).alias("knowledge"),
+            F.zeroifnull(F.sum(n_rows)).alias("n_rows"),
+            F.count("*").alias("n_groups"),
+            F.zeroifnull(F.sum(F.when(size == 1, n_rows))).alias("n_singled_out"),
+            F.zeroifnull(F.sum(F.when(size < smallest_group, n_rows))).alias("n_exposed"),
+            share(F.sum(n_rows / size), F.sum(n_rows)).alias("mean_risk"),
+        )
+
+    return reduce(DataFrame.union, (figures(name, columns) for name, columns in knowledge.items()))

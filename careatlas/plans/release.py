@@ -1,6 +1,7 @@
 """Publishing the directory, under pseudonyms or anonymously, and reading and verifying what was published."""
 
 import re
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from careatlas.sources.stored import CommitLog
 from careatlas.sources.tables import Data, MissingInputError, read_table
 from careatlas.sources.workspace import output_folder
 
-__all__ = ["publish_release", "anonymous_release"]
+__all__ = ["publish_release", "anonymous_release", "reidentification_risk"]
 
 DEFAULT_VERSION = "v1.0-anonymized"
 
@@ -58,6 +59,18 @@ def anonymous_release(
     return rows
 
 
+def reidentification_risk(
+    spark: SparkSession, data: Data, *, known: Sequence[str] = (), smallest_group: int = anonymity.SMALLEST_GROUP
+) -> DataFrame:
+    """Tell how many rows of a pseudonymous release an outsider could single out, before choosing what to publish.
+
+    There is a row for one who knows a practitioner's specialty and town, and for one who also knows the district, the
+    address or the position. With ``known``, there is just one, for those columns.
+    """
+    knowledge = {", ".join(known): known} if known else anonymity.KNOWLEDGE
+    return anonymity.exposure(read_table(spark, data, "practitioners"), knowledge, smallest_group)
+
+
 def read_release(spark: SparkSession, folder: str, table: str, version: str = DEFAULT_VERSION) -> DataFrame:
     """A published version's ``clean``, ``analytics``, ``modeling`` or ``manifest`` table."""
     published = _publications(spark, folder, version).commits

@@ -1,4 +1,4 @@
-"""The anonymous release in DuckDB SQL."""
+"""The anonymous release, and the risk of a pseudonymous one, in DuckDB SQL."""
 
 
 def _placing(level: int, shown: str, eligible: str = "true") -> str:
@@ -10,6 +10,21 @@ placed_{level} AS (SELECT row_id, {level} AS level, {shown}, group_size FROM siz
 left_{level + 1} AS (SELECT * EXCLUDE (group_size) FROM sized_{level} WHERE group_size < 5)"""
 
 
+def _exposure(knowledge: str, columns: str) -> str:
+    return f"""
+SELECT '{knowledge}' AS knowledge, coalesce(sum(n), 0)::BIGINT AS n_rows, count(*) AS n_groups,
+       coalesce(sum(n) FILTER (ids = 1), 0)::BIGINT AS n_singled_out,
+       coalesce(sum(n) FILTER (ids < 5), 0)::BIGINT AS n_exposed, coalesce(sum(n / ids) / sum(n), 0) AS mean_risk
+FROM (SELECT count(*) AS n, count(DISTINCT doctor_id) AS ids FROM practitioners GROUP BY {columns})"""
+
+
+REIDENTIFICATION_RISK = f"""
+{_exposure('town', 'specialite_clean, ville')}
+UNION ALL {_exposure('district', 'specialite_clean, ville, quartier_clean')}
+UNION ALL {_exposure('address', 'specialite_clean, ville, adresse_complete')}
+UNION ALL {_exposure('position', 'specialite_clean, ville, latitude, longitude')}
+"""
+
 ANONYMOUS_RELEASE = f"""
 WITH left_0 AS (
     SELECT *, latitude BETWEEN 27 AND 36 AND longitude BETWEEN -14 AND -1 AS has_cell,

@@ -7,6 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from careatlas import MissingInputError
+from careatlas.operators import anonymity
 from careatlas.plans import cleaning_sql
 from careatlas.plans.release import anonymous_release, publish_release, read_release, verify_release
 from careatlas.sources.stored import MARKERS
@@ -81,3 +82,9 @@ def test_every_anonymous_row_hides_in_its_group_and_the_loss_is_reported(spark,
     }
     loss = [(row["level"], row["n_rows"], row["smallest_group"]) for row in read_json_lines(output, "detail_lost.json")]
     assert loss == [(0, 4, 3), (1, 3, 3), (2, 3, 3), (3, 3, 3), (4, 4, None)]
+
+
+def test_exposure_counts_people_and_not_their_repeated_rows(spark):
+    values = [("a", 1.0), ("a", 1.0), ("b", None), ("c", None), *((each, float("nan")) for each in "defg")]
+    rows = spark.createDataFrame(values, "doctor_id string, size double")
+    assert anonymity.exposure(rows, {"size": ["size"]}, smallest_group=3).collect() == [("size", 8, 3, 2, 4, 0.5)]

@@ -142,10 +142,15 @@ class Manifest:
         Files(self.leaves.sparkSession, folder).write_json(f"{folder}/manifest.json", header)
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "Manifest":
+    def load(cls, spark: SparkSession, folder: str, root: str | None = None) -> "Manifest":
+        """A saved manifest whose proofs must lead to a trusted ``root``, by default the one in ``manifest.json``.
+
+        Whoever can change the documents may also have rebuilt the tiles, so the root that those name doesn't count.
+        """
         header = Files(spark, folder).read_json(f"{folder}/manifest.json")
-        tables = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "tiles"))
-        return cls(header["root"], TreeShape(**header["shape"]), *tables)
+        root = header["root"] if root is None else root
+        leaves, tiles = (spark.read.parquet(f"{folder}/{name}") for name in ("leaves", "tiles"))
+        return cls(root, TreeShape(**header["shape"]), leaves, tiles.withColumn("root", F.lit(root).cast("string")))
 
 
 def build_manifest(docs: DataFrame, shape: TreeShape = TreeShape()) -> Manifest:

@@ -1,6 +1,7 @@
 """The manifest equals a tree built from sorted lists, and its proofs expose every changed document."""
 
 import random
+from dataclasses import replace
 
 import pyarrow as pa
 import pytest
@@ -111,3 +112,13 @@ def test_ranks_of_sparse_ids_add_up_through_several_levels_of_pages(spark, witho
 def test_a_tree_must_branch():
     with pytest.raises(ValueError, match="at least two nodes"):
         TreeShape(arity=1)
+
+
+def test_tiles_rebuilt_over_changed_documents_verify_nothing(spark, tmp_path):
+    # The forgery is made up for this test: a changed text, saved with tiles to match it under the original root.
+    original, changed = ([(1, "web", "en", 1, "a"), (2, "web", "en", 1, text)] for text in "bc")
+    forged, folder = build_manifest(table(spark, changed)), str(tmp_path / "manifest")
+    replace(forged, root=merkle_entries(original, arity=3)[0].root).save(folder)
+    for root, verified in [(None, False), (forged.root, True)]:
+        checked = Manifest.load(spark, folder, root).verify(table(spark, changed))
+        assert [row.verified for row in checked.collect()] == [verified] * 2

@@ -1,12 +1,15 @@
 """Find the passages of a benchmark in a corpus, by searching the corpus's positional index for the items' windows."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from careatlas.llm.documents import whole_text
-from careatlas.llm.inverted_index import PositionalIndex, words
+from careatlas.llm.documents import let, whole_text
+from careatlas.llm.inverted_index import PositionalIndex, words, written_words
 from careatlas.operators.joins import lookup
-from careatlas.sources.workspace import materialize
+from careatlas.sources.workspace import materialize, materialize_measured
 
 WINDOW_WORDS = 10
 
@@ -77,22 +80,65 @@ def leaked_items(
     return counted.join(holders, "item_id", "left").fillna(0, ["n_documents", "most_in_one"])
 
 
+def without_passages(
+    docs: DataFrame, index: PositionalIndex, benchmark: DataFrame, window_words: int = WINDOW_WORDS, slop: int = 0
+) -> DataFrame:
+    """Every row of ``docs``, whose ``index`` is given, with the spans of ``contamination`` cut out of its text.
+
+    A span goes with the separators before it. The words around a cut may form a window in turn, so the cut texts are
+    searched again until none occurs. Only the rows whose id has a match are stored and indexed anew.
+
+    No row is lost, even if all its words are. Clean texts, null ones included, and all other columns stay as they are,
+    whatever their names. Rows that are repeated, or share or lack an id, are each cut by their own spans. Texts of any
+    length are read whole, and an empty table gives no rows.
+    """
+    windows = materialize(item_windows(benchmark, window_words))
+    # In a struct, a missing id joins like any other.
+    key = F.struct(F.col("doc_id").cast("bigint").alias("doc_id")).alias("id")
+    matched = materialize(index.search(windows, slop).select(key).distinct())
+    keyed = docs.select(key, F.xxhash64("text").alias("hash"), F.struct("*").alias("row"))
+    clean, suspects = (lookup(keyed, matched, ["id"], spread_by="hash", how=how) for how in ("left_anti", "inner"))
+    numbered = suspects.select(F.monotonically_increasing_id().alias("doc_id"), "row.text", "row")
+    suspects, n_suspects = materialize_measured(numbered, F.count("*"))
+
+    finished = [clean.select("row")]
+    while n_suspects:
+        matches = PositionalIndex.build(suspects).search(windows, slop)
+        hits = _hit_words(matches, ["doc_id"]).select("doc_id", "spans")
+        shortened = suspects.join(hits, "doc_id", "left").withColumn("text", F.coalesce(_outside_spans(), "text"))
+        shortened, n_suspects = materialize_measured(shortened, F.count("spans"))
+        finished.append(shortened.where(F.isnull("spans")).select(F.col("row").withField("text", F.col("text"))))
+        suspects = shortened.where(F.isnotnull("spans")).drop("spans")
+    return reduce(DataFrame.union, finished).select("row.*")
+
+
+def _outside_spans() -> Column:
+    """What the ``text`` has before, between and after its ``spans``; null without any."""
+
+    def rest(pieces: Column) -> Column:
+        firsts, stops = F.array_prepend("spans.stop", 0), F.array_append("spans.start", F.size(pieces))
+        stretches = F.zip_with(firsts, stops, lambda first, stop: F.slice(pieces, first + 1, stop - first))
+        return F.array_join(F.flatten(stretches), "")
+
+    return F.when(F.isnotnull("spans"), let(written_words(whole_text()), rest))
+
+
 def _with_items(matches: DataFrame, windows: DataFrame) -> DataFrame:
     dealt = matches.withColumn("document", F.xxhash64(*_DOCUMENT))
     return lookup(dealt, windows, ["phrase"], spread_by="document", how="inner")
 
 
-def _hit_words(matches: DataFrame) -> DataFrame:
+def _hit_words(matches: DataFrame, document: Sequence[str] = _DOCUMENT) -> DataFrame:
     """Merge each document's overlapping and touching matches into ``spans``, and count the words in those."""
-    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    in_order = Window.partitionBy(*document).orderBy("start")
     reach = F.max("stop").over(in_order.rangeBetween(Window.unboundedPreceding, -1))
     opening = matches.withColumn("opening", F.when(reach.isNull() | (F.col("start") > reach), F.col("start")))
     spans = (
         opening.withColumn("start", F.max("opening").over(in_order))
-        .groupBy(*_DOCUMENT, "start")
+        .groupBy(*document, "start")
         .agg(F.max("stop").alias("stop"))
     )
-    return spans.groupBy(*_DOCUMENT).agg(
+    return spans.groupBy(*document).agg(
         F.sum(F.col("stop") - F.col("start")).alias("n_hit"),
         F.sort_array(F.collect_list(F.struct("start", "stop"))).alias("spans"),
     )

@@ -34,7 +34,8 @@ BLOCK_PHRASES = 100_000
 CANDIDATES_AT_ONCE = 500_000
 
 # Words are made of digits, the letters a to z in either case, and everything beyond ASCII.
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = r"\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F"
+_WORD = f"[^{_SEPARATORS}]+"
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _WORD_BYTES = bytes(code if code > 127 or chr(code).isalnum() else 0 for code in range(256)).lower()
 
@@ -48,6 +49,11 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.translate(text, _UPPER_CASE, _UPPER_CASE.lower()), F.lit(_WORD), 0)
 
 
+def written_words(text: Column) -> Column:
+    """The whole text in pieces: each of its ``words`` as written, with the separators before it, and then the rest."""
+    return F.regexp_extract_all(text, F.lit(f"[{_SEPARATORS}]*+[^{_SEPARATORS}]*+"), 0)
+
+
 @dataclass(frozen=True)
 class PositionalIndex:
     """A stored index. Its ``segment`` and ``doc_no`` tell documents apart even where ids are missing or repeated."""

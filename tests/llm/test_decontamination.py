@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from careatlas.llm import queries
-from careatlas.llm.decontamination import contamination, leaked_items
+from careatlas.llm.decontamination import contamination, leaked_items, without_passages
 from careatlas.llm.inverted_index import PositionalIndex
 from tests.llm.corpus import ODD_ROWS, ODD_TEXTS, documents, in_order, prose
 
@@ -136,3 +136,25 @@ def test_the_query_equals_its_sql(spark, sample):
         expected = database.sql(queries.CONTAMINATED_DOCUMENTS_SQL).fetchall()
     assert in_order(queries.contaminated_documents(spark, sample).collect()) == in_order(expected)
     assert 0 < sum(row[-1] for row in expected) < len(expected)
+
+
+def test_cutting_takes_only_hit_words_and_keeps_every_row(spark, odd_docs, odd_index, windows):
+    def rest(text: list[bytes]) -> list[bytes]:
+        runs = ((start, tuple(text[start : start + size])) for start in range(len(text)) for size in range(1, 11))
+        hit = {start + offset for start, run in runs if run in windows for offset in range(len(run))}
+        return rest([word for place, word in enumerate(text) if place not in hit]) if hit else text
+
+    cleaned = without_passages(odd_docs, odd_index, benchmark(spark, ITEMS))
+    assert cleaned.dtypes == odd_docs.dtypes
+    rows = [(row.doc_id, row.text) for row in cleaned.collect()]
+    expected = [(doc_id, rest(words(text))) for doc_id, text in ODD_ROWS]
+    assert in_order((doc_id, words(text)) for doc_id, text in rows) == in_order(expected)
+    assert all(row in rows for row, (_, left) in zip(ODD_ROWS, expected) if left == words(row[1]))
+
+
+def test_a_window_that_a_cut_brings_together_is_cut_too(spark):
+    rows = [(1, "Keep this. Red, RED fox; fox! And é.\n"), (1, "A red hen"), (None, "red fox"), (None, None)]
+    docs, items = spark.createDataFrame(rows, "doc_id bigint, text string"), benchmark(spark, [(1, "red fox")])
+    cleaned = without_passages(docs, PositionalIndex.build(docs), items).collect()
+    assert in_order(cleaned) == in_order([(1, "Keep this! And é.\n"), (1, "A red hen"), (None, ""), (None, None)])
+    assert without_passages(docs.limit(0), PositionalIndex.build(docs.limit(0)), items).collect() == []

@@ -63,6 +63,20 @@ class PrefixTrie:
         lone = self.nodes.where(F.col("n_ends") <= 1).withColumn("ends_sha256", lone_digest)
         return lone.unionByName(self.nodes.where(F.col("n_ends") > 1).join(digests, "first_end"))
 
+    def redundant(self) -> DataFrame:
+        """The ``conv_id`` and ``n_turns`` of the conversations without which the trie would still have all its nodes.
+
+        The ``reason`` is ``opening`` if a longer conversation starts with it, else ``copy``: it equals one with a
+        smaller id. What remains is one conversation for each leaf.
+        """
+        lone = self.nodes.where(F.col("n_ends") == 1).withColumn("conv_id", F.col("first_end"))
+        shared = self.nodes.where(F.col("n_ends") > 1).select("first_end", "depth", "n_children")
+        copies = lookup(self.copies, shared, ["first_end"], spread_by="conv_id", how="inner")
+        is_copy = F.col("conv_id") != F.col("first_end")
+        reason = F.when(F.col("n_children") > 0, "opening").when(is_copy, "copy").alias("reason")
+        ends = copies.union(lone.select(*copies.columns))
+        return ends.select("conv_id", F.col("depth").alias("n_turns"), reason).dropna()
+
 
 def prefix_trie(
     turns: DataFrame,

@@ -96,3 +96,20 @@ def test_median_insertion_keeps_searches_short_and_nothing_recurses():
     TernaryTree([(Symbol(number),) for number in range(1023)])
     assert comparisons <= 9 * 1023
     assert len(list(TernaryTree([range(50_000)]).walk())) == 50_000
+
+
+def test_openings_and_copies_are_redundant(spark):
+    rows = [*ODD_TURNS, *((conv_id + 1000, *rest) for conv_id, *rest in branching(4))]
+    paths = defaultdict(tuple, {9: ()})
+    filled = [(conv_id, turn, role or "", text or "") for conv_id, turn, role, text in rows if conv_id is not None]
+    for conv_id, _, role, text in sorted(filled, key=lambda row: (row[1] is not None, *row[1:3], sha256(row[3]))):
+        paths[conv_id] += ((role, text),)
+    openings = {path[:depth] for path in paths.values() for depth in range(len(path))}
+    smallest = {path: conv_id for conv_id, path in sorted(paths.items(), reverse=True)}
+    redundant = [
+        (conv_id, len(path), "opening" if path in openings else "copy")
+        for conv_id, path in paths.items()
+        if path in openings or smallest[path] != conv_id
+    ]
+    trie = prefix_trie(table(spark, rows), spark.createDataFrame([(9,)], "conv_id bigint"))
+    assert in_order(trie.redundant().collect()) == in_order(redundant)

@@ -4,17 +4,33 @@ The search is exact, yet nobody is compared with a whole town. Like ``proximity`
 grids. Counting the points in the boxes of the nearest cells gives a distance within which there are surely enough
 neighbours, and only the cells that reach into it are opened. A cell with few points isn't cut further: its points
 are measured.
+
+Each level costs a shuffle, and a denser town has more of them. So a search doesn't begin with the whole country. One
+sort along a space-filling curve sets every spot beside points that are mostly near it, which bounds its distance from
+the outset, and the spot joins the descent where the cells are about that wide. Most are done after that one level.
 """
 
+import math
+from collections.abc import Iterator
 from functools import reduce
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from careatlas.functions import geo
 from careatlas.operators.joins import lookup, sieved
-from careatlas.operators.proximity import AXES, EARTH_RADIUS_KM, chord_to_box, grid_cell, length, with_unit_vector
+from careatlas.operators.proximity import (
+    AXES,
+    EARTH_RADIUS_KM,
+    chord_to_box,
+    grid_cell,
+    grid_side,
+    length,
+    with_unit_vector,
+)
 from careatlas.sources.workspace import materialize, materialize_measured
 from careatlas.vocabulary import COORDINATES, UNKNOWN_DISTRICT, UNSPECIFIED
 
@@ -24,8 +40,14 @@ NEIGHBOURS = 5
 CELL_POINTS = 32
 LAST_LEVEL = 12
 
+# A spot's first bound comes from this many sites on either side of it on the curve, or as many as it has neighbours.
+CURVE_SITES = 32
+
 _RADIUS_M = 1000 * EARTH_RADIUS_KM
 
+# The longest chord of the unit sphere.
+_EVERYWHERE = 2.0
+
 # Distances are rounded to metres, so a point up to one metre farther may still win by its id. This is a little more.
 _ROUNDING = 1.01 / _RADIUS_M
 
@@ -47,8 +69,9 @@ def suggested_districts(directory: DataFrame, neighbours: int = NEIGHBOURS) -> D
     known = _first(points.where(~is_unknown).select("row_id", "quartier_clean", *_SPOT), ["row_id"], neighbours)
     sites = materialize(with_unit_vector(known.drop("place")))
 
-    pairs = _near_pairs(with_unit_vector(asking.select(*_SPOT).distinct()), sites, neighbours)
-    nearest = _first(pairs, ["distance_m", "row_id"], neighbours)
+    pairs = _near_pairs(asking.select(*_SPOT).distinct(), sites, neighbours)
+    in_reach = pairs.where(F.col("distance_m") <= F.col("reach_m")).drop("reach_m")
+    nearest = _first(in_reach, ["distance_m", "row_id"], neighbours)
     districts = nearest.groupBy(*_SPOT, F.col("quartier_clean").alias("suggested_quartier")).agg(
         F.count("*").cast("int").alias("votes"), F.min("distance_m").alias("distance_m"), F.min("place").alias("place")
     )
@@ -67,44 +90,119 @@ def _first(rows: DataFrame, order: list[str], most: int) -> DataFrame:
 
 
 def _near_pairs(spots: DataFrame, sites: DataFrame, neighbours: int) -> DataFrame:
-    """Each spot with the sites of the few small cells that may hold one of its neighbours, and their distance."""
-    open_cells = materialize(spots.withColumns({"spot": F.xxhash64(*_SPOT), "cell": grid_cell(0), "reach": F.lit(2.0)}))
-    small_cells = []
+    """Each spot with the sites of the few small cells that may hold one of its neighbours, and their distance.
+
+    No neighbour is farther than the spot's ``reach_m``.
+    """
+    bounded = _with_reach(spots, sites, neighbours).withColumn("start", _start_level())
+    spots, last_start = materialize_measured(bounded, F.coalesce(F.max("start"), F.lit(0)))
+    spot = F.xxhash64(*_SPOT).alias("spot")
+    reach_m = F.ceil(_RADIUS_M * _angle(F.col("reach"))).alias("reach_m")
+    open_cells, small_cells = _starting_cells(spots, 0), []
     for level in count(1):
-        parts = sites.groupBy("ville", grid_cell(level - 1).alias("cell"), grid_cell(level).alias("part")).agg(
+        opened = sieved(sites.withColumn("cell", _cell_key(level - 1, grid_cell(level - 1))), open_cells, "cell")
+        parts = opened.groupBy("cell", grid_cell(level).alias("part")).agg(
             F.count("*").alias("size"),
             *(F.min(axis).alias(f"low_{axis}") for axis in AXES),
             *(F.max(axis).alias(f"high_{axis}") for axis in AXES),
         )
-        reached = _within_reach(lookup(open_cells, parts, ["ville", "cell"], spread_by="spot", how="inner"), neighbours)
+        met = lookup(open_cells.select("*", spot), parts, ["cell"], spread_by="spot", how="inner")
         is_small = (F.col("size") <= CELL_POINTS) | F.lit(level == LAST_LEVEL)
-        step, n_open = materialize_measured(reached.select(*open_cells.columns, "size"), F.count_if(~is_small))
-        small_cells.append(step.where(is_small).select(*_SPOT, "spot", _leaf(level, F.col("cell")).alias("leaf")))
-        open_cells = step.where(~is_small).drop("size")
-        if not n_open:
+        step, n_open = materialize_measured(_within_reach(met, neighbours), F.count_if(~is_small))
+        cell = _cell_key(level, F.col("part")).alias("cell")
+        small_cells.append(step.where(is_small).select(*_SPOT, spot, reach_m, cell))
+        if not n_open and level > last_start:
             break
+        open_cells = step.where(~is_small).select(*_SPOT, "reach", cell).union(_starting_cells(spots, level))
 
     wanted = reduce(DataFrame.union, small_cells)
-    leaves = F.explode(F.array(*(_leaf(each, grid_cell(each)) for each in range(1, level + 1)))).alias("leaf")
-    offered = sites.select(leaves, "row_id", "quartier_clean", F.struct(*COORDINATES).alias("site"))
-    pairs = lookup(wanted, sieved(offered, wanted, "leaf"), ["leaf"], spread_by="spot", how="inner")
-    return pairs.select(*_SPOT, "row_id", "quartier_clean", _metres_to(F.col("site")).alias("distance_m"))
+    cells = F.explode(F.array(*(_cell_key(each, grid_cell(each)) for each in range(1, level + 1)))).alias("cell")
+    offered = sites.select(cells, "row_id", "quartier_clean", F.struct(*COORDINATES).alias("site"))
+    pairs = lookup(wanted, sieved(offered, wanted, "cell"), ["cell"], spread_by="spot", how="inner")
+    return pairs.select(*_SPOT, "reach_m", "row_id", "quartier_clean", _metres_to(F.col("site")).alias("distance_m"))
+
+
+def _with_reach(spots: DataFrame, sites: DataFrame, neighbours: int) -> DataFrame:
+    """Each spot with a ``reach``: a chord within which its town has enough sites, if it has that many at all.
+
+    Any of the town's sites give a true bound. Where the curve jumps or a batch ends, it is only less tight.
+    """
+    width = max(neighbours, CURVE_SITES)
+
+    def bounded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            is_site = batch["is_site"].to_numpy(zero_copy_only=False)
+            of_sites, of_spots = np.flatnonzero(is_site), np.flatnonzero(~is_site)
+            around = np.searchsorted(of_sites, of_spots)[:, None] + np.arange(2 * width)
+            beside = np.pad(of_sites, width, constant_values=-1)[around]
+            towns = batch["ville"].dictionary_encode().indices.to_numpy()
+            axes = (batch[axis].to_numpy() for axis in AXES)
+            chords = np.sqrt(sum((values[beside] - values[of_spots, None]) ** 2 for values in axes))
+            chords[(beside < 0) | (towns[beside] != towns[of_spots, None])] = _EVERYWHERE
+            reach = np.partition(chords, neighbours - 1)[:, neighbours - 1]
+            yield batch.select(_SPOT).take(of_spots).append_column("reach", pa.array(reach))
+
+    points = spots.select(*_SPOT, F.lit(False).alias("is_site")).union(sites.select(*_SPOT, F.lit(True)))
+    ordered = points.withColumn("curve", _place_on_curve()).repartitionByRange("ville", "curve")
+    ordered = with_unit_vector(ordered.sortWithinPartitions("ville", "curve"))
+    return ordered.mapInArrow(bounded, spots.select(*_SPOT, F.lit(_EVERYWHERE).alias("reach")).schema.toNullable())
+
 
+def _place_on_curve() -> Column:
+    """The Z-order of a point's finest cell. Reading binary digits in base 4 leaves a gap beside each."""
+    north, east = (F.conv(F.bin(grid_cell(LAST_LEVEL)[axis]), 4, 10).cast("bigint") for axis in COORDINATES)
+    return 2 * north + east
 
-def _leaf(level: int, cell: Column) -> Column:
-    return F.struct("ville", F.lit(level).alias("level"), cell.alias("cell"))
 
+def _angle(chord: Column) -> Column:
+    return 2 * F.asin(F.least(chord / 2, F.lit(1.0)))
 
-def _within_reach(reached: DataFrame, neighbours: int) -> DataFrame:
-    """Narrow each spot's ``reach`` to where enough points lie for sure, and keep the cells that come that near."""
+
+def _margin() -> Column:
+    """By how many degrees a neighbour may differ from its spot, even where the meridians are closest."""
+    narrowest = min(math.cos(math.radians(edge)) for edge in geo.BOX["latitude"])
+    return F.degrees(_angle((F.col("reach") + _ROUNDING) / narrowest))
+
+
+def _start_level() -> Column:
+    """The finest level, short of the last, whose cells are twice as wide as the square of a spot's margin."""
+    level = F.floor(F.log(grid_side(0) / grid_side(1), grid_side(0) / (4 * _margin())))
+    return F.greatest(F.least(level, F.lit(LAST_LEVEL - 1)), F.lit(0))
+
+
+def _starting_cells(spots: DataFrame, level: int) -> DataFrame:
+    """The spots that start at this level, each with the one to four cells that its margin touches."""
+    starting = spots.where(F.col("start") == level)
+    for axis, (low, high) in geo.BOX.items():
+        ends = F.greatest(F.col(axis) - _margin(), F.lit(low)), F.least(F.col(axis) + _margin(), F.lit(high))
+        touched = F.sequence(*(F.floor((end - low) / grid_side(level)) for end in ends))
+        starting = starting.withColumn(f"cell_{axis}", F.explode(touched))
+    cell = F.struct(*(F.col(f"cell_{axis}").alias(axis) for axis in geo.BOX))
+    return starting.select(*_SPOT, "reach", _cell_key(level, cell).alias("cell"))
+
+
+def _cell_key(level: int, cell: Column) -> Column:
+    return F.struct("ville", F.lit(level).alias("level"), *(cell[axis].alias(axis) for axis in geo.BOX))
+
+
+def _within_reach(met: DataFrame, neighbours: int) -> DataFrame:
+    """Narrow each spot's ``reach`` to where enough points lie for sure, and keep the parts that come that near.
+
+    A part beyond the reach so far can't narrow it, so those are dropped before the shuffle.
+    """
     spans = [F.greatest(F.col(axis) - F.col(f"low_{axis}"), F.col(f"high_{axis}") - F.col(axis)) for axis in AXES]
+    chords = chord_to_box().alias("nearest"), length(spans).alias("farthest")
+    is_near = F.col("nearest") <= F.col("reach") + _ROUNDING
     of_spot = Window.partitionBy(*_SPOT)
     has_enough = F.sum("size").over(of_spot.orderBy("farthest")) >= neighbours
     return (
-        reached.withColumns({"cell": F.col("part"), "farthest": length(spans)})
+        with_unit_vector(met)
+        .select(*_SPOT, "reach", "part", "size", *chords)
+        .where(is_near)
         .withColumn("enough_within", F.when(has_enough, F.col("farthest")))
         .withColumn("reach", F.least("reach", F.min("enough_within").over(of_spot)))
-        .where(chord_to_box() <= F.col("reach") + _ROUNDING)
+        .where(is_near)
+        .select(*_SPOT, "reach", "part", "size")
     )
 
 

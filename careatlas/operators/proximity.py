@@ -74,9 +74,14 @@ def with_unit_vector(rows: DataFrame) -> DataFrame:
     return rows.withColumns(dict(zip(AXES, vector)))
 
 
+def grid_side(level: int) -> float:
+    """The degrees that a cell of that ``level`` spans. The one cell of level 0 just covers the country."""
+    return (max(high - low for low, high in geo.BOX.values()) + 1) / _SUBDIVISIONS**level
+
+
 def grid_cell(level: int) -> Column:
-    """A site's cell in the grid of that ``level``. The one cell of level 0 just covers the country."""
-    side = (max(high - low for low, high in geo.BOX.values()) + 1) / _SUBDIVISIONS**level
+    """A site's cell in the grid of that ``level``."""
+    side = grid_side(level)
     return F.struct(*(F.floor((F.col(axis) - low) / side).alias(axis) for axis, (low, _) in geo.BOX.items()))
 
 

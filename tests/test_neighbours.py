@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from careatlas.operators import neighbours
 from careatlas.plans import cleaning, cleaning_sql
 from careatlas.vocabulary import UNKNOWN_DISTRICT
@@ -34,3 +36,27 @@ def test_crowds_ties_outliers_and_towns_with_few_neighbours(spark, tmp_path, mon
     expected = run_sql(data, cleaning_sql.INFER_MISSING_DISTRICTS)
     assert_same_rows(cleaning.infer_missing_districts(spark, data), expected)
     assert measured[0].count() < 100 * len(expected)
+
+
+def one_town(folder, size: int, latitude: float, longitude: float, spread: float) -> str:
+    chance, districts = random.Random(2), [UNKNOWN_DISTRICT, "Nord", "Sud"]
+    names = ("row_id", "quartier_clean", "ville", "latitude", "longitude")
+    points = (("Belport", chance.gauss(latitude, spread), chance.gauss(longitude, spread)) for _ in range(size))
+    rows = [dict(zip(names, (row_id, chance.choice(districts), *point))) for row_id, point in enumerate(points)]
+    return write_tables(folder, practitioners=rows)
+
+
+def test_a_spot_in_a_dense_town_meets_few_cells_over_all_levels(spark, tmp_path, monkeypatch):
+    data = one_town(tmp_path, 3000, 33.5, -7.5, 0.003)
+    within_reach, met = neighbours._within_reach, []
+    monkeypatch.setattr(neighbours, "_within_reach", lambda cells, most: met.append(cells) or within_reach(cells, most))
+    expected = run_sql(data, cleaning_sql.INFER_MISSING_DISTRICTS)
+    assert_same_rows(cleaning.infer_missing_districts(spark, data), expected)
+    assert sum(cells.count() for cells in met) < 40 * len(expected)
+
+
+@pytest.mark.parametrize("most", [1, 40])
+def test_any_number_of_neighbours_where_cells_of_every_level_meet(spark, tmp_path, without_broadcasts, most):
+    data = one_town(tmp_path, 400, 34.0, -7.0, 0.3)
+    expected = run_sql(data, cleaning_sql.INFER_MISSING_DISTRICTS.replace("place <= 5", f"place <= {most}"))
+    assert_same_rows(cleaning.infer_missing_districts(spark, data, neighbours=most), expected)

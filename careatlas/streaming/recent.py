@@ -6,6 +6,9 @@ remembered rank is dropped without a look at the table. Any other goes on, to be
 
 Every access to the state is a call from Python to the JVM, which costs far more than a row does. So keys are hashed
 into buckets, each of which is read and written once per micro-batch and holds a bounded number of keys.
+
+A bucket's rows do grow with the micro-batch, so they go through Python in frames of bounded size. That takes Spark's
+pandas interface, since the one for single rows gathers all that a group yields before it sends any of it.
 """
 
 import json
@@ -13,14 +16,23 @@ from collections import OrderedDict
 from collections.abc import Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 BUCKETS_PER_CORE = 4
 KEYS_PER_BUCKET = 4_096
 
+# Rows and ranks travel as JSON, because pandas takes NaN for null and rounds large integers that stand beside a null.
+_PACKED = "bucket int, key string, rank string, row string"
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "mode": "FAILFAST",
+}
+
 
 def contenders(stream: DataFrame, keys: Sequence[str], rank: Sequence[Column], seconds: float) -> DataFrame:
     """The rows that may have the highest ``rank``, a list of integers, of all rows with their ``keys`` so far.
@@ -32,35 +44,45 @@ def contenders(stream: DataFrame, keys: Sequence[str], rank: Sequence[Column], s
         return stream
     lifetime_ms, capacity = max(round(seconds * 1000), 1), KEYS_PER_BUCKET
     n_buckets = BUCKETS_PER_CORE * stream.sparkSession.sparkContext.defaultParallelism
-    ranks = {f"_rank_{place}": value.cast("bigint") for place, value in enumerate(rank)}
-    keyed = stream.withColumns({"_key": F.sha2(F.to_json(F.struct(*keys)), 256), **ranks})
-    keyed, rank_names = keyed.withColumn("_bucket", F.pmod(F.hash("_key"), F.lit(n_buckets))), list(ranks)
+    ranks = {f"rank_{place}": value.cast("bigint") for place, value in enumerate(rank)}
+    hashed_key, rank_names = F.sha2(F.to_json(F.struct(*keys)), 256), list(ranks)
+    keyed = stream.select(
+        hashed_key.alias("key"),
+        F.to_json(F.array(*ranks.values())).alias("rank"),
+        F.to_json(F.struct("*"), _LOSSLESS_JSON).alias("row"),
+        *(value.alias(name) for name, value in ranks.items()),
+    ).select(F.pmod(F.hash("key"), F.lit(n_buckets)).alias("bucket"), "*")
 
     def best_of_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Reduce the rows where they are read, so that a hot key doesn't send all its rows to one task."""
         for batch in batches:
-            best_first = batch.sort_by([(name, "descending") for name in rank_names])
-            yield best_first.take(np.unique(best_first["_key"].dictionary_encode().indices, return_index=True)[1])
+            best_first = batch.sort_by([(name, "descending") for name in rank_names]).drop_columns(rank_names)
+            yield best_first.take(np.unique(best_first["key"].dictionary_encode().indices, return_index=True)[1])
 
     # Spark also loads the processor in a process beside the driver. A local class needs no import there.
     class RecentRanks(StatefulProcessor):
         def init(self, handle: StatefulProcessorHandle) -> None:
             self._bucket = handle.getValueState("recent_ranks", "entries string", ttlDurationMs=lifetime_ms)
 
-        def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
             now, (entries,) = timerValues.getCurrentProcessingTimeInMs(), self._bucket.get() or ["{}"]
             recent = OrderedDict((name, entry) for name, entry in json.loads(entries).items() if entry["until"] > now)
-            for row in rows:
-                own_rank, remembered = [row[name] for name in rank_names], recent.get(row["_key"])
-                if remembered is None or own_rank > remembered["rank"]:
-                    recent[row["_key"]] = {"rank": own_rank, "until": now + lifetime_ms}
-                    recent.move_to_end(row["_key"])
-                    if len(recent) > capacity:
-                        recent.popitem(last=False)
-                    yield row
+            for frame in rows:
+                passing = []
+                for name, own_rank, row in zip(frame["key"], map(json.loads, frame["rank"]), frame["row"]):
+                    remembered = recent.get(name)
+                    if remembered is None or own_rank > remembered["rank"]:
+                        recent[name] = {"rank": own_rank, "until": now + lifetime_ms}
+                        recent.move_to_end(name)
+                        if len(recent) > capacity:
+                            recent.popitem(last=False)
+                        passing.append(row)
+                if passing:
+                    yield pd.DataFrame({"row": passing})
             self._bucket.update((json.dumps(recent),))
 
-    schema = keyed.schema.toNullable()
-    by_bucket = keyed.mapInArrow(best_of_each_batch, schema).groupBy("_bucket")
-    passed = by_bucket.transformWithState(RecentRanks(), schema, outputMode="Update", timeMode="ProcessingTime")
-    return passed.select(*stream.columns)
+    by_bucket = keyed.mapInArrow(best_of_each_batch, _PACKED).groupBy("bucket")
+    passed = by_bucket.transformWithStateInPandas(
+        RecentRanks(), "row string", outputMode="Update", timeMode="ProcessingTime"
+    )
+    return passed.select(F.from_json("row", stream.schema, _LOSSLESS_JSON).alias("row")).select("row.*")

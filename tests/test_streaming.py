@@ -1,8 +1,9 @@
 """Streams end with the batch result, whatever the order and batching of their input and wherever they are stopped."""
 
 import random
+import sys
 import time
-from collections import Counter
+from collections import Counter, OrderedDict
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
@@ -177,6 +178,53 @@ def test_the_state_drops_repeats_of_the_keys_that_it_has_room_for(spark, output,
     assert passed == [{88, 89}, set()]
 
 
+def through_the_state(rows, folder):
+    """The rows that pass when each ``id`` is a key of its own."""
+    spark, landed, passed = rows.sparkSession, f"{folder}/landed", f"{folder}/passed"
+    rows.write.parquet(landed)
+    stream = spark.readStream.schema(rows.schema).parquet(landed)
+    best = recent.contenders(stream, ["id"], [stream.id], seconds=3600)
+    run_stream(best, lambda batch, _: batch.write.parquet(passed), f"{folder}/stream", Trigger(), "update")
+    return spark.read.parquet(passed)
+
+
+def test_a_worker_does_not_gather_the_rows_of_a_bucket(spark, output, monkeypatch):
+    class Watched(OrderedDict):
+        """Fails the task if, once warm, the worker holds on to an object for each row that passes."""
+
+        passed = 0
+
+        def move_to_end(self, key):
+            super().move_to_end(key)
+            self.passed += 1
+            if self.passed == 1_000:
+                self.blocks = sys.getallocatedblocks()
+            elif self.passed == 9_000:
+                assert sys.getallocatedblocks() - self.blocks < 8_000
+
+    monkeypatch.setattr(recent, "OrderedDict", Watched)
+    monkeypatch.setattr(recent, "BUCKETS_PER_CORE", 1)
+    monkeypatch.setattr(recent, "KEYS_PER_BUCKET", 2)
+    size = 10_000 * spark.sparkContext.defaultParallelism
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "200")
+    try:
+        assert through_the_state(spark.range(size), output).count() == size
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_values_pass_the_state_unchanged(spark, output):
+    rows = spark.sql(
+        r"""SELECT * FROM VALUES
+            (9223372036854775807, 9007199254740993, double('NaN'), '', timestamp_ntz'2024-03-31 02:30:00.000001'),
+            (2, null, null, null, null),
+            (3, -1, 0.1d + 0.2d, ' "é"\n\\\u0000', timestamp_ntz'1500-01-01 00:00:00'),
+            (null, 0, double('-Infinity'), 'null', timestamp_ntz'9999-12-30 23:59:59.999999')
+        AS rows(id, key, rank, row, seen_at)"""
+    ).selectExpr("*", "timestamp(seen_at) AS instant")
+    assert sorted(map(repr, through_the_state(rows, output).collect())) == sorted(map(repr, rows.collect()))
+
+
 def test_the_streamed_merge_ends_as_the_batch_merge(spark, in_pieces, awkward, output):
     in_pieces(listings.stream_merge_upsert, ["listings_a", "listings_b", "listings_c"], "merged")
     assert_same_rows(read_table(spark, output, "merged"), run_sql(awkward, merging_sql.MERGE_SOURCES))

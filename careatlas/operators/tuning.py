@@ -58,16 +58,17 @@ def ordered_by_label(encoding: Encoding, tallies: DataFrame) -> Encoding:
     return Encoding(materialize(codes), encoding.scales)
 
 
-def labelled_examples(directory: DataFrame, encoding: Encoding, zones: DataFrame) -> DataFrame:
-    """Every row's features beside its zone's label and fold, stored."""
+def labelled_examples(directory: DataFrame, encoding: Encoding, zones: DataFrame, forest: ForestSettings) -> DataFrame:
+    """Every row's features beside its zone's label and fold, stored once for all rows alike to the ``forest``."""
     labelled = with_labels(modeling_table(directory, encoding), zones)
-    return materialize(labelled.select("row_id", "fold", "saturated", *FEATURES))
+    return materialize(model.counted_examples(labelled, forest, "fold"))
 
 
 def fold_figures(examples: DataFrame, fold: int, forest: ForestSettings) -> dict[str, Any]:
-    """Fit a forest on the other folds' examples, and measure it on those and on this fold's."""
+    """Fit a forest on the other folds' ``labelled_examples``, and measure it on those and on this fold's."""
     is_held_out = F.col("fold") == fold
-    scored = materialize(model.fit(examples.where(~is_held_out), forest).score(examples).drop(*FEATURES))
+    distinct = examples.groupBy(*FEATURES, "fold", "saturated").agg(F.sum("count").alias("count"))
+    scored = materialize(model.fit(examples.where(~is_held_out), forest).score(distinct).drop(*FEATURES))
     seen, unseen = model.evaluate(scored.where(~is_held_out)), model.evaluate(scored.where(is_held_out))
     return {
         "max_depth": forest.max_depth,

@@ -195,7 +195,7 @@ def tune_saturation_model(
 
     def validate(fold: int) -> list[dict[str, Any]]:
         of_others = tuning.ordered_by_label(encoding, tallies.where(F.col("fold") != fold))
-        examples = tuning.labelled_examples(spread(directory), of_others, zones)
+        examples = tuning.labelled_examples(spread(directory), of_others, zones, forest)
         return [tuning.fold_figures(examples, fold, replace(forest, max_depth=depth)) for depth in depths]
 
     per_fold = run_together(spark, *(partial(validate, fold) for fold in range(folds))) if n_towns >= folds else []
@@ -203,7 +203,8 @@ def tune_saturation_model(
     chosen = tuning.best_depth(depths, figures)
     if n_towns:
         of_all = tuning.ordered_by_label(encoding, tallies)
-        fitted = model.fit(tuning.labelled_examples(directory, of_all, zones), replace(forest, max_depth=chosen))
+        examples = tuning.labelled_examples(directory, of_all, zones, forest)
+        fitted = model.fit(examples, replace(forest, max_depth=chosen))
         _save_tuned(fitted, of_all, f"{folder}/model")
     write_report(spark, f"{folder}/cross_validation.json", {"chosen_depth": chosen, "folds": figures})
     return spark.createDataFrame(figures, _FOLD_FIGURES).withColumn("chosen", F.col("max_depth") == chosen)

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -111,8 +112,10 @@ def pooled_examples(training: DataFrame, features: list[str], settings: ForestSe
 def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> SaturationModel:
     """Fit a forest with balanced class weights on those of the ``FEATURES`` that ``training`` has."""
     features = [name for name in FEATURES if name in training.columns]
-    pools, n_pools = materialize_measured(pooled_examples(training, features, settings), F.count("*"))
-    sizes = dict(pools.groupBy("saturated").sum("count").collect())
+    sums = (F.sum(F.when(F.col("saturated") == label, F.col("count"))) for label in LABELS)
+    pooled = pooled_examples(training, features, settings)
+    pools, n_pools, *per_label = materialize_measured(pooled, F.count("*"), *sums)
+    sizes = {label: size for label, size in zip(LABELS, per_label) if size is not None}
     if not sizes:
         raise ValueError("There are no training rows to fit the saturation model on")
     balance = F.lit([sum(sizes.values()) / (len(sizes) * sizes.get(label, 1)) for label in LABELS])
@@ -136,7 +139,12 @@ def fit(training: DataFrame, settings: ForestSettings = ForestSettings()) -> Sat
         # Otherwise every level sends all trees to each task, which walks every example down from their roots again.
         cacheNodeIds=is_deep,
     )
-    return SaturationModel(classifier.fit(_with_vectors(examples, features)), features)
+    # The classifier runs several queries on its input, each of which would otherwise read and shuffle the pools anew.
+    examples.persist(StorageLevel.DISK_ONLY)
+    try:
+        return SaturationModel(classifier.fit(_with_vectors(examples, features)), features)
+    finally:
+        examples.unpersist()
 
 
 def evaluate(scored: DataFrame) -> dict[str, Any]:

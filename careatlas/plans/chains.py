@@ -94,8 +94,10 @@ def _zone_summary(cleaned: DataFrame, population: DataFrame) -> DataFrame:
 
 def _retrain(directory: DataFrame, folder: str, forest: ForestSettings) -> None:
     if not directory.isEmpty():
-        encoding = cleaning.load_encoding(directory.sparkSession, folder)
-        saturation.train(directory, encoding, materialize(labels.zone_labels(directory)), f"{folder}/model", forest)
+        spark = directory.sparkSession
+        encoding, modeling = cleaning.load_encoding(spark, folder), spark.read.parquet(f"{folder}/modeling.parquet")
+        zone_labels = materialize(labels.zone_labels(directory))
+        saturation.train(directory, encoding, zone_labels, f"{folder}/model", forest, modeling)
 
 
 def refresh_end_to_end(

@@ -58,9 +58,12 @@ def _encoding_and_labels(directory: DataFrame) -> tuple[Encoding, DataFrame]:
     return encoding, zone_labels
 
 
-def _split_by_rows(directory: DataFrame, encoding: Encoding, zone_labels: DataFrame) -> tuple[DataFrame, RowSplit]:
+def _split_by_rows(
+    directory: DataFrame, encoding: Encoding, zone_labels: DataFrame, modeling: DataFrame | None = None
+) -> tuple[DataFrame, RowSplit]:
     """Every row's features, label and side of the stratified split. They are stored, so the directory is read once."""
-    labelled = labels.with_labels(modeling_table(spread(directory), encoding), zone_labels)
+    encoded = modeling_table(spread(directory), encoding) if modeling is None else spread(modeling)
+    labelled = labels.with_labels(encoded, zone_labels)
     examples = materialize(labelled.select("row_id", "saturated", *(it for it in FEATURES if it in labelled.columns)))
     split = labels.draw_stratified_split(examples)
     return examples.withColumn("split", split.column), split
@@ -72,13 +75,15 @@ def train(
     zone_labels: DataFrame,
     model_folder: str,
     forest: ForestSettings = ForestSettings(),
+    modeling: DataFrame | None = None,
 ) -> dict[str, Any]:
     """Fit on the training rows, evaluate on the others and return the figures.
 
-    The forest, its encoding and its report take the place of the model in ``model_folder`` all at once.
+    The forest, its encoding and its report take the place of the model in ``model_folder`` all at once. If the
+    directory's ``modeling`` table in this encoding is stored already, giving it spares encoding the rows again.
     """
     spark = directory.sparkSession
-    examples, split = _split_by_rows(directory, encoding, zone_labels)
+    examples, split = _split_by_rows(directory, encoding, zone_labels, modeling)
     fitted = model.fit(_part(examples, "train"), forest)
     importances = fitted.importances()
 

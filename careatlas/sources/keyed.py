Write stream_merge_upsert's changed rows in one pass

Symptom: stream_merge_upsert stored each micro-batch's changed rows twice and read them back four times before the commit was done.
Evidence: The event log shows a scratch copy of the changed rows, a pass to sample their hash ranges, a pass to sort them and a pass to count the commit, besides the pass that indexes it.
Fix: Rows with unique keys go straight into equal hash ranges, which needs neither the copy nor the sample, and the commit is counted as it is written; stream_profile_details shares this.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1400 -> 1037 s, shuffle 4.02 -> 4.03 GB, spill 0.00 -> 0.00 GB, read 3.31 -> 1.40 GB, longest task 29 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 4481 -> 3732 s, shuffle 24.02 -> 24.02 GB, spill 1.82 -> 2.19 GB, read 19.15 -> 8.25 GB, longest task 76 -> 65 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1169 -> 1254 s, shuffle 4.12 -> 4.13 GB, spill 0.00 -> 0.00 GB, read 3.46 -> 1.44 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from careatlas.operators.ordering import last_per_key
 from careatlas.sources.stored import Commit, StoredTable
+from careatlas.sources.workspace import shuffle_partitions
 
 PART_ROWS = 250_000
 
@@ -72,10 +73,18 @@ class KeyedTable(StoredTable):
     def _hash(self) -> Column:
         return F.xxhash64(*(F.col(key).cast(self._types[key]) for key in self._keys))
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
-        # The second hash lets the rows of a hot key spread over several tasks and parts.
-        by_hash = rows.orderBy(self._hash(), F.xxhash64(*rows.columns))
-        by_hash.write.option("maxRecordsPerFile", PART_ROWS).parquet(commit.folder)
+    def _by_hash(self, rows: DataFrame, most_keys: int | None) -> DataFrame:
+        """The rows in sorted ranges of their hash, one range per task."""
+        if most_keys is None:
+            # The second hash lets the rows of a hot key spread over several tasks and parts.
+            return rows.orderBy(self._hash(), F.xxhash64(*rows.columns))
+        # With a row per key the hashes are spread evenly, so equal ranges will do and no pass has to sample them.
+        n_ranges = min(shuffle_partitions(rows.sparkSession), most_keys // KEYS_PER_FILTER + 1)
+        range_no = F.floor((self._hash() / 2.0**64 + 0.5) * n_ranges).cast("int")
+        return rows.repartitionById(n_ranges, range_no).sortWithinPartitions(self._hash())
+
+    def _write(self, rows: DataFrame, commit: Commit, most_keys: int | None = None) -> None:
+        self._write_measured(self._by_hash(rows, most_keys), commit, maxRecordsPerFile=PART_ROWS)
         cell_bits = max((self._measured(commit).rows // KEYS_PER_FILTER).bit_length(), 1)
         keys = self._scan([commit]).select(self._hash().alias("hash"), F.col("_metadata.file_name").alias("part"))
         bits = keys.select(_cell(cell_bits).alias("cell"), "part", F.explode(F.array(*_probed_bits())).alias("bit"))

@@ -11,7 +11,7 @@ from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -38,6 +38,11 @@ class Extent(NamedTuple):
     last_row_id: int | None
 
 
+def _extent_figures(rows: DataFrame) -> tuple[Column, Column]:
+    row_id = F.col("row_id") if "row_id" in rows.columns else F.lit(None).cast("bigint")
+    return F.count("*").alias("rows"), F.max(row_id).alias("last_row_id")
+
+
 class CommitLog:
     """The ``commits`` under ``path``, oldest first: those finished when it was opened, and those made through it."""
 
@@ -125,18 +130,21 @@ class StoredTable:
         """Add ``rows`` and return them as stored."""
         return self._change(rows, "append" if self.exists() else "full", tag)
 
-    def upsert(self, rows: DataFrame, tag: str = "") -> None:
-        """Insert ``rows``, unique by key, in place of stored rows with their keys. Only they are written."""
-        self._change(rows, "upsert" if self.exists() else "full", tag)
+    def upsert(self, rows: DataFrame, tag: str = "", most_keys: int | None = None) -> None:
+        """Insert ``rows``, unique by key, in place of stored rows with their keys. Only they are written.
 
-    def _change(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+        ``most_keys`` bounds their number. With it, a table that sorts its rows needn't compute them twice to do so.
+        """
+        self._change(rows, "upsert" if self.exists() else "full", tag, most_keys)
+
+    def _change(self, rows: DataFrame, kind: str, tag: str, most_keys: int | None = None) -> DataFrame:
         if applied := [commit for commit in self._log.commits if tag and commit.tag == tag]:
             return self._scan(applied)
         # Compacting comes first, so that the last change, which may be replayed, always has a folder of its own.
         if kind != "full" and len(self._log.live()) >= COMPACT_AFTER:
             self._compact()
         commit = self._log.draft(kind, tag)
-        self._write(rows, commit)
+        self._write(rows, commit, most_keys)
         if kind != "full" and not self._measured(commit).rows:
             self._log.files.remove(commit.folder)
             return self._spark.createDataFrame([], self._schema or rows.schema).limit(0)
@@ -160,9 +168,15 @@ class StoredTable:
         self._write(self._combined(newest), commit)
         self._finish(commit)
 
-    def _write(self, rows: DataFrame, commit: Commit) -> None:
+    def _write(self, rows: DataFrame, commit: Commit, most_keys: int | None = None) -> None:
         rows.write.parquet(commit.folder)
 
+    def _write_measured(self, rows: DataFrame, commit: Commit, **options: int) -> None:
+        """Take the commit's extent as its rows are written, so that they needn't be read back for it."""
+        extent = Observation()
+        rows.observe(extent, *_extent_figures(rows)).write.options(**options).parquet(commit.folder)
+        self._extents[commit] = Extent(**extent.get)
+
     def _finish(self, commit: Commit) -> None:
         self._log.finish(commit)
         self._written.add(commit)
@@ -170,8 +184,7 @@ class StoredTable:
     def _measured(self, commit: Commit) -> Extent:
         if commit not in self._extents:
             rows = self._scan([commit])
-            last_row_id = F.max("row_id") if "row_id" in rows.columns else F.lit(None)
-            self._extents[commit] = Extent(*rows.agg(F.count("*"), last_row_id).first())
+            self._extents[commit] = Extent(*rows.agg(*_extent_figures(rows)).first())
         return self._extents[commit]
 
     def _combined(self, commits: Sequence[Commit]) -> DataFrame:

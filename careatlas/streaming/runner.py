@@ -6,10 +6,11 @@ from dataclasses import dataclass
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from careatlas.sources.keyed import KeyedTable
 from careatlas.sources.stored import StoredTable
-from careatlas.sources.workspace import is_local, materialize, scratch_scope
+from careatlas.sources.workspace import is_local, materialize_measured, scratch_scope
 from careatlas.streaming.metrics import MetricsLog
 
 _STATE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -125,9 +126,9 @@ def keep_rows(
     """
 
     def store(batch: DataFrame, tag: str) -> None:
-        arrived = materialize(batch)
+        arrived, n_arrived = materialize_measured(batch, F.count("*"))
         if not table.has_applied(tag):
-            table.upsert(materialize(revised(arrived, table.matching(arrived))), tag)
+            table.upsert(revised(arrived, table.matching(arrived)), tag, most_keys=n_arrived)
 
     run_stream(stream, store, table.path, trigger, "update")
     return table.read()

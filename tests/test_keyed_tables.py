@@ -1,5 +1,7 @@
 """An indexed table answers like a scan of it, from a few of its parts."""
 
+from itertools import pairwise
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,6 +31,35 @@ def test_known_keys_cost_a_part_each_and_new_ones_none(spark, output):
     assert table.unseen(spark.range(-5, 30_005)).count() == 10
 
 
+def test_an_upsert_of_bounded_size_computes_its_rows_once_and_fills_even_parts(spark, output, monkeypatch):
+    monkeypatch.setattr(keyed, "PART_ROWS", 20_000)
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def counted(number):
+        computed.add(1)
+        return number
+
+    table = KeyedTable(spark, output, SCHEMA, ["id"])
+    table.upsert(batch(spark, 0, 20_000).withColumn("batch", counted("batch")), most_keys=30_000)
+    assert computed.value == table.extent().rows == 20_000
+
+    hashes = table.read().select(F.xxhash64("id").alias("hash"), F.input_file_name().alias("part"))
+    parts = sorted(hashes.groupBy("part").agg(F.min("hash"), F.max("hash"), F.count("*")).drop("part").collect())
+    assert [size for _, _, size in parts] == pytest.approx([2500] * 8, rel=0.1)
+    assert all(earlier[1] < later[0] for earlier, later in pairwise(parts))
+    found = table.matching(spark.range(19_999, 20_010))
+    assert found.collect() == [(19_999, 0)] and len(found.inputFiles()) == 1
+
+
+def test_a_small_upsert_is_one_part_and_an_empty_one_leaves_no_trace(spark, output):
+    table = KeyedTable(spark, output, SCHEMA, ["id"])
+    table.upsert(spark.createDataFrame([(None, 0), (1, None), (2, 0)], SCHEMA), most_keys=3)
+    table.upsert(batch(spark, 1, 0), most_keys=0)
+    assert len(stored.CommitLog(spark, output).commits) == len(table.read().inputFiles()) == 1
+    assert set(table.read().collect()) == {(None, 0), (1, None), (2, 0)}
+
+
 def test_lookups_see_upserts_through_compaction_replays_and_other_writers(spark, output, monkeypatch):
     monkeypatch.setattr(stored, "COMPACT_AFTER", 3)
     stored.StoredTable(spark, output, SCHEMA).replace(batch(spark, 0, 100))

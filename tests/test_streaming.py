@@ -13,7 +13,7 @@ from pyspark.errors import StreamingQueryException
 from careatlas import Catalog
 from careatlas.plans import merging_sql
 from careatlas.plans.ingestion import load_raw_files, open_raw_tables
-from careatlas.sources import keyed
+from careatlas.sources import keyed, workspace
 from careatlas.sources.stored import MARKERS, CommitLog
 from careatlas.sources.tables import read_table, stream_table
 from careatlas.streaming import crawl, crawl_sql, listings, listings_sql, recent, zones, zones_sql
@@ -230,6 +230,28 @@ def test_the_streamed_merge_ends_as_the_batch_merge(spark, in_pieces, awkward, o
     assert_same_rows(read_table(spark, output, "merged"), run_sql(awkward, merging_sql.MERGE_SOURCES))
 
 
+def test_the_streamed_merge_stores_only_what_arrived_and_reads_no_commit_to_count_it(
+    spark, output, tmp_path, monkeypatch
+):
+    write_file(tmp_path / "listings_a.parquet", "listings_a", [(1,), (1,), (2, ""), (4, "Dr É"), (3, "dr e")])
+    write_file(tmp_path / "listings_b.parquet", "listings_b", [(1, "DR E"), (2, "Dr B")])
+    new_folder, measured, folders, were_known = workspace._new_folder, keyed.KeyedTable._measured, [], []
+
+    def watched_folder(spark, purpose):
+        folders.append(purpose)
+        return new_folder(spark, purpose)
+
+    def watched_extent(table, commit):
+        were_known.append(commit in table._extents)
+        return measured(table, commit)
+
+    monkeypatch.setattr(workspace, "_new_folder", watched_folder)
+    monkeypatch.setattr(keyed.KeyedTable, "_measured", watched_extent)
+    merged = listings.stream_merge_upsert(spark, str(tmp_path), output)
+    assert sorted(row[:3] for row in merged.collect()) == [("_", "a", 1), ("dr b_", "b", 2), ("dr e_", "a", 3)]
+    assert folders == ["scratch"] and all(were_known)
+
+
 def test_daily_quality_in_pieces(in_pieces, awkward):
     report = in_pieces(listings.stream_daily_quality, ["listings_a"], "daily_quality")
     assert_same_rows(report, run_sql(awkward, listings_sql.STREAM_DAILY_QUALITY))

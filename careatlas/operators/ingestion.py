@@ -46,11 +46,21 @@ def first_cards(search_cards: DataFrame) -> DataFrame:
     return firsts.fillna({"profile_url": "", "specialite": GENERALIST, "ville": UNSPECIFIED})
 
 
-def worth_parsing(captures: DataFrame, site: str, links: DataFrame) -> DataFrame:
-    """The latest successful capture of each ``profile_url`` in ``links``, and few others; no page is read to choose."""
+def latest_captures(captures: DataFrame, site: str) -> DataFrame:
+    """The ``capture_id`` of the latest successful capture of each ``profile_url`` of a site."""
     pages = extraction.fetched(captures, site, "profile")
-    latest = last_per_key(pages.select(F.col("url").alias("profile_url"), *RECENCY), ["profile_url"], RECENCY)
-    return sieved(pages, latest.join(links.select("profile_url").distinct(), "profile_url", "left_semi"), "capture_id")
+    return last_per_key(pages.select(F.col("url").alias("profile_url"), *RECENCY), ["profile_url"], RECENCY)
+
+
+def worth_parsing(captures: DataFrame, site: str, links: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
+    """The latest successful capture of each ``profile_url`` in ``links``, and few others; no page is read to choose.
+
+    A caller that has the links' ``latest_captures`` already can give them as ``chosen``.
+    """
+    if chosen is None:
+        wanted = links.select("profile_url").distinct()
+        chosen = latest_captures(captures, site).join(wanted, "profile_url", "left_semi")
+    return sieved(extraction.fetched(captures, site, "profile"), chosen, "capture_id")
 
 
 def latest_profiles(captures: DataFrame) -> DataFrame:
@@ -66,12 +76,13 @@ def site_a_deep_rows(captures: DataFrame) -> DataFrame:
     return rows.fillna("", list(PROFILE_FIELDS))
 
 
-def with_profiles(rows: DataFrame, captures: DataFrame) -> DataFrame:
+def with_profiles(rows: DataFrame, captures: DataFrame, chosen: DataFrame | None = None) -> DataFrame:
     """Rows of site a with what their profiles have of address and position, and how each visit went.
 
     ``outcome`` tells whether there was a page and an address on it, and ``located`` whether there was a position.
+    ``chosen`` is as in ``worth_parsing``.
     """
-    needed = worth_parsing(captures, "a", rows)
+    needed = worth_parsing(captures, "a", rows, chosen)
     profiles = latest_profiles(needed).select("profile_url", F.struct(*PROFILE_FIELDS).alias("_profile"))
     outcome = (
         F.when(F.isnull("_profile"), "no_page")

@@ -17,7 +17,7 @@ from careatlas.sources.progress import write_progress
 from careatlas.sources.sinks import write_csv
 from careatlas.sources.stored import StoredTable
 from careatlas.sources.tables import Data, read_table
-from careatlas.sources.workspace import materialize, output_folder, scratch_scope
+from careatlas.sources.workspace import materialize, materialize_measured, output_folder, scratch_scope
 from careatlas.vocabulary import LISTING_FIELDS
 
 __all__ = ["enrichment_ledger"]
@@ -69,6 +69,14 @@ def enrichment_ledger(
     return reduce(DataFrame.union, ledgers)
 
 
+def _captures_per_step(captures: DataFrame, waiting: DataFrame, steps: range) -> DataFrame:
+    """The ids of the captures to parse in each of the ``steps``, which go by their ``first_batch``."""
+    batch_no = F.col("batch_no")
+    first_batch = (batch_no - (batch_no - steps.start) % steps.step).alias("first_batch")
+    links = waiting.where(batch_no >= steps.start).select("profile_url", first_batch).distinct()
+    return ingestion.latest_captures(captures, "a").join(links, "profile_url").select("first_batch", "capture_id")
+
+
 def _run_phase(spark: SparkSession, data: Data, folder: str, name: str, batch_rows: int, saves: int) -> DataFrame:
     phase = _PHASES[name]
     listing = StoredTable(spark, f"{folder}/{name}/listings_a", schema=None, keys=["row_id"])
@@ -76,27 +84,38 @@ def _run_phase(spark: SparkSession, data: Data, folder: str, name: str, batch_ro
     saved = StoredTable(spark, f"{folder}/{name}/batches", ledger.VISITS_SCHEMA)
     if not listing.exists():
         listing.replace(phase.first_listing(spark, data))
-    if not backlog.exists():
+    if backlog.exists():
+        total, n_batches = backlog.read().agg(F.count("*"), F.coalesce(F.max("batch_no"), F.lit(0))).first()
+    else:
         numbered = with_positions(phase.pending(listing.read()), [phase.order], [], "position")
         backlog.replace(numbered.withColumn("batch_no", F.floor(F.col("position") / batch_rows) + 1))
+        total = backlog.count()
+        n_batches = math.ceil(total / batch_rows)
 
-    waiting, doctors = backlog.read(), listing.read().count()
-    total, n_batches = waiting.agg(F.count("*"), F.coalesce(F.max("batch_no"), F.lit(0))).first()
+    waiting, doctors = backlog.read(), listing.count()
+    n_saved, rows_saved = saved.read().agg(F.count("*"), F.coalesce(F.max("rows_done"), F.lit(0))).first()
 
-    def report() -> int:
-        """Bring the progress record up to the ledger, and return the number of saved batches."""
-        batches, rows = saved.read().agg(F.count("*"), F.coalesce(F.max("rows_done"), F.lit(0))).first()
+    def report(rows: int) -> None:
         write_progress(spark, folder, current=rows, total=total, doctors=doctors, done=rows == total, phase=name)
-        return batches
-
-    while (n_saved := report()) < n_batches:
-        step = waiting.where(F.col("batch_no").between(n_saved + 1, n_saved + math.ceil(n_batches / saves)))
-        with scratch_scope(spark):
-            visited = materialize(ingestion.with_profiles(step, read_captures(spark, data)))
-            gained = visited.where((F.col("outcome") == "filled") | F.col("located"))
-            # The ledger comes last. After a stop in between, the step is done again and upserts the same rows.
-            listing.upsert(gained.drop("position", "batch_no", "outcome", "located"))
-            saved.append(ledger.visits_per_batch(visited))
+
+    def save(step: DataFrame, chosen: DataFrame) -> None:
+        visits = ingestion.with_profiles(step, read_captures(spark, data), chosen)
+        visited, last_position = materialize_measured(visits, F.max("position"))
+        gained = visited.where((F.col("outcome") == "filled") | F.col("located"))
+        # The ledger comes last. After a stop in between, the step is done again and upserts the same rows.
+        listing.upsert(gained.drop("position", "batch_no", "outcome", "located"))
+        saved.append(ledger.visits_per_batch(visited))
+        report(last_position + 1)
+
+    report(rows_saved)
+    if n_saved < n_batches:
+        steps = range(n_saved + 1, n_batches + 1, math.ceil(n_batches / saves))
+        # Only the choice of pages is made for all steps at once. Each parses its own, so a stop loses one step's work.
+        per_step = materialize(_captures_per_step(read_captures(spark, data), waiting, steps))
+        for first_batch in steps:
+            step = waiting.where(F.col("batch_no").between(first_batch, first_batch + steps.step - 1))
+            with scratch_scope(spark):
+                save(step, per_step.where(F.col("first_batch") == first_batch))
 
     if name == "deep":
         write_csv(listing.read().orderBy("row_id").select(*LISTING_FIELDS), f"{folder}/listings_a.csv")

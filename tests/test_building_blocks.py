@@ -2,6 +2,7 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -116,6 +117,22 @@ def test_many_appends_leave_few_folders_and_never_rewrite_a_large_one(spark, out
     assert len(list(Path(output).glob("0*"))) == (8 if expire else 27)
 
 
+def test_a_table_knows_the_size_of_what_it_wrote_without_reading_it(spark, output):
+    table = stored.StoredTable(spark, output, "row_id bigint", keys=["row_id"])
+    table.replace(spark.createDataFrame([(1,), (1,), (None,)], "row_id bigint"))
+    with patch.object(table, "_scan", side_effect=AssertionError("the table is read")):
+        assert table.extent() == (3, 1) and table.count() == 3
+    table.upsert(spark.createDataFrame([(1,), (2,), (3,)], "row_id bigint"))
+    assert table.count() == stored.StoredTable(spark, output, None, keys=["row_id"]).count() == 4
+
+
+def test_sorted_rows_are_not_shuffled_again_to_get_their_positions(spark, without_broadcasts, capsys):
+    numbered = with_positions(spark.range(1000, 0, -1), ["id"], [], "position")
+    numbered.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+    assert sorted(numbered.collect()) == [(position + 1, position) for position in range(1000)]
+
+
 def test_a_table_expires_only_what_it_wrote_itself(spark, output):
     stored.StoredTable(spark, output, None).replace(spark.range(1))
     table = stored.StoredTable(spark, output, None, expire=True)

@@ -11,13 +11,14 @@ import pytest
 
 from careatlas import AmbiguousTableError, Catalog, MissingInputError
 from careatlas.operators import extraction
+from careatlas.operators.ingestion import latest_captures
 from careatlas.operators.ledger import visits_per_batch
 from careatlas.plans import enrichment, ingestion, merging, quality
 from careatlas.sources.stored import MARKERS
 from careatlas.sources.tables import read_table
 from careatlas.vocabulary import LISTING_FIELDS, UNSPECIFIED
 from tests.support import naive_pages as naive
-from tests.support.awkward import B, CSV_FILES
+from tests.support.awkward import A, B, CSV_FILES, PAGE_CAPTURES
 from tests.support.naive_files import parsed_files
 from tests.support.stops import Stop, stopped_at
 from tests.support.tables import as_dicts, assert_same_rows, load, read_csv_parts, read_report, write_tables
@@ -195,6 +196,30 @@ def test_visits_are_saved_on_the_way_and_a_restart_does_only_the_rest(spark, sam
     assert read_report(output, "progress.json").items() >= {"current": len(deep), "done": True, "phase": "deep"}.items()
 
 
+def test_pages_are_chosen_once_for_all_saves_and_each_save_parses_its_own(spark, output, tmp_path, without_broadcasts):
+    # Made-up rows: links that are null, empty, without a page or shared between saves, and an id that comes twice.
+    sol, bare, gone, vik = (f"{A}/praticien/{name}" for name in ("sol", "bare", "gone", "vik"))
+    links = [(1, sol), (2, None), (3, ""), (4, bare), (5, gone), (5, gone), (6, None), (7, ""), (8, sol), (9, vik)]
+    listing = [(row_id, None, link) for row_id, link in links]
+    data = write_tables(tmp_path, listings_a=listing, page_captures=PAGE_CAPTURES * 2)
+    profile_details, per_save = extraction.profile_details, []
+
+    def watched(pages):
+        per_save.append({page.url for page in pages.collect()})
+        return profile_details(pages)
+
+    with (
+        patch("careatlas.operators.ingestion.latest_captures", wraps=latest_captures) as chosen,
+        patch.object(extraction, "profile_details", watched),
+    ):
+        batches = enrichment.enrichment_ledger(spark, data, output, phases=["enrich"], batch_rows=2, saves=3)
+    assert chosen.call_count == 1 and per_save == [{sol, bare}, set(), {sol, vik}]
+    assert_same_rows(batches, visits(data, "enrich", load(data, "listings_a"), len(listing), batch_rows=2))
+    stored = read_table(spark, f"{output}/enrich", "listings_a")
+    assert_same_rows(stored, only(enriched(data), stored.columns))
+    assert read_report(output, "progress.json").items() >= {"current": 10, "total": 10, "done": True}.items()
+
+
 def test_enrichment_needs_a_listing(spark, awkward, output):
     with pytest.raises(MissingInputError, match="listings_a"):
         ingestion.enrich_missing_addresses(spark, Catalog(awkward, {"listings_a": f"{output}/none.parquet"}), output)
